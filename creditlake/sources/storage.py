@@ -1,0 +1,106 @@
+"""Folder-level work on any Hadoop file system, and the cluster's shared scratch space."""
+
+import tempfile
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class StoredFile(NamedTuple):
+    path: str
+    size: int
+
+
+class Storage:
+    """The file system that holds `root`, reached with the session's own settings and credentials."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark.sparkContext._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """What lies directly in a folder; nothing if the folder does not exist."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+
+    def matching_files(self, pattern: str) -> list[StoredFile]:
+        """The files that a path or glob names. There must be one at least, and none may be empty."""
+        files = []
+        for status in self._fs.globStatus(self._path(pattern)) or ():
+            found = StoredFile(status.getPath().toString(), status.getLen())
+            if not status.isFile():
+                raise ValueError(f"not a file: {found.path}")
+            if found.size == 0:
+                raise ValueError(f"empty file: {found.path}")
+            files.append(found)
+        if not files:
+            raise FileNotFoundError(f"no such file: {pattern}")
+        return files
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is still free."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that the caller has made itself."""
+        self._fs.delete(self._path(folder), True)
+
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any of them: `spark.checkpoint.dir`.
+
+    Only a local session may go without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="creditlake-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_shared_folder(spark: SparkSession) -> str:
+    """An unused path under the shared folder."""
+    root = shared_folder(spark)
+    return Storage(spark, root).qualified(f"{root}/creditlake-{uuid.uuid4().hex}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a frame once, into the shared folder, so that losing an executor cannot change it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
