@@ -11,6 +11,9 @@ from creditlake.functions.numbers import share_of_known
 BAD_STATUSES = ("Defaulted", "Written off")
 GOOD_STATUSES = ("Repaid", "Prepaid")
 
+# Values of `loan_status` for a loan that is past its grace period and still on the books.
+ARREARS_STATUSES = ("Late 16-30", "Late 31-120", "Defaulted")
+
 # Monthly `status` codes at the credit bureau: closed, unknown, then on time and ever later.
 CLOSED = "C"
 UNKNOWN = "X"

@@ -36,6 +36,16 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], /, **types: str)
     return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{fields}>>")))
 
 
+def with_null_row(df: DataFrame) -> DataFrame:
+    """Add one row of nulls. Aggregates skip it, but it makes a group exist even if the table is empty."""
+    return union_all([df, df.sparkSession.range(1, numPartitions=1).drop("id")])
+
+
 def row_total(df: DataFrame) -> Column:
     """The row count of `df` as a scalar subquery, for use as a denominator in another frame."""
     return df.select(F.count("*")).scalar()
+
+
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of several frames by name, counted side by side in one action."""
+    return dict(union_labelled({name: df.groupBy().count() for name, df in frames.items()}, "name").collect())

@@ -4,16 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, StructType
 
 from creditlake.functions.columns import column
 
 
-def fingerprint(names: Sequence[str]) -> Column:
-    """A SHA-256 digest of the named values, in hex: wide enough to stand for a row of any table.
+def fingerprint(schema: StructType) -> Column:
+    """A SHA-256 digest, in hex, of a row with these columns: wide enough to stand for it in any table.
 
     The values are hashed as JSON, which tells null from empty text and one column from the next.
+    Adding zero turns -0.0 into 0.0, which is the same value but would be written differently.
     """
-    return F.sha2(F.to_json(F.struct(*map(column, names)), {"ignoreNullFields": "true"}), 256)
+    values = [
+        (column(field.name) + 0).alias(field.name) if isinstance(field.dataType, FractionalType) else column(field.name)
+        for field in schema
+    ]
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "true", "timeZone": "UTC"}), 256)
 
 
 def compact_key(names: Sequence[str]) -> Column:

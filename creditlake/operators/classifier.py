@@ -29,7 +29,7 @@ class ModelSpec:
     label: str
     numbers: Mapping[str, str]
     categories: Mapping[str, str] = field(default_factory=dict)
-    shrinkage: float = 50
+    shrinkage: float = 1500
 
 
 def signed_log(expression: str) -> str:
@@ -46,13 +46,7 @@ def fit_classifier(train: DataFrame, spec: ModelSpec) -> PipelineModel:
     """
     blanks = literal_rows(train.sparkSession, [(0,), (1,)], **{spec.label: "int"})
     train = union_all([train.filter(F.col(spec.label).isin(0, 1)), blanks])
-    values = [_finite(expression) for expression in spec.numbers.values()]
-    moments = train.selectExpr(
-        "count(*) AS rows",
-        f"count_if({spec.label} = 1) AS positives",
-        f"array({', '.join(f'avg({value})' for value in values)}) AS means",
-        f"array({', '.join(f'stddev_pop({value})' for value in values)}) AS deviations",
-    ).first()
+    moments = _moments(train, spec)
     preparation = _preparation(spec, moments)
     class_rows = F.when(F.col(spec.label) == 1, moments.positives).otherwise(moments.rows - moments.positives)
     examples = preparation.transform(train).select(
@@ -63,36 +57,60 @@ def fit_classifier(train: DataFrame, spec: ModelSpec) -> PipelineModel:
         weightCol="weight",
         family="binomial",
         regParam=spec.shrinkage / moments.rows,
-        tol=1e-5,
+        tol=1e-4,
     )
     return PipelineModel([*preparation.stages, regression.fit(examples)])
 
 
-def _finite(expression: str) -> str:
-    return f"if(abs(double({expression})) < double('inf'), double({expression}), NULL)"
+def _named(expressions: Mapping[str, str]) -> str:
+    return ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+
+
+def _values(spec: ModelSpec) -> dict[str, str]:
+    return {f"_value_{name}": f"double({expression})" for name, expression in spec.numbers.items()}
+
+
+def _is_known(value: str) -> str:
+    return f"abs({value}) < double('inf')"
+
+
+def _moments(train: DataFrame, spec: ModelSpec) -> Row:
+    """The class sizes, and the mean and standard deviation of each number where it is finite."""
+    values = _values(spec)
+
+    def of_each(aggregate: str) -> str:
+        return f"array({', '.join(f'{aggregate}(if({_is_known(name)}, {name}, NULL))' for name in values)})"
+
+    return (
+        train.selectExpr(spec.label, *(f"{expression} AS {name}" for name, expression in values.items()))
+        .selectExpr(
+            "count(*) AS rows",
+            f"count_if({spec.label} = 1) AS positives",
+            f"{of_each('avg')} AS means",
+            f"{of_each('stddev_pop')} AS deviations",
+        )
+        .first()
+    )
 
 
 def _preparation(spec: ModelSpec, moments: Row) -> PipelineModel:
-    numbers: dict[str, str] = {}
-    for (name, expression), mean, deviation in zip(spec.numbers.items(), moments.means, moments.deviations):
-        value = _finite(expression)
-        numbers[f"_missing_{name}"] = f"double({value} IS NULL)"
+    values, numbers = _values(spec), {}
+    for value, mean, deviation in zip(values, moments.means, moments.deviations):
+        numbers[f"{value}_missing"] = f"if({_is_known(value)}, 0D, 1D)"
         if deviation and deviation > 1e-9 * abs(mean):
-            scaled = f"coalesce(({value} - double('{mean!r}')) / double('{deviation!r}'), 0)"
-            numbers[f"_scaled_{name}"] = f"greatest(-{CLIP_AT_DEVIATIONS}, least({CLIP_AT_DEVIATIONS}, {scaled}))"
+            scaled = f"({value} - {mean!r}D) * {1 / deviation!r}D"
+            clipped = f"greatest(-{CLIP_AT_DEVIATIONS}, least({CLIP_AT_DEVIATIONS}, {scaled}))"
+            numbers[f"{value}_scaled"] = f"if({_is_known(value)}, {clipped}, 0D)"
     categories = {
         f"_category_{name}": f"coalesce(string({expression}), '(missing)')"
         for name, expression in spec.categories.items()
     }
-    columns = ", ".join(f"{expression} AS {name}" for name, expression in {**numbers, **categories}.items())
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="_hashed", numFeatures=CATEGORY_SLOTS)
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            *([hasher] if categories else []),
-            VectorAssembler(inputCols=[*numbers, *(["_hashed"] if categories else [])], outputCol="features"),
-        ]
-    )
+    statement = f"SELECT *, {_named(numbers | categories)} FROM (SELECT *, {_named(values)} FROM __THIS__)"
+    stages, inputs = [SQLTransformer(statement=statement)], list(numbers)
+    if categories:
+        stages.append(FeatureHasher(inputCols=list(categories), outputCol="_hashed", numFeatures=CATEGORY_SLOTS))
+        inputs.append("_hashed")
+    return PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol="features")])
 
 
 def predict(model: PipelineModel, df: DataFrame, probability_as: str) -> DataFrame:

@@ -91,7 +91,7 @@ def with_surrogate_key(df: DataFrame, copies_per_slice: int = COPIES_PER_SLICE)
     copies is generated in slices, which are spread over the cluster.
     """
     names = [quoted(name) for name in df.columns]
-    counted = count_copies(df, "_copies").withColumn("_digest", fingerprint(df.columns))
+    counted = count_copies(df, "_copies").withColumn("_digest", fingerprint(df.schema))
     copies, start = F.col("_copies"), F.col("_start")
     few = counted.filter(copies <= copies_per_slice).withColumn("_start", F.lit(1).cast("long"))
     many = (
@@ -148,7 +148,7 @@ def impute(df: DataFrame, fills: Sequence[Fill]) -> DataFrame:
 
     values = {fill.column: F.coalesce(column(fill.column), filler(fill)) for fill in fills}
     flags = {fill.flag or f"{fill.column}_missing": column(fill.column).isNull() for fill in fills}
-    joined = lookup_all(df, grouped) if grouped else df
+    joined = lookup_all(df, grouped, match_nulls=True) if grouped else df
     return joined.withColumns({**values, **flags}).drop(*map(_filler_name, learnt))
 
 

@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.functions.columns import ColumnOrName, column, quoted
-from creditlake.functions.frames import as_rows, literal_rows, union_all
+from creditlake.functions.frames import as_rows, literal_rows, row_total, union_all
 from creditlake.functions.numbers import correlation, ratio, snap_to_zero, sum_or_zero
+from creditlake.operators.grouping import by_segment
 from creditlake.operators.ordering import with_running_total
 
 
@@ -76,3 +77,30 @@ def default_associations(df: DataFrame, label: str, names: Sequence[str]) -> Dat
             snap_to_zero(correlation("value", target), 1e-9).alias("target_correlation"),
         )
     )
+
+
+def information_values(df: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
+    """Per value of each categorical column: its default rate, weight of evidence and information value.
+
+    The weight is the log of the value's share of good rows over its share of bad ones, each with half a
+    row added. A column's information value is the sum over its values, null included.
+    """
+    labelled = df.filter(column(label).isin(0, 1)).withColumn("_target", column(label))
+    counts = (
+        by_segment(labelled, {name: name for name in names}, keep=["_target"])
+        .groupBy(F.col("segment_by").alias("column_name"), F.col("segment").alias("value"))
+        .agg(F.count("*").alias("row_count"), F.count_if(F.col("_target") == 1).alias("defaults"))
+    )
+
+    def share(rows: Column, target: int) -> Column:
+        return (rows + 0.5) / (row_total(labelled.filter(F.col("_target") == target)) + 0.5)
+
+    good, bad = F.col("good_share"), F.col("bad_share")
+    return (
+        counts.withColumn("default_rate", ratio("defaults", "row_count"))
+        .withColumn("good_share", share(F.col("row_count") - F.col("defaults"), 0))
+        .withColumn("bad_share", share(F.col("defaults"), 1))
+        .withColumn("weight_of_evidence", F.log(good / bad))
+        .withColumn("information_value", (good - bad) * F.col("weight_of_evidence"))
+        .drop("good_share", "bad_share")
+    )

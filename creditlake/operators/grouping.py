@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.functions.columns import ColumnOrName, column
-from creditlake.functions.frames import aliased, literal_rows, union_all
+from creditlake.functions.frames import aliased, with_null_row
 
 
 def with_subtotals(
@@ -23,10 +23,9 @@ def with_subtotals(
         return sum(1 << place for place, key in enumerate(reversed(keys)) if key not in grain)
 
     names = [F.when(F.grouping_id() == grouping_id(grain), name) for name, grain in grains.items()]
-    placeholder = literal_rows(df.sparkSession, [(None,)], _counted="int")
     totals = [name for name, grain in grains.items() if not grain]
     return (
-        union_all([df.withColumn("_counted", F.lit(1)), placeholder])
+        with_null_row(df.withColumn("_counted", F.lit(1)))
         .groupingSets([list(grain) for grain in grains.values()], *keys)
         .agg(F.coalesce(*names).alias("grain"), F.count("_counted").alias(count_as), *aliased(measures))
         .filter((F.col(count_as) > 0) | F.col("grain").isin(totals))

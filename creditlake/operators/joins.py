@@ -17,7 +17,7 @@ HOT_KEY_SAMPLE = 0.01
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Left-join `rows` to a `table` whose key `on` is unique. A null key matches a null key.
+    """Left-join `rows` to a `table` whose key `on` is unique.
 
     The table is measured first, so it should be stored or checkpointed. Up to `broadcast_bytes` it is
     broadcast and the rows are not shuffled at all. A larger one is joined with the hot keys salted.
@@ -29,20 +29,24 @@ def lookup_all(
     rows: DataFrame,
     tables: Sequence[tuple[DataFrame, Sequence[str]]],
     broadcast_bytes: int = BROADCAST_BYTES,
+    match_nulls: bool = False,
 ) -> DataFrame:
     """Several lookups, given as `(table, on)`, with all the tables measured in one job."""
     for (table, on), size in zip(tables, _sizes([table for table, _ in tables])):
         if size <= broadcast_bytes:
-            rows = join_on_keys(rows, F.broadcast(table), on)
+            rows = join_on_keys(rows, F.broadcast(table), on, match_nulls=match_nulls)
         else:
-            rows = _salted_join(rows, table, on)
+            rows = join_on_keys(*_salted(rows, table, on), [*on, "_salt"], match_nulls=match_nulls).drop("_salt")
     return rows
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join in which null equals null and only the left side's key columns are kept."""
+def join_on_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = True
+) -> DataFrame:
+    """An equi-join that keeps the left side's columns in place, and in which null can equal null."""
     renamed = {key: f"_right_key_{place}" for place, key in enumerate(on)}
-    same_keys = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equals = "<=>" if match_nulls else "="
+    same_keys = F.expr(" AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
@@ -58,7 +62,7 @@ def _sizes(tables: Sequence[DataFrame]) -> list[int]:
     return [measured[place] for place in range(len(tables))]
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key's rows over all tasks, and give every task a copy of that key's table row.
 
     The sample only chooses which keys to spread; every row is joined whatever it finds.
@@ -69,8 +73,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     hot = sampled.filter(F.col("count") > 2).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     is_hot = key_hash.isin([row.key for row in hot])
     all_salts = constant(list(range(salts)), "array<int>")
-    return join_on_keys(
+    return (
         rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)),
         table.withColumn("_salt", F.explode(F.when(is_hot, all_salts).otherwise(F.array(F.lit(0))))),
-        [*on, "_salt"],
-    ).drop("_salt")
+    )

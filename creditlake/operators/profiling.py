@@ -5,15 +5,16 @@ are not a distinct value. Duplicates are surplus rows, so three identical rows a
 Each statistic covers all columns in one scan and comes back as one row per column.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlake.functions.columns import column, constant, nan_as_null, quoted, text_columns
-from creditlake.functions.frames import as_rows, literal_rows, row_total, union_all, union_labelled
+from creditlake.functions.columns import ColumnOrName, column, constant, nan_as_null, quoted, text_columns
+from creditlake.functions.frames import aliased, as_rows, literal_rows, row_total, union_all, with_null_row
 from creditlake.functions.numbers import ratio, sum_or_zero
+from creditlake.sources.storage import checkpointed
 
 # Bands of missing values in percent: above the first bound and up to the second.
 NULL_BANDS = {"high": (50, 100), "medium": (20, 50), "low": (0, 20)}
@@ -101,14 +102,13 @@ def columns_with_nulls(df: DataFrame, above: float = 0) -> DataFrame:
 
 def null_bands(df: DataFrame) -> DataFrame:
     """`column_count` for each `band` of missing values. A complete column is in none of them."""
-    counts = schema_summary(df).agg(*(_columns_in_band(name).alias(name) for name in NULL_BANDS))
-    return counts.unpivot([], list(NULL_BANDS), "band", "column_count")
+    return _null_bands(schema_summary(df))
 
 
-def _columns_in_band(name: str) -> Column:
-    above, up_to = NULL_BANDS[name]
+def _null_bands(summary: DataFrame) -> DataFrame:
     percent = _null_pct()
-    return F.count_if((percent > above) & (percent <= up_to))
+    counts = {name: F.count_if((percent > low) & (percent <= high)) for name, (low, high) in NULL_BANDS.items()}
+    return summary.agg(*aliased(counts)).unpivot([], None, "band", "column_count")
 
 
 def null_patterns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -152,17 +152,14 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
 
     Sketches are merged in two steps, so that no task receives those of every input split.
     """
-    sketches = ", ".join(
-        f"struct(count({name}) AS non_null,"
-        f" hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS}) AS sketch)"
-        for name in map(quoted, df.columns)
-    )
-    null_row = df.sparkSession.range(1, numPartitions=1).drop("id")
+    names = [quoted(name) for name in df.columns]
+    hashes = nan_as_null(df).selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
+    sketches = (f"struct(count({name}) AS non_null, hll_sketch_agg({name}, {SKETCH_BITS}) AS sketch)" for name in names)
     return (
-        union_all([nan_as_null(df), null_row])
+        with_null_row(hashes)
         .withColumn("_merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         .groupBy("_merge")
-        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
         .select(F.posexplode("sketches").alias("place", "part"))
         .groupBy(constant(df.columns, "array<string>")[F.col("place")].alias("column_name"))
         .agg(F.sum("part.non_null").alias("non_null"), F.hll_union_agg("part.sketch").alias("sketch"))
@@ -250,11 +247,14 @@ def value_counts(df: DataFrame, name: str) -> DataFrame:
 
 def value_shares(df: DataFrame, name: str, digits: int | None = 2) -> DataFrame:
     """Each `value` with its `value_count` and `value_pct` of the non-null rows, halves rounded to even."""
-    values = _present_values(df, name)
-    counts = values.groupBy("value").agg(F.count("*").alias("value_count"))
+    return _value_shares(df, name, row_total(_present_values(df, name)), digits)
+
+
+def _value_shares(df: DataFrame, name: str, total: Column, digits: int | None) -> DataFrame:
+    counts = _present_values(df, name).groupBy("value").agg(F.count("*").alias("value_count"))
     # Scaling the count before dividing keeps an exact half exact.
     scale = 10 ** (digits or 0)
-    scaled = ratio(F.col("value_count") * (100 * scale), row_total(values))
+    scaled = ratio(F.col("value_count") * (100 * scale), total)
     return counts.withColumn("value_pct", scaled if digits is None else F.rint(scaled) / scale)
 
 
@@ -270,55 +270,70 @@ def profile(
     """A table's whole profile as rows of `metric`, `item` and `metric_value`.
 
     Always reported: size, duplicate rows, columns per type and per null band, each column's fill, and
-    the distinct values of text columns. The arguments add more.
+    the distinct values of text columns. Columns and keys are counted first: if any of them proves unique,
+    no two rows can be identical, which saves the only shuffle of whole rows.
 
-    keys: candidate keys, for their `key_duplicates`. If one proves unique, no two rows can be identical,
-        which saves the only shuffle of whole rows.
+    keys: candidate keys, for their `key_duplicates`.
     identifiers: further columns to give a `distinct_count`.
     parents: foreign keys, for `rows_per_parent`.
     categories: columns whose values get a `value_pct` to two decimals.
     label: the target column, whose classes get a `value_count` and an unrounded `value_pct`.
     duplicate_pct: also give the duplicate rows in percent.
     """
-    spark, whole = df.sparkSession, F.lit("*")
-    surplus = _surplus_by_key(df, keys)
-    if any(row.surplus_pct == 0 for row in surplus):
-        duplicates = literal_rows(spark, [(0, 0.0)], surplus_rows="long", surplus_pct="double")
-    else:
+    counted = [*text_columns(df), *identifiers]
+    statistics = checkpointed(_statistics(df, [*counted, *parents], keys))
+    item, whole = F.col("column_name"), F.lit("*")
+    columns = statistics.filter(F.col("non_null").isNotNull())
+    size = columns.filter(item == df.columns[0]).withColumn("column_count", F.lit(len(df.columns)))
+    if statistics.filter(F.col("surplus_rows") == 0).isEmpty():
         duplicates = duplicate_rows(df)
-    duplicate_metrics = {"duplicate_rows": "surplus_rows", "duplicate_pct": "surplus_pct"}
-    if not duplicate_pct:
-        del duplicate_metrics["duplicate_pct"]
-    key_rows = literal_rows(spark, [(row.key, row.surplus_rows) for row in surplus], key="string", rows="long")
-    counted = list(dict.fromkeys([*text_columns(df), *identifiers]))
-
-    def value_of(name: str) -> Column:
-        return F.concat(F.lit(f"{name}="), F.col("value").cast("string"))
-
-    parts = [
-        _metrics(shape(df), whole, {"row_count": "row_count", "column_count": "column_count"}),
-        _metrics(duplicates, whole, duplicate_metrics),
-        _metrics(dtype_counts(df), F.col("data_type"), {"type_count": "column_count"}),
-        _metrics(schema_summary(df), F.col("column_name"), {"non_null": "non_null", "null_pct": _null_pct()}),
-        _metrics(null_bands(df), F.col("band"), {"null_band": "column_count"}),
-        _metrics(distinct_counts(df, counted), F.col("column_name"), {"distinct_count": "distinct_count"}),
-        _metrics(key_rows, F.col("key"), {"key_duplicates": "rows"}),
-        *(_metrics(fanout(df, key), F.lit(key), {"rows_per_parent": "rows_per_parent"}) for key in parents),
-        *(_metrics(value_shares(df, name), value_of(name), {"value_pct": "value_pct"}) for name in categories),
-    ]
-    if label:
-        balance = {"value_count": "value_count", "value_pct": "value_pct"}
-        parts.append(_metrics(value_shares(df, label, digits=None), value_of(label), balance))
-    return union_all(parts)
+    else:
+        duplicates = size.withColumns({"surplus_rows": F.lit(0), "surplus_pct": ratio(F.lit(0), "row_count")})
+    in_percent = {"duplicate_pct": "surplus_pct"} if duplicate_pct else {}
+
+    def of_items(items: Sequence[str], **values: ColumnOrName) -> DataFrame:
+        is_listed = F.array_contains(constant(list(items), "array<string>"), item)
+        return _metrics(statistics.filter(is_listed), item, **values)
+
+    def of_values(name: str, digits: int | None, *metrics: str) -> DataFrame:
+        shares = _value_shares(df, name, columns.filter(item == name).select("non_null").scalar(), digits)
+        value = F.concat(F.lit(f"{name}="), F.col("value").cast("string"))
+        return _metrics(shares, value, **{metric: metric for metric in metrics})
+
+    return union_all(
+        [
+            _metrics(size, whole, row_count="row_count", column_count="column_count"),
+            _metrics(duplicates, whole, duplicate_rows="surplus_rows", **in_percent),
+            _metrics(dtype_counts(df), F.col("data_type"), type_count="column_count"),
+            _metrics(columns, item, non_null="non_null", null_pct=_null_pct()),
+            _metrics(_null_bands(columns), F.col("band"), null_band="column_count"),
+            of_items(counted, distinct_count="distinct_count"),
+            of_items([",".join(key) for key in keys], key_duplicates="surplus_rows"),
+            of_items(parents, rows_per_parent=ratio("row_count", "distinct_count")),
+            *(of_values(name, 2, "value_pct") for name in categories),
+            *([of_values(label, None, "value_count", "value_pct")] if label else []),
+        ]
+    )
 
 
-def _surplus_by_key(df: DataFrame, keys: Sequence[Sequence[str]]) -> list:
-    if not keys:
-        return []
-    return union_labelled({",".join(key): key_duplicates(df, key) for key in keys}, "key").collect()
+def _statistics(df: DataFrame, counted: Sequence[str], keys: Sequence[Sequence[str]]) -> DataFrame:
+    """One row per column and per composite key. A single column's surplus follows from its other counts."""
+    counted = list(dict.fromkeys([*counted, *(key[0] for key in keys if len(key) == 1)]))
+    composite = [
+        key_duplicates(df, key).withColumn("column_name", F.lit(",".join(key))) for key in keys if len(key) > 1
+    ]
+    summary = schema_summary(df).withColumn("surplus_rows", F.lit(None).cast("long"))
+    figures = ("row_count", "non_null", "distinct_count", "surplus_rows")
+    own_surplus = F.col("row_count") - F.col("distinct_count") - (_null_count() > 0).cast("long")
+    return (
+        union_all([summary, distinct_counts(df, counted), *composite])
+        .groupBy("column_name")
+        .agg(*(F.max(name).alias(name) for name in figures))
+        .withColumn("surplus_rows", F.coalesce("surplus_rows", own_surplus))
+    )
 
 
-def _metrics(df: DataFrame, item: Column, values: Mapping[str, Column | str]) -> DataFrame:
+def _metrics(df: DataFrame, item: Column, **values: ColumnOrName) -> DataFrame:
     return df.select(
         as_rows(
             {"metric": F.lit(metric), "item": item, "metric_value": column(value).cast("double")}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlake.errors import ReconciliationError, SchemaError
 from creditlake.functions.columns import ColumnOrName, any_of, column, quoted
-from creditlake.functions.frames import aliased, as_rows, union_all, union_labelled
+from creditlake.functions.frames import aliased, as_rows, union_all
 from creditlake.functions.numbers import sum_or_zero
 
 
@@ -234,11 +234,6 @@ def require_schema(df: DataFrame, declared: Mapping[str, str]) -> None:
         raise SchemaError("; ".join(faults))
 
 
-def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The rows of several frames by name, counted in one job."""
-    return dict(union_labelled({name: df.groupBy().count() for name, df in frames.items()}, "name").collect())
-
-
 def require_equal(what: str, expected: object, found: object) -> None:
     """Raise unless two figures that must reconcile do."""
     if expected != found:

@@ -1,21 +1,27 @@
 """Scoring applicants with a logistic scorecard whose coefficients are given, not fitted."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlake.functions.columns import count_true
 from creditlake.functions.credit import paid_late
-from creditlake.functions.numbers import band, ratio, share_of_known
+from creditlake.functions.numbers import band, share_of_known
 from creditlake.operators.applications import application_history
 from creditlake.operators.bureau import bureau_summary
 from creditlake.operators.features import attach_summaries
 
+INPUT_TABLES = ("application_train", "bureau", "previous_application", "installments_payments")
 OUTSIDE_SCORES = ("ext_score_1", "ext_score_2", "ext_score_3")
 NEUTRAL_OUTSIDE_SCORE = 0.5
 
+# SQL for the mean of those outside scores that an application has.
+MEAN_OUTSIDE_SCORE = "try_divide({}, {})".format(
+    " + ".join(f"zeroifnull({name})" for name in OUTSIDE_SCORES),
+    " + ".join(f"int({name} IS NOT NULL)" for name in OUTSIDE_SCORES),
+)
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -30,26 +36,21 @@ class Scorecard:
     bands: Sequence[str] = ("low", "medium", "high")
 
 
-def scorecard_indicators(
-    applications: DataFrame, bureau: DataFrame, previous: DataFrame, payments: DataFrame
-) -> DataFrame:
-    """The scorecard's four inputs per applicant. Without history or scores they take neutral values."""
-    scores = [F.col(name) for name in OUTSIDE_SCORES]
-    mean_score = ratio(sum(map(F.zeroifnull, scores)), count_true(score.isNotNull() for score in scores))
+def scorecard_indicators(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The applications with the scorecard's four inputs, which are neutral without history or scores."""
+    applications, bureau, previous, payments = (tables[name] for name in INPUT_TABLES)
     overdue = (F.col("worst_days_overdue") > 0).cast("int")
     return attach_summaries(
-        applications.select("sk_id_curr", mean_score.alias("outside_score")),
+        applications.withColumn("outside_score", F.coalesce(F.expr(MEAN_OUTSIDE_SCORE), F.lit(NEUTRAL_OUTSIDE_SCORE))),
         "sk_id_curr",
         application_history(previous).select("sk_id_curr", "refusal_rate"),
         payments.groupBy("sk_id_curr").agg(share_of_known(paid_late()).alias("late_payment_rate")),
         bureau_summary(bureau).select("sk_id_curr", overdue.alias("overdue_elsewhere")),
-    ).fillna(
-        {"outside_score": NEUTRAL_OUTSIDE_SCORE, "refusal_rate": 0, "late_payment_rate": 0, "overdue_elsewhere": 0}
-    )
+    ).fillna(0, ["refusal_rate", "late_payment_rate", "overdue_elsewhere"])
 
 
 def apply_scorecard(indicators: DataFrame, card: Scorecard) -> DataFrame:
-    """Each applicant's `default_probability` and `risk_band`."""
+    """Add each applicant's `default_probability` and `risk_band`."""
     log_odds = (
         card.intercept
         + card.outside_score * F.col("outside_score")
@@ -57,5 +58,5 @@ def apply_scorecard(indicators: DataFrame, card: Scorecard) -> DataFrame:
         + card.late_payment_rate * F.col("late_payment_rate")
         + card.overdue_elsewhere * F.col("overdue_elsewhere")
     )
-    scored = indicators.select("sk_id_curr", (1 / (1 + F.exp(-log_odds))).alias("default_probability"))
+    scored = indicators.withColumn("default_probability", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("risk_band", band("default_probability", card.band_edges, card.bands))

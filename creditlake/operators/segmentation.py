@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.columns import constant, quoted
 
-type Centre = Sequence[float]
-
 
 def segment_rows(df: DataFrame, features: Sequence[str], k: int, seed: int = 7) -> DataFrame:
     """Add `segment`, from 1 to `k` by ascending mean of the first feature. Features must be finite.
@@ -18,18 +16,23 @@ def segment_rows(df: DataFrame, features: Sequence[str], k: int, seed: int = 7)
     Each feature is standardised first. There are fewer than `k` segments only if there are fewer
     distinct points: should k-means leave a centre unused, the worst-served point becomes a centre.
     """
-    point = _standardised(df, features)
-    if point is None:
+    rows, *moments = df.agg(F.count("*"), *map(_moments, features)).first()
+    if not rows:
         return df.withColumn("segment", F.lit(None).cast("int"))
-    vectors = df.select(array_to_vector(F.array(*point)).alias("features"))
+    axes = {
+        f"_z_{place}": (F.col(name) - mean) / deviation if varies else F.lit(0.0)
+        for place, (name, (mean, deviation, varies)) in enumerate(zip(features, moments))
+    }
+    points = df.withColumns(axes)
+    vectors = points.select(array_to_vector(F.array(*axes)).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-2).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
-        assigned = _assigned(df, point, centres)
+        assigned = _assigned(points, list(axes), centres)
         used = sorted(assigned.groupBy("_centre").agg(F.avg(features[0])).collect(), key=lambda row: row[::-1])
         if len(used) == k:
             break
-        distance, farthest = assigned.agg(F.max(F.struct("_distance", F.array(*point)))).first()[0]
+        distance, farthest = assigned.agg(F.max(F.struct("_distance", F.array(*axes)))).first()[0]
         if distance < 1e-18:
             break
         centres = [*(centres[centre] for centre, _ in used), farthest]
@@ -38,23 +41,17 @@ def segment_rows(df: DataFrame, features: Sequence[str], k: int, seed: int = 7)
     return assigned.select(*map(quoted, df.columns), segment.alias("segment"))
 
 
-def _standardised(df: DataFrame, features: Sequence[str]) -> list[Column] | None:
-    """Each feature as a z-score, or as 0 if it is constant. None if there are no rows."""
-    rows, *moments = df.agg(
-        F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in features)
-    ).first()
-    if not rows:
-        return None
-    return [
-        (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-        for name, (mean, deviation, varies) in zip(features, moments)
-    ]
+def _moments(name: str) -> Column:
+    return F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name))
 
 
-def _assigned(df: DataFrame, point: Sequence[Column], centres: Sequence[Centre]) -> DataFrame:
-    distances = [sum((value - at) * (value - at) for value, at in zip(point, centre)) for centre in centres]
+def _assigned(points: DataFrame, axes: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add the number of each point's nearest `_centre`, and its squared `_distance` from it."""
+    distances = (
+        F.expr(" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, centre))) for centre in centres
+    )
     return (
-        df.withColumn("_distances", F.array(*distances))
+        points.withColumn("_distances", F.array(*distances))
         .withColumn("_distance", F.array_min("_distances"))
         .withColumn("_centre", F.array_position("_distances", F.col("_distance")) - 1)
     )

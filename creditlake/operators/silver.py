@@ -64,7 +64,7 @@ def accepted_loans(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def rejected_applications(rejected: DataFrame) -> DataFrame:
     """Each distinct refused application, typed, with its `copies` and a repeatable `application_key`."""
-    distinct = count_copies(rejected).select(fingerprint(rejected.columns).alias("application_key"), "*")
+    distinct = count_copies(rejected).select(fingerprint(rejected.schema).alias("application_key"), "*")
     return type_text_fields(distinct, REJECTED_FIELDS)
 
 

@@ -161,7 +161,8 @@ def payments_quality_gate(spark: SparkSession, tables_dir: str, lake_dir: str |
     with lake.release() as release:
         passes = F.col("verdict").isin(*PASSING_PAYMENT_VERDICTS)
         release.write_split(judged, passes, tables["silver"], tables["quarantine"])
-        quality.require_equal("payments in Silver and quarantine", payments.count(), sum(release.rows.values()))
+        written = sum(release.row_counts().values())
+        quality.require_equal("payments in Silver and quarantine", payments.count(), written)
     return (
         union_labelled({layer: lake.read(table) for layer, table in tables.items()}, "destination")
         .groupBy("verdict", "destination")

@@ -1,17 +1,18 @@
 """Gold jobs: star schemas, the type-2 loan history and the feature store."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.credit import is_bad
+from creditlake.functions.frames import row_counts
 from creditlake.functions.parsing import iso_date, month_start
 from creditlake.operators import features, marts
 from creditlake.operators.dimensions import Star, time_dimension
 from creditlake.operators.portfolio import funded_loans
-from creditlake.operators.quality import check_key, require_equal, row_counts
+from creditlake.operators.quality import check_key, require_equal
 from creditlake.plans.loan_history import merge_snapshots
 from creditlake.schemas import HISTORY_TABLES
 from creditlake.sources.lake import Lake
@@ -21,7 +22,7 @@ from creditlake.sources.tables import read_table, read_tables
 def _publish(lake: Lake, folder: str, star: Star, sources: Mapping[str, DataFrame]) -> Star:
     """Publish a star if every key finds one dimension row and each fact has the rows of its source."""
 
-    def read(reader) -> Star:
+    def read(reader: Callable[[str], DataFrame]) -> Star:
         return Star(
             {name: reader(f"{folder}/{name}") for name in star.dimensions},
             {name: reader(f"{folder}/{name}") for name in star.facts},
@@ -29,9 +30,9 @@ def _publish(lake: Lake, folder: str, star: Star, sources: Mapping[str, DataFram
 
     with lake.release() as release:
         release.write_all({f"{folder}/{name}": table for name, table in (star.facts | star.dimensions).items()})
-        require_equal("keys without exactly one dimension row", 0, read(release.read).unresolved_keys().count())
-        written = {name: release.rows[f"{folder}/{name}"] for name in star.facts}
-        require_equal("fact rows", row_counts(sources), written)
+        staged = read(release.read)
+        require_equal("keys without exactly one dimension row", 0, staged.unresolved_keys().count())
+        require_equal("fact rows", row_counts(sources), row_counts(staged.facts))
     return read(lake.read)
 
 
@@ -77,8 +78,9 @@ def customer_features(spark: SparkSession, tables_dir: str, lake_dir: str | None
     """Publish the feature store: each application's label, and indicators from six history tables."""
     lake, table = Lake(spark, lake_dir), "diamond/customer_features"
     tables = read_tables(spark, tables_dir, HISTORY_TABLES)
+    store = features.customer_features(tables).select("sk_id_curr", "target", *features.HISTORY_FEATURES)
     with lake.release() as release:
-        release.write(table, features.customer_features(tables).select("sk_id_curr", "target", *features.HISTORY_FEATURES))
+        release.write(table, store)
         key = check_key(release.read(table), ["sk_id_curr"]).first()
         require_equal("feature rows", tables["application_train"].count(), key.row_count)
         require_equal("customers with several feature rows", 0, key.repeated_keys)

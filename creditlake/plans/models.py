@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.functions.columns import numeric_columns
+from creditlake.functions.columns import numeric_columns, text_columns
 from creditlake.functions.credit import BUREAU_STATUSES, default_rate, outcome
 from creditlake.operators import evaluation, features, origination, panels, scorecard
 from creditlake.operators.classifier import ModelSpec, fit_classifier, predict, signed_log
@@ -30,9 +30,10 @@ CUSTOMER_DEFAULT = ModelSpec(
     numbers={
         **_as_stored(*scorecard.OUTSIDE_SCORES, "days_birth", "cnt_children"),
         **_logged("days_employed", "amt_income_total", "amt_credit", *features.HISTORY_FEATURES),
+        "outside_score": scorecard.MEAN_OUTSIDE_SCORE,
         "annuity_burden": signed_log("try_divide(amt_annuity, amt_income_total)"),
     },
-    categories=_as_stored("name_contract_type", "income_type", "education_type", "family_status"),
+    categories=_as_stored("income_type"),
 )
 
 LOAN_DEFAULT = ModelSpec(
@@ -43,7 +44,10 @@ LOAN_DEFAULT = ModelSpec(
         "dti": "if(dti BETWEEN 0 AND 100, dti, NULL)",
         "payment_burden": signed_log("try_divide(12 * installment, annual_inc)"),
     },
-    categories={"term": "trim(term)", **_as_stored("grade", "home_ownership", "purpose")},
+    categories={
+        "term": "trim(term)",
+        **_as_stored("grade", "emp_length", "home_ownership", "purpose", "addr_state"),
+    },
 )
 
 # The score is left out: refused applications mostly lack one, which would give the decision away.
@@ -55,6 +59,7 @@ APPROVAL = ModelSpec(
         "amount_band": "width_bucket(amount, 1, 40001, 8)",
         "dti_band": "width_bucket(dti, 0, 60, 12)",
     },
+    shrinkage=100,
 )
 
 BORROWER_FEATURES = ("int_rate", "fico_range_low", "dti", "log_income")
@@ -121,9 +126,9 @@ def score_customers(
     card: scorecard.Scorecard = scorecard.Scorecard(),
 ) -> DataFrame:
     """Publish every applicant's default probability and risk band under a given scorecard."""
-    names = ("application_train", "bureau", "previous_application", "installments_payments")
-    indicators = scorecard.scorecard_indicators(*read_tables(spark, tables_dir, names).values())
-    return Lake(spark, lake_dir).write("diamond/customer_scores", scorecard.apply_scorecard(indicators, card))
+    indicators = scorecard.scorecard_indicators(read_tables(spark, tables_dir, scorecard.INPUT_TABLES))
+    scores = scorecard.apply_scorecard(indicators, card).select("sk_id_curr", "default_probability", "risk_band")
+    return Lake(spark, lake_dir).write("diamond/customer_scores", scores)
 
 
 def segment_borrowers(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -142,7 +147,8 @@ def segment_borrowers(spark: SparkSession, tables_dir: str, lake_dir: str | None
         default_rate().alias("segment_default_rate"),
     )
     one_row_per_segment = Lake(spark, lake_dir).write("diamond/borrower_segments", profiles)
-    return members.join(F.broadcast(one_row_per_segment), "segment").select("id", "segment", "segment_default_rate")
+    rated = members.join(F.broadcast(one_row_per_segment), "segment", "left")
+    return rated.select("id", "segment", "segment_default_rate")
 
 
 def default_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +158,12 @@ def default_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.default_associations(applications, "target", attributes)
 
 
+def category_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weigh what each value of an application's text attributes says about default."""
+    applications = read_table(spark, tables_dir, "application_train")
+    return evaluation.information_values(applications, "target", text_columns(applications))
+
+
 def delinquency_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project how many outside credits will be in each status over the next twelve months."""
     balance = read_table(spark, tables_dir, "bureau_balance")

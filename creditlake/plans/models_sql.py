@@ -71,3 +71,19 @@ observed AS (
 )
 FROM mix
 """
+
+CATEGORY_EVIDENCE = """
+WITH labelled AS (SELECT * FROM application_train WHERE target IN (0, 1)),
+counts AS (
+    SELECT column_name, value, count(*) AS row_count, count(*) FILTER (target = '1') AS defaults,
+        (row_count - defaults + 0.5) / (SELECT count(*) + 0.5 FROM labelled WHERE target = 0) AS good,
+        (defaults + 0.5) / (SELECT count(*) + 0.5 FROM labelled WHERE target = 1) AS bad
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM labelled)
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (target))))
+    GROUP BY 1, 2
+)
+SELECT column_name, value, row_count, defaults, defaults / row_count AS default_rate,
+    ln(good / bad) AS weight_of_evidence, (good - bad) * ln(good / bad) AS information_value
+FROM counts JOIN (DESCRIBE application_train) USING (column_name)
+WHERE column_type = 'VARCHAR'
+"""

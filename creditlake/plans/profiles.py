@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditlake.operators import profiling
 from creditlake.schemas import KEYS, LIFE_CYCLE_DAYS, SOURCE_TABLES
@@ -75,10 +74,7 @@ def profile_installments_payments(spark: SparkSession, tables_dir: str) -> DataF
 
 def profile_accepted_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the wide table of funded loans, trailer rows included."""
-    table = read_table(spark, tables_dir, "accepted_loans")
-    report = profiling.profile(table, keys=[KEYS["accepted_loans"]], identifiers=["member_id"])
-    # The id is text, so its distinct count already shows whether it is unique.
-    return report.filter(F.col("metric") != "key_duplicates")
+    return profiling.profile(read_table(spark, tables_dir, "accepted_loans"), identifiers=["member_id"])
 
 
 def profile_rejected_applications(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,17 +6,18 @@ last, so a restarted run skips exactly the layers that are complete.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.credit import default_rate
-from creditlake.functions.frames import union_labelled
+from creditlake.functions.frames import row_counts, union_labelled
 from creditlake.functions.numbers import share_of_rows, sum_or_zero
 from creditlake.functions.parsing import iso_date, month_start
 from creditlake.operators.cleaning import count_copies
-from creditlake.operators.quality import require_equal, row_counts
+from creditlake.operators.quality import require_equal
 from creditlake.sources.lake import Lake, Release
 from creditlake.sources.tables import read_tables
 
@@ -27,10 +28,13 @@ REFUSED_REJECTIONS = "quarantine/portfolio_rejections"
 DECISIONS = "intermediate/credit_decisions"
 INDICATORS = "gold/portfolio_risk"
 
-type Lineage = Mapping[str, Sequence[str]]
 
+class TableRecord(TypedDict):
+    inputs: list[str]
+    rows: int
 
-def _silver(release: Release, tables_dir: str) -> Lineage:
+
+def _silver(release: Release, tables_dir: str) -> dict[str, TableRecord]:
     bronze = read_tables(release.lake.spark, tables_dir, ["accepted_loans", "rejected_applications"])
     accepted, rejected = bronze.values()
     issued, applied = month_start("issue_d"), iso_date("application_date")
@@ -45,19 +49,21 @@ def _silver(release: Release, tables_dir: str) -> Lineage:
             REFUSED_REJECTIONS: rejected.filter(applied.isNull()).withColumn("reason", F.lit("unreadable_date")),
         }
     )
-    copies = release.read(REJECTIONS).agg(sum_or_zero("copies")).first()[0]
+    rows, copies = release.row_counts(), release.read(REJECTIONS).agg(sum_or_zero("copies")).first()[0]
     accounted_for = {
-        "accepted_loans": release.rows[LOANS] + release.rows[REFUSED_LOANS],
-        "rejected_applications": copies + release.rows[REFUSED_REJECTIONS],
+        "accepted_loans": rows[LOANS] + rows[REFUSED_LOANS],
+        "rejected_applications": copies + rows[REFUSED_REJECTIONS],
     }
     require_equal("Bronze rows in Silver and quarantine", row_counts(bronze), accounted_for)
+    outputs = {"accepted_loans": [LOANS, REFUSED_LOANS], "rejected_applications": [REJECTIONS, REFUSED_REJECTIONS]}
     return {
-        **dict.fromkeys([LOANS, REFUSED_LOANS], [f"{tables_dir}/accepted_loans"]),
-        **dict.fromkeys([REJECTIONS, REFUSED_REJECTIONS], [f"{tables_dir}/rejected_applications"]),
+        table: {"inputs": [f"{tables_dir}/{source}"], "rows": rows[table]}
+        for source, tables in outputs.items()
+        for table in tables
     }
 
 
-def _intermediate(release: Release) -> Lineage:
+def _intermediate(release: Release) -> dict[str, TableRecord]:
     loans, rejections = release.lake.read(LOANS), release.lake.read(REJECTIONS)
     sides = {
         "approved": loans.select(
@@ -66,11 +72,12 @@ def _intermediate(release: Release) -> Lineage:
         "rejected": rejections.select(F.col("applied_on").alias("event_date"), "state"),
     }
     release.write(DECISIONS, union_labelled(sides, "decision"))
-    require_equal("Silver rows in Intermediate", sum(row_counts(sides).values()), release.rows[DECISIONS])
-    return {DECISIONS: [LOANS, REJECTIONS]}
+    rows = row_counts({**sides, "written": release.read(DECISIONS)})
+    require_equal("Silver rows in Intermediate", rows["approved"] + rows["rejected"], rows["written"])
+    return {DECISIONS: {"inputs": [LOANS, REJECTIONS], "rows": rows["written"]}}
 
 
-def _gold(release: Release) -> Lineage:
+def _gold(release: Release) -> dict[str, TableRecord]:
     decisions, approved = release.lake.read(DECISIONS), F.col("decision") == "approved"
     indicators = decisions.groupBy(F.year("event_date").alias("year_no"), "state").agg(
         F.count_if(approved).alias("loans"),
@@ -80,21 +87,19 @@ def _gold(release: Release) -> Lineage:
         default_rate().alias("default_rate"),
     )
     release.write(INDICATORS, indicators)
-    counted = release.read(INDICATORS).agg(sum_or_zero(F.col("loans") + F.col("rejections"))).first()[0]
+    rows, counted = release.read(INDICATORS).agg(F.count("*"), sum_or_zero(F.expr("loans + rejections"))).first()
     require_equal("Intermediate rows in Gold", decisions.count(), counted)
-    return {INDICATORS: [DECISIONS]}
+    return {INDICATORS: {"inputs": [DECISIONS], "rows": rows}}
 
 
 def refresh(lake: Lake, tables_dir: str, run_id: str, up_to: str = "gold") -> list[str]:
     """Build the layers that this run has not finished yet, as far as `up_to`. Returns those it built."""
-    layers = {"silver": lambda release: _silver(release, tables_dir), "intermediate": _intermediate, "gold": _gold}
+    layers = {"silver": partial(_silver, tables_dir=tables_dir), "intermediate": _intermediate, "gold": _gold}
     wanted = list(layers)[: list(layers).index(up_to) + 1]
     pending = [layer for layer in wanted if lake.read_record(f"runs/{run_id}/{layer}") is None]
     for layer in pending:
         with lake.release() as release:
-            lineage = layers[layer](release)
-            tables = {table: {"inputs": inputs, "rows": release.rows[table]} for table, inputs in lineage.items()}
-            release.write_record(f"runs/{run_id}/{layer}", tables)
+            release.write_record(f"runs/{run_id}/{layer}", layers[layer](release))
     return pending
 
 

@@ -58,7 +58,7 @@ def silver_accepted_loans(spark: SparkSession, tables_dir: str, lake_dir: str |
     loans, trailers = silver.accepted_loans(accepted)
     with lake.release() as release:
         release.write_all({table: loans, "quarantine/accepted_loans": trailers})
-        require_equal("rows in Silver and quarantine", accepted.count(), sum(release.rows.values()))
+        require_equal("rows in Silver and quarantine", accepted.count(), sum(release.row_counts().values()))
     return lake.read(table).select("id", "funded_amnt", "loan_status", *silver.ACCEPTED_FIELDS, "unparsed_fields")
 
 

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.columns import constant
 from creditlake.functions.frames import literal_rows, union_all
-from creditlake.session import concurrently
-from creditlake.sources.csv_files import read_fields, with_types
+from creditlake.session import concurrently, shuffle_partitions
+from creditlake.sources.csv_files import read_pieces
 from creditlake.sources.storage import Storage, checkpointed, new_shared_folder
 from creditlake.sources.task_io import FileSystems
 from creditlake.sources.unpack import PIECE_BYTES, unpack
 
+# A small delivery is cut finer than a large one, to occupy every core, but not finer than this.
+SMALLEST_PIECE_BYTES = 1 << 20
+
 
 class ArchiveContents(NamedTuple):
     """The tables found, and `members`: `(member, status)` with status converted, ignored or missing."""
@@ -24,17 +27,18 @@ class ArchiveContents(NamedTuple):
 
 
 def list_members(spark: SparkSession, archives: str) -> DataFrame:
-    """`(path, member)` for every file in the archives that a path or glob names."""
+    """`(path, member, bytes)` for every file in the archives that a path or glob names."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = FileSystems()
         for batch in batches:
             for path in batch["path"].to_pylist():
-                if names := stores.member_names(path):
-                    yield pa.record_batch({"path": [path] * len(names), "member": names})
+                for member, size in stores.member_sizes(path).items():
+                    yield pa.record_batch({"path": [path], "member": [member], "bytes": [size]})
 
     paths = [file.path for file in Storage(spark, archives).matching_files(archives)]
-    return spark.createDataFrame(pa.table({"path": paths})).mapInArrow(members, "path string, member string")
+    archive_paths = spark.createDataFrame(pa.table({"path": paths}))
+    return archive_paths.mapInArrow(members, "path string, member string, bytes long")
 
 
 def read_archives(
@@ -54,18 +58,19 @@ def read_archives(
     table_of_member = F.try_element_at(constant(dict(wanted), "map<string, string>"), F.col("member"))
     listing = checkpointed(list_members(spark, archives).withColumn("dataset", table_of_member))
     streams = listing.filter(F.col("dataset").isNotNull())
-    stream_counts = dict(streams.groupBy("dataset").count().collect())
+    found, stream_count, total_bytes = streams.agg(F.collect_set("dataset"), F.count("*"), F.sum("bytes")).first()
     folder = scratch_dir or new_shared_folder(spark)
-    if stream_counts:
-        unpack(streams, sum(stream_counts.values()), folder, piece_bytes)
+    if found:
+        per_task = max(total_bytes // (2 * shuffle_partitions(spark)), SMALLEST_PIECE_BYTES)
+        unpack(streams, stream_count, folder, min(piece_bytes, per_task))
 
     def read(table: str) -> DataFrame:
-        return with_types(read_fields(spark, [f"{folder}/dataset={table}"]), (declared or {}).get(table))
+        return read_pieces(spark, [f"{folder}/dataset={table}"], (declared or {}).get(table))
 
     status = F.when(F.col("dataset").isNull(), "ignored").otherwise("converted")
-    missing = [(member, "missing") for member, table in wanted.items() if table not in stream_counts]
+    missing = [(member, "missing") for member, table in wanted.items() if table not in found]
     return ArchiveContents(
-        tables=concurrently(spark, read, [table for table in wanted.values() if table in stream_counts]),
+        tables=concurrently(spark, read, [table for table in wanted.values() if table in found]),
         members=union_all(
             [
                 listing.select("member", status.alias("status")).distinct(),

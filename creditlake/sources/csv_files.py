@@ -51,7 +51,7 @@ def read_csv(
     paths = [file.path for file in files if file.size <= piece_bytes]
     if large := [file for file in files if file.size > piece_bytes]:
         paths.append(_in_pieces(spark, large, scratch_dir or new_shared_folder(spark), piece_bytes))
-    return with_types(read_fields(spark, paths), declared)
+    return read_pieces(spark, paths, declared)
 
 
 def _in_pieces(spark: SparkSession, files: Sequence[StoredFile], folder: str, piece_bytes: int) -> str:
@@ -61,8 +61,8 @@ def _in_pieces(spark: SparkSession, files: Sequence[StoredFile], folder: str, pi
     return f"{folder}/dataset=csv"
 
 
-def read_fields(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All columns as text, with missing-value markers as null.
+def read_pieces(spark: SparkSession, paths: Sequence[str], declared: Mapping[str, str] | None = None) -> DataFrame:
+    """Read files, or folders of files, that are each small enough for one task.
 
     A short record is padded with nulls. A record with surplus fields, or a file with another header
     than the first, fails the read, since either would put values into the wrong columns.
@@ -71,12 +71,16 @@ def read_fields(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
     options = {**DIALECT, "lineSep": line_end, "enforceSchema": False, "columnNameOfCorruptRecord": _RAGGED}
     records = spark.read.options(**options).csv(list(paths), schema)
+    types = dict(declared or {})
+    if undeclared := [name for name in header if name not in types]:
+        types |= _inferred_types(records, undeclared)
+    first, *others = (F.expr(_typed(quoted(name), types[name])) for name in header)
     ragged = F.col(_RAGGED)
-    too_long = ragged.isNotNull() & (F.size(split_fields(ragged)) > len(header))
     fail = F.raise_error(F.concat(F.lit("CSV record has more fields than its header: "), ragged))
-    return records.filter(F.when(too_long, fail).otherwise(True)).selectExpr(
-        *(f"if({name} IN ({_MARKERS_SQL}), NULL, {name}) AS {name}" for name in map(quoted, header))
-    )
+    # As part of the projection, the check also keeps a wide table out of whole-stage code generation,
+    # whose single method would be too large for the JIT compiler.
+    checked = F.when(F.array_size(split_fields(ragged)) > len(header), fail).otherwise(first)
+    return records.select(checked, *others).toDF(*header)
 
 
 def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
@@ -90,37 +94,29 @@ def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     return names, "\r\n" if first.value.endswith("\r") else "\n"
 
 
-def infer_types(fields: DataFrame) -> dict[str, str]:
-    """The narrowest of long, double and string that holds every value of each text column.
+def _inferred_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """The narrowest of long, double and string that holds every value of each named column.
 
     Integers with a gap are double, and so is a column without any value. Dates stay text.
     """
-    widths = fields.selectExpr(
+    widths = records.selectExpr(
         *(
             rf"""coalesce(max(CASE
-                WHEN {name} IS NULL THEN 1
-                WHEN {name} RLIKE r'\A[+-]?\d+\z' AND try_cast({name} AS long) IS NOT NULL THEN 0
+                WHEN {name} IS NULL OR {name} IN ({_MARKERS_SQL}) THEN 1
+                WHEN NOT contains({name}, '.') AND {name} RLIKE r'\A[+-]?\d++\z'
+                    AND try_cast({name} AS long) IS NOT NULL THEN 0
                 WHEN {name} RLIKE r'\A(?:{DECIMAL_NUMBER}|[+-]?(?i:inf|infinity))\z' THEN 1
                 ELSE 2 END), 1) AS {name}"""
-            for name in map(quoted, fields.columns)
+            for name in map(quoted, names)
         )
     ).first()
-    return {name: _TYPES_BY_WIDTH[width] for name, width in zip(fields.columns, widths)}
-
-
-def with_types(fields: DataFrame, declared: Mapping[str, str] | None = None) -> DataFrame:
-    """Cast text columns to their declared types. Only undeclared columns cost a scan to infer theirs."""
-    types = dict(declared or {})
-    if undeclared := [quoted(name) for name in fields.columns if name not in types]:
-        types.update(infer_types(fields.selectExpr(*undeclared)))
-    return fields.selectExpr(*(_strict_cast(quoted(name), types[name]) for name in fields.columns))
+    return {name: _TYPES_BY_WIDTH[width] for name, width in zip(names, widths)}
 
 
-def _strict_cast(name: str, data_type: str) -> str:
-    if data_type == "string":
-        return name
-    fail = f"raise_error(concat('not a {data_type}: ', {name}))"
-    return f"if({name} IS NULL, NULL, coalesce(try_cast({name} AS {data_type}), {fail})) AS {name}"
+def _typed(field: str, data_type: str) -> str:
+    fail = f"raise_error(concat('not a {data_type}: ', {field}))"
+    value = field if data_type == "string" else f"coalesce(try_cast({field} AS {data_type}), {fail})"
+    return f"CASE WHEN {field} NOT IN ({_MARKERS_SQL}) THEN {value} END"
 
 
 def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:

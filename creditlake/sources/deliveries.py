@@ -22,14 +22,15 @@ from creditlake.functions.csv_text import (
 from creditlake.functions.frames import aliased
 from creditlake.functions.numbers import sum_or_zero
 from creditlake.functions.parsing import matches
-from creditlake.sources.manifests import file_path
+from creditlake.sources.manifests import decoded_path
 
 RECORDS_PER_RUN = 4096
 
 
 def as_deliveries(binary_files: DataFrame) -> DataFrame:
     """Deliveries from Spark's `binaryFile` source, batch or streaming. The path is the `file_id`."""
-    return binary_files.select(file_path().alias("file_id"), F.col("content").cast("string").alias("csv_text"))
+    file_id = decoded_path(F.col("_metadata.file_path")).alias("file_id")
+    return binary_files.select(file_id, F.col("content").cast("string").alias("csv_text"))
 
 
 def _records(files: DataFrame, **from_header: Column) -> DataFrame:
@@ -93,7 +94,7 @@ def parse_deliveries(files: DataFrame, declared: Mapping[str, str]) -> DataFrame
 
 
 def check_deliveries(files: DataFrame, declared: Mapping[str, str]) -> DataFrame:
-    """Judge each non-empty file against the declared headers.
+    """Check each non-empty file against the declared headers.
 
     Gives its missing and extra columns (sorted, joined by `|`), its records, those with another field
     count than the header, and the values in the remaining records that should be numbers and are not.

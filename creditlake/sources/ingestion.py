@@ -95,9 +95,9 @@ def bronze_table(source: Source, table: str) -> str:
 def ingest(lake: Lake, source: Source) -> DataFrame:
     """Replace a source's Bronze tables, all of them or none, and return the validated manifest."""
     with lake.release() as release:
-        tables = source.read(release)
-        release.write_all({bronze_table(source, table): df for table, df in tables.items()})
-        return publish_with_manifest(release, source.name)
+        tables = {bronze_table(source, table): df for table, df in source.read(release).items()}
+        release.write_all(tables)
+        return publish_with_manifest(release, source.name, list(tables))
 
 
 def run_ingestion(lake: Lake, sources: Sequence[Source], run_id: str) -> DataFrame:

@@ -7,6 +7,7 @@ such snapshot are no longer read and can be left to expire.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,14 +19,18 @@ from creditlake.sources.lake import Lake
 SNAPSHOT_EVERY = 8
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """A table in which a batch's rows replace all earlier rows with the same `keys`."""
+    """A table in which a batch's rows replace all earlier rows with the same `keys`.
 
-    def __init__(self, lake: Lake, name: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
-        self.lake = lake
-        self.name = name
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+    Say so if keys can be null: joins that match nulls cost an extra shuffle.
+    """
+
+    lake: Lake
+    name: str
+    keys: Sequence[str]
+    nullable_keys: bool = False
+    snapshot_every: int = SNAPSHOT_EVERY
 
     def next_batch_id(self) -> int:
         folders = self._live_folders()
@@ -46,7 +51,7 @@ class KeyedTable:
         layers = self._layers(before)
         if not layers:
             return rows.limit(0)
-        matching = join_on_keys(union_all(layers), rows.select(*on), on, "left_semi")
+        matching = join_on_keys(union_all(layers), rows.select(*on), on, "left_semi", self.nullable_keys)
         return (self._newest(matching) if len(layers) > 1 else matching).drop("_batch")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> dict[str, DataFrame]:
@@ -86,7 +91,8 @@ class KeyedTable:
         return layers.withColumn("_newest", newest).filter("_batch = _newest").drop("_newest")
 
     def _overlaid(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return join_on_keys(old, new.select(*self.keys), self.keys, "left_anti").unionByName(new)
+        unchanged = join_on_keys(old, new.select(*self.keys), self.keys, "left_anti", self.nullable_keys)
+        return unchanged.unionByName(new)
 
 
 def _batch_id(folder: str) -> int:

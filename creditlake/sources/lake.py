@@ -1,8 +1,8 @@
 """A folder of Parquet tables that jobs publish into by writing, checking and then renaming.
 
     with lake.release() as release:
-        silver = release.write("silver/loans", typed)
-        require_equal(...)
+        release.write("silver/loans", typed)
+        require_equal("loans in Silver", bronze.count(), release.read("silver/loans").count())
 
 Nothing is visible until the block ends without an error, so a failed job or check leaves the earlier
 tables in place. A table that is replaced is kept under `_history/`; the lake never deletes one.
@@ -14,10 +14,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditlake.functions.frames import row_counts
 from creditlake.session import concurrently
 from creditlake.sources.storage import Storage, new_shared_folder
 
@@ -69,7 +70,6 @@ class Lake:
             raise
         finally:
             self.storage.remove(release.folder)
-        self.known_schemas.update(release.schemas)
 
 
 class Release:
@@ -79,7 +79,6 @@ class Release:
         self.lake = lake
         self.id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self.folder = lake.path(f"_staging/{self.id}")
-        self.rows: dict[str, int] = {}
         self.schemas: dict[str, StructType] = {}
         self._waiting: dict[str, str] = {}
         self._moves: list[tuple[str, str]] = []
@@ -102,13 +101,14 @@ class Release:
         """A staged table, to check it. The frame is void once the release is published."""
         return self.lake.spark.read.schema(self.schemas[table]).parquet(self._waiting[table])
 
+    def row_counts(self) -> dict[str, int]:
+        """The rows that each staged table's files hold, from their footers."""
+        return row_counts({table: self.read(table) for table in self.schemas})
+
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Stage a table. Its row count, taken during the write, is left in `rows`."""
-        written = Observation()
-        counted = df.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self.stage(table), partitionBy=list(partition_by))
+        """Stage a table."""
+        df.write.parquet(self.stage(table), partitionBy=list(partition_by))
         self.schemas[table] = df.schema
-        self.rows[table] = written.get["rows"]
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Stage independent tables side by side."""
@@ -116,16 +116,12 @@ class Release:
 
     def write_split(self, df: DataFrame, passes: Column, passed_table: str, refused_table: str) -> None:
         """Stage the rows that pass and all others as two tables, computing `df` only once."""
-        folder, written = self.scratch(), Observation()
-        routed = df.withColumn("route", F.when(passes, "passed").otherwise("refused"))
-        tables = {"passed": passed_table, "refused": refused_table}
-        counts = [F.count_if(F.col("route") == route).alias(route) for route in tables]
-        routed.observe(written, *counts).write.parquet(folder, partitionBy="route")
-        for route, table in tables.items():
+        folder = self.scratch()
+        df.withColumn("route", F.when(passes, "passed").otherwise("refused")).write.parquet(folder, partitionBy="route")
+        for route, table in {"passed": passed_table, "refused": refused_table}.items():
             if self.lake.storage.exists(f"{folder}/route={route}"):
                 self._waiting[table] = f"{folder}/route={route}"
                 self.schemas[table] = df.schema
-                self.rows[table] = written.get[route]
             else:
                 self.write(table, df.limit(0))
 
@@ -139,10 +135,13 @@ class Release:
             if self.lake.exists(name):
                 self._move(self.lake.path(name), self.lake.path(f"_history/{self.id}/{name}"))
             self._move(staged, self.lake.path(name))
+        self.lake.known_schemas.update(self.schemas)
         self._waiting.clear()
 
     def roll_back(self) -> None:
         """Undo what has been published, and put the replaced tables back."""
+        for table in self.schemas:
+            self.lake.known_schemas.pop(table, None)
         while self._moves:
             source, target = self._moves.pop()
             self.lake.storage.move(target, source)

@@ -7,35 +7,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from creditlake.errors import ReconciliationError
-from creditlake.functions.frames import union_all, union_labelled
+from creditlake.functions.columns import ColumnOrName, column
+from creditlake.functions.frames import union_all
+from creditlake.functions.numbers import sum_or_zero
 from creditlake.session import shuffle_partitions
 from creditlake.sources.lake import Lake, Release
 from creditlake.sources.task_io import FileSystems
 
 
-def file_path() -> Column:
-    """The path of the file that a row was read from, without Spark's percent-encoding."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def decoded_path(uri: ColumnOrName) -> Column:
+    """A file's URI as a Hadoop path: without percent-encoding, and without an empty authority."""
+    return F.url_decode(F.replace(F.regexp_replace(column(uri), r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
 def build_manifest(lake: Lake, tables: Sequence[str]) -> DataFrame:
-    """`(table_name, path, bytes, rows)` for every Parquet file of these tables. No column is decoded."""
-    file = [file_path().alias("path"), F.col("_metadata.file_size").alias("bytes")]
+    """`table_name`, `path`, `rows`, `size_bytes` and `file_status` for every Parquet file of these tables.
 
-    def entries(table: str) -> DataFrame:
-        path = lake.path(table)
-        rows = lake.spark.read.schema("unread int").parquet(path, recursiveFileLookup=True)
-        files = lake.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        counted = rows.select(*file, F.lit(1).alias("rows"))
-        return union_all([counted, files.select(*file, F.lit(0).alias("rows"))])
-
-    listed = union_labelled({table: entries(table) for table in tables}, "table_name")
-    return listed.groupBy("table_name", "path", "bytes").agg(F.sum("rows").alias("rows"))
+    Rows are counted without decoding any column.
+    """
+    stored = lake.spark.read.load(list(map(lake.path, tables)), "parquet", "unread int", recursiveFileLookup=True)
+    listing = lake.spark.createDataFrame(pa.table({"uri": pa.array(stored.inputFiles(), pa.string())}))
+    counts = stored.groupBy(F.col("_metadata.file_path").alias("uri")).count()
+    table_name = F.coalesce(*(F.when(F.col("path").startswith(lake.path(table) + "/"), table) for table in tables))
+    return audit_files(
+        union_all([listing, counts])
+        .groupBy(decoded_path("uri").alias("path"))
+        .agg(sum_or_zero("count").alias("rows"))
+        .select(table_name.alias("table_name"), "path", "rows")
+    )
 
 
 def audit_files(manifest: DataFrame, strict: bool = False) -> DataFrame:
-    """Add `size_bytes` and `file_status` (ok, empty or missing) to each entry, by its `path` column.
+    """Set `size_bytes` and `file_status` (ok, empty or missing) on each entry, by its `path` column.
 
     The executors ask storage about every path, because Spark's readers pass over empty files. An
     error such as denied access fails the audit; it is never reported as a missing file. With `strict`,
@@ -49,10 +52,10 @@ def audit_files(manifest: DataFrame, strict: bool = False) -> DataFrame:
             yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
 
     # An entry is a few bytes but costs a round trip, so the work is spread by count and not by size.
-    spread = manifest.repartition(shuffle_partitions(manifest.sparkSession))
+    spread = manifest.drop("size_bytes", "file_status").repartition(shuffle_partitions(manifest.sparkSession))
     size = F.col("size_bytes")
     audit = spread.mapInArrow(
-        with_sizes, StructType([*manifest.schema, StructField("size_bytes", LongType())])
+        with_sizes, StructType([*spread.schema, StructField("size_bytes", LongType())])
     ).withColumn("file_status", F.when(size.isNull(), "missing").when(size == 0, "empty").otherwise("ok"))
     if strict:
         _require_intact(audit)
@@ -60,32 +63,21 @@ def audit_files(manifest: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def _require_intact(audit: DataFrame) -> None:
-    errors = {"missing": FileNotFoundError, "empty": ValueError}
-    faults = audit.filter(F.col("file_status") != "ok").groupBy("file_status")
-    found = {row[0]: row for row in faults.agg(F.count("*").alias("files"), F.min("path")).collect()}
-    for status, error in errors.items():
-        if status in found:
-            _, files, example = found[status]
-            raise error(f"{files} {status} file(s) in the manifest, such as {example}")
+    is_faulty = F.col("file_status") != "ok"
+    faults, example = audit.filter(is_faulty).agg(F.count("*"), F.max(F.struct("file_status", "path"))).first()
+    if faults:
+        error = FileNotFoundError if example.file_status == "missing" else ValueError
+        raise error(f"{faults} file(s) of the manifest are unusable; {example.path} is {example.file_status}")
 
 
-def publish_with_manifest(release: Release, name: str, tables: Sequence[str] | None = None) -> DataFrame:
-    """Publish a release, store the manifest of its tables as `manifests/<name>`, and validate it.
+def publish_with_manifest(release: Release, name: str, tables: Sequence[str]) -> DataFrame:
+    """Publish a release, store the manifest of `tables` as `manifests/<name>`, and validate it.
 
-    Every listed file must exist and hold bytes, and the files must hold exactly the rows that were
-    written. A failure raises inside the release, which then puts the earlier tables back. Give
-    `tables` to list whole tables when the release replaces only some of their partitions.
+    A file that is missing or empty raises inside the release, which then puts the earlier tables back.
     """
-    lake, written, manifest_table = release.lake, dict(release.rows), f"manifests/{name}"
+    manifest = f"manifests/{name}"
     release.publish()
-    release.write(manifest_table, build_manifest(lake, tables or list(written)))
-    manifest = release.read(manifest_table)
-    audit_files(manifest, strict=True)
-    rows_under = [
-        F.sum(F.when(F.col("path").startswith(lake.path(table) + "/"), F.col("rows"))) for table in written
-    ]
-    for (table, expected), found in zip(written.items(), manifest.agg(*rows_under).first()):
-        if found != expected:
-            raise ReconciliationError(f"{expected} rows were written to {table}, but its files hold {found}")
+    release.write(manifest, build_manifest(release.lake, tables))
+    _require_intact(release.read(manifest))
     release.publish()
-    return lake.read(manifest_table)
+    return release.lake.read(manifest)

@@ -48,14 +48,15 @@ class FileSystems:
         info = store.get_file_info(location)
         return info.size if info.is_file else None
 
-    def member_names(self, path: str) -> list[str]:
-        """The files in a ZIP archive, read from its directory alone."""
+    def member_sizes(self, path: str) -> dict[str, int]:
+        """The files in a ZIP archive with their inflated sizes, read from its directory alone."""
         store, location = self.resolve(path)
         with store.open_input_file(location) as file, zipfile.ZipFile(file) as archive:
-            names = [member.filename for member in archive.infolist() if not member.is_dir()]
-        if len(set(names)) < len(names):
+            members = [member for member in archive.infolist() if not member.is_dir()]
+        sizes = {member.filename: member.file_size for member in members}
+        if len(sizes) < len(members):
             raise ValueError(f"{path} holds two members of the same name")
-        return names
+        return sizes
 
     @contextmanager
     def open_content(self, path: str, member: str | None = None) -> Iterator[BinaryIO]:

@@ -15,7 +15,7 @@ QUARANTINE = "quarantine/undated_rejections"
 
 
 def _table(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake, "gold/monthly_rejections", ["application_month", "state"])
+    return KeyedTable(lake, "gold/monthly_rejections", ["application_month", "state"], nullable_keys=True)
 
 
 def _sightings(rejected: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def _sightings(rejected: DataFrame) -> DataFrame:
     """
     month, now = F.trunc(iso_date("application_date"), "month"), F.current_timestamp()
     keyed = rejected.select(
-        F.unhex(fingerprint(rejected.columns)).alias("digest"),
+        F.unhex(fingerprint(rejected.schema)).alias("digest"),
         month.alias("application_month"),
         "state",
         "amount_requested",
