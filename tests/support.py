@@ -48,3 +48,7 @@ def assert_matches_sql(df: DataFrame, sql: str, tables_dir: str) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def local_path(path: str) -> Path:
+    return Path(path.removeprefix("file:"))
