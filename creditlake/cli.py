@@ -21,6 +21,7 @@ from creditlake.streaming.runner import parquet_feed
 
 SOURCES = {
     "archive": ingestion.credit_archive,
+    "unzipped": ingestion.credit_folder,
     "accepted": ingestion.accepted_extract,
     "rejected": ingestion.rejected_extract,
 }
@@ -112,7 +113,7 @@ def _ingest(args: argparse.Namespace) -> int:
     """Load raw deliveries into Bronze. Exits with 1 if a source failed."""
     sources = [source(path) for name, source in SOURCES.items() if (path := getattr(args, name))]
     if not sources:
-        raise SystemExit("give at least one of --archive, --accepted and --rejected")
+        raise SystemExit(f"give at least one of {', '.join(f'--{name}' for name in SOURCES)}")
     report = ingestion.run_ingestion(Lake(build_session(), args.lake), sources, args.run_id)
     _show(report, sum(len(source.tables) for source in sources))
     return 0 if report.filter(F.col("outcome") == "failed").isEmpty() else 1

@@ -1,4 +1,4 @@
-"""Stacking and reshaping DataFrames."""
+"""Stacking, joining and reshaping DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.functions.columns import constant
+from creditlake.functions.columns import constant, quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,6 +19,16 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
 
 
+def join_on_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = True
+) -> DataFrame:
+    """An equi-join that keeps the left side's columns in place, and in which null can equal null."""
+    renamed = {key: f"_right_key_{place}" for place, key in enumerate(on)}
+    equals = "<=>" if match_nulls else "="
+    same_keys = F.expr(" AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Each expression under the name it is mapped from."""
     return [value.alias(name) for name, value in columns.items()]

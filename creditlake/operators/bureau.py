@@ -1,5 +1,7 @@
 """Indicators from the credits that customers hold at other lenders, and from their monthly statuses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,18 @@ def exposure(bureau: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def exposure_by_currency(bureau: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Credit and debt with subtotals along `by`, kept apart per currency for when there are no rates."""
+    keys = ["credit_currency", *by]
+    return with_subtotals(
+        bureau,
+        {key: keys[: depth + 1] for depth, key in enumerate(keys)},
+        count_as="credits",
+        total_credit=F.sum("amt_credit_sum"),
+        total_debt=F.sum("amt_credit_sum_debt"),
+    )
+
+
 def _months_by_credit(balance: DataFrame) -> DataFrame:
     level = F.col("level")
     return (

@@ -1,6 +1,5 @@
 """Cleaning steps that apply to any table: standardising, deduplicating, keying, filling and encoding."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -8,8 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlake.errors import SchemaError
-from creditlake.functions.columns import ColumnOrName, column, count_true, quoted, snake_case
+from creditlake.functions.columns import ColumnOrName, column, count_true, quoted, with_snake_case_names
 from creditlake.functions.keys import fingerprint
 from creditlake.functions.numbers import whole_number
 from creditlake.operators.joins import lookup, lookup_all
@@ -17,7 +15,7 @@ from creditlake.operators.ordering import exact_quantiles, with_running_total
 from creditlake.operators.profiling import null_counts, project
 from creditlake.operators.quality import require_schema
 from creditlake.session import concurrently, shuffle_partitions
-from creditlake.sources.storage import checkpointed
+from creditlake.storage import checkpointed
 
 # Text that stands for "not available" once it is trimmed.
 PLACEHOLDERS = ("", "XNA")
@@ -25,14 +23,6 @@ PLACEHOLDERS = ("", "XNA")
 COPIES_PER_SLICE = 10_000
 
 
-def with_snake_case_names(df: DataFrame) -> DataFrame:
-    """Rename every column to snake_case; raise if two of them would get the same name."""
-    names = [snake_case(name) for name in df.columns]
-    if clashes := sorted(name for name, uses in Counter(names).items() if uses > 1):
-        raise SchemaError(f"several columns would be named {', '.join(clashes)}")
-    return df.toDF(*names)
-
-
 def standardize(
     df: DataFrame,
     declared: Mapping[str, str],

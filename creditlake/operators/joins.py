@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.functions.columns import column, constant, quoted, text_columns
-from creditlake.functions.frames import union_all
+from creditlake.functions.frames import join_on_keys, union_all
 from creditlake.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
@@ -40,16 +40,6 @@ def lookup_all(
     return rows
 
 
-def join_on_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = True
-) -> DataFrame:
-    """An equi-join that keeps the left side's columns in place, and in which null can equal null."""
-    renamed = {key: f"_right_key_{place}" for place, key in enumerate(on)}
-    equals = "<=>" if match_nulls else "="
-    same_keys = F.expr(" AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
-
-
 def _sizes(tables: Sequence[DataFrame]) -> list[int]:
     """Bytes in memory for each flat table: a word per field and two per row, plus all text."""
 

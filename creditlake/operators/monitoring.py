@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditlake.functions.credit import ARREARS_STATUSES, is_bad, outcome
 from creditlake.functions.numbers import positive_part, ratio, sum_or_zero
 from creditlake.functions.parsing import month_index, month_start
-from creditlake.operators.dimensions import latest_per_key
+from creditlake.operators.versions import latest_per_key
 
 
 def month_end_states(snapshots: DataFrame) -> DataFrame:

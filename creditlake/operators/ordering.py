@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.functions.columns import ColumnOrName, column
+from creditlake.functions.frames import join_on_keys
 from creditlake.functions.numbers import ratio
-from creditlake.operators.joins import join_on_keys
-from creditlake.sources.storage import checkpointed
+from creditlake.storage import checkpointed
 
 _BLOCK = "_block"
 

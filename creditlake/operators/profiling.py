@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditlake.functions.columns import ColumnOrName, column, constant, nan_as_null, quoted, text_columns
 from creditlake.functions.frames import aliased, as_rows, literal_rows, row_total, union_all, with_null_row
 from creditlake.functions.numbers import ratio, sum_or_zero
-from creditlake.sources.storage import checkpointed
+from creditlake.storage import checkpointed
 
 # Bands of missing values in percent: above the first bound and up to the second.
 NULL_BANDS = {"high": (50, 100), "medium": (20, 50), "low": (0, 20)}

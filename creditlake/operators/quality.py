@@ -14,6 +14,7 @@ from creditlake.errors import ReconciliationError, SchemaError
 from creditlake.functions.columns import ColumnOrName, any_of, column, quoted
 from creditlake.functions.frames import aliased, as_rows, union_all
 from creditlake.functions.numbers import sum_or_zero
+from creditlake.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -113,6 +114,12 @@ def check_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def faulty_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys behind a failed `check_key`, those that repeat or hold a null, with their `row_count`."""
+    counts = df.groupBy(*map(quoted, keys)).agg(F.count("*").alias("row_count"))
+    return counts.filter((F.col("row_count") > 1) | any_of(column(key).isNull() for key in keys))
+
+
 def check_references(parent: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:
     """Orphans, childless parents and observed cardinality for each `child_table` that refers by `key`.
 
@@ -143,6 +150,12 @@ def check_references(parent: DataFrame, key: str, children: Mapping[str, DataFra
     return links.withColumn("link_kind", F.when(F.col("max_children") > 1, "1:N").otherwise("1:1"))
 
 
+def orphan_rows(parent: DataFrame, key: str, child: DataFrame) -> DataFrame:
+    """The child rows whose key no parent has."""
+    parents = parent.select(quoted(key), F.lit(True).alias("_has_parent")).distinct()
+    return lookup(child, parents, [key]).filter(F.col("_has_parent").isNull()).drop("_has_parent")
+
+
 def check_continuity(panel: DataFrame, credit: str, month: ColumnOrName) -> DataFrame:
     """The credits whose history skips or repeats a month, given as a whole number.
 

@@ -8,7 +8,7 @@ versions of just those loans for which it brings news.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlake.operators.dimensions import latest_per_key, scd2
+from creditlake.operators.versions import latest_per_key, scd2
 from creditlake.sources.keyed import KeyedTable
 from creditlake.sources.lake import Lake
 

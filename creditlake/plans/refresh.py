@@ -19,7 +19,7 @@ from creditlake.functions.parsing import iso_date, month_start
 from creditlake.operators.cleaning import count_copies
 from creditlake.operators.quality import require_equal
 from creditlake.sources.lake import Lake, Release
-from creditlake.sources.tables import read_tables
+from creditlake.sources.tables import read_tables, table_path
 
 LOANS = "silver/portfolio_loans"
 REJECTIONS = "silver/portfolio_rejections"
@@ -57,7 +57,7 @@ def _silver(release: Release, tables_dir: str) -> dict[str, TableRecord]:
     require_equal("Bronze rows in Silver and quarantine", row_counts(bronze), accounted_for)
     outputs = {"accepted_loans": [LOANS, REFUSED_LOANS], "rejected_applications": [REJECTIONS, REFUSED_REJECTIONS]}
     return {
-        table: {"inputs": [f"{tables_dir}/{source}"], "rows": rows[table]}
+        table: {"inputs": [table_path(release.lake.spark, tables_dir, source)], "rows": rows[table]}
         for source, tables in outputs.items()
         for table in tables
     }

@@ -1,4 +1,4 @@
-"""Reading CSV tables out of ZIP archives."""
+"""Reading a listed set of CSV tables out of ZIP archives, or out of a folder that one was unpacked into."""
 
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from creditlake.functions.columns import constant
 from creditlake.functions.frames import literal_rows, union_all
 from creditlake.session import concurrently, shuffle_partitions
-from creditlake.sources.csv_files import read_pieces
-from creditlake.sources.storage import Storage, checkpointed, new_shared_folder
+from creditlake.sources.csv_files import read_csv, read_pieces
 from creditlake.sources.task_io import FileSystems
 from creditlake.sources.unpack import PIECE_BYTES, unpack
+from creditlake.storage import Storage, checkpointed, new_shared_folder
 
 # A small delivery is cut finer than a large one, to occupy every core, but not finer than this.
 SMALLEST_PIECE_BYTES = 1 << 20
@@ -80,6 +80,26 @@ def read_archives(
     )
 
 
+def read_folder(
+    spark: SparkSession, folder: str, wanted: Mapping[str, str], scratch_dir: str | None = None
+) -> ArchiveContents:
+    """Like `read_archives`, for the files that lie directly in a folder."""
+    storage = Storage(spark, folder)
+    if not storage.is_folder(folder):
+        raise FileNotFoundError(f"no such folder: {folder}")
+    names, scratch_dir = storage.names_in(folder), scratch_dir or new_shared_folder(spark)
+    files = {table: f"{folder}/{name}" for name, table in wanted.items() if name in names}
+    statuses = dict.fromkeys(wanted, "missing") | {name: "converted" if name in wanted else "ignored" for name in names}
+
+    def read(table: str) -> DataFrame:
+        return read_csv(spark, files[table], scratch_dir=f"{scratch_dir}/{table}")
+
+    return ArchiveContents(
+        tables=concurrently(spark, read, files),
+        members=literal_rows(spark, statuses.items(), member="string", status="string"),
+    )
+
+
 def read_zip_csv(
     spark: SparkSession, archives: str, member: str, declared: Mapping[str, str] | None = None
 ) -> DataFrame:

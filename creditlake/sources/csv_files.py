@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from creditlake.errors import SchemaError
 from creditlake.functions.columns import quoted
 from creditlake.functions.csv_text import DECIMAL_NUMBER, MISSING_MARKERS, split_fields
-from creditlake.sources.storage import Storage, StoredFile, new_shared_folder
+from creditlake.functions.parsing import matches
 from creditlake.sources.unpack import PIECE_BYTES, unpack
+from creditlake.storage import Storage, StoredFile, new_shared_folder
 
 # RFC 4180. Spark's defaults would take backslashes for escapes, drop NUL and trim on writing.
 DIALECT = {
@@ -99,18 +100,14 @@ def _inferred_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
 
     Integers with a gap are double, and so is a column without any value. Dates stay text.
     """
-    widths = records.selectExpr(
-        *(
-            rf"""coalesce(max(CASE
-                WHEN {name} IS NULL OR {name} IN ({_MARKERS_SQL}) THEN 1
-                WHEN NOT contains({name}, '.') AND {name} RLIKE r'\A[+-]?\d++\z'
-                    AND try_cast({name} AS long) IS NOT NULL THEN 0
-                WHEN {name} RLIKE r'\A(?:{DECIMAL_NUMBER}|[+-]?(?i:inf|infinity))\z' THEN 1
-                ELSE 2 END), 1) AS {name}"""
-            for name in map(quoted, names)
-        )
-    ).first()
-    return {name: _TYPES_BY_WIDTH[width] for name, width in zip(names, widths)}
+    field = F.col("field")
+    is_long = ~field.contains(".") & matches(field, r"[+-]?\d++") & field.try_cast("long").isNotNull()
+    is_number = matches(field, rf"{DECIMAL_NUMBER}|[+-]?(?i:inf|infinity)")
+    is_missing = field.isNull() | field.isin(*MISSING_MARKERS)
+    width = F.when(is_missing, 1).when(is_long, 0).when(is_number, 1).otherwise(2)
+    fields = records.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (place, field)")
+    widths = dict(fields.groupBy("place").agg(F.max(width)).collect())
+    return {name: _TYPES_BY_WIDTH[widths.get(place, 1)] for place, name in enumerate(names)}
 
 
 def _typed(field: str, data_type: str) -> str:

@@ -1,7 +1,7 @@
 """Loading the lenders' raw deliveries into the Bronze layer: `bronze/<source>/<table>`.
 
 Bronze keeps every record as it came, repeats and trailer rows included. Only missing-value markers
-and column types are resolved.
+and column types are resolved, and headers become snake_case names.
 """
 
 import logging
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake import schemas
-from creditlake.functions.columns import snake_case
+from creditlake.functions.columns import with_snake_case_names
 from creditlake.functions.frames import literal_rows, union_all
 from creditlake.session import concurrently
-from creditlake.sources.archives import read_archives
+from creditlake.sources.archives import read_archives, read_folder
 from creditlake.sources.csv_files import read_csv
 from creditlake.sources.lake import Lake, Release
 from creditlake.sources.manifests import publish_with_manifest
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 class ArchiveSource:
     """ZIP archives, named by a path or glob, whose listed `members` each become a table.
 
+    With `unpacked`, the path is a folder that holds the members as files.
     What was converted, ignored or missing is stored as `reports/<name>_members`. With `strict`, a
     missing member fails the source; otherwise only a delivery without any listed member does.
     """
@@ -35,14 +36,15 @@ class ArchiveSource:
     path: str
     members: Mapping[str, str]
     strict: bool = False
+    unpacked: bool = False
 
     @property
     def tables(self) -> tuple[str, ...]:
         return tuple(self.members.values())
 
     def read(self, release: Release) -> dict[str, DataFrame]:
-        lake = release.lake
-        contents = read_archives(lake.spark, self.path, self.members, scratch_dir=release.scratch())
+        lake, read = release.lake, read_folder if self.unpacked else read_archives
+        contents = read(lake.spark, self.path, self.members, scratch_dir=release.scratch())
         lake.write(f"reports/{self.name}_members", contents.members)
         if absent := [member for member, table in self.members.items() if table not in contents.tables]:
             if self.strict or not contents.tables:
@@ -53,7 +55,7 @@ class ArchiveSource:
 
 @dataclass(frozen=True)
 class CsvSource:
-    """One table as plain or gzip CSV: a file, a glob or a folder. Headers become snake_case names."""
+    """One table as plain or gzip CSV: a file, a glob or a folder."""
 
     name: str
     path: str
@@ -65,8 +67,7 @@ class CsvSource:
         return (self.table,)
 
     def read(self, release: Release) -> dict[str, DataFrame]:
-        typed = read_csv(release.lake.spark, self.path, self.declared, release.scratch())
-        return {self.table: typed.toDF(*map(snake_case, typed.columns))}
+        return {self.table: read_csv(release.lake.spark, self.path, self.declared, release.scratch())}
 
 
 type Source = ArchiveSource | CsvSource
@@ -77,6 +78,11 @@ def credit_archive(path: str, strict: bool = False) -> ArchiveSource:
     return ArchiveSource("credit_archive", path, schemas.ARCHIVE_MEMBERS, strict)
 
 
+def credit_folder(path: str, strict: bool = False) -> ArchiveSource:
+    """The credit-history delivery as a folder of CSV files, where it has been unzipped already."""
+    return ArchiveSource("credit_archive", path, schemas.ARCHIVE_MEMBERS, strict, unpacked=True)
+
+
 def accepted_extract(path: str) -> CsvSource:
     """The wide extract of funded loans."""
     return CsvSource("accepted", path, "accepted_loans", schemas.ACCEPTED_LOANS)
@@ -95,7 +101,8 @@ def bronze_table(source: Source, table: str) -> str:
 def ingest(lake: Lake, source: Source) -> DataFrame:
     """Replace a source's Bronze tables, all of them or none, and return the validated manifest."""
     with lake.release() as release:
-        tables = {bronze_table(source, table): df for table, df in source.read(release).items()}
+        delivered = source.read(release)
+        tables = {bronze_table(source, table): with_snake_case_names(df) for table, df in delivered.items()}
         release.write_all(tables)
         return publish_with_manifest(release, source.name, list(tables))
 
@@ -108,6 +115,8 @@ def run_ingestion(lake: Lake, sources: Sequence[Source], run_id: str) -> DataFra
     (loaded, failed or skipped), `error` and `bronze_rows`, the rows now readable in Bronze.
     """
     by_name = {source.name: source for source in sources}
+    if len(by_name) < len(sources):
+        raise ValueError("a run cannot load two sources of the same name")
     results = concurrently(lake.spark, lambda name: _load_once(lake, by_name[name], run_id), by_name)
 
     def report(source: Source, table: str) -> DataFrame:

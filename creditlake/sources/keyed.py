@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlake.functions.frames import union_all
-from creditlake.operators.joins import join_on_keys
+from creditlake.functions.frames import join_on_keys, union_all
 from creditlake.sources.lake import Lake
 
 SNAPSHOT_EVERY = 8

@@ -6,6 +6,7 @@
 
 Nothing is visible until the block ends without an error, so a failed job or check leaves the earlier
 tables in place. A table that is replaced is kept under `_history/`; the lake never deletes one.
+Only a process that is killed between two renames leaves a release half done; running it again mends that.
 """
 
 import json
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from creditlake.functions.frames import row_counts
 from creditlake.session import concurrently
-from creditlake.sources.storage import Storage, new_shared_folder
+from creditlake.storage import Storage, new_shared_folder
 
 
 class Lake:

@@ -10,10 +10,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from creditlake.functions.columns import ColumnOrName, column
 from creditlake.functions.frames import union_all
 from creditlake.functions.numbers import sum_or_zero
-from creditlake.session import shuffle_partitions
 from creditlake.sources.lake import Lake, Release
 from creditlake.sources.task_io import FileSystems
 
+FILES_PER_TASK = 256
+
 
 def decoded_path(uri: ColumnOrName) -> Column:
     """A file's URI as a Hadoop path: without percent-encoding, and without an empty authority."""
@@ -26,18 +27,20 @@ def build_manifest(lake: Lake, tables: Sequence[str]) -> DataFrame:
     Rows are counted without decoding any column.
     """
     stored = lake.spark.read.load(list(map(lake.path, tables)), "parquet", "unread int", recursiveFileLookup=True)
-    listing = lake.spark.createDataFrame(pa.table({"uri": pa.array(stored.inputFiles(), pa.string())}))
+    files = stored.inputFiles()
+    listing = lake.spark.createDataFrame(pa.table({"uri": pa.array(files, pa.string())}))
     counts = stored.groupBy(F.col("_metadata.file_path").alias("uri")).count()
     table_name = F.coalesce(*(F.when(F.col("path").startswith(lake.path(table) + "/"), table) for table in tables))
-    return audit_files(
+    entries = (
         union_all([listing, counts])
         .groupBy(decoded_path("uri").alias("path"))
         .agg(sum_or_zero("count").alias("rows"))
         .select(table_name.alias("table_name"), "path", "rows")
     )
+    return audit_files(entries, tasks=len(files) // FILES_PER_TASK + 1)
 
 
-def audit_files(manifest: DataFrame, strict: bool = False) -> DataFrame:
+def audit_files(manifest: DataFrame, strict: bool = False, tasks: int | None = None) -> DataFrame:
     """Set `size_bytes` and `file_status` (ok, empty or missing) on each entry, by its `path` column.
 
     The executors ask storage about every path, because Spark's readers pass over empty files. An
@@ -51,8 +54,9 @@ def audit_files(manifest: DataFrame, strict: bool = False) -> DataFrame:
             sizes = [stores.file_size(path) if path else None for path in batch["path"].to_pylist()]
             yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
 
-    # An entry is a few bytes but costs a round trip, so the work is spread by count and not by size.
-    spread = manifest.drop("size_bytes", "file_status").repartition(shuffle_partitions(manifest.sparkSession))
+    # An entry is a few bytes but costs a round trip, so Spark would use too few tasks if left to itself.
+    tasks = tasks or manifest.sparkSession.sparkContext.defaultParallelism
+    spread = manifest.drop("size_bytes", "file_status").repartition(tasks)
     size = F.col("size_bytes")
     audit = spread.mapInArrow(
         with_sizes, StructType([*spread.schema, StructField("size_bytes", LongType())])

@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlake.functions.frames import union_labelled
 from creditlake.schemas import SOURCE_OF_TABLE
 from creditlake.session import concurrently
-from creditlake.sources.storage import Storage
+from creditlake.storage import Storage
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Open `<tables_dir>/<name>.parquet`, or `<tables_dir>/<source>/<name>` in a Bronze layer."""
-    path = f"{tables_dir}/{name}.parquet"
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """`<tables_dir>/<source>/<name>` if ingestion has put the table there, else `<tables_dir>/<name>.parquet`."""
     if name in SOURCE_OF_TABLE:
         ingested = f"{tables_dir}/{SOURCE_OF_TABLE[name]}/{name}"
         if Storage(spark, ingested).exists(ingested):
-            path = ingested
-    return spark.read.parquet(path)
+            return ingested
+    return f"{tables_dir}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Open a table of a Bronze layer, or of a plain folder of Parquet tables."""
+    return spark.read.parquet(table_path(spark, tables_dir, name))
 
 
 def read_tables(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:

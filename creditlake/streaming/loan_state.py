@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from creditlake.operators.dimensions import latest_per_key
+from creditlake.operators.versions import latest_per_key
 from creditlake.sources.keyed import KeyedTable
 from creditlake.sources.lake import Lake, Release
 from creditlake.streaming import runner

@@ -5,13 +5,13 @@ under the same id. Every job here derives its output from that id and from earli
 replay writes the same rows to the same place and nothing is lost or counted twice.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from creditlake.session import session_defaults
 from creditlake.sources.lake import Lake, Release
 
 # Keyed state grows with the data, so it lives on disk and only its changes are uploaded per batch.
@@ -54,18 +54,6 @@ def start(
         .outputMode("update")
         .option("checkpointLocation", lake.path(f"_checkpoints/{name}"))
     )
-    with _defaults(lake.spark, STATE_SETTINGS):
+    # A query copies the settings as it starts.
+    with session_defaults(lake.spark, STATE_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a query takes to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -39,6 +39,19 @@ def test_customer_rates_are_ratios_of_sums(spark):
     )
 
 
+def test_exposure_without_rates_never_adds_currencies_together(spark):
+    rows = [("C0", "Card", 10.0, 1.0), ("C0", None, 20.0, None), ("C1", "Card", 5.0, 2.0)]
+    schema = "credit_currency string, credit_type string, amt_credit_sum double, amt_credit_sum_debt double"
+    assert_rows(
+        bureau.exposure_by_currency(spark.createDataFrame(rows, schema), ["credit_type"]),
+        [
+            *(("credit_type", currency, kind, 1, credit, debt) for currency, kind, credit, debt in rows),
+            ("credit_currency", "C0", None, 2, 30.0, 1.0),
+            ("credit_currency", "C1", None, 1, 5.0, 2.0),
+        ],
+    )
+
+
 def test_no_transition_spans_a_missing_month(spark):
     moves = panels.status_transitions(bureau_months(spark, only="001.5"), "sk_id_bureau", "months_balance", "status")
     assert_rows(moves, [("0", "0", 1, 0.5), ("0", "1", 1, 0.5)])

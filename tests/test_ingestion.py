@@ -48,6 +48,19 @@ def test_a_missing_member_is_reported_and_fails_only_a_strict_source(tmp_path, l
     assert_rows(lake.read("reports/history_members"), statuses)
 
 
+def test_an_unzipped_delivery_is_converted_by_the_same_list(tmp_path, lake):
+    folder = tmp_path / "unzipped"
+    folder.mkdir()
+    (folder / "POS_CASH_balance.csv").write_text("SK_ID_PREV,CNT_INSTALMENT\n1,12\n2,\n")
+    (folder / "notes.csv").write_text("note\n")
+    ingestion.ingest(lake, ingestion.credit_folder(str(folder)))
+    bronze = lake.read("bronze/credit_archive/pos_cash_balance")
+    assert bronze.columns == ["sk_id_prev", "cnt_instalment"]
+    assert_rows(bronze, [(1, 12.0), (2, None)])
+    statuses = lake.read("reports/credit_archive_members").groupBy("status").count()
+    assert_rows(statuses, [("converted", 1), ("ignored", 1), ("missing", 6)])
+
+
 def test_one_broken_member_keeps_all_earlier_tables_of_the_source(tmp_path, lake):
     ingestion.ingest(lake, archive(tmp_path, a="n\n1\n", B="n\n1\n"))
     with pytest.raises(Exception, match="more fields"):

@@ -12,7 +12,7 @@ from creditlake.plans import landing
 from creditlake.sources.keyed import KeyedTable
 from creditlake.sources.lake import Lake
 from creditlake.sources.manifests import audit_files, publish_with_manifest
-from creditlake.sources.storage import shared_folder
+from creditlake.storage import shared_folder
 from tests.support import assert_rows, local_path
 
 

@@ -22,6 +22,7 @@ def test_rules_count_and_return_their_failures(spark):
 def test_keys_with_nulls_are_compared_too(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, None), (None, 1), (2, 2)], "a int, b int")
     assert_rows(quality.check_key(df, ["a", "b"]), [(5, 4, 2, 1, False)])
+    assert_rows(quality.faulty_keys(df, ["a", "b"]), [(1, None, 3), (None, 1, 1)])
 
 
 def test_references_treat_a_null_key_as_an_orphan(spark):
@@ -31,6 +32,7 @@ def test_references_treat_a_null_key_as_an_orphan(spark):
     children = {"many": keys(1, 1, 9, 9, 9, None), "one": keys(1, 2)}
     links = quality.check_references(keys(1, 2, 3, None), "key", children)
     assert_rows(links, [("many", 6, 4, 2, 2, 2, "1:N"), ("one", 2, 0, 0, 1, 1, "1:1")])
+    assert_rows(quality.orphan_rows(keys(1, 1, None), "key", children["many"]), [(9,), (9,), (9,), (None,)])
 
 
 def test_continuity_lists_only_broken_histories(spark):
