@@ -1,80 +1,101 @@
 """Each customer's paid total and unpaid instalments, kept current as payment events arrive.
 
-A shortfall belongs to an instalment, whose pieces may come in any batch, so there are two stored tables:
-a ledger of instalments and the customers' totals. A batch moves only the instalments it touches and adds
-the difference to their customers; no customer's history is summed again, however long it is.
+The pieces of an instalment may come in any batch, so the state store keeps its running totals. Arrears
+are a second aggregate on top of those, which a stream cannot hold. They are kept in the stored table
+instead: a batch takes back the earlier shortfalls of the instalments it touches and adds their new ones.
+No customer's history is summed again, however long it is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from creditlake.functions.frames import union_all
 from creditlake.functions.numbers import exact_sum, in_units, positive_part, sum_or_zero, thousandths
 from creditlake.schemas import INSTALMENT_KEY
 from creditlake.sources.keyed import KeyedTable
 from creditlake.sources.lake import Lake, Release
 from creditlake.streaming import runner
 
+CUSTOMER = ["sk_id_curr"]
+INSTALMENT = [*CUSTOMER, *INSTALMENT_KEY]
 
-def _ledger(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake, "intermediate/instalment_ledger", ["sk_id_curr", *INSTALMENT_KEY])
+_THOUSANDTHS = "decimal(30, 0)"
+
+
+def _shortfalls(lake: Lake) -> KeyedTable:
+    """Only the instalments that are short, or once were."""
+    return KeyedTable(lake, "intermediate/instalment_shortfalls", INSTALMENT)
 
 
 def _customers(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake, "gold/customer_arrears", ["sk_id_curr"])
+    return KeyedTable(lake, "gold/customer_arrears", CUSTOMER)
 
 
-def _moved_instalments(payments: DataFrame, ledger: KeyedTable, batch_id: int) -> DataFrame:
-    """The instalments that a batch touches, with their amounts in thousandths after and before it."""
-    arrived = payments.groupBy(*ledger.keys).agg(
-        thousandths(F.max(F.zeroifnull("amt_instalment"))).alias("due"),
-        sum_or_zero(thousandths("amt_payment")).alias("paid"),
-        F.count("*").alias("new_rows"),
-    )
-    stored = ledger.rows_matching(arrived.drop("new_rows"), ledger.keys, batch_id)
-    was_stored = F.col("new_rows").isNull()
+def _running_totals(payments: DataFrame) -> DataFrame:
+    """The totals so far, in thousandths, of each instalment and each customer that a batch touches."""
+    due, paid = thousandths(F.max(F.zeroifnull("amt_instalment"))), exact_sum(thousandths("amt_payment"))
     return (
-        arrived.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*ledger.keys)
+        runner.with_batch_time(payments)
+        .groupingSets([INSTALMENT, CUSTOMER], *INSTALMENT)
         .agg(
-            F.max("due").alias("due"),
-            F.sum("paid").alias("paid"),
-            F.sum("new_rows").alias("new_rows"),
-            F.max(F.when(was_stored, F.col("due"))).alias("due_before"),
-            F.max(F.when(was_stored, F.col("paid"))).alias("paid_before"),
+            (F.grouping_id() == 0).alias("is_instalment"),
+            runner.is_first_sighting().alias("is_new"),
+            F.count("*").alias("payment_rows"),
+            paid.alias("total_paid"),
+            positive_part(due - paid).cast(_THOUSANDTHS).alias("arrears"),
         )
     )
 
 
-def _customer_increments(moved: DataFrame) -> DataFrame:
-    def shortfall(due: str, paid: str) -> Column:
-        return F.zeroifnull(positive_part(F.col(due) - F.col(paid)))
-
-    now, before = shortfall("due", "paid"), shortfall("due_before", "paid_before")
-    return moved.groupBy("sk_id_curr").agg(
-        F.sum("new_rows").alias("payment_rows"),
-        exact_sum(F.col("paid") - F.zeroifnull("paid_before")).alias("total_paid"),
-        F.count_if(F.col("due_before").isNull()).alias("instalments"),
-        (F.count_if(now > 0) - F.count_if(before > 0)).alias("short_instalments"),
-        exact_sum(now - before).alias("arrears"),
+def _customer_rows(totals: DataFrame, earlier_shortfalls: DataFrame, stored: DataFrame) -> DataFrame:
+    is_short = (F.col("arrears") > 0).cast("int")
+    parts = [
+        totals.filter("NOT is_instalment").select(*CUSTOMER, "payment_rows", "total_paid"),
+        totals.filter("is_instalment").select(
+            *CUSTOMER, F.col("is_new").cast("int").alias("instalments"), is_short.alias("short_instalments"), "arrears"
+        ),
+        earlier_shortfalls.select(
+            *CUSTOMER, (-is_short).alias("short_instalments"), (-F.col("arrears")).alias("arrears")
+        ),
+        stored.drop("payment_rows", "total_paid"),
+    ]
+    return (
+        union_all(parts)
+        .groupBy(*CUSTOMER)
+        .agg(
+            F.sum("payment_rows").alias("payment_rows"),
+            F.sum("total_paid").cast(_THOUSANDTHS).alias("total_paid"),
+            F.sum("instalments").alias("instalments"),
+            F.sum("short_instalments").alias("short_instalments"),
+            F.sum("arrears").cast(_THOUSANDTHS).alias("arrears"),
+        )
     )
 
 
 def start(payments: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Book each batch of payments. Identical rows are separate payments, and no row is too late."""
-    ledger, customers = _ledger(lake), _customers(lake)
+    shortfalls, customers = _shortfalls(lake), _customers(lake)
 
     def book(release: Release, batch: DataFrame, batch_id: int) -> None:
-        moved = release.materialised(_moved_instalments(batch, ledger, batch_id))
+        totals = release.materialised(batch)
+        touched = totals.filter("is_instalment").select(*INSTALMENT, "arrears")
+        earlier = release.materialised(shortfalls.rows_matching(touched, INSTALMENT, batch_id))
+        cleared_or_short = union_all([earlier.select(*INSTALMENT), touched.filter("arrears > 0")])
+        current = cleared_or_short.groupBy(*INSTALMENT).agg(sum_or_zero("arrears").cast(_THOUSANDTHS).alias("arrears"))
+        stored = customers.rows_matching(totals.filter("NOT is_instalment").select(*CUSTOMER), CUSTOMER, batch_id)
         release.write_all(
-            ledger.upsert(moved.select(*ledger.keys, "due", "paid"), batch_id)
-            | customers.accumulate(_customer_increments(moved), batch_id)
+            shortfalls.upsert(current, batch_id) | customers.upsert(_customer_rows(totals, earlier, stored), batch_id)
         )
 
-    amounts = payments.select(*ledger.keys, "amt_instalment", "amt_payment")
-    return runner.start(amounts, lake, "customer_arrears", book, every)
+    return runner.start(_running_totals(payments), lake, "customer_arrears", book, every)
 
 
 def read(lake: Lake) -> DataFrame:
     """One row per customer, as of the last batch. Overpaying one instalment does not offset another."""
     return _customers(lake).read().withColumns({name: in_units(name) for name in ("total_paid", "arrears")})
+
+
+def read_short_instalments(lake: Lake) -> DataFrame:
+    """The instalments behind the arrears, each with what is still owed on it."""
+    return _shortfalls(lake).read().filter("arrears > 0").withColumn("arrears", in_units("arrears"))

@@ -21,11 +21,10 @@ def _table(lake: Lake) -> KeyedTable:
 def _sightings(rejected: DataFrame) -> DataFrame:
     """Each distinct row of a batch, with `is_new` true in the batch that brings it for the first time.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges the copies first,
-    and within a batch `current_timestamp` is constant, so equal extremes mean a first sighting. There
-    is no watermark, since no row is too late; state holds a digest and four small values per row.
+    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges the copies first.
+    There is no watermark, since no row is too late; state holds a digest and four small values per row.
     """
-    month, now = F.trunc(iso_date("application_date"), "month"), F.current_timestamp()
+    month = F.trunc(iso_date("application_date"), "month")
     keyed = rejected.select(
         F.unhex(fingerprint(rejected.schema)).alias("digest"),
         month.alias("application_month"),
@@ -34,8 +33,8 @@ def _sightings(rejected: DataFrame) -> DataFrame:
         "risk_score",
         F.when(month.isNull(), F.struct(*rejected.columns)).alias("undated_row"),
     )
-    is_new = F.min("seen_at") == F.max("seen_at")
-    return keyed.withColumn("seen_at", now).groupBy(*keyed.columns).agg(is_new.alias("is_new")).drop("digest")
+    is_new = runner.is_first_sighting().alias("is_new")
+    return runner.with_batch_time(keyed).groupBy(*keyed.columns).agg(is_new).drop("digest")
 
 
 def start(rejected: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

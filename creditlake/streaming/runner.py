@@ -7,7 +7,8 @@ replay writes the same rows to the same place and nothing is lost or counted twi
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,16 @@ def parquet_feed(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add `batch_time`, which is the same for all rows of a batch, also when that batch is replayed."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def is_first_sighting() -> Column:
+    """Aggregate over `with_batch_time`: true only in the batch that brings a group's first row."""
+    return F.min("batch_time") == F.max("batch_time")
+
+
 def start(
     stream: DataFrame,
     lake: Lake,

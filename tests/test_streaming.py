@@ -87,7 +87,7 @@ def test_a_late_correction_never_replaces_a_newer_state(feed):
     assert_rows(deliver(corrected, august), [corrected, ended])
 
 
-def test_arrears_follow_instalments_across_batches(feed):
+def test_arrears_follow_instalments_across_batches(feed, lake):
     def deliver(*rows, crash=False):
         schema = """
             sk_id_curr long, sk_id_prev long, num_instalment_version double, num_instalment_number long,
@@ -100,3 +100,4 @@ def test_arrears_follow_instalments_across_batches(feed):
     assert_rows(settled, [(7, 3, 50.3, 2, 0, 0.0), (8, 1, -5.0, 1, 1, 5.0)])
     raised = deliver((7, 2, 80.0, 10.0), (7, 2, 80.0, 10.0), (7, 1, None, None))
     assert_rows(raised, [(7, 6, 70.3, 2, 1, 10.0), (8, 1, -5.0, 1, 1, 5.0)])
+    assert_rows(customer_arrears.read_short_instalments(lake), [(7, 1, 1.0, 2, 10.0), (8, 1, 1.0, 1, 5.0)])
