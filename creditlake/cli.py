@@ -56,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("--tables", required=True, help="a lake's bronze folder, or a folder of <table>.parquet")
-    run.add_argument("--lake", help="where to publish the job's tables, and its result as results/<JOB>")
+    run.add_argument("--lake", help="where to publish the tables that the job writes")
+    run.add_argument("--save-as", metavar="TABLE", help="also publish the job's report in the lake")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="such as as_of=2019-06-30")
     run.add_argument("--show", type=int, default=20, metavar="ROWS")
 
@@ -104,9 +105,11 @@ def _run(args: argparse.Namespace) -> None:
         if read is None:
             raise SystemExit(f"{args.job} has no option {name} that can be set here")
         options[name] = read(text)
+    if args.save_as and not args.lake:
+        raise SystemExit("--save-as needs --lake")
     spark = build_session()
     report = job(spark, args.tables, **options)
-    _show(Lake(spark, args.lake).write(f"results/{args.job}", report) if args.lake else report, args.show)
+    _show(Lake(spark, args.lake).write(args.save_as, report) if args.save_as else report, args.show)
 
 
 def _ingest(args: argparse.Namespace) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.functions.columns import ColumnOrName, column, quoted
-from creditlake.functions.frames import as_rows, literal_rows, row_total, union_all
+from creditlake.functions.frames import as_rows, literal_rows, row_total, union_all, with_null_row
 from creditlake.functions.numbers import correlation, ratio, snap_to_zero, sum_or_zero
 from creditlake.operators.grouping import by_segment
 from creditlake.operators.ordering import with_running_total
@@ -62,13 +62,13 @@ def default_associations(df: DataFrame, label: str, names: Sequence[str]) -> Dat
     """Per numeric column: its mean with and without default, and its correlation with the 0/1 label."""
     target = F.col("_target")
     value = F.when(target.isNotNull(), F.col("value"))
-    cells = df.selectExpr(
+    numbers = df.selectExpr(
         f"if({quoted(label)} IN (0, 1), {quoted(label)}, NULL) AS _target",
         *(f"CAST({name} AS double) AS {name}" for name in map(quoted, names)),
-    ).unpivot(["_target"], None, "column_name", "value")
-    every_name = literal_rows(df.sparkSession, [(name,) for name in names], column_name="string")
+    )
     return (
-        union_all([cells, every_name])
+        with_null_row(numbers)
+        .unpivot(["_target"], None, "column_name", "value")
         .groupBy("column_name")
         .agg(
             F.count(value).alias("value_count"),

@@ -5,13 +5,21 @@ are not a distinct value. Duplicates are surplus rows, so three identical rows a
 Each statistic covers all columns in one scan and comes back as one row per column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlake.functions.columns import ColumnOrName, column, constant, nan_as_null, quoted, text_columns
+from creditlake.functions.columns import (
+    ColumnOrName,
+    column,
+    constant,
+    nan_as_null,
+    numeric_columns,
+    quoted,
+    text_columns,
+)
 from creditlake.functions.frames import aliased, as_rows, literal_rows, row_total, union_all, with_null_row
 from creditlake.functions.numbers import ratio, sum_or_zero
 from creditlake.storage import checkpointed
@@ -52,26 +60,49 @@ def dtype_counts(df: DataFrame) -> DataFrame:
     return literal_rows(df.sparkSession, counts, data_type="string", column_count="long")
 
 
-def schema_summary(df: DataFrame) -> DataFrame:
-    """Per column: `column_no` (from 1), `data_type`, `is_categorical`, `row_count` and `non_null`."""
-    counts = ", ".join(f"count({quoted(name)})" for name in df.columns)
+def _per_column(df: DataFrame, aggregate: Callable[[str], str]) -> DataFrame:
+    """A row for each column with the `result` of the SQL aggregate that is given for its name."""
     place = F.col("place")
-    data_type = constant([field.dataType.typeName() for field in df.schema], "array<string>")[place]
     return (
         nan_as_null(df)
-        .selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
-        .select("row_count", F.posexplode("counts").alias("place", "non_null"))
+        .selectExpr("count(*) AS row_count", f"array({', '.join(map(aggregate, df.columns))}) AS results")
+        .select("row_count", F.posexplode("results").alias("place", "result"))
         .select(
             constant(df.columns, "array<string>")[place].alias("column_name"),
             (place + 1).alias("column_no"),
-            data_type.alias("data_type"),
-            (data_type == "string").alias("is_categorical"),
+            constant([field.dataType.typeName() for field in df.schema], "array<string>")[place].alias("data_type"),
             "row_count",
-            "non_null",
+            "result",
         )
     )
 
 
+def schema_summary(df: DataFrame) -> DataFrame:
+    """Per column: `column_no` (from 1), `data_type`, `is_categorical`, `row_count` and `non_null`."""
+    return _per_column(df, lambda name: f"count({quoted(name)})").selectExpr(
+        "column_name",
+        "column_no",
+        "data_type",
+        "data_type = 'string' AS is_categorical",
+        "row_count",
+        "result AS non_null",
+    )
+
+
+def control_totals(df: DataFrame) -> DataFrame:
+    """Per column: `data_type`, `row_count`, `null_count` and a `total` to reconcile a load with its source.
+
+    The total is the sum of absolute values for numbers, and of lengths in characters for anything else.
+    """
+
+    def totals(name: str) -> str:
+        size = f"abs(double({quoted(name)}))" if name in numbers else f"length(string({quoted(name)}))"
+        return f"struct(count(*) - count({quoted(name)}) AS null_count, double(coalesce(sum({size}), 0)) AS total)"
+
+    numbers = set(numeric_columns(df))
+    return _per_column(df, totals).select("column_name", "data_type", "row_count", "result.*")
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """Per column: `null_count` and the unrounded `null_pct`, which is null for an empty table."""
     return schema_summary(df).select(
@@ -127,23 +158,22 @@ def distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The exact `distinct_count` of each named column.
 
     Several `count_distinct` calls would copy every row once per column at full width. Unpivoting gives
-    narrow rows instead, with one value column per data type so that nothing is cast to text.
+    narrow rows instead. It is done per data type, so that nothing is cast and no column is read twice.
     """
-    names_by_type: dict[str, list[str]] = {}
-    for name in names:
-        names_by_type.setdefault(df.schema[name].dataType.simpleString(), []).append(name)
-    slots = {f"value_{place}": group for place, group in enumerate(names_by_type.values())}
-    cells = [
-        nan_as_null(project(df, group)).unpivot([], None, "column_name", slot)
-        for slot, group in slots.items()
-    ]
-    every_name = literal_rows(df.sparkSession, [(name,) for name in names], column_name="string")
-    has_value = " OR ".join(["false", *(f"{slot} IS NOT NULL" for slot in slots)])
+    places_by_type: dict[str, list[int]] = {}
+    for place, name in enumerate(names):
+        places_by_type.setdefault(df.schema[name].dataType.simpleString(), []).append(place)
+
+    def distinct_values(places: list[int]) -> DataFrame:
+        numbered = nan_as_null(df.selectExpr(*(f"{quoted(names[place])} AS `{place}`" for place in places)))
+        cells = numbered.unpivot([], None, "place", "value").dropna(subset="value")
+        return cells.distinct().select(F.col("place").cast("int"), F.lit(True).alias("is_value"))
+
+    every_place = literal_rows(df.sparkSession, [(place,) for place in range(len(names))], place="int")
     return (
-        union_all([*cells, every_name])
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count_if(F.expr(has_value)).alias("distinct_count"))
+        union_all([*map(distinct_values, places_by_type.values()), every_place.withColumn("is_value", F.lit(False))])
+        .groupBy(constant(list(names), "array<string>")[F.col("place")].alias("column_name"))
+        .agg(F.count_if("is_value").alias("distinct_count"))
     )
 
 

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.functions.columns import constant
-from creditlake.functions.frames import literal_rows, union_all
+from creditlake.functions.frames import literal_rows
 from creditlake.session import concurrently, shuffle_partitions
 from creditlake.sources.csv_files import read_csv, read_pieces
 from creditlake.sources.task_io import FileSystems
@@ -16,7 +15,7 @@ from creditlake.sources.unpack import PIECE_BYTES, unpack
 from creditlake.storage import Storage, checkpointed, new_shared_folder
 
 # A small delivery is cut finer than a large one, to occupy every core, but not finer than this.
-SMALLEST_PIECE_BYTES = 1 << 20
+SMALLEST_PIECE_BYTES = 2_000_000
 
 
 class ArchiveContents(NamedTuple):
@@ -55,28 +54,24 @@ def read_archives(
     typed as `read_csv` does it, with `declared` types given per table. The members are unpacked by the
     executors under `scratch_dir`, which must last as long as the frames are in use.
     """
-    table_of_member = F.try_element_at(constant(dict(wanted), "map<string, string>"), F.col("member"))
-    listing = checkpointed(list_members(spark, archives).withColumn("dataset", table_of_member))
-    streams = listing.filter(F.col("dataset").isNotNull())
-    found, stream_count, total_bytes = streams.agg(F.collect_set("dataset"), F.count("*"), F.sum("bytes")).first()
-    folder = scratch_dir or new_shared_folder(spark)
-    if found:
-        per_task = max(total_bytes // (2 * shuffle_partitions(spark)), SMALLEST_PIECE_BYTES)
-        unpack(streams, stream_count, folder, min(piece_bytes, per_task))
+    listing = checkpointed(list_members(spark, archives))
+    is_wanted = F.col("member").isin(list(wanted))
+    sizes = listing.filter(is_wanted).groupBy("member").agg(F.count("*").alias("parts"), F.sum("bytes").alias("bytes"))
+    found = {wanted[row.member]: row for row in sizes.collect()}
+    per_task = sum(row.bytes for row in found.values()) // (2 * shuffle_partitions(spark))
+    piece_bytes = min(piece_bytes, max(per_task, SMALLEST_PIECE_BYTES))
+    scratch_dir = scratch_dir or new_shared_folder(spark)
 
     def read(table: str) -> DataFrame:
-        return read_pieces(spark, [f"{folder}/dataset={table}"], (declared or {}).get(table))
+        folder = f"{scratch_dir}/{table}"
+        unpack(listing.filter(F.col("member") == found[table].member), found[table].parts, folder, piece_bytes)
+        return read_pieces(spark, [folder], (declared or {}).get(table))
 
-    status = F.when(F.col("dataset").isNull(), "ignored").otherwise("converted")
+    present = listing.select("member", F.when(is_wanted, "converted").otherwise("ignored").alias("status"))
     missing = [(member, "missing") for member, table in wanted.items() if table not in found]
     return ArchiveContents(
         tables=concurrently(spark, read, [table for table in wanted.values() if table in found]),
-        members=union_all(
-            [
-                listing.select("member", status.alias("status")).distinct(),
-                literal_rows(spark, missing, member="string", status="string"),
-            ]
-        ),
+        members=present.distinct().union(literal_rows(spark, missing, member="string", status="string")),
     )
 
 

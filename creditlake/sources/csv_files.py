@@ -57,9 +57,8 @@ def read_csv(
 
 def _in_pieces(spark: SparkSession, files: Sequence[StoredFile], folder: str, piece_bytes: int) -> str:
     streams = spark.createDataFrame(pa.table({"path": [file.path for file in files]}))
-    whole_files = streams.withColumns({"member": F.lit(None).cast("string"), "dataset": F.lit("csv")})
-    unpack(whole_files, len(files), folder, piece_bytes)
-    return f"{folder}/dataset=csv"
+    unpack(streams.withColumn("member", F.lit(None).cast("string")), len(files), folder, piece_bytes)
+    return folder
 
 
 def read_pieces(spark: SparkSession, paths: Sequence[str], declared: Mapping[str, str] | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's URI schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+LONGEST_RECORD_BYTES = 1 << 30
+
 _HADOOP_PATH = re.compile(r"(?:([a-zA-Z][\w+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 
 # CSV bytes up to the first quoted field that is not closed. A quote opens only at the start of a field.
@@ -78,12 +80,14 @@ def csv_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
         header = stream.readline()
     unfinished, pieces = b"", 0
     while block := stream.read(piece_bytes):
-        data = unfinished + block
-        end = _end_of_last_record(data)
+        data = b"".join((header, unfinished, block))
+        end = max(_end_of_last_record(data), len(header))
         unfinished = data[end:]
-        if end:
+        if end > len(header):
             pieces += 1
-            yield header + data[:end]
+            yield data[:end]
+        elif len(unfinished) > LONGEST_RECORD_BYTES:
+            raise ValueError("a CSV record does not end; the file probably has an unclosed quote")
     if unfinished or not pieces:
         line_end = b"\r\n" if header.endswith(b"\r\n") else b"\n"
         yield header + unfinished + line_end

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from creditlake.sources.task_io import FileSystems, csv_pieces
 
-PIECE_BYTES = 32 << 20
+PIECE_BYTES = 30_000_000
 
 
 def unpack(streams: DataFrame, stream_count: int, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
-    """Write the CSV streams `(path, member, dataset)` in pieces to `<folder>/dataset=<dataset>`.
+    """Write the CSV streams `(path, member)` of one table in pieces to a new folder, one task per stream.
 
     `member` names a file inside the ZIP archive at `path`, or is null for the file at `path` itself.
     """
@@ -28,14 +28,7 @@ def unpack(streams: DataFrame, stream_count: int, folder: str, piece_bytes: int
             for stream in batch.to_pylist():
                 with stores.open_content(stream["path"], stream["member"]) as content:
                     for piece in csv_pieces(content, piece_bytes):
-                        yield pa.record_batch({"dataset": [stream["dataset"]], "piece": [piece]})
-
-    pieces = streams.repartitionByRange(stream_count, "path", "member").mapInArrow(
-        cut, "dataset string, piece binary"
-    )
-    (
-        pieces.select("dataset", F.col("piece").cast("string"))
-        .write.partitionBy("dataset")
-        .option("maxRecordsPerFile", 1)
-        .text(folder, compression="lz4")
-    )
+                        yield pa.record_batch({"piece": [piece]})
+
+    pieces = streams.repartitionByRange(stream_count, "path", "member").mapInArrow(cut, "piece binary")
+    pieces.select(F.col("piece").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, compression="lz4")

@@ -91,8 +91,8 @@ def test_the_command_line_goes_from_a_delivery_to_a_report(tmp_path, lake, capsy
     assert cli.main(["audit", lake.path("manifests/rejected")]) == 0
 
     publish = ["run", "publish_by_year", "--tables", lake.path("bronze"), "--lake", lake.root]
-    assert cli.main([*publish, "--set", "corrected_year=2017"]) == 0
-    assert_rows(lake.read("results/publish_by_year"), [("2018", 2, 0, 2000.0)])
+    assert cli.main([*publish, "--set", "corrected_year=2017", "--save-as", "reports/years"]) == 0
+    assert_rows(lake.read("reports/years"), [("2018", 2, 0, 2000.0)])
     with pytest.raises(SystemExit, match="no option colour"):
         cli.main([*publish, "--set", "colour=red"])
 

@@ -32,6 +32,12 @@ def test_size_and_types(frames):
     assert_rows(profiling.schema_summary(df).select("column_name", "non_null"), expected.count().items())
 
 
+def test_control_totals_add_sizes_of_numbers_and_lengths_of_text(spark):
+    df = spark.createDataFrame([(-2, "😀é", None), (3, None, float("nan"))], "n long, text string, gap double")
+    expected = [("n", "long", 2, 0, 5.0), ("text", "string", 2, 1, 2.0), ("gap", "double", 2, 2, 0.0)]
+    assert_rows(profiling.control_totals(df), expected)
+
+
 def test_missing_values(frames):
     df, expected = frames
     percent = expected.isna().mean() * 100
