@@ -1,6 +1,6 @@
 """Class-balanced logistic models, packaged with their preparation as one Spark ML pipeline."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.columns import quoted
 from creditlake.functions.frames import literal_rows, union_all
+from creditlake.functions.numbers import band
 
 CATEGORY_SLOTS = 1 << 12
 CLIP_AT_DEVIATIONS = 3
@@ -117,3 +118,9 @@ def predict(model: PipelineModel, df: DataFrame, probability_as: str) -> DataFra
     """Add the model's probability of label 1."""
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(df).select(*map(quoted, df.columns), probability.alias(probability_as))
+
+
+def score(model: PipelineModel, df: DataFrame, edges: Sequence[float], bands: Sequence[str]) -> DataFrame:
+    """Add `default_probability` and its `risk_band`. Classes were balanced, so an average risk is near 0.5."""
+    scored = predict(model, df, "default_probability")
+    return scored.withColumn("risk_band", band("default_probability", edges, bands))

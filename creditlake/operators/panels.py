@@ -4,7 +4,7 @@ A panel has one row per credit and month. A window over a credit is therefore bo
 the calendar, however many credits or customers there are, and needs no splitting.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,37 +48,45 @@ def project_statuses(
     names = constant(list(statuses), "array<string>")
     states = constant(list(range(len(statuses))), "array<int>")
     state = F.when(column(status).isin(*statuses), F.array_position(names, column(status)).cast("int") - 1)
-    tallies = _steps(panel, credit, month, state).groupBy("from_status", "to_status", "is_latest").count()
 
-    def tally(wanted) -> Column:
-        return _sum(F.transform(F.filter("tallies", wanted), lambda entry: entry["count"]))
+    def one_month_on(mixes: Column, _month: Column) -> Column:
+        def arrivals(target: Column) -> Column:
+            return _sum(F.zip_with(F.element_at(mixes, -1), "chances", lambda credits, row: credits * row[target]))
+
+        return F.concat(mixes, F.array(F.transform(states, arrivals)))
+
+    mixes = F.aggregate(constant(list(range(horizon)), "array<int>"), F.array("start"), one_month_on)
+    return (
+        _markov_chain(_steps(panel, credit, month, state), states)
+        .select(F.posexplode(mixes).alias("months_ahead", "mix"))
+        .select("months_ahead", F.posexplode("mix").alias("state", "expected_credits"))
+        .select("months_ahead", names[F.col("state")].alias("status"), "expected_credits")
+    )
+
+
+def _markov_chain(steps: DataFrame, states: Column) -> DataFrame:
+    """One row: the credits that `start` in each state, and the matrix of `chances` from each to each."""
+
+    def tally(wanted: Callable[[Column], Column]) -> Column:
+        return _sum(F.filter("tallies", wanted)["count"])
+
+    def latest_in(source: Column) -> Column:
+        return tally(lambda step: (step.from_status == source) & step.is_latest)
 
     def moves_from(source: Column) -> Column:
         return F.transform(
             states, lambda target: tally(lambda step: (step.from_status == source) & (step.to_status == target))
         )
 
-    def chances(moves: Column, source: Column) -> Column:
+    def as_chances(moves: Column, source: Column) -> Column:
         return F.transform(
             moves, lambda count, target: F.coalesce(ratio(count, _sum(moves)), (source == target).cast("double"))
         )
 
-    def one_month_on(mixes: Column, _: Column) -> Column:
-        mix = F.element_at(mixes, -1)
-        arrivals = F.transform(
-            states, lambda target: _sum(F.zip_with(mix, "chances", lambda credits, row: credits * row[target]))
-        )
-        return F.concat(mixes, F.array(arrivals))
-
-    start = F.transform(states, lambda source: tally(lambda step: (step.from_status == source) & step.is_latest))
-    chain = tallies.agg(F.collect_list(F.struct("*")).alias("tallies")).select(
-        F.array(start).alias("start"), F.transform(F.transform(states, moves_from), chances).alias("chances")
-    )
-    mixes = F.aggregate(constant(list(range(horizon)), "array<int>"), F.col("start"), one_month_on)
-    return (
-        chain.select(F.posexplode(mixes).alias("months_ahead", "mix"))
-        .select("months_ahead", F.posexplode("mix").alias("state", "expected_credits"))
-        .select("months_ahead", names[F.col("state")].alias("status"), "expected_credits")
+    tallies = steps.groupBy("from_status", "to_status", "is_latest").count()
+    return tallies.agg(F.collect_list(F.struct("*")).alias("tallies")).select(
+        F.transform(states, latest_in).alias("start"),
+        F.transform(F.transform(states, moves_from), as_chances).alias("chances"),
     )
 
 

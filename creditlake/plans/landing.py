@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.functions.columns import snake_case, text_columns
+from creditlake.functions.columns import snake_case
 from creditlake.functions.frames import union_labelled
 from creditlake.functions.numbers import sum_or_zero
 from creditlake.functions.parsing import iso_date
 from creditlake.operators.portfolio import funded_loans
 from creditlake.schemas import REJECTED_HEADERS
 from creditlake.sources import deliveries
-from creditlake.sources.csv_files import read_exported_csv, write_csv
+from creditlake.sources.exports import export, replace_partition
 from creditlake.sources.lake import Lake
-from creditlake.sources.manifests import publish_with_manifest
 from creditlake.sources.tables import read_table
 
 MART_COLUMNS = ("id", "issue_d", "grade", "purpose", "title", "loan_status", "funded_amnt", "total_pymnt")
@@ -57,10 +56,8 @@ def publish_by_year(
     date_text, is_dated = F.col("application_date"), iso_date("application_date").isNotNull()
     year = F.when(is_dated, date_text.substr(1, 4)).otherwise("unknown")
     lake.write(table, rejected.withColumn("application_year", year), partition_by=["application_year"])
-    with lake.release() as release:
-        corrected = rejected.filter(date_text.startswith(f"{corrected_year:04d}") & is_dated).distinct()
-        release.write(f"{table}/application_year={corrected_year:04d}", corrected)
-        publish_with_manifest(release, "rejected_applications_by_year", [table])
+    corrected = rejected.filter(date_text.startswith(f"{corrected_year:04d}") & is_dated).distinct()
+    replace_partition(lake, table, f"application_year={corrected_year:04d}", corrected)
     return (
         lake.read(table)
         .groupBy("application_year")
@@ -73,20 +70,10 @@ def publish_by_year(
 
 
 def export_portfolio_mart(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Export the loans as CSV and as Parquet, and total each export by grade to show that they agree.
-
-    CSV cannot tell empty text from null, so empty text becomes null in both.
-    """
-    lake = Lake(spark, lake_dir)
-    as_csv, as_parquet = "exports/portfolio_csv", "exports/portfolio_parquet"
+    """Export the loans as CSV and as Parquet, and total each export by grade to show that they agree."""
     mart = funded_loans(read_table(spark, tables_dir, "accepted_loans")).select(*MART_COLUMNS)
-    mart = mart.withColumns({name: F.nullif(name, F.lit("")) for name in text_columns(mart)})
-    with lake.release() as release:
-        release.write(as_parquet, mart)
-        write_csv(mart, release.stage(as_csv))
-    exports = {"csv": read_exported_csv(spark, lake.path(as_csv), mart.schema), "parquet": lake.read(as_parquet)}
     return (
-        union_labelled(exports, "export_format")
+        union_labelled(export(Lake(spark, lake_dir), "portfolio", mart), "export_format")
         .groupBy("export_format", "grade")
         .agg(
             F.count("*").alias("loans"),

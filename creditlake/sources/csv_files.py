@@ -28,6 +28,7 @@ DIALECT = {
 }
 
 _RAGGED = "_ragged_record"
+_CHECKED_READING = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _RAGGED}
 _MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 _TYPES_BY_WIDTH = ("long", "double", "string")
 
@@ -38,6 +39,7 @@ def read_csv(
     declared: Mapping[str, str] | None = None,
     scratch_dir: str | None = None,
     piece_bytes: int = PIECE_BYTES,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV file, a glob or a folder of files with one header as a typed table.
 
@@ -45,14 +47,16 @@ def read_csv(
     fit fails the read; the type of any other column is inferred from all of its values.
 
     Line breaks inside fields keep Spark from splitting a file, so files above `piece_bytes` are first
-    cut into pieces under `scratch_dir`, which must then last as long as the frame is in use.
+    cut into pieces under `scratch_dir`, which must then last as long as the frame is in use. Where no
+    field holds a line break, turn `multi_line` off and Spark splits uncompressed files by itself.
     """
     storage = Storage(spark, path)
     files = storage.matching_files(f"{path}/[^_.]*" if storage.is_folder(path) else path)
-    paths = [file.path for file in files if file.size <= piece_bytes]
-    if large := [file for file in files if file.size > piece_bytes]:
-        paths.append(_in_pieces(spark, large, scratch_dir or new_shared_folder(spark), piece_bytes))
-    return read_pieces(spark, paths, declared)
+    to_cut = {file for file in files if file.size > piece_bytes and (multi_line or file.path.endswith(".gz"))}
+    paths = [file.path for file in files if file not in to_cut]
+    if to_cut:
+        paths.append(_in_pieces(spark, sorted(to_cut), scratch_dir or new_shared_folder(spark), piece_bytes))
+    return read_pieces(spark, paths, declared, multi_line)
 
 
 def _in_pieces(spark: SparkSession, files: Sequence[StoredFile], folder: str, piece_bytes: int) -> str:
@@ -61,15 +65,17 @@ def _in_pieces(spark: SparkSession, files: Sequence[StoredFile], folder: str, pi
     return folder
 
 
-def read_pieces(spark: SparkSession, paths: Sequence[str], declared: Mapping[str, str] | None = None) -> DataFrame:
-    """Read files, or folders of files, that are each small enough for one task.
+def read_pieces(
+    spark: SparkSession, paths: Sequence[str], declared: Mapping[str, str] | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read files, or folders of files, that are small enough for one task or that Spark can split.
 
     A short record is padded with nulls. A record with surplus fields, or a file with another header
     than the first, fails the read, since either would put values into the wrong columns.
     """
     header, line_end = _header(spark, paths[0])
     schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
-    options = {**DIALECT, "lineSep": line_end, "enforceSchema": False, "columnNameOfCorruptRecord": _RAGGED}
+    options = DIALECT | _CHECKED_READING | {"lineSep": line_end, "multiLine": multi_line}
     records = spark.read.options(**options).csv(list(paths), schema)
     types = dict(declared or {})
     if undeclared := [name for name in header if name not in types]:

@@ -16,7 +16,10 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 
 
 def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The `.csv` files that land in a folder, as a stream of deliveries identified by their paths."""
+    """The `.csv` files that land in a folder, as a stream of deliveries identified by their paths.
+
+    Each file becomes one row, so this is for daily files; bulk extracts go through `sources.ingestion`.
+    """
     return as_deliveries(spark.readStream.load(inbox, "binaryFile", _BINARY_FILE, pathGlobFilter="*.csv"))
 
 

@@ -57,6 +57,15 @@ def test_gzip_text_arrives_unchanged(spark, tmp_path, line_end, piece_bytes):
     assert table.count() == len(rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_plain_file_without_line_breaks_in_fields_is_read_in_place(spark, tmp_path, line_end):
+    rows = [('a,"b"', number, None) for number in range(500)]
+    path = written(tmp_path / "plain.csv", as_csv(rows, line_end))
+    table = read_csv(spark, path, piece_bytes=100, multi_line=False)
+    assert table.inputFiles() == [f"file://{path}"]
+    assert_rows(table, rows)
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 7, 100])
 def test_pieces_hold_whole_records(piece_bytes):
     content = b"\n" + as_csv(awkward_rows(200)) + b'a 5" nail,200,x\n"two\nlines",201,y'

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from creditlake.errors import ReconciliationError
 from creditlake.operators.quality import require_equal
 from creditlake.plans import landing
+from creditlake.sources.exports import export
 from creditlake.sources.keyed import KeyedTable
 from creditlake.sources.lake import Lake
 from creditlake.sources.manifests import audit_files, publish_with_manifest
@@ -102,12 +103,21 @@ def test_replacing_a_year_touches_no_other_folder(spark, rough_tables, lake):
     report = landing.publish_by_year(spark, rough_tables, lake.root)
     replaced = local_path(lake.path("_history")).glob("*/published/rejected_applications/*")
     assert [folder.name for folder in replaced] == ["application_year=2018"]
-    manifest = lake.read("manifests/rejected_applications_by_year").collect()
+    manifest = lake.read("manifests/published/rejected_applications").collect()
     on_disk = {path: path.stat().st_size for path in local_path(lake.path("published")).rglob("part-*.parquet")}
     assert {local_path(entry.path): entry.size_bytes for entry in manifest} == on_disk
     assert sum(entry.rows for entry in manifest) == sum(year.row_count for year in report.collect())
 
 
+def test_an_export_replaces_the_last_one_and_reads_back_alike(spark, lake):
+    export(lake, "titles", spark.range(9))
+    titles = spark.createDataFrame([(1, ""), (2, "N/A"), (3, ' a,"b"\r\n')], "id long, title string")
+    for read_back in export(lake, "titles", titles).values():
+        assert_rows(read_back, [(1, None), (2, "N/A"), (3, ' a,"b"\r\n')])
+    with pytest.raises(ValueError, match="xlsx"):
+        export(lake, "titles", titles, ["xlsx"])
+
+
 def test_quarantined_records_keep_their_raw_text(spark, rough_tables, lake):
     landing.load_deliveries_with_quarantine(spark, rough_tables, lake.root)
     quarantined = lake.read("quarantine/deliveries").filter("file_id = 1004")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from creditlake.operators.classifier import ModelSpec, fit_classifier, predict
+from creditlake.operators.classifier import ModelSpec, fit_classifier, predict, score
 from creditlake.operators.segmentation import segment_rows
 from creditlake.plans import models
 from creditlake.sources.tables import read_table
@@ -46,6 +46,8 @@ def test_a_planted_signal_is_found_and_classes_weigh_the_same(spark):
     held_out = predict(model, rows.filter("id >= 4000"), "p").toPandas()
     assert auc(held_out.label, held_out.p) > 0.9
     assert held_out.groupby("label").p.mean().mean() == pytest.approx(0.5, abs=0.03)
+    extremes = spark.createDataFrame([(-3.0, "0"), (5.0, "0")], "x double, kind string")
+    assert_rows(score(model, extremes, [0.5], ["low", "high"]).select("x", "risk_band"), [(-3.0, "low"), (5.0, "high")])
 
 
 @pytest.mark.parametrize("training_rows", [[], [(0, 1.0, "a"), (0, 2.0, "b")], [(0, 1.0, "a"), (1, np.nan, None)]])
