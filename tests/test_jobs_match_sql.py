@@ -1,5 +1,7 @@
 """Every job that SQL can state is compared with its definition, on hostile tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from creditlake.plans import (
@@ -135,15 +137,28 @@ INEXACT = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def test_every_job_is_covered():
-    assert set(jobs().values()) == set(DEFINITIONS) | INEXACT
-
-
-@pytest.mark.parametrize("tables", ["rough_tables", "empty_tables"])
-@pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_matches_its_definition(spark, request, job, tables):
-    tables_dir = request.getfixturevalue(tables)
+def compare(spark, job, tables_dir):
     result = job(spark, tables_dir).drop(*GENERATED_KEYS)
     assert_matches_sql(result, DEFINITIONS[job], tables_dir)
     plan = physical_plan(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons side by side: on tiny tables, one job cannot keep the cores busy."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(params["job"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(job, tables): pool.submit(compare, spark, job, request.getfixturevalue(tables)) for job, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["rough_tables", "empty_tables"])
+@pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
+def test_job_matches_its_definition(comparisons, job, tables):
+    comparisons[job, tables].result()
+
+
+def test_every_job_is_covered():
+    assert set(jobs().values()) == set(DEFINITIONS) | INEXACT
