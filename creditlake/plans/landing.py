@@ -1,4 +1,4 @@
-"""Jobs at the edges of the lake: judging delivered files, and publishing tables for other tools."""
+"""Jobs at the edges of the lake: checking delivered files, and publishing tables for other tools."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Diamond jobs: fitting, judging and applying risk models."""
+"""Diamond jobs: fitting, evaluating and applying risk models."""
 
 from collections.abc import Sequence
 

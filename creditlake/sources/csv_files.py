@@ -41,7 +41,7 @@ def read_csv(
     piece_bytes: int = PIECE_BYTES,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read a CSV file, a glob or a folder of files with one header as a typed table.
+    """Read a CSV file, or a glob or folder of files with the same header and line end, as a typed table.
 
     Missing-value markers become null. Columns take their `declared` type, and a value that does not
     fit fails the read; the type of any other column is inferred from all of its values.

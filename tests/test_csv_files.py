@@ -113,6 +113,14 @@ def test_values_never_slip_into_the_wrong_column_or_vanish(spark, tmp_path, seco
         read_csv(spark, str(tmp_path), {"id": "long", "amount": "double"}).collect()
 
 
+@pytest.mark.parametrize("piece_bytes", [1 << 20, 50_000], ids=["whole", "in pieces"])
+def test_a_truncated_gzip_file_is_not_half_loaded(spark, tmp_path, piece_bytes):
+    content = gzip.compress(as_csv(awkward_rows(30_000)))
+    path = written(tmp_path / "cut.csv.gz", content[: len(content) // 2])
+    with pytest.raises(Exception, match="FAILED_READ_FILE|end-of-stream"):
+        read_csv(spark, path, piece_bytes=piece_bytes).collect()
+
+
 def test_unusable_input_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path / "absent.csv.gz"))
