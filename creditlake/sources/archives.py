@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.frames import literal_rows
-from creditlake.session import concurrently, shuffle_partitions
+from creditlake.session import concurrently
 from creditlake.sources.csv_files import read_csv, read_pieces
 from creditlake.sources.task_io import FileSystems
-from creditlake.sources.unpack import PIECE_BYTES, unpack
+from creditlake.sources.unpack import PIECE_BYTES, piece_size, unpack
 from creditlake.storage import Storage, checkpointed, new_shared_folder
 
-# A small delivery is cut finer than a large one, to occupy every core, but not finer than this.
-SMALLEST_PIECE_BYTES = 2_000_000
-
 
 class ArchiveContents(NamedTuple):
     """The tables found, and `members`: `(member, status)` with status converted, ignored or missing."""
@@ -58,8 +55,7 @@ def read_archives(
     is_wanted = F.col("member").isin(list(wanted))
     sizes = listing.filter(is_wanted).groupBy("member").agg(F.count("*").alias("parts"), F.sum("bytes").alias("bytes"))
     found = {wanted[row.member]: row for row in sizes.collect()}
-    per_task = sum(row.bytes for row in found.values()) // (2 * shuffle_partitions(spark))
-    piece_bytes = min(piece_bytes, max(per_task, SMALLEST_PIECE_BYTES))
+    piece_bytes = piece_size(spark, sum(row.bytes for row in found.values()), piece_bytes)
     scratch_dir = scratch_dir or new_shared_folder(spark)
 
     def read(table: str) -> DataFrame:

@@ -12,7 +12,7 @@ from creditlake.errors import SchemaError
 from creditlake.functions.columns import quoted
 from creditlake.functions.csv_text import DECIMAL_NUMBER, MISSING_MARKERS, split_fields
 from creditlake.functions.parsing import matches
-from creditlake.sources.unpack import PIECE_BYTES, unpack
+from creditlake.sources.unpack import PIECE_BYTES, piece_size, unpack
 from creditlake.storage import Storage, StoredFile, new_shared_folder
 
 # RFC 4180. Spark's defaults would take backslashes for escapes, drop NUL and trim on writing.
@@ -27,6 +27,10 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file is worth cutting if it would give more pieces than this. Gzip is taken to shrink CSV fivefold.
+MAX_PIECES_PER_TASK = 4
+GZIP_RATIO = 5
+
 _RAGGED = "_ragged_record"
 _CHECKED_READING = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _RAGGED}
 _MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
@@ -46,19 +50,25 @@ def read_csv(
     Missing-value markers become null. Columns take their `declared` type, and a value that does not
     fit fails the read; the type of any other column is inferred from all of its values.
 
-    Line breaks inside fields keep Spark from splitting a file, so files above `piece_bytes` are first
-    cut into pieces under `scratch_dir`, which must then last as long as the frame is in use. Where no
-    field holds a line break, turn `multi_line` off and Spark splits uncompressed files by itself.
+    Line breaks inside fields keep Spark from splitting a file, so large files are first cut into pieces
+    of about `piece_bytes` under `scratch_dir`, which must then last as long as the frame is in use.
+    Where no field holds a line break, turn `multi_line` off and Spark splits uncompressed files by itself.
     """
     storage = Storage(spark, path)
     files = storage.matching_files(f"{path}/[^_.]*" if storage.is_folder(path) else path)
-    to_cut = {file for file in files if file.size > piece_bytes and (multi_line or file.path.endswith(".gz"))}
+    piece_bytes = piece_size(spark, sum(map(_text_bytes, files)), piece_bytes)
+    unsplittable = (file for file in files if multi_line or file.path.endswith(".gz"))
+    to_cut = {file for file in unsplittable if _text_bytes(file) > MAX_PIECES_PER_TASK * piece_bytes}
     paths = [file.path for file in files if file not in to_cut]
     if to_cut:
         paths.append(_in_pieces(spark, sorted(to_cut), scratch_dir or new_shared_folder(spark), piece_bytes))
     return read_pieces(spark, paths, declared, multi_line)
 
 
+def _text_bytes(file: StoredFile) -> int:
+    return file.size * GZIP_RATIO if file.path.endswith(".gz") else file.size
+
+
 def _in_pieces(spark: SparkSession, files: Sequence[StoredFile], folder: str, piece_bytes: int) -> str:
     streams = spark.createDataFrame(pa.table({"path": [file.path for file in files]}))
     unpack(streams.withColumn("member", F.lit(None).cast("string")), len(files), folder, piece_bytes)

@@ -8,12 +8,19 @@ costly work of parsing, typing and writing them.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlake.session import shuffle_partitions
 from creditlake.sources.task_io import FileSystems, csv_pieces
 
 PIECE_BYTES = 30_000_000
+SMALLEST_PIECE_BYTES = 3_000_000
+
+
+def piece_size(spark: SparkSession, total_bytes: int, at_most: int = PIECE_BYTES) -> int:
+    """How finely to cut a delivery. A small one is cut finer than a large one, to occupy every core."""
+    return min(at_most, max(total_bytes // (2 * shuffle_partitions(spark)), SMALLEST_PIECE_BYTES))
 
 
 def unpack(streams: DataFrame, stream_count: int, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
