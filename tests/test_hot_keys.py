@@ -51,6 +51,14 @@ def test_predecessors_carry_across_blocks(df, rows):
     assert largest_task_share(result.filter("key = 'hot'")) < 0.6
 
 
+def test_blocks_still_fit_their_carries_after_shuffle_output_is_lost(spark, df):
+    result = ordering.with_predecessor(df.repartition(5), ["key"], ["id"], ["value"])
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(result, before)
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_carry_across_blocks_and_leave_out_ties(df, rows, keys):
     known = [row for row in rows if row[2] is not None]
