@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.columns import ColumnOrName, column, quoted
 from creditlake.functions.frames import as_rows, literal_rows, row_total, union_all, with_null_row
-from creditlake.functions.numbers import correlation, ratio, snap_to_zero, sum_or_zero
+from creditlake.functions.numbers import ratio, snap_to_zero, sum_or_zero
 from creditlake.operators.grouping import by_segment
 from creditlake.operators.ordering import with_running_total
 
@@ -59,23 +59,36 @@ def evaluate(df: DataFrame, label: ColumnOrName, scores: Mapping[str, Cutoff]) -
 
 
 def default_associations(df: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
-    """Per numeric column: its mean with and without default, and its correlation with the 0/1 label."""
-    target = F.col("_target")
-    value = F.when(target.isNotNull(), F.col("value"))
-    numbers = df.selectExpr(
-        f"if({quoted(label)} IN (0, 1), {quoted(label)}, NULL) AS _target",
-        *(f"CAST({name} AS double) AS {name}" for name in map(quoted, names)),
+    """Per numeric column: its mean with and without default, and its correlation with the 0/1 label.
+
+    Against such a label, Pearson's correlation follows from each class's size, mean and variance, so
+    only those are computed for every cell.
+    """
+    target, value = F.col("_target"), F.col("value")
+    numbers = df.filter(column(label).isin(0, 1)).selectExpr(
+        f"{quoted(label)} AS _target", *(f"CAST({name} AS double) AS {name}" for name in map(quoted, names))
     )
-    return (
+    moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    classes = (
         with_null_row(numbers)
         .unpivot(["_target"], None, "column_name", "value")
-        .groupBy("column_name")
-        .agg(
-            F.count(value).alias("value_count"),
-            F.avg(F.when(target == 1, value)).alias("mean_default"),
-            F.avg(F.when(target == 0, value)).alias("mean_no_default"),
-            snap_to_zero(correlation("value", target), 1e-9).alias("target_correlation"),
-        )
+        .groupBy("column_name", target)
+        .agg(*(aggregate(value).alias(name) for name, aggregate in moments.items()))
+    )
+
+    def of_class(number: int, moment: str) -> Column:
+        return F.max(F.when(target == number, F.col(moment)))
+
+    rows = F.sum("n")
+    balance = F.sqrt(ratio(of_class(1, "n"), rows) * ratio(of_class(0, "n"), rows))
+    between = (of_class(1, "mean") - of_class(0, "mean")) * balance
+    deviation = F.sqrt(between * between + ratio(F.sum(F.col("n") * F.col("variance")), rows))
+    correlation = F.when(F.min("low") < F.max("high"), ratio(between, deviation))
+    return classes.groupBy("column_name").agg(
+        rows.alias("value_count"),
+        of_class(1, "mean").alias("mean_default"),
+        of_class(0, "mean").alias("mean_no_default"),
+        snap_to_zero(correlation, 1e-9).alias("target_correlation"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake import schemas
+from creditlake.errors import SchemaError
 from creditlake.functions.columns import with_snake_case_names
 from creditlake.functions.frames import literal_rows, union_all
 from creditlake.session import concurrently
@@ -55,7 +56,10 @@ class ArchiveSource:
 
 @dataclass(frozen=True)
 class CsvSource:
-    """One table as plain or gzip CSV: a file, a glob or a folder."""
+    """One table as plain or gzip CSV: a file, a glob or a folder.
+
+    Columns may come and go, but input without any `declared` column is the wrong file and fails the source.
+    """
 
     name: str
     path: str
@@ -67,7 +71,12 @@ class CsvSource:
         return (self.table,)
 
     def read(self, release: Release) -> dict[str, DataFrame]:
-        return {self.table: read_csv(release.lake.spark, self.path, self.declared, release.scratch())}
+        table = read_csv(release.lake.spark, self.path, self.declared, release.scratch())
+        if absent := sorted(set(self.declared) - set(table.columns)):
+            if len(absent) == len(self.declared):
+                raise SchemaError(f"{self.path} has none of the columns of {self.table}")
+            log.warning("%s lacks the columns %s", self.path, ", ".join(absent))
+        return {self.table: table}
 
 
 type Source = ArchiveSource | CsvSource

@@ -6,6 +6,7 @@ import zipfile
 import pytest
 
 from creditlake import cli
+from creditlake.errors import SchemaError
 from creditlake.sources import ingestion
 from creditlake.sources.tables import read_table
 from tests.support import assert_rows
@@ -38,6 +39,13 @@ def test_a_rerun_replaces_bronze_and_jobs_can_read_it(spark, tmp_path, lake):
     assert_rows(bronze, [(1000.0, "2018-03-14", "new roof,\nsoon", None, "21.4%", "005xx", "QA", "< 1 year", 0.0)] * 2)
 
 
+def test_the_wrong_file_does_not_replace_a_table(tmp_path, lake):
+    deliver_rejected(tmp_path)
+    with pytest.raises(SchemaError, match="none of the columns of accepted_loans"):
+        ingestion.ingest(lake, ingestion.accepted_extract(str(tmp_path / "rejected.csv.gz")))
+    assert not lake.exists("bronze")
+
+
 def test_a_missing_member_is_reported_and_fails_only_a_strict_source(tmp_path, lake):
     with pytest.raises(FileNotFoundError, match="lacks B.csv"):
         ingestion.ingest(lake, archive(tmp_path, strict=True, a="n\n", notes="x"))
