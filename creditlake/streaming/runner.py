@@ -55,15 +55,20 @@ def start(
     The query works off what has arrived and then ends, unless `every` gives an interval such as
     `5 minutes` at which to keep looking for more.
     """
+    checkpoint, record = f"_checkpoints/{name}", f"runs/streams/{name}"
+    if lake.read_record(record) and not lake.exists(checkpoint):
+        raise FileNotFoundError(f"{lake.path(checkpoint)} is gone; starting afresh would count rows twice")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with lake.release() as release:
             write_batch(release, batch, batch_id)
+            if batch_id == 0:
+                release.write_record(record, {"checkpoint": lake.path(checkpoint)})
 
     writer = (
         stream.writeStream.foreachBatch(publish)
         .outputMode("update")
-        .option("checkpointLocation", lake.path(f"_checkpoints/{name}"))
+        .option("checkpointLocation", lake.path(checkpoint))
     )
     # A query copies the settings as it starts.
     with session_defaults(lake.spark, STATE_SETTINGS):

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batching, and survive restarts and replayed batches."""
 
+import shutil
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -9,7 +10,7 @@ from creditlake import cli
 from creditlake.sources.lake import Lake
 from creditlake.streaming import customer_arrears, file_ingest, loan_state, monthly_rejections
 from creditlake.streaming.runner import parquet_feed
-from tests.support import assert_rows
+from tests.support import assert_rows, local_path
 
 
 @pytest.fixture
@@ -50,6 +51,13 @@ def test_each_delivery_is_loaded_exactly_once(feed, lake):
     assert_rows(lake.read(file_ingest.QUARANTINE).select("file_id", "raw_record"), [(1, "ragged"), (4, "ragged")])
 
 
+def test_a_stream_does_not_start_over_on_tables_that_lack_their_checkpoint(spark, feed, lake, tmp_path):
+    feed(file_ingest, "file_id long, csv_text string", [(1, "State\nQA")])
+    restored = shutil.copytree(local_path(lake.root), tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(FileNotFoundError, match="count rows twice"):
+        file_ingest.start(file_ingest.arriving_files(spark, str(tmp_path / "inbox")), Lake(spark, str(restored)))
+
+
 def test_csv_files_are_picked_up_once_from_a_folder(lake, tmp_path):
     inbox = tmp_path / "in box"
     inbox.mkdir()
