@@ -6,6 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditlake.session import session_defaults
+
+# Once a table is written, nothing reads the shuffles that made it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class StoredFile(NamedTuple):
     path: str
@@ -104,3 +109,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, so that losing an executor cannot change it."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as compressed Parquet: for large results, and those that are read by column."""
+    spark = df.sparkSession
+    folder = new_shared_folder(spark)
+    with session_defaults(spark, _FREE_SHUFFLE_FILES):
+        df.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
