@@ -17,7 +17,7 @@ def text_bytes(text: ColumnOrName) -> Column:
 
 def document_key(id_column: str, text: ColumnOrName) -> Column:
     """A join key that is never null, and that only rows equal in both id and text share."""
-    return F.struct(column(id_column).alias("id"), F.xxhash64(text_bytes(text)).alias("text_hash"))
+    return F.struct(column(id_column).alias("id"), F.xxhash64(column(text)).alias("text_hash"))
 
 
 def packed(df: DataFrame, /, **working: Column) -> DataFrame:
@@ -28,7 +28,7 @@ def packed(df: DataFrame, /, **working: Column) -> DataFrame:
 def unpacked(df: DataFrame, /, **results: Column) -> DataFrame:
     """The columns that `packed` put away, and the results."""
     row = {name: F.col("row")[name] for name in df.schema["row"].dataType.names if name.lower() not in results}
-    return df.select(*aliased(row), *aliased(results))
+    return df.select(*row.values(), *results.values()).toDF(*row, *results)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
