@@ -4,12 +4,14 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
+from string import ascii_letters, punctuation
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
@@ -28,8 +30,7 @@ _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 # Below this character, all versions of Unicode agree on what is a letter or a number.
 _END_OF_LATIN = "ɐ"
 
-CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_OVERHEAD = 130
+CACHE_BYTES = 48 << 20
 
 
 class Encoder(Protocol):
@@ -50,7 +51,7 @@ class AutomatonEncoder:
         config = json.loads(Path(path).read_text(encoding="utf-8"))
         model = config["model"]
         options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        if model["type"] != "BPE" or any(map(model.get, options)) or not _splits_before_spaces(config):
+        if model["type"] != "BPE" or any(map(model.get, options)) or not _is_plain_byte_level(config):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         vocabulary = model["vocab"]
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
@@ -70,7 +71,7 @@ class AutomatonEncoder:
         self._around_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._latin_words = regex.compile(WORD_PATTERN)
         self._any_words = pre_tokenizers.Split(Regex(WORD_PATTERN), "isolated")
-        self._pieces = _PieceCache()
+        self._pieces = _PieceCache(self._added)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._pieces.encode(texts, lambda pieces: map(self._encode_piece, pieces))
@@ -108,7 +109,8 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces = _PieceCache() if _splits_before_spaces(json.loads(definition)) else None
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._pieces = _PieceCache(added) if _is_plain_byte_level(json.loads(definition)) else None
         self.vocabulary_size = 1 + max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -125,8 +127,8 @@ class LibraryEncoder:
                 yield encoding.ids
 
 
-def _splits_before_spaces(config: dict) -> bool:
-    """Whether a text may be cut before any space that precedes other than white space, without changing its ids."""
+def _is_plain_byte_level(config: dict) -> bool:
+    """Whether a text's ids are just those of its added tokens and of its words by `WORD_PATTERN`, each on its own."""
     splitter = config.get("pre_tokenizer") or {}
     return (
         config.get("normalizer") is None
@@ -142,40 +144,53 @@ def _splits_before_spaces(config: dict) -> bool:
 
 
 class _PieceCache:
-    """Cuts texts before single spaces, and encodes each different piece once for as long as it stays cached."""
+    """Cuts texts where a word always begins, and encodes each different piece once for as long as it is cached."""
 
-    def __init__(self):
-        self._ids: dict[bytes, bytes] = {}
-        self._size = 0
-        self._is_solid = np.ones(256, bool)
-        self._is_solid[list(_SPACE_LEADS)] = False
+    def __init__(self, added_tokens: Iterable[str]):
+        self._pieces = self._ids = pa.array([], pa.large_binary())
+        self._is_solid = ~_byte_set(_SPACE_LEADS)
+        self._is_letter = _byte_set(ascii_letters.encode())
+        self._ends_a_word = _byte_set(f"{punctuation}\n".encode()) & ~_byte_set("".join(added_tokens).encode())
 
     def encode(self, texts: pa.Array, encode_pieces: Callable[[Iterable[str]], Iterable[list[int]]]) -> pa.ListArray:
         data, text_offsets = flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[self._lone_spaces(data)] = cuts[text_offsets] = True
+        cuts[self._lone_spaces(data)] = cuts[self._marks_after_letters(data)] = cuts[text_offsets] = True
         piece_offsets = np.flatnonzero(cuts)
         pieces = binary_array(data, piece_offsets).dictionary_encode()
 
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        known = list(map(self._ids.get, distinct))
-        missing = [place for place, ids in enumerate(known) if ids is None]
-        for place, ids in zip(missing, encode_pieces(distinct[place].decode(errors="replace") for place in missing)):
-            known[place] = self._ids[distinct[place]] = array("i", ids).tobytes()
-            self._size += _CACHE_ENTRY_OVERHEAD + len(distinct[place]) + len(known[place])
-        self._trim()
-
-        id_bytes, id_offsets = flat_bytes(pa.array(known, pa.large_binary()).take(pieces.indices))
+        entries = self._entries(pieces.dictionary, encode_pieces)
+        id_bytes, id_offsets = flat_bytes(self._ids.take(entries[pieces.indices.to_numpy()]))
         return list_array(id_bytes.view(np.int32), id_offsets[np.searchsorted(piece_offsets, text_offsets)] // 4)
 
+    def _entries(self, distinct: pa.Array, encode_pieces: Callable[[Iterable[str]], Iterable[list[int]]]) -> np.ndarray:
+        """The place of each piece in the cache, after encoding and adding those that it lacks."""
+        # Frequent pieces are met early, so it is the newest part of a full cache that goes.
+        while self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
+            older = slice(len(self._pieces) * 3 // 4)
+            self._pieces, self._ids = self._pieces[older], self._ids[older]
+
+        entries = np.full(len(distinct), -1)
+        wanted_as = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        entries[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        missing = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._pieces) + np.arange(len(missing))
+
+        encoded = encode_pieces(piece.decode(errors="replace") for piece in missing.to_numpy(zero_copy_only=False))
+        new_ids = pa.array([array("i", ids).tobytes() for ids in encoded], pa.large_binary())
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, missing]), pa.concat_arrays([self._ids, new_ids])
+        return entries
+
     def _lone_spaces(self, data: np.ndarray) -> np.ndarray:
         """Spaces with no other white space beside them: a longer run is one word if a special token follows."""
         spaces = np.flatnonzero(data[3:-1] == ord(" ")) + 3
         after_wide_space = (data[spaces - 2] == 0xC2) | ((data[spaces - 3] >= 0xE1) & (data[spaces - 3] <= 0xE3))
         return spaces[self._is_solid[data[spaces + 1]] & self._is_solid[data[spaces - 1]] & ~after_wide_space]
 
-    def _trim(self) -> None:
-        """Frequent pieces are met early, so it is the newer half of a full cache that goes."""
-        while self._size > CACHE_BYTES:
-            self._ids = dict(islice(self._ids.items(), len(self._ids) // 2))
-            self._size = sum(_CACHE_ENTRY_OVERHEAD + len(piece) + len(ids) for piece, ids in self._ids.items())
+    def _marks_after_letters(self, data: np.ndarray) -> np.ndarray:
+        marks = np.flatnonzero(self._ends_a_word[data[1:]]) + 1
+        return marks[self._is_letter[data[marks - 1]]]
+
+
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
