@@ -197,7 +197,7 @@ KINDS = {
     "phone": Kind(
         _alone(
             r"(?:\+1[ .-]?|1[.-])?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}",
-            r"\+[1-9](?:(?:\)?[ -]?|[ -]?\()[0-9]){7,14}",
+            r"\+[1-9](?:(?:\)?[ -]?|[ -]?\()[0-9]){7,14}(?![/-][0-9])",
         ),
         _phone,
     ),
