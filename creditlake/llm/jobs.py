@@ -79,7 +79,7 @@ def shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenization_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and the SHA-256 of its ids and of their text."""
     codec = BytePairCodec(spark, recipe.tokenizer_file(tokenizer_dir))
-    return codec.decode(codec.encode(read_table(spark, tables_dir, "documents"))).select(
+    return codec.round_trip(read_table(spark, tables_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditlake.functions.columns import column
 from creditlake.llm.batches import broadcast_model, portions, text_portions
 from creditlake.llm.encoders import AutomatonEncoder
-from creditlake.llm.rows import text_bytes
+from creditlake.llm.rows import packed, text_bytes, unpacked
 
 _PORTION_BYTES = 2 << 20
 _PORTION_IDS = 1 << 20
@@ -35,6 +35,20 @@ class BytePairCodec:
         # The mark keeps Spark from encoding once for every use of the column.
         return docs.withColumn(ids, encode_texts.asNondeterministic()(text_bytes(text)))
 
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add `token_ids` and the text `decoded` from them, as the two methods would, but in one Python pass."""
+        encoder = self._encoder
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for part in text_portions(texts, _PORTION_BYTES):
+                    ids = encoder.value.encode(texts[part])
+                    yield pa.StructArray.from_arrays([ids, encoder.value.decode(ids)], ["ids", "decoded"])
+
+        coded = packed(docs, both=both_ways.asNondeterministic()(text_bytes(text)))
+        return unpacked(coded, token_ids=F.col("both.ids"), decoded=F.col("both.decoded"))
+
     def decode(self, docs: DataFrame, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
         """Add the text that each list of ids spells, special tokens included.
 

@@ -102,6 +102,7 @@ def test_columns_round_trip_in_one_pass_without_a_shuffle(spark, codec, library_
     assert [row.token_ids for row in found] == library_ids(library_tokenizer, [text or "" for _, text in rows])
     assert all(row.decoded == (row.text or "") for row in found)
     assert physical_plan(result).count("encode_texts") == 1 and "Exchange" not in physical_plan(result)
+    assert codec.round_trip(documents(spark, rows)).collect() == found
     assert codec.decode(codec.encode(documents(spark, []))).isEmpty()
 
 
