@@ -46,8 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, and whether they decode to its text again. A null text has no tokens."""
-    codec = BytePairCodec(spark, recipe.tokenizer_file())
-    return codec.decode(codec.encode(docs)).select(
+    return BytePairCodec(spark, recipe.tokenizer_file()).round_trip(docs).select(
         "doc_id",
         "lang",
         "source",
