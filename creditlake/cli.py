@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,9 @@ from creditlake.sources import ingestion
 from creditlake.sources.csv_files import read_csv
 from creditlake.sources.lake import Lake
 from creditlake.sources.manifests import audit_files
+from creditlake.storage import checkpointed
 from creditlake.streaming import customer_arrears, file_ingest, loan_state, monthly_rejections
-from creditlake.streaming.runner import parquet_feed
+from creditlake.streaming.runner import FILES_PER_BATCH, parquet_feed
 
 SOURCES = {
     "archive": ingestion.credit_archive,
@@ -35,6 +37,9 @@ STREAMS = {
 # How to read a job option from the command line, by the type of its default.
 _OPTION_READERS = {int: int, date: date.fromisoformat, type(None): str}
 
+# What a failure looks like in a report. The first of these columns that the report has decides.
+_FAILURES = {"outcome": "outcome = 'blocked'", "passed": "NOT passed", "is_fresh": "NOT is_fresh"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -59,11 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--lake", help="where to publish the tables that the job writes")
     run.add_argument("--save-as", metavar="TABLE", help="also publish the job's report in the lake")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="such as as_of=2019-06-30")
+    run.add_argument("--strict", action="store_true", help="exit with 1 if a check fails or a table is blocked")
     run.add_argument("--show", type=int, default=20, metavar="ROWS")
 
     ingest = add("ingest", _ingest)
     ingest.add_argument("--lake", required=True)
     ingest.add_argument("--run-id", required=True, help="give the same id again to retry only what failed")
+    ingest.add_argument("--allow-partial", action="store_true", help="load an archive or folder that lacks members")
     for name, source in SOURCES.items():
         ingest.add_argument(f"--{name}", metavar="PATH", help=source.__doc__)
 
@@ -82,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="CSV files for file_ingest, Parquet files for the others")
     stream.add_argument("--lake", required=True)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="FILES")
     return parser
 
 
@@ -95,7 +103,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(args: argparse.Namespace) -> None:
+def _run(args: argparse.Namespace) -> int:
     """Run a batch job."""
     job = jobs()[args.job]
     parameters = inspect.signature(job).parameters
@@ -109,7 +117,11 @@ def _run(args: argparse.Namespace) -> None:
         raise SystemExit("--save-as needs --lake")
     spark = build_session()
     report = job(spark, args.tables, **options)
-    _show(Lake(spark, args.lake).write(args.save_as, report) if args.save_as else report, args.show)
+    if args.save_as or args.strict:
+        report = Lake(spark, args.lake).write(args.save_as, report) if args.save_as else checkpointed(report)
+    _show(report, args.show)
+    failure = next((condition for name, condition in _FAILURES.items() if name in report.columns), "false")
+    return 1 if args.strict and not report.filter(failure).isEmpty() else 0
 
 
 def _ingest(args: argparse.Namespace) -> int:
@@ -117,6 +129,8 @@ def _ingest(args: argparse.Namespace) -> int:
     sources = [source(path) for name, source in SOURCES.items() if (path := getattr(args, name))]
     if not sources:
         raise SystemExit(f"give at least one of {', '.join(f'--{name}' for name in SOURCES)}")
+    if args.allow_partial:
+        sources = [replace(one, strict=False) if isinstance(one, ingestion.ArchiveSource) else one for one in sources]
     report = ingestion.run_ingestion(Lake(build_session(), args.lake), sources, args.run_id)
     _show(report, sum(len(source.tables) for source in sources))
     return 0 if report.filter(F.col("outcome") == "failed").isEmpty() else 1
@@ -139,7 +153,8 @@ def _stream(args: argparse.Namespace) -> None:
     """Work off the files that have arrived in an inbox since the last run."""
     spark, job = build_session(), STREAMS[args.name]
     if job is file_ingest:
-        feed = file_ingest.arriving_files(spark, args.inbox)
+        feed = file_ingest.arriving_files(spark, args.inbox, args.files_per_batch)
     else:
-        feed = parquet_feed(spark, args.inbox, spark.read.parquet(args.inbox, recursiveFileLookup=True).schema)
+        schema = spark.read.parquet(args.inbox, recursiveFileLookup=True).schema
+        feed = parquet_feed(spark, args.inbox, schema, args.files_per_batch)
     job.start(feed, Lake(spark, args.lake), args.every).awaitTermination()

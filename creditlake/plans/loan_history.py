@@ -32,5 +32,7 @@ def merge_snapshots(lake: Lake, snapshots: DataFrame) -> DataFrame:
         if batch_id == 0 or not news.isEmpty():
             timelines = latest_loads(known.rows_matching(news, history.keys, batch_id).unionByName(news))
             versions = scd2(timelines, "loan_id", TRACKED, "snapshot_date")
-            release.write_all(history.upsert(versions, batch_id) | known.upsert(news, batch_id))
+            # The snapshots mark the merge as done, so they are staged, and therefore published, last.
+            history.upsert(release, versions, batch_id)
+            known.upsert(release, news, batch_id)
     return history.read()

@@ -9,85 +9,90 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.frames import literal_rows
 from creditlake.session import concurrently
-from creditlake.sources.csv_files import read_csv, read_pieces
+from creditlake.sources.csv_files import read_pieces
+from creditlake.sources.listing import delivered_files
 from creditlake.sources.task_io import FileSystems
 from creditlake.sources.unpack import PIECE_BYTES, piece_size, unpack
 from creditlake.storage import Storage, checkpointed, new_shared_folder
 
 
 class ArchiveContents(NamedTuple):
-    """The tables found, and `members`: `(member, status)` with status converted, ignored or missing."""
+    """The tables read, the listed names that are `missing`, and `members`: `(member, status)` for every name.
+
+    The status is converted, ignored (not listed), missing, or withheld (there, but in an incomplete delivery).
+    """
 
     tables: dict[str, DataFrame]
+    missing: list[str]
     members: DataFrame
 
 
-def list_members(spark: SparkSession, archives: str) -> DataFrame:
-    """`(path, member, bytes)` for every file in the archives that a path or glob names."""
+def _list(containers: DataFrame, zipped: bool) -> DataFrame:
+    """`(name, bytes)` of the files in each archive or folder, with the `(path, member)` that `unpack` needs."""
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = FileSystems()
         for batch in batches:
             for path in batch["path"].to_pylist():
-                for member, size in stores.member_sizes(path).items():
-                    yield pa.record_batch({"path": [path], "member": [member], "bytes": [size]})
+                if sizes := stores.member_sizes(path) if zipped else stores.file_sizes(path):
+                    yield pa.record_batch({"path": [path] * len(sizes), "name": [*sizes], "bytes": [*sizes.values()]})
+
+    listing = containers.select("path").mapInArrow(entries, "path string, name string, bytes long")
+    if zipped:
+        return listing.withColumn("member", F.col("name"))
+    return listing.withColumns({"path": F.concat_ws("/", "path", "name"), "member": F.lit(None).cast("string")})
 
-    paths = [file.path for file in Storage(spark, archives).matching_files(archives)]
-    archive_paths = spark.createDataFrame(pa.table({"path": paths}))
-    return archive_paths.mapInArrow(members, "path string, member string, bytes long")
 
+def list_archives(spark: SparkSession, archives: str) -> DataFrame:
+    """The files in the ZIP archives that a path or glob names, for `read_listed`."""
+    if Storage(spark, archives).is_folder(archives):
+        raise ValueError(f"not a file: {archives}")
+    return _list(delivered_files(spark, archives).paths, zipped=True)
 
-def read_archives(
-    spark: SparkSession,
-    archives: str,
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that lie directly in a folder, for `read_listed`."""
+    storage = Storage(spark, folder)
+    if not storage.is_folder(folder):
+        raise FileNotFoundError(f"no such folder: {folder}")
+    return _list(literal_rows(spark, [(storage.qualified(folder),)], path="string"), zipped=False)
+
+
+def read_listed(
+    listing: DataFrame,
     wanted: Mapping[str, str],
     declared: Mapping[str, Mapping[str, str]] | None = None,
     scratch_dir: str | None = None,
     piece_bytes: int = PIECE_BYTES,
+    all_or_none: bool = False,
 ) -> ArchiveContents:
-    """Read the members that `wanted` maps to table names, matching names exactly.
+    """Read the files that `wanted` maps to table names, matching names exactly.
 
     A delivery may come as several archives; members of the same name then form one table. Columns are
-    typed as `read_csv` does it, with `declared` types given per table. The members are unpacked by the
-    executors under `scratch_dir`, which must last as long as the frames are in use.
+    typed as `read_csv` does it, with `declared` types given per table. The files are unpacked by the
+    executors under `scratch_dir`, which must last as long as the frames are in use. With `all_or_none`,
+    nothing is read if a wanted name is missing.
     """
-    listing = checkpointed(list_members(spark, archives))
-    is_wanted = F.col("member").isin(list(wanted))
-    sizes = listing.filter(is_wanted).groupBy("member").agg(F.count("*").alias("parts"), F.sum("bytes").alias("bytes"))
-    found = {wanted[row.member]: row for row in sizes.collect()}
+    spark, listing = listing.sparkSession, checkpointed(listing)
+    is_wanted = F.col("name").isin(list(wanted))
+    sizes = listing.filter(is_wanted).groupBy("name").agg(F.count("*").alias("parts"), F.sum("bytes").alias("bytes"))
+    found = {wanted[row.name]: row for row in sizes.collect()}
     piece_bytes = piece_size(spark, sum(row.bytes for row in found.values()), piece_bytes)
     scratch_dir = scratch_dir or new_shared_folder(spark)
 
     def read(table: str) -> DataFrame:
-        folder = f"{scratch_dir}/{table}"
-        unpack(listing.filter(F.col("member") == found[table].member), found[table].parts, folder, piece_bytes)
-        return read_pieces(spark, [folder], (declared or {}).get(table))
-
-    present = listing.select("member", F.when(is_wanted, "converted").otherwise("ignored").alias("status"))
-    missing = [(member, "missing") for member, table in wanted.items() if table not in found]
-    return ArchiveContents(
-        tables=concurrently(spark, read, [table for table in wanted.values() if table in found]),
-        members=present.distinct().union(literal_rows(spark, missing, member="string", status="string")),
-    )
-
-
-def read_folder(
-    spark: SparkSession, folder: str, wanted: Mapping[str, str], scratch_dir: str | None = None
-) -> ArchiveContents:
-    """Like `read_archives`, for the files that lie directly in a folder."""
-    storage = Storage(spark, folder)
-    if not storage.is_folder(folder):
-        raise FileNotFoundError(f"no such folder: {folder}")
-    names, scratch_dir = storage.names_in(folder), scratch_dir or new_shared_folder(spark)
-    files = {table: f"{folder}/{name}" for name, table in wanted.items() if name in names}
-    statuses = dict.fromkeys(wanted, "missing") | {name: "converted" if name in wanted else "ignored" for name in names}
-
-    def read(table: str) -> DataFrame:
-        return read_csv(spark, files[table], scratch_dir=f"{scratch_dir}/{table}")
-
+        pieces = f"{scratch_dir}/{table}/pieces"
+        unpack(listing.filter(F.col("name") == found[table].name), found[table].parts, pieces, piece_bytes)
+        return read_pieces(spark, pieces, f"{scratch_dir}/{table}/text", (declared or {}).get(table))
+
+    missing = [name for name, table in wanted.items() if table not in found]
+    withheld = all_or_none and bool(missing)
+    status = F.when(is_wanted, "withheld" if withheld else "converted").otherwise("ignored")
+    absent = literal_rows(spark, [(name, "missing") for name in missing], member="string", status="string")
     return ArchiveContents(
-        tables=concurrently(spark, read, files),
-        members=literal_rows(spark, statuses.items(), member="string", status="string"),
+        tables=concurrently(spark, read, [table for table in wanted.values() if table in found and not withheld]),
+        missing=missing,
+        members=absent.union(listing.select("name", status).distinct()),
     )
 
 
@@ -95,7 +100,7 @@ def read_zip_csv(
     spark: SparkSession, archives: str, member: str, declared: Mapping[str, str] | None = None
 ) -> DataFrame:
     """One CSV member of a ZIP delivery as a typed table."""
-    tables = read_archives(spark, archives, {member: "member"}, {"member": declared or {}}).tables
+    tables = read_listed(list_archives(spark, archives), {member: "member"}, {"member": declared or {}}).tables
     if not tables:
         raise FileNotFoundError(f"no member {member} in {archives}")
     return tables["member"]

@@ -1,19 +1,22 @@
-"""Reading and writing headed CSV files, plain or gzip, without changing a character of their text."""
+"""Reading and writing headed CSV files, plain or compressed, without changing a character of their text."""
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from creditlake.errors import SchemaError
-from creditlake.functions.columns import quoted
-from creditlake.functions.csv_text import DECIMAL_NUMBER, MISSING_MARKERS, split_fields
-from creditlake.functions.parsing import matches
+from creditlake.functions.columns import any_of, quoted
+from creditlake.functions.csv_text import MISSING_MARKERS, split_fields
+from creditlake.sources.listing import delivered_files
+from creditlake.sources.task_io import DECOMPRESSORS
 from creditlake.sources.unpack import PIECE_BYTES, piece_size, unpack
-from creditlake.storage import Storage, StoredFile, new_shared_folder
+from creditlake.storage import new_shared_folder
 
 # RFC 4180. Spark's defaults would take backslashes for escapes, drop NUL and trim on writing.
 DIALECT = {
@@ -27,14 +30,15 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file is worth cutting if it would give more pieces than this. Gzip is taken to shrink CSV fivefold.
-MAX_PIECES_PER_TASK = 4
-GZIP_RATIO = 5
+# Roughly how much compression shrinks CSV. It only guides the size of pieces.
+COMPRESSION_RATIO = 5
 
 _RAGGED = "_ragged_record"
 _CHECKED_READING = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _RAGGED}
 _MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 _TYPES_BY_WIDTH = ("long", "double", "string")
+_INTEGER = r"^[+-]?\d+$"
+_NUMBER = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity))$"
 
 
 def read_csv(
@@ -45,84 +49,101 @@ def read_csv(
     piece_bytes: int = PIECE_BYTES,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read a CSV file, or a glob or folder of files with the same header and line end, as a typed table.
+    """Read a UTF-8 CSV file, or a glob or folder of files with the same header, as a typed table.
 
+    Files may be plain or end in `.gz`, `.bz2`, `.xz` or `.zst`, and records may end in LF or CRLF.
     Missing-value markers become null. Columns take their `declared` type, and a value that does not
     fit fails the read; the type of any other column is inferred from all of its values.
 
-    Line breaks inside fields keep Spark from splitting a file, so large files are first cut into pieces
-    of about `piece_bytes` under `scratch_dir`, which must then last as long as the frame is in use.
-    Where no field holds a line break, turn `multi_line` off and Spark splits uncompressed files by itself.
+    Line breaks inside fields keep Spark from splitting a file, so every file, whatever its size, is first cut
+    into pieces of at most about `piece_bytes` under `scratch_dir`, which must last as long as the frame is in
+    use. Where no field holds a line break, turn `multi_line` off: Spark then reads and splits the files itself,
+    with its own codecs and without checking their encoding.
     """
-    storage = Storage(spark, path)
-    files = storage.matching_files(f"{path}/[^_.]*" if storage.is_folder(path) else path)
-    piece_bytes = piece_size(spark, sum(map(_text_bytes, files)), piece_bytes)
-    unsplittable = (file for file in files if multi_line or file.path.endswith(".gz"))
-    to_cut = {file for file in unsplittable if _text_bytes(file) > MAX_PIECES_PER_TASK * piece_bytes}
-    paths = [file.path for file in files if file not in to_cut]
-    if to_cut:
-        paths.append(_in_pieces(spark, sorted(to_cut), scratch_dir or new_shared_folder(spark), piece_bytes))
-    return read_pieces(spark, paths, declared, multi_line)
-
-
-def _text_bytes(file: StoredFile) -> int:
-    return file.size * GZIP_RATIO if file.path.endswith(".gz") else file.size
-
-
-def _in_pieces(spark: SparkSession, files: Sequence[StoredFile], folder: str, piece_bytes: int) -> str:
-    streams = spark.createDataFrame(pa.table({"path": [file.path for file in files]}))
-    unpack(streams.withColumn("member", F.lit(None).cast("string")), len(files), folder, piece_bytes)
-    return folder
+    files, scratch_dir = delivered_files(spark, path), scratch_dir or new_shared_folder(spark)
+    if multi_line:
+        is_compressed = any_of(F.col("path").endswith(ending) for ending in DECOMPRESSORS)
+        text_bytes = F.col("bytes") * F.when(is_compressed, COMPRESSION_RATIO).otherwise(1)
+        (total,) = files.paths.agg(F.sum(text_bytes)).first()
+        piece_bytes, path = piece_size(spark, total, piece_bytes), f"{scratch_dir}/pieces"
+        streams = files.paths.select("path", F.lit(None).cast("string").alias("member"))
+        unpack(streams, min(files.count, total // piece_bytes + 1), path, piece_bytes)
+    return read_pieces(spark, path, f"{scratch_dir}/text", declared, multi_line)
 
 
 def read_pieces(
-    spark: SparkSession, paths: Sequence[str], declared: Mapping[str, str] | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, scratch_dir: str, declared: Mapping[str, str] | None, multi_line: bool = True
 ) -> DataFrame:
-    """Read files, or folders of files, that are small enough for one task or that Spark can split.
+    """Read the pieces that `unpack` wrote, or files that Spark can split.
 
     A short record is padded with nulls. A record with surplus fields, or a file with another header
-    than the first, fails the read, since either would put values into the wrong columns.
+    than the first, fails the read, since either would put values into the wrong columns. If types must be
+    inferred, the fields wait as Parquet in `scratch_dir`, so that the CSV is still parsed only once.
     """
-    header, line_end = _header(spark, paths[0])
-    schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
-    options = DIALECT | _CHECKED_READING | {"lineSep": line_end, "multiLine": multi_line}
-    records = spark.read.options(**options).csv(list(paths), schema)
-    types = dict(declared or {})
-    if undeclared := [name for name in header if name not in types]:
-        types |= _inferred_types(records, undeclared)
-    first, *others = (F.expr(_typed(quoted(name), types[name])) for name in header)
-    ragged = F.col(_RAGGED)
-    fail = F.raise_error(F.concat(F.lit("CSV record has more fields than its header: "), ragged))
-    # As part of the projection, the check also keeps a wide table out of whole-stage code generation,
-    # whose single method would be too large for the JIT compiler.
-    checked = F.when(F.array_size(split_fields(ragged)) > len(header), fail).otherwise(first)
-    return records.select(checked, *others).toDF(*header)
+    header, types = _header(spark, path), dict(declared or {})
+    fields = _fields(spark, path, header, multi_line)
+    if undeclared := [place for place, name in enumerate(header) if name not in types]:
+        fields.write.parquet(scratch_dir)
+        fields = spark.read.schema(fields.schema).parquet(scratch_dir)
+        inferred = _inferred_types(fields.select(*(fields.columns[place] for place in undeclared)))
+        types |= {header[place]: data_type for place, data_type in zip(undeclared, inferred)}
+    return fields.selectExpr(*(_typed(field, types[name]) for field, name in zip(fields.columns, header))).toDF(*header)
 
 
-def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line end. Left to detect the latter, Spark rewrites it inside fields."""
+def _header(spark: SparkSession, path: str) -> list[str]:
     first = spark.read.text(path, lineSep="\n").filter(~F.col("value").isin("", "\r")).first()
     if first is None:
         raise SchemaError(f"no CSV header in {path}")
     names = next(csv.reader([first.value]))
     if len({name.lower() for name in names}) < len(names):
-        raise SchemaError(f"the header of {path} names a column twice")
-    return names, "\r\n" if first.value.endswith("\r") else "\n"
+        raise SchemaError(f"a CSV header names a column twice: {first.value}")
+    return names
+
+
+def _fields(spark: SparkSession, path: str, header: Sequence[str], multi_line: bool) -> DataFrame:
+    """Every record as text columns `field_0`, `field_1` and so on."""
+    schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
+    line_ends = {} if multi_line else {"multiLine": False, "lineSep": None}
+    options = {name: value for name, value in (DIALECT | _CHECKED_READING | line_ends).items() if value is not None}
+    ragged, (first, *others) = F.col(_RAGGED), map(quoted, header)
+    fail = F.raise_error(F.concat(F.lit("CSV record has more fields than its header: "), ragged))
+    # As part of the projection, the check also keeps a wide table out of whole-stage code generation,
+    # whose single method would be too large for the JIT compiler.
+    checked = F.when(F.array_size(split_fields(ragged)) > len(header), fail).otherwise(F.col(first))
+    records = spark.read.options(**options).csv(path, schema).select(checked, *others)
+    return records.toDF(*(f"field_{place}" for place in range(len(header))))
 
 
-def _inferred_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """The narrowest of long, double and string that holds every value of each named column.
+def _inferred_types(fields: DataFrame) -> list[str]:
+    """The narrowest of long, double and string that holds every value of each text column.
 
-    Integers with a gap are double, and so is a column without any value. Dates stay text.
+    Integers with a gap are double, and so is a column without any value. Dates stay text. Only the distinct
+    values of a batch are examined, and a task stops examining a column once it has proved to be text.
     """
-    field = F.col("field")
-    is_long = ~field.contains(".") & matches(field, r"[+-]?\d++") & field.try_cast("long").isNotNull()
-    is_number = matches(field, rf"{DECIMAL_NUMBER}|[+-]?(?i:inf|infinity)")
-    is_missing = field.isNull() | field.isin(*MISSING_MARKERS)
-    width = F.when(is_missing, 1).when(is_long, 0).when(is_number, 1).otherwise(2)
-    fields = records.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (place, field)")
-    widths = dict(fields.groupBy("place").agg(F.max(width)).collect())
-    return {name: _TYPES_BY_WIDTH[widths.get(place, 1)] for place, name in enumerate(names)}
+    long, double, string = range(len(_TYPES_BY_WIDTH))
+
+    def width(column: pa.Array) -> int:
+        values = column.unique()
+        present = values.drop_null()
+        present = present.filter(pc.invert(pc.is_in(present, pa.array(MISSING_MARKERS, column.type))))
+        if pc.match_substring_regex(present, _NUMBER).false_count:
+            return string
+        if len(present) < len(values) or pc.match_substring_regex(present, _INTEGER).false_count:
+            return double
+        lengthy = present.filter(pc.greater(pc.binary_length(present), 18)).to_pylist()
+        return long if all(-(2**63) <= Decimal(digits) < 2**63 for digits in lengthy) else double
+
+    def widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, int] = {}
+        for batch in batches:
+            for place, column in enumerate(batch.columns):
+                if found.get(place) != string:
+                    found[place] = max(found.get(place, long), width(column))
+        if found:
+            yield pa.record_batch({"place": list(found), "width": list(found.values())})
+
+    widest = dict(fields.mapInArrow(widths, "place long, width long").groupBy("place").max("width").collect())
+    return [_TYPES_BY_WIDTH[widest.get(place, double)] for place in range(len(fields.columns))]
 
 
 def _typed(field: str, data_type: str) -> str:

@@ -9,7 +9,7 @@ from creditlake.functions.columns import column, text_columns
 from creditlake.session import concurrently
 from creditlake.sources.csv_files import read_exported_csv, write_csv
 from creditlake.sources.lake import Lake
-from creditlake.sources.manifests import publish_with_manifest
+from creditlake.sources.manifests import stage_manifest
 
 FORMATS = ("csv", "parquet")
 
@@ -42,4 +42,5 @@ def replace_partition(lake: Lake, table: str, partition: str, rows: DataFrame) -
     """
     with lake.release() as release:
         release.write(f"{table}/{partition}", rows)
-        return publish_with_manifest(release, table, [table])
+        stage_manifest(release, table, [table])
+    return lake.read(f"manifests/{table}")

@@ -16,10 +16,10 @@ from creditlake.errors import SchemaError
 from creditlake.functions.columns import with_snake_case_names
 from creditlake.functions.frames import literal_rows, union_all
 from creditlake.session import concurrently
-from creditlake.sources.archives import read_archives, read_folder
+from creditlake.sources.archives import list_archives, list_folder, read_listed
 from creditlake.sources.csv_files import read_csv
 from creditlake.sources.lake import Lake, Release
-from creditlake.sources.manifests import publish_with_manifest
+from creditlake.sources.manifests import stage_manifest
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +28,15 @@ log = logging.getLogger(__name__)
 class ArchiveSource:
     """ZIP archives, named by a path or glob, whose listed `members` each become a table.
 
-    With `unpacked`, the path is a folder that holds the members as files.
-    What was converted, ignored or missing is stored as `reports/<name>_members`. With `strict`, a
-    missing member fails the source; otherwise only a delivery without any listed member does.
+    With `unpacked`, the path is a folder that holds the members as files. What became of each member is
+    stored as `reports/<name>_members`. A missing member fails the source, because Bronze would otherwise mix
+    two deliveries. Turn `strict` off to accept that, and load the members that came.
     """
 
     name: str
     path: str
     members: Mapping[str, str]
-    strict: bool = False
+    strict: bool = True
     unpacked: bool = False
 
     @property
@@ -44,13 +44,13 @@ class ArchiveSource:
         return tuple(self.members.values())
 
     def read(self, release: Release) -> dict[str, DataFrame]:
-        lake, read = release.lake, read_folder if self.unpacked else read_archives
-        contents = read(lake.spark, self.path, self.members, scratch_dir=release.scratch())
-        lake.write(f"reports/{self.name}_members", contents.members)
-        if absent := [member for member, table in self.members.items() if table not in contents.tables]:
-            if self.strict or not contents.tables:
-                raise FileNotFoundError(f"{self.path} lacks {', '.join(absent)}")
-            log.warning("%s lacks %s", self.path, ", ".join(absent))
+        listing = (list_folder if self.unpacked else list_archives)(release.lake.spark, self.path)
+        contents = read_listed(listing, self.members, scratch_dir=release.scratch(), all_or_none=self.strict)
+        release.lake.write(f"reports/{self.name}_members", contents.members)
+        if not contents.tables:
+            raise FileNotFoundError(f"{self.path} lacks {', '.join(contents.missing)}")
+        if contents.missing:
+            log.warning("%s lacks %s", self.path, ", ".join(contents.missing))
         return contents.tables
 
 
@@ -82,12 +82,12 @@ class CsvSource:
 type Source = ArchiveSource | CsvSource
 
 
-def credit_archive(path: str, strict: bool = False) -> ArchiveSource:
+def credit_archive(path: str, strict: bool = True) -> ArchiveSource:
     """The ZIP delivery of current applications and their six history tables."""
     return ArchiveSource("credit_archive", path, schemas.ARCHIVE_MEMBERS, strict)
 
 
-def credit_folder(path: str, strict: bool = False) -> ArchiveSource:
+def credit_folder(path: str, strict: bool = True) -> ArchiveSource:
     """The credit-history delivery as a folder of CSV files, where it has been unzipped already."""
     return ArchiveSource("credit_archive", path, schemas.ARCHIVE_MEMBERS, strict, unpacked=True)
 
@@ -109,11 +109,17 @@ def bronze_table(source: Source, table: str) -> str:
 
 def ingest(lake: Lake, source: Source) -> DataFrame:
     """Replace a source's Bronze tables, all of them or none, and return the validated manifest."""
+    _replace_tables(lake, source)
+    return lake.read(f"manifests/{source.name}")
+
+
+def _replace_tables(lake: Lake, source: Source) -> list[str]:
     with lake.release() as release:
         delivered = source.read(release)
         tables = {bronze_table(source, table): with_snake_case_names(df) for table, df in delivered.items()}
         release.write_all(tables)
-        return publish_with_manifest(release, source.name, list(tables))
+        stage_manifest(release, source.name, list(tables))
+    return list(delivered)
 
 
 def run_ingestion(lake: Lake, sources: Sequence[Source], run_id: str) -> DataFrame:
@@ -121,7 +127,8 @@ def run_ingestion(lake: Lake, sources: Sequence[Source], run_id: str) -> DataFra
 
     Each outcome is recorded under `runs/<run_id>/`. Calling again with the same `run_id` resumes the
     run: sources that have loaded are skipped. Returns one row per table with `source_name`, `outcome`
-    (loaded, failed or skipped), `error` and `bronze_rows`, the rows now readable in Bronze.
+    (loaded, failed or skipped), `error` and `bronze_rows`, the rows now readable in Bronze. A table that a
+    source which is not strict came without is `absent`, and resuming loads that source again.
     """
     by_name = {source.name: source for source in sources}
     if len(by_name) < len(sources):
@@ -134,7 +141,7 @@ def run_ingestion(lake: Lake, sources: Sequence[Source], run_id: str) -> DataFra
         return stored.agg(
             F.lit(table).alias("table_name"),
             F.lit(source.name).alias("source_name"),
-            F.lit(result["outcome"]).alias("outcome"),
+            F.lit(result["tables"][table]).alias("outcome"),
             F.lit(result.get("error")).cast("string").alias("error"),
             F.count("*").alias("bronze_rows"),
         )
@@ -146,14 +153,22 @@ def _load_once(lake: Lake, source: Source, run_id: str) -> dict:
     record_name = f"runs/{run_id}/{source.name}"
     earlier = lake.read_record(record_name) or {}
     if earlier.get("outcome") == "loaded":
-        return {"outcome": "skipped"}
+        return {"tables": dict.fromkeys(source.tables, "skipped")}
     record = {"source": source.name, "input": source.path, "attempt": earlier.get("attempt", 0) + 1}
     try:
-        ingest(lake, source)
-        record |= {"outcome": "loaded", "manifest": lake.path(f"manifests/{source.name}")}
+        loaded = _replace_tables(lake, source)
+        record |= {
+            "outcome": "loaded" if len(loaded) == len(source.tables) else "partial",
+            "tables": {table: "loaded" if table in loaded else "absent" for table in source.tables},
+            "manifest": lake.path(f"manifests/{source.name}"),
+        }
     except Exception as error:
         log.error("source %s failed: %s", source.name, error)
-        record |= {"outcome": "failed", "error": f"{type(error).__name__}: {error}"}
+        record |= {
+            "outcome": "failed",
+            "tables": dict.fromkeys(source.tables, "failed"),
+            "error": f"{type(error).__name__}: {error}",
+        }
     with lake.release() as release:
         release.write_record(record_name, record)
     return record

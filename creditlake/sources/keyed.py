@@ -1,67 +1,103 @@
 """Upserts into a lake table, for which plain Parquet has no `MERGE`.
 
-Each batch adds one numbered folder that holds only the keys it changed, so a batch costs what it
-changes and not what the table holds. Reading takes each key from the newest folder that has it. Every
-few batches the whole table is written instead, which keeps reads short; folders older than the last
-such snapshot are no longer read and can be left to expire.
+Each batch adds one numbered folder, a *run*, and reading takes each key from the newest run that has it.
+
+- A large run is divided into ranges by the hash of the first key column, each a folder of about `range_bytes`.
+  Looking up a batch's keys opens only the ranges that they fall in.
+- A run is merged with the newer ones only when those hold `MERGE_RATIO` times its bytes. So small batches never
+  rewrite a large run, a row is rewritten a logarithmic number of times, and as few runs are ever live.
+
+The `_layout.json` in a batch's folder lists the runs that were live after it. Folders that the last two layouts
+do not list are no longer read, and can be left to expire.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditlake.functions.frames import join_on_keys, union_all
-from creditlake.sources.lake import Lake
+from creditlake.sources.lake import Lake, Release
+
+RANGE_BYTES = 128 << 20
+MERGE_RATIO = 3
 
-SNAPSHOT_EVERY = 8
+
+class Run(NamedTuple):
+    batch_id: int
+    size: int
+    ranges: int
+    columns: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which a batch's rows replace all earlier rows with the same `keys`.
 
-    Say so if keys can be null: joins that match nulls cost an extra shuffle.
+    The first key chooses the range, so it should have many values and no very frequent one. Say so if keys can
+    be null: joins that match nulls cost an extra shuffle.
     """
 
     lake: Lake
     name: str
     keys: Sequence[str]
     nullable_keys: bool = False
-    snapshot_every: int = SNAPSHOT_EVERY
+    range_bytes: int = RANGE_BYTES
 
     def next_batch_id(self) -> int:
-        folders = self._live_folders()
-        return _batch_id(folders[-1]) + 1 if folders else 0
+        return max(self._batch_ids(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a given batch."""
-        layers = self._layers(before)
-        if not layers:
+        runs = self.runs(before)
+        if not runs:
             raise FileNotFoundError(f"nothing has been written to {self.lake.path(self.name)}")
-        snapshot, *changes = layers
-        if changes:
-            snapshot = self._overlaid(snapshot, self._newest(union_all(changes)))
-        return snapshot.drop("_batch")
+        rows, *newer = map(self._rows_of, runs)
+        if newer:
+            changes = self._newest(union_all(newer))
+            rows = union_all([join_on_keys(rows, changes, self.keys, "left_anti", self.nullable_keys), changes])
+        return rows.drop("_batch")
 
     def rows_matching(self, rows: DataFrame, on: Sequence[str], before: int) -> DataFrame:
-        """What was stored before a batch under the key columns `on` of `rows`, which have the table's shape."""
-        layers = self._layers(before)
-        if not layers:
+        """What was stored before a batch under the leading key columns `on` of `rows`, which have the table's shape."""
+        runs = self.runs(before)
+        if not runs:
             return rows.limit(0)
-        matching = join_on_keys(union_all(layers), rows.select(*on), on, "left_semi", self.nullable_keys)
-        return (self._newest(matching) if len(layers) > 1 else matching).drop("_batch")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        """What a release must write to apply a batch. A replayed batch takes the place of its first attempt."""
-        folders = len(self._live_folders(batch_id))
-        if folders >= self.snapshot_every:
-            rows = self._overlaid(self.read(batch_id), rows)
-        kind = "changes" if 0 < folders < self.snapshot_every else "snapshot"
-        return {f"{self.name}/{batch_id:010d}-{kind}": rows}
-
-    def accumulate(self, increments: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        finest, touched = max(run.ranges for run in runs), None
+        if finest > 1:
+            touched = [number for (number,) in rows.select(self._range(finest)).distinct().collect()]
+        stored = union_all(self._rows_of(run, touched) for run in runs)
+        matching = join_on_keys(stored, rows.select(*on), on, "left_semi", self.nullable_keys)
+        return (self._newest(matching) if len(runs) > 1 else matching).drop("_batch")
+
+    def upsert(self, release: Release, rows: DataFrame, batch_id: int) -> None:
+        """Stage a batch. A replayed batch takes the place of its first attempt."""
+        storage, written, folder = self.lake.storage, release.scratch(), release.stage(self._folder(batch_id))
+        rows.write.parquet(written)
+        size, runs = storage.total_bytes(written), self.runs(batch_id)
+        kept = _runs_to_keep(runs, size)
+        merged = runs[len(kept) :]
+        ranges = 1 << ((size + sum(run.size for run in merged)) // self.range_bytes).bit_length()
+
+        rows = self.lake.spark.read.schema(rows.schema).parquet(written)
+        if merged:
+            layers = [rows.withColumn("_batch", F.lit(batch_id)), *map(self._rows_of, merged)]
+            rows = self._newest(union_all(layers)).drop("_batch")
+        if ranges > 1:
+            divided = rows.withColumn("_range", self._range(ranges)).repartition("_range")
+            divided.write.parquet(folder, partitionBy="_range")
+        elif merged:
+            rows.write.parquet(folder)
+        else:
+            storage.move(written, folder)
+        run = Run(batch_id, storage.total_bytes(folder), ranges, rows.schema.json())
+        storage.write_text(f"{folder}/_layout.json", json.dumps([live._asdict() for live in (*kept, run)]))
+
+    def accumulate(self, release: Release, increments: DataFrame, batch_id: int) -> None:
         """Like `upsert`, but every column other than the keys is added to the stored value."""
         sums = [
             F.sum(field.name).cast(field.dataType).alias(field.name)
@@ -69,30 +105,46 @@ class KeyedTable:
             if field.name not in self.keys
         ]
         stored = self.rows_matching(increments, self.keys, batch_id)
-        return self.upsert(increments.unionByName(stored).groupBy(*self.keys).agg(*sums), batch_id)
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot and the changes after it."""
-        live: list[str] = []
-        for folder in self.lake.storage.names_in(self.lake.path(self.name)):
-            if before is None or _batch_id(folder) < before:
-                live = [folder] if folder.endswith("-snapshot") else [*live, folder]
-        return live
-
-    def _layers(self, before: int | None) -> list[DataFrame]:
-        return [
-            self.lake.read(f"{self.name}/{folder}").withColumn("_batch", F.lit(_batch_id(folder)))
-            for folder in self._live_folders(before)
-        ]
+        self.upsert(release, increments.unionByName(stored).groupBy(*self.keys).agg(*sums), batch_id)
+
+    def runs(self, before: int | None = None) -> list[Run]:
+        """The runs that are live now, or were before a given batch, oldest first."""
+        if before and self.lake.exists(self._folder(before - 1)):
+            latest = before - 1
+        else:
+            latest = max((n for n in self._batch_ids() if before is None or n < before), default=None)
+        if latest is None:
+            return []
+        return [Run(**run) for run in self.lake.read_record(f"{self._folder(latest)}/_layout")]
+
+    def _batch_ids(self) -> list[int]:
+        return [int(name) for name in self.lake.storage.names_in(self.lake.path(self.name))]
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.name}/{batch_id:010d}"
+
+    def _range(self, ranges: int) -> Column:
+        """Numbers of ranges are powers of two, so a key's range in a coarser run is this one's remainder."""
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(ranges))
+
+    def _rows_of(self, run: Run, touched: Collection[int] | None = None) -> DataFrame:
+        """A run's rows with their `_batch`; with `touched`, only those that can lie in these finest ranges."""
+        paths = [folder := self.lake.path(self._folder(run.batch_id))]
+        if touched is not None and len(wanted := {number % run.ranges for number in touched}) <= run.ranges // 2:
+            paths = list(filter(self.lake.storage.exists, (f"{folder}/_range={number}" for number in wanted)))
+        reader = self.lake.spark.read.schema(StructType.fromJson(json.loads(run.columns)))
+        return reader.parquet(*paths, recursiveFileLookup=True).withColumn("_batch", F.lit(run.batch_id))
 
     def _newest(self, layers: DataFrame) -> DataFrame:
         newest = F.max("_batch").over(Window.partitionBy(*self.keys))
         return layers.withColumn("_newest", newest).filter("_batch = _newest").drop("_newest")
 
-    def _overlaid(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        unchanged = join_on_keys(old, new.select(*self.keys), self.keys, "left_anti", self.nullable_keys)
-        return unchanged.unionByName(new)
-
 
-def _batch_id(folder: str) -> int:
-    return int(folder.partition("-")[0])
+def _runs_to_keep(runs: Sequence[Run], new_size: int) -> Sequence[Run]:
+    """The runs before the oldest one that the newer runs and the new batch have outgrown."""
+    newer = new_size + sum(run.size for run in runs)
+    for place, run in enumerate(runs):
+        newer -= run.size
+        if newer >= MERGE_RATIO * run.size:
+            return runs[:place]
+    return runs

@@ -81,7 +81,7 @@ class Release:
         self.id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self.folder = lake.path(f"_staging/{self.id}")
         self.schemas: dict[str, StructType] = {}
-        self._waiting: dict[str, str] = {}
+        self.waiting: dict[str, str] = {}
         self._moves: list[tuple[str, str]] = []
 
     def scratch(self) -> str:
@@ -96,11 +96,11 @@ class Release:
 
     def stage(self, name: str) -> str:
         """The path to write output of any kind to, to have it published as `name`."""
-        return self._waiting.setdefault(name, f"{self.folder}/{name}")
+        return self.waiting.setdefault(name, f"{self.folder}/{name}")
 
     def read(self, table: str) -> DataFrame:
         """A staged table, to check it. The frame is void once the release is published."""
-        return self.lake.spark.read.schema(self.schemas[table]).parquet(self._waiting[table])
+        return self.lake.spark.read.schema(self.schemas[table]).parquet(self.waiting[table])
 
     def row_counts(self) -> dict[str, int]:
         """The rows that each staged table's files hold, from their footers."""
@@ -112,7 +112,9 @@ class Release:
         self.schemas[table] = df.schema
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Stage independent tables side by side."""
+        """Stage independent tables side by side. They are published in the order given."""
+        for table in tables:
+            self.stage(table)
         concurrently(self.lake.spark, lambda table: self.write(table, tables[table]), tables)
 
     def write_split(self, df: DataFrame, passes: Column, passed_table: str, refused_table: str) -> None:
@@ -121,7 +123,7 @@ class Release:
         df.withColumn("route", F.when(passes, "passed").otherwise("refused")).write.parquet(folder, partitionBy="route")
         for route, table in {"passed": passed_table, "refused": refused_table}.items():
             if self.lake.storage.exists(f"{folder}/route={route}"):
-                self._waiting[table] = f"{folder}/route={route}"
+                self.waiting[table] = f"{folder}/route={route}"
                 self.schemas[table] = df.schema
             else:
                 self.write(table, df.limit(0))
@@ -132,12 +134,12 @@ class Release:
 
     def publish(self) -> None:
         """Move what is staged into place, in the order it was staged."""
-        for name, staged in self._waiting.items():
+        for name, staged in self.waiting.items():
             if self.lake.exists(name):
                 self._move(self.lake.path(name), self.lake.path(f"_history/{self.id}/{name}"))
             self._move(staged, self.lake.path(name))
         self.lake.known_schemas.update(self.schemas)
-        self._waiting.clear()
+        self.waiting.clear()
 
     def roll_back(self) -> None:
         """Undo what has been published, and put the replaced tables back."""

@@ -7,37 +7,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from creditlake.functions.columns import ColumnOrName, column
+from creditlake.functions.columns import any_of
 from creditlake.functions.frames import union_all
 from creditlake.functions.numbers import sum_or_zero
-from creditlake.sources.lake import Lake, Release
+from creditlake.sources.lake import Release
+from creditlake.sources.listing import decoded_path, files_of
 from creditlake.sources.task_io import FileSystems
 
 FILES_PER_TASK = 256
 
 
-def decoded_path(uri: ColumnOrName) -> Column:
-    """A file's URI as a Hadoop path: without percent-encoding, and without an empty authority."""
-    return F.url_decode(F.replace(F.regexp_replace(column(uri), r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
-
-
-def build_manifest(lake: Lake, tables: Sequence[str]) -> DataFrame:
+def build_manifest(release: Release, tables: Sequence[str]) -> DataFrame:
     """`table_name`, `path`, `rows`, `size_bytes` and `file_status` for every Parquet file of these tables.
 
-    Rows are counted without decoding any column.
+    It describes them as they will be once the release is published: staged files are examined where they wait,
+    and listed under their future paths. Rows are counted without decoding any column.
     """
-    stored = lake.spark.read.load(list(map(lake.path, tables)), "parquet", "unread int", recursiveFileLookup=True)
-    files = stored.inputFiles()
-    listing = lake.spark.createDataFrame(pa.table({"uri": pa.array(files, pa.string())}))
-    counts = stored.groupBy(F.col("_metadata.file_path").alias("uri")).count()
-    table_name = F.coalesce(*(F.when(F.col("path").startswith(lake.path(table) + "/"), table) for table in tables))
-    entries = (
-        union_all([listing, counts])
-        .groupBy(decoded_path("uri").alias("path"))
-        .agg(sum_or_zero("count").alias("rows"))
-        .select(table_name.alias("table_name"), "path", "rows")
+    lake, path = release.lake, F.col("path")
+    staged = {name: folder for name, folder in release.waiting.items() if any(_within(name, t) for t in tables)}
+    partly_replaced = [lake.path(table) for table in tables if table not in staged and lake.exists(table)]
+    scan = lake.spark.read.load([*staged.values(), *partly_replaced], "parquet", "unread int", recursiveFileLookup=True)
+    files = files_of(scan)
+    counts = scan.groupBy(F.col("_metadata.file_path").alias("uri")).count().withColumn("path", decoded_path("uri"))
+    entries = union_all([files.paths, counts]).groupBy("path").agg(sum_or_zero("count").alias("rows"))
+    staying = entries.filter(~any_of(path.startswith(f"{lake.path(name)}/") for name in staged))
+
+    def moved(name: str, folder: str) -> Column:
+        return F.when(path.startswith(f"{folder}/"), F.overlay(path, F.lit(lake.path(name)), 1, len(folder)))
+
+    table_name = F.coalesce(*(F.when(path.startswith(f"{lake.path(table)}/"), table) for table in tables))
+    return (
+        audit_files(staying, tasks=files.count // FILES_PER_TASK + 1)
+        .withColumn("path", F.coalesce(*(moved(name, folder) for name, folder in staged.items()), path))
+        .select(table_name.alias("table_name"), "*")
     )
-    return audit_files(entries, tasks=len(files) // FILES_PER_TASK + 1)
+
+
+def _within(name: str, table: str) -> bool:
+    return f"{name}/".startswith(f"{table}/")
 
 
 def audit_files(manifest: DataFrame, strict: bool = False, tasks: int | None = None) -> DataFrame:
@@ -74,14 +81,11 @@ def _require_intact(audit: DataFrame) -> None:
         raise error(f"{faults} file(s) of the manifest are unusable; {example.path} is {example.file_status}")
 
 
-def publish_with_manifest(release: Release, name: str, tables: Sequence[str]) -> DataFrame:
-    """Publish a release, store the manifest of `tables` as `manifests/<name>`, and validate it.
+def stage_manifest(release: Release, name: str, tables: Sequence[str]) -> None:
+    """Add the manifest of `tables` to a release as `manifests/<name>`.
 
-    A file that is missing or empty raises inside the release, which then puts the earlier tables back.
+    A file that is missing or empty raises, while none of the release is visible yet.
     """
     manifest = f"manifests/{name}"
-    release.publish()
-    release.write(manifest, build_manifest(release.lake, tables))
+    release.write(manifest, build_manifest(release, tables))
     _require_intact(release.read(manifest))
-    release.publish()
-    return release.lake.read(manifest)

@@ -4,7 +4,12 @@ Tasks reach storage through `pyarrow.fs`. This module travels with the tasks tha
 executors need not have the package installed; it must therefore import nothing else from it.
 """
 
+import bz2
+import codecs
 import gzip
+import io
+import lzma
+import os
 import re
 import sys
 import zipfile
@@ -12,6 +17,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -20,12 +26,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's URI schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# How to inflate a file, by the ending of its name.
+DECOMPRESSORS = {
+    ".gz": gzip.open,
+    ".bz2": bz2.open,
+    ".xz": lzma.open,
+    ".zst": lambda file: io.BufferedReader(pa.CompressedInputStream(file, "zstd")),
+}
+
 LONGEST_RECORD_BYTES = 1 << 30
 
 _HADOOP_PATH = re.compile(r"(?:([a-zA-Z][\w+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 
 # CSV bytes up to the first quoted field that is not closed. A quote opens only at the start of a field.
 _CLOSED_QUOTES = re.compile(rb'(?:[^"]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+')
+_QUOTED_FIELD = re.compile(rb'("(?<![^,\n]")(?:[^"]++|"")*+")')
 
 
 class FileSystems:
@@ -60,22 +75,31 @@ class FileSystems:
             raise ValueError(f"{path} holds two members of the same name")
         return sizes
 
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The files that lie directly in a folder, with their sizes. As in Hadoop, a leading `.` or `_` hides one."""
+        store, location = self.resolve(folder)
+        entries = store.get_file_info(fs.FileSelector(location))
+        return {entry.base_name: entry.size for entry in entries if entry.is_file and entry.base_name[0] not in "._"}
+
     @contextmanager
     def open_content(self, path: str, member: str | None = None) -> Iterator[BinaryIO]:
-        """The inflated bytes of a ZIP member, a gzip file or a plain file, as a stream."""
+        """The inflated bytes of a ZIP member, a compressed file or a plain file, as a stream."""
         store, location = self.resolve(path)
         with ExitStack() as stack:
             stream = stack.enter_context(store.open_input_file(location))
             if member is not None:
                 stream = stack.enter_context(stack.enter_context(zipfile.ZipFile(stream)).open(member))
-            elif path.endswith(".gz"):
-                stream = stack.enter_context(gzip.GzipFile(fileobj=stream, mode="rb"))
+            else:
+                stream = stack.enter_context(DECOMPRESSORS.get(os.path.splitext(path)[1], io.BufferedReader)(stream))
             yield stream
 
 
 def csv_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
-    """Cut a headed CSV stream into smaller CSV files, each with the header and only whole records."""
-    header = stream.readline()
+    """Cut a headed CSV stream into smaller CSV files, each with the header and only whole records.
+
+    Records may end in LF or CRLF, in any mixture; in the pieces they all end in LF. Text that is not UTF-8 raises.
+    """
+    header = stream.readline().removeprefix(codecs.BOM_UTF8)
     while header in (b"\n", b"\r\n"):
         header = stream.readline()
     unfinished, pieces = b"", 0
@@ -85,12 +109,21 @@ def csv_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
         unfinished = data[end:]
         if end > len(header):
             pieces += 1
-            yield data[:end]
+            yield _normalised(data[:end])
         elif len(unfinished) > LONGEST_RECORD_BYTES:
             raise ValueError("a CSV record does not end; the file probably has an unclosed quote")
     if unfinished or not pieces:
-        line_end = b"\r\n" if header.endswith(b"\r\n") else b"\n"
-        yield header + unfinished + line_end
+        yield _normalised(header + unfinished + b"\n")
+
+
+def _normalised(records: bytes) -> bytes:
+    if not records.isascii():
+        records.decode()
+    if b"\r" not in records:
+        return records
+    parts = _QUOTED_FIELD.split(records)
+    parts[::2] = [unquoted.replace(b"\r\n", b"\n") for unquoted in parts[::2]]
+    return b"".join(parts)
 
 
 def _end_of_last_record(data: bytes) -> int:

@@ -1,7 +1,8 @@
 """Turning input that Spark cannot split into input that it can.
 
-A ZIP member or gzip file is one compressed stream, which only a single task can inflate. That task
-does nothing else: it streams the bytes into small headed CSV files, and the whole cluster shares the
+A compressed file or ZIP member can only be inflated from its start, and in any CSV file only a reader that
+began at the start knows whether a line break lies inside quotes. One task therefore reads each stream, and
+does nothing else: it cuts the bytes into small headed CSV files, and the whole cluster shares the
 costly work of parsing, typing and writing them.
 """
 
@@ -23,8 +24,8 @@ def piece_size(spark: SparkSession, total_bytes: int, at_most: int = PIECE_BYTES
     return min(at_most, max(total_bytes // (2 * shuffle_partitions(spark)), SMALLEST_PIECE_BYTES))
 
 
-def unpack(streams: DataFrame, stream_count: int, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
-    """Write the CSV streams `(path, member)` of one table in pieces to a new folder, one task per stream.
+def unpack(streams: DataFrame, tasks: int, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
+    """Write the CSV streams `(path, member)` of one table in pieces to a new folder, dealing them to so many tasks.
 
     `member` names a file inside the ZIP archive at `path`, or is null for the file at `path` itself.
     """
@@ -37,5 +38,5 @@ def unpack(streams: DataFrame, stream_count: int, folder: str, piece_bytes: int
                     for piece in csv_pieces(content, piece_bytes):
                         yield pa.record_batch({"piece": [piece]})
 
-    pieces = streams.repartitionByRange(stream_count, "path", "member").mapInArrow(cut, "piece binary")
+    pieces = streams.repartitionByRange(tasks, "path", "member").mapInArrow(cut, "piece binary")
     pieces.select(F.col("piece").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, compression="lz4")

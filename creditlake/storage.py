@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +11,6 @@ from creditlake.session import session_defaults
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-class StoredFile(NamedTuple):
-    path: str
-    size: int
-
-
 class Storage:
     """The file system that holds `root`, reached with the session's own settings and credentials."""
 
@@ -41,19 +35,8 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def matching_files(self, pattern: str) -> list[StoredFile]:
-        """The files that a path or glob names. There must be one at least, and none may be empty."""
-        files = []
-        for status in self._fs.globStatus(self._path(pattern)) or ():
-            found = StoredFile(status.getPath().toString(), status.getLen())
-            if not status.isFile():
-                raise ValueError(f"not a file: {found.path}")
-            if found.size == 0:
-                raise ValueError(f"empty file: {found.path}")
-            files.append(found)
-        if not files:
-            raise FileNotFoundError(f"no such file: {pattern}")
-        return files
+    def total_bytes(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""

@@ -24,8 +24,8 @@ _THOUSANDTHS = "decimal(30, 0)"
 
 
 def _shortfalls(lake: Lake) -> KeyedTable:
-    """Only the instalments that are short, or once were."""
-    return KeyedTable(lake, "intermediate/instalment_shortfalls", INSTALMENT)
+    """Only the instalments that are short, or once were. They are stored by credit, since a customer can be hot."""
+    return KeyedTable(lake, "intermediate/instalment_shortfalls", [*INSTALMENT_KEY, *CUSTOMER])
 
 
 def _customers(lake: Lake) -> KeyedTable:
@@ -84,9 +84,8 @@ def start(payments: DataFrame, lake: Lake, every: str | None = None) -> Streamin
         cleared_or_short = union_all([earlier.select(*INSTALMENT), touched.filter("arrears > 0")])
         current = cleared_or_short.groupBy(*INSTALMENT).agg(sum_or_zero("arrears").cast(_THOUSANDTHS).alias("arrears"))
         stored = customers.rows_matching(totals.filter("NOT is_instalment").select(*CUSTOMER), CUSTOMER, batch_id)
-        release.write_all(
-            shortfalls.upsert(current, batch_id) | customers.upsert(_customer_rows(totals, earlier, stored), batch_id)
-        )
+        shortfalls.upsert(release, current, batch_id)
+        customers.upsert(release, _customer_rows(totals, earlier, stored), batch_id)
 
     return runner.start(_running_totals(payments), lake, "customer_arrears", book, every)
 

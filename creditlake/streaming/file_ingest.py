@@ -15,12 +15,13 @@ QUARANTINE = "quarantine/streamed_applications"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
+def arriving_files(spark: SparkSession, inbox: str, files_per_batch: int = runner.FILES_PER_BATCH) -> DataFrame:
     """The `.csv` files that land in a folder, as a stream of deliveries identified by their paths.
 
     Each file becomes one row, so this is for daily files; bulk extracts go through `sources.ingestion`.
     """
-    return as_deliveries(spark.readStream.load(inbox, "binaryFile", _BINARY_FILE, pathGlobFilter="*.csv"))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return as_deliveries(reader.load(inbox, "binaryFile", _BINARY_FILE, pathGlobFilter="*.csv"))
 
 
 def start(deliveries: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlake.operators.versions import latest_per_key
 from creditlake.sources.keyed import KeyedTable
-from creditlake.sources.lake import Lake, Release
+from creditlake.sources.lake import Lake
 from creditlake.streaming import runner
 
 
@@ -19,12 +19,8 @@ def start(snapshots: DataFrame, lake: Lake, every: str | None = None) -> Streami
     The state store remembers the winning row, so a batch neither reads nor rewrites the other loans.
     """
     table = _table(lake)
-
-    def upsert(release: Release, changed: DataFrame, batch_id: int) -> None:
-        release.write_all(table.upsert(changed, batch_id))
-
     current = latest_per_key(snapshots, table.keys, ["snapshot_date", "loaded_at"])
-    return runner.start(current, lake, "loan_state", upsert, every)
+    return runner.start(current, lake, "loan_state", table.upsert, every)
 
 
 def read(lake: Lake) -> DataFrame:

@@ -55,7 +55,8 @@ def start(rejected: DataFrame, lake: Lake, every: str | None = None) -> Streamin
         is_dated = F.col("application_month").isNotNull()
         undated = tallies.filter(~is_dated).select("undated_row.*", F.lit("unreadable_date").alias("reason"))
         increments = tallies.filter(is_dated).drop("undated_row")
-        release.write_all({**table.accumulate(increments, batch_id), f"{QUARANTINE}/batch_id={batch_id}": undated})
+        table.accumulate(release, increments, batch_id)
+        release.write(f"{QUARANTINE}/batch_id={batch_id}", undated)
 
     return runner.start(_sightings(rejected), lake, "monthly_rejections", update, every)
 

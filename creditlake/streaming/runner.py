@@ -24,13 +24,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is worked off in batches of this many files, each committed on its own.
+FILES_PER_BATCH = 1000
+
 
 def parquet_feed(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere under `inbox`, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

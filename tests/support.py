@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
@@ -46,6 +47,11 @@ def assert_matches_sql(df: DataFrame, sql: str, tables_dir: str) -> None:
     assert_rows(df, rows)
 
 
+def table(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A small frame given column by column, with the types that its values suggest."""
+    return spark.createDataFrame(pa.table(columns))
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

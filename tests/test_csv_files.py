@@ -1,17 +1,22 @@
-"""Reading CSV from plain files, gzip files and ZIP archives. The broken files here are made up for the tests."""
+"""Reading CSV from plain and compressed files and ZIP archives. The broken files here are made up for the tests."""
 
+import bz2
 import csv
 import gzip
 import io
+import lzma
 import random
 import zipfile
+from itertools import cycle
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from creditlake.errors import SchemaError
 from creditlake.functions.csv_text import MISSING_MARKERS
-from creditlake.sources.archives import read_archives, read_zip_csv
+from creditlake.session import concurrently
+from creditlake.sources.archives import list_archives, read_listed, read_zip_csv
 from creditlake.sources.csv_files import read_csv, read_exported_csv, write_csv
 from creditlake.sources.task_io import csv_pieces
 from tests.support import assert_rows
@@ -27,9 +32,10 @@ def awkward_rows(count):
     return [(text(), number, text()) for number in range(count)]
 
 
-def as_csv(rows, line_end="\n"):
+def as_csv(rows, line_ends=("\n",)):
     text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows([("Loan Title", "no.", "note"), *rows])
+    for row, line_end in zip([("Loan Title", "no.", "note"), *rows], cycle(line_ends)):
+        csv.writer(text, lineterminator=line_end).writerow(row)
     return text.getvalue().encode()
 
 
@@ -45,23 +51,62 @@ def zipped(path, members):
     return str(path)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+LINE_ENDS = pytest.mark.parametrize(
+    "line_ends", [["\n"], ["\r\n"], ["\n", "\r\n", "\r\n"]], ids=["LF", "CRLF", "mixed"]
+)
+
+
+@LINE_ENDS
 @pytest.mark.parametrize("piece_bytes", [1 << 20, 4_000], ids=["whole", "in pieces"])
-def test_gzip_text_arrives_unchanged(spark, tmp_path, line_end, piece_bytes):
+def test_text_arrives_unchanged_from_plain_gzip_and_zip_input(spark, tmp_path, line_ends, piece_bytes):
     rows = awkward_rows(3_000)
-    content = as_csv(rows, line_end).removesuffix(line_end.encode())
-    table = read_csv(spark, written(tmp_path / "loans.csv.gz", gzip.compress(content)), piece_bytes=piece_bytes)
-    assert table.dtypes == [("Loan Title", "string"), ("no.", "bigint"), ("note", "string")]
-    assert (len(table.inputFiles()) > 5) == (piece_bytes < len(content))
-    assert_rows(table, rows)
-    assert table.count() == len(rows)
+    content = as_csv(rows, line_ends).removesuffix(b"\n").removesuffix(b"\r")
+    inputs = {
+        "plain": written(tmp_path / "loans.csv", content),
+        "gzip": written(tmp_path / "loans.csv.gz", gzip.compress(content)),
+        "zip": zipped(tmp_path / "loans.zip", {"loans.csv": content}),
+    }
+
+    def check(kind):
+        options = {"scratch_dir": str(tmp_path / kind), "piece_bytes": piece_bytes}
+        if kind == "zip":
+            table = read_listed(list_archives(spark, inputs[kind]), {"loans.csv": "loans"}, **options).tables["loans"]
+        else:
+            table = read_csv(spark, inputs[kind], **options)
+        assert table.dtypes == [("Loan Title", "string"), ("no.", "bigint"), ("note", "string")]
+        assert (len(list((tmp_path / kind).rglob("pieces/part-*"))) > 5) == (piece_bytes < len(content))
+        assert_rows(table, rows)
+        assert table.count() == len(rows)
+
+    concurrently(spark, check, inputs)
+
+
+def test_a_large_plain_file_loads_with_default_arguments(spark, tmp_path):
+    content = b"id,note,amount\n" + b"".join(b'%d,"a\n%b",999\r\n' % (n, b"x" * 200) for n in range(70_000))
+    table = read_csv(spark, written(tmp_path / "large.csv", content))
+    assert len(content) > 14_000_000 and [kind for _, kind in table.dtypes] == ["bigint", "string", "bigint"]
+    assert_rows(table.selectExpr("count(DISTINCT id)", "max(length(note))", "min(amount)"), [(70_000, 202, 999)])
+
+
+def test_files_of_every_compression_can_be_cut(spark, tmp_path):
+    rows = awkward_rows(300)
+    codecs = {"gz": gzip.compress, "bz2": bz2.compress, "xz": lzma.compress, "zst": lambda b: pa.compress(b, "zstd")}
+    for ending, compress in codecs.items():
+        written(tmp_path / f"loans.csv.{ending}", compress(as_csv(rows)))
+    assert_rows(read_csv(spark, str(tmp_path), piece_bytes=2_000), rows * len(codecs))
+
+
+def test_text_that_is_not_utf8_fails_the_read(spark, tmp_path):
+    with pytest.raises(Exception, match="can't decode byte 0xe9"):
+        read_csv(spark, written(tmp_path / "latin.csv", "title\ncafé\n".encode("latin-1")))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-def test_a_plain_file_without_line_breaks_in_fields_is_read_in_place(spark, tmp_path, line_end):
+@LINE_ENDS
+def test_a_plain_file_without_line_breaks_in_fields_is_read_in_place(spark, tmp_path, line_ends):
     rows = [('a,"b"', number, None) for number in range(500)]
-    path = written(tmp_path / "plain.csv", as_csv(rows, line_end))
-    table = read_csv(spark, path, piece_bytes=100, multi_line=False)
+    path = written(tmp_path / "plain.csv", as_csv(rows, line_ends))
+    declared = {"Loan Title": "string", "no.": "long", "note": "string"}
+    table = read_csv(spark, path, declared, piece_bytes=100, multi_line=False)
     assert table.inputFiles() == [f"file://{path}"]
     assert_rows(table, rows)
 
@@ -139,8 +184,8 @@ def test_archives_give_one_table_per_listed_name(spark, tmp_path):
     zipped(tmp_path / "part 1.zip", {"loans.csv": as_csv(rows[:300]), "notes.csv": "x", "old/cards.csv": "x"})
     zipped(tmp_path / "part 2.zip", {"loans.csv": as_csv(rows[300:]), "bare.csv": "a,b", "LOANS.csv": "x"})
     wanted = {"loans.csv": "loans", "cards.csv": "cards", "bare.csv": "bare"}
-    tables, members = read_archives(spark, str(tmp_path / "*.zip"), wanted, piece_bytes=1_000)
-    assert list(tables) == ["loans", "bare"]
+    tables, missing, members = read_listed(list_archives(spark, str(tmp_path / "*.zip")), wanted, piece_bytes=1_000)
+    assert list(tables) == ["loans", "bare"] and missing == ["cards.csv"]
     assert_rows(tables["loans"], rows)
     assert tables["bare"].dtypes == [("a", "double"), ("b", "double")] and tables["bare"].isEmpty()
     ignored = [(name, "ignored") for name in ("notes.csv", "old/cards.csv", "LOANS.csv")]

@@ -5,7 +5,7 @@ import zipfile
 
 import pytest
 
-from creditlake import cli
+from creditlake import cli, schemas
 from creditlake.errors import SchemaError
 from creditlake.sources import ingestion
 from creditlake.sources.tables import read_table
@@ -18,7 +18,7 @@ REJECTED_CSV = (
 MEMBERS = {"a.csv": "a", "B.csv": "b"}
 
 
-def archive(tmp_path, strict=False, **members):
+def archive(tmp_path, strict=True, **members):
     with zipfile.ZipFile(tmp_path / "delivery.zip", "w") as file:
         for name, content in members.items():
             file.writestr(f"{name}.csv", content)
@@ -48,9 +48,9 @@ def test_the_wrong_file_does_not_replace_a_table(tmp_path, lake):
 
 def test_a_missing_member_is_reported_and_fails_only_a_strict_source(tmp_path, lake):
     with pytest.raises(FileNotFoundError, match="lacks B.csv"):
-        ingestion.ingest(lake, archive(tmp_path, strict=True, a="n\n", notes="x"))
+        ingestion.ingest(lake, archive(tmp_path, a="n\n", notes="x"))
     assert not lake.exists("bronze")
-    manifest = ingestion.ingest(lake, archive(tmp_path, a="n\n", notes="x"))
+    manifest = ingestion.ingest(lake, archive(tmp_path, strict=False, a="n\n", notes="x"))
     assert_rows(manifest.select("table_name", "rows"), [("bronze/history/a", 0)])
     statuses = [("a.csv", "converted"), ("B.csv", "missing"), ("notes.csv", "ignored")]
     assert_rows(lake.read("reports/history_members"), statuses)
@@ -58,10 +58,11 @@ def test_a_missing_member_is_reported_and_fails_only_a_strict_source(tmp_path, l
 
 def test_an_unzipped_delivery_is_converted_by_the_same_list(tmp_path, lake):
     folder = tmp_path / "unzipped"
-    folder.mkdir()
+    (folder / "bureau.csv").mkdir(parents=True)
+    (folder / "bureau.csv" / "bureau_balance.csv").write_text("in_a_subfolder\n")
     (folder / "POS_CASH_balance.csv").write_text("SK_ID_PREV,CNT_INSTALMENT\n1,12\n2,\n")
     (folder / "notes.csv").write_text("note\n")
-    ingestion.ingest(lake, ingestion.credit_folder(str(folder)))
+    ingestion.ingest(lake, ingestion.credit_folder(str(folder), strict=False))
     bronze = lake.read("bronze/credit_archive/pos_cash_balance")
     assert bronze.columns == ["sk_id_prev", "cnt_instalment"]
     assert_rows(bronze, [(1, 12.0), (2, None)])
@@ -109,3 +110,32 @@ def test_the_command_line_goes_from_a_delivery_to_a_report(tmp_path, lake, capsy
     cli.main(["jobs"])
     printed = capsys.readouterr().out
     assert "State,Zip Code" in printed and "customer_features" in printed
+
+
+def test_a_short_delivery_fails_leaves_bronze_whole_and_is_retried(tmp_path, lake):
+    def deliver(value, *members):
+        (folder := tmp_path / f"delivery-{value}").mkdir(exist_ok=True)
+        for member in members:
+            (folder / member).write_text(f"n\n{value}\n")
+        return cli.main(["ingest", "--lake", lake.root, "--run-id", f"run-{value}", "--unzipped", str(folder)])
+
+    def bronze():
+        return lake.spark.read.parquet(lake.path("bronze"), recursiveFileLookup=True)
+
+    assert deliver(1, *schemas.ARCHIVE_MEMBERS) == 0
+    assert deliver(2, *schemas.ARCHIVE_MEMBERS.keys() - {"bureau.csv"}) == 1
+    assert set(lake.read_record("runs/run-2/credit_archive")["tables"].values()) == {"failed"}
+    statuses = lake.read("reports/credit_archive_members").groupBy("status").count()
+    assert_rows(statuses, [("withheld", 6), ("missing", 1)])
+    assert_rows(bronze(), [(1,)] * 7)
+    assert deliver(2, "bureau.csv") == 0
+    assert_rows(bronze(), [(2,)] * 7)
+
+
+def test_a_partial_load_names_the_absent_table_and_is_not_skipped_on_resume(tmp_path, lake):
+    def attempt(**members):
+        report = ingestion.run_ingestion(lake, [archive(tmp_path, strict=False, **members)], "monday")
+        return report.select("table_name", "outcome")
+
+    assert_rows(attempt(a="n\n1\n"), [("a", "loaded"), ("b", "absent")])
+    assert_rows(attempt(a="n\n1\n", B="n\n1\n"), [("a", "loaded"), ("b", "loaded")])

@@ -12,7 +12,7 @@ from creditlake.plans import landing
 from creditlake.sources.exports import export
 from creditlake.sources.keyed import KeyedTable
 from creditlake.sources.lake import Lake
-from creditlake.sources.manifests import audit_files, publish_with_manifest
+from creditlake.sources.manifests import audit_files, stage_manifest
 from creditlake.storage import shared_folder
 from tests.support import assert_rows, local_path
 
@@ -60,17 +60,42 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session("yarn", None))
 
 
-def test_upserts_replays_and_snapshots_give_the_same_table(spark, lake):
-    table, expected = KeyedTable(lake, "totals", ["key"], nullable_keys=True, snapshot_every=3), {}
-    for batch_id, keys in enumerate([["a", None], [None, "b"], [], ["a", None], ["b"]]):
+@pytest.mark.parametrize("range_bytes", [1 << 20, 600], ids=["one range", "many ranges"])
+def test_upserts_replays_and_merges_give_the_same_table(spark, lake, range_bytes):
+    table, expected = KeyedTable(lake, "totals", ["key"], nullable_keys=True, range_bytes=range_bytes), {}
+    for batch_id, keys in enumerate([["a", None], [None, "b"], [], ["a", None], ["b"], ["b", "c"]]):
         increments = spark.createDataFrame([(key, batch_id + 1) for key in keys], "key string, total long")
         expected |= {key: expected.get(key, 0) + batch_id + 1 for key in keys}
         for _attempt in range(2):
             with lake.release() as release:
-                release.write_all(table.accumulate(increments, batch_id))
+                table.accumulate(release, increments, batch_id)
         assert_rows(table.read(), expected.items())
-    kinds = [name.split("-")[1] for name in lake.storage.names_in(lake.path("totals"))]
-    assert kinds == ["snapshot", "changes", "changes", "snapshot", "changes"]
+    assert len(table.runs()) < table.next_batch_id() == 6
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, lake):
+    table = KeyedTable(lake, "totals", ["id"], range_bytes=20_000)
+    with lake.release() as release:
+        table.upsert(release, spark.range(50_000).withColumn("total", F.col("id")), 0)
+    (first,) = table.runs()
+    assert first.ranges >= 16
+
+    for batch_id in range(1, 11):
+        one_key = spark.range(batch_id, batch_id + 1, numPartitions=1).withColumn("total", -F.col("id"))
+        opened = table.rows_matching(one_key, ["id"], batch_id).inputFiles()
+        assert sum("/0000000000/" in file for file in opened) == 1
+        with lake.release() as release:
+            table.accumulate(release, one_key, batch_id)
+    assert table.runs()[0] == first and len(table.runs()) <= 6
+    assert lake.storage.total_bytes(lake.path("totals")) < 1.1 * first.size
+    assert_rows(table.read().selectExpr("count(*)", "count_if(total = 0)"), [(50_000, 11)])
+
+
+def test_tables_written_side_by_side_are_published_in_the_order_given(spark, lake):
+    names = [f"table_{number}" for number in range(8)]
+    with lake.release() as release:
+        release.write_all(dict.fromkeys(names, spark.range(1, numPartitions=1)))
+        assert list(release.waiting) == names
 
 
 def test_an_audit_tells_empty_from_missing(spark, tmp_path):
@@ -91,11 +116,12 @@ def test_an_audit_tells_empty_from_missing(spark, tmp_path):
         audit_files(manifest("x" * 5_000)).collect()
 
 
-def test_a_file_that_lost_its_bytes_stops_the_release(spark, lake):
+def test_a_file_that_lost_its_bytes_stops_the_release_before_any_rename(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake.storage, "move", lambda source, target: pytest.fail(f"{target} became visible"))
     with pytest.raises(ValueError, match="parquet is empty"), lake.release() as release:
         release.write("numbers", spark.range(10, numPartitions=2))
         next(local_path(release.stage("numbers")).glob("part-*")).write_bytes(b"")
-        publish_with_manifest(release, "numbers", ["numbers"])
+        stage_manifest(release, "numbers", ["numbers"])
     assert not lake.exists("numbers")
 
 

@@ -12,7 +12,7 @@ from creditlake.operators.dimensions import Star, time_dimension
 from creditlake.operators.marts import LOAN_DIMENSIONS
 from creditlake.plans import marts, refresh
 from creditlake.plans.loan_history import merge_snapshots
-from creditlake.sources.lake import Lake
+from creditlake.sources.lake import Lake, Release
 from tests.support import assert_rows
 
 SNAPSHOTS = "loan_id string, snapshot_date date, loaded_at timestamp_ntz, loan_status string, grade string"
@@ -76,6 +76,24 @@ def test_merging_in_any_order_equals_one_build(spark, lake):
     assert_rows(merged, merge_snapshots(Lake(spark), spark.createDataFrame(rows, SNAPSHOTS)).collect())
 
 
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_merge_that_is_killed_after_any_rename_is_mended_by_running_it_again(spark, lake, monkeypatch, renames):
+    def extract(month, status):
+        return spark.createDataFrame([("a", date(2018, month, 1), datetime(2019, 1, 1), status, None)], SNAPSHOTS)
+
+    def publish_until_killed(release):
+        for name, staged in list(release.waiting.items())[:renames]:
+            lake.storage.move(staged, lake.path(name))
+        raise KeyboardInterrupt
+
+    merge_snapshots(lake, extract(1, "Open"))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Release, "publish", publish_until_killed)
+        merge_snapshots(lake, extract(2, "Defaulted"))
+    history = merge_snapshots(Lake(spark, lake.root), extract(2, "Defaulted"))
+    assert_rows(history.select("version_no", "loan_status", "is_current"), [(1, "Open", False), (2, "Defaulted", True)])
+
+
 def test_a_restarted_refresh_skips_finished_layers(spark, rough_tables, lake):
     assert refresh.refresh(lake, rough_tables, "nightly", up_to="silver") == ["silver"]
     assert not lake.exists(refresh.INDICATORS)

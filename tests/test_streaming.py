@@ -68,6 +68,14 @@ def test_csv_files_are_picked_up_once_from_a_folder(lake, tmp_path):
     assert_rows(file_ingest.read(lake), [(f"file:{inbox}/{name}", 1, 0, 5.0) for name in ("a.csv", "b c.csv")])
 
 
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(lake, tmp_path):
+    (inbox := tmp_path / "backlog").mkdir()
+    for name in "abc":
+        (inbox / f"{name}.csv").write_text("Amount Requested\n5\n")
+    cli.main(["stream", "file_ingest", "--inbox", str(inbox), "--lake", lake.root, "--files-per-batch", "2"])
+    assert_rows(lake.read(file_ingest.BRONZE).groupBy("batch_id").count(), [(0, 2), (1, 1)])
+
+
 def test_resent_rows_count_once_and_late_rows_count(feed, lake):
     def deliver(*rows, crash=False):
         schema = "application_date string, state string, amount_requested double, risk_score double, loan_title string"
