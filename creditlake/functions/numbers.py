@@ -82,7 +82,8 @@ def floor_band(value: ColumnOrName, edges: Sequence[float]) -> Column:
 def thousandths(amount: ColumnOrName) -> Column:
     """An amount as a whole number of thousandths, with halves rounded away from zero.
 
-    Integers add and compare exactly, and cost a tenth of a cast from double to decimal.
+    Integers add and compare exactly, and cost a tenth of a cast from double to decimal. An amount beyond
+    9.2e15 in size does not fit, and fails the job so that no total is ever silently wrong.
     """
     amount = column(amount)
     return (amount * 1000 + F.signum(amount) * 0.5).cast("long")

@@ -107,11 +107,15 @@ def rejection_star(rejected: DataFrame) -> Star:
 
 def rejection_report(star: Star) -> DataFrame:
     """Refused applications, their ZIP areas and amounts by year, state, employment and score band."""
+    facts = star.facts["fact_rejection"]
+    totals = facts.groupBy(*facts.drop("amount_requested").columns).agg(
+        F.count("*").alias("applications"), F.sum("amount_requested").alias("amount_requested")
+    )
     return (
-        star.with_attributes(star.facts["fact_rejection"])
+        star.with_attributes(totals)
         .groupBy(F.col("year_no").alias("application_year"), "state", "employment_length", "score_band")
         .agg(
-            F.count("*").alias("applications"),
+            F.sum("applications").alias("applications"),
             F.count_distinct("zip_code").alias("zip_areas"),
             F.sum("amount_requested").alias("amount_total"),
         )

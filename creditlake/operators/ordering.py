@@ -3,7 +3,8 @@
 A window partitioned by key sends all of a key's rows to a single task. Here the rows are first cut
 into blocks of similar size along key and order, so a large group spans many blocks. Windows run within
 each block, and what the earlier blocks contribute is carried over. Only a group that crosses a block
-boundary needs a carry, so there are at most two per block, whatever the data, and they are broadcast.
+boundary needs a carry, and such a group is the first of some block. So only those groups are summed,
+there are at most two carries per block, whatever the data, and they are broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,6 +25,14 @@ def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     return checkpointed(df.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
 
 
+def _at_boundaries(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, in whichever block, of the groups that come first in a block."""
+    if not keys:
+        return blocks
+    firsts = blocks.groupBy(_BLOCK).agg(F.min(F.struct(*keys)).alias("_first")).select("_first.*")
+    return join_on_keys(blocks, F.broadcast(firsts), keys, "left_semi")
+
+
 def with_predecessor(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()
 ) -> DataFrame:
@@ -35,7 +44,8 @@ def with_predecessor(
     row = F.struct(*order, *values)
     across = Window.partitionBy(*keys).orderBy(_BLOCK)
     carries = (
-        blocks.groupBy(*keys, _BLOCK)
+        _at_boundaries(blocks, keys)
+        .groupBy(*keys, _BLOCK)
         .agg(F.count("*").alias("_rows"), F.max(row).alias("_last"))
         .select(
             *keys,
@@ -64,7 +74,8 @@ def with_running_total(
     blocks = _in_blocks(df.withColumn("_weight", column(weight)), keys, order)
     weight, group = F.col("_weight"), Window.partitionBy(*keys)
     carries = (
-        blocks.groupBy(*keys, _BLOCK)
+        _at_boundaries(blocks, keys)
+        .groupBy(*keys, _BLOCK)
         .agg(F.sum(weight).alias("_weight"))
         .select(
             *keys,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from creditlake.operators import cleaning, joins, ordering
 from creditlake.operators.evaluation import Cutoff, evaluate
-from tests.support import assert_rows, physical_plan
+from creditlake.plans import checks, checks_sql
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -109,6 +110,12 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, hot_key, matc
     assert "hashpartitioning" not in physical_plan(broadcast)
 
 
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_a_whole_job_gives_the_same_rows_through_the_salted_join(spark, rough_tables, monkeypatch):
+    monkeypatch.setattr(joins, "_sizes", lambda tables: [joins.BROADCAST_BYTES + 1] * len(tables))
+    assert_matches_sql(checks.payments_quality_gate(spark, rough_tables), checks_sql.PAYMENT_VERDICTS, rough_tables)
+
+
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
     df = spark.range(5_003).select(F.greatest("id", F.lit(5_000)).alias("value"))
     keyed = cleaning.with_surrogate_key(df, copies_per_slice=100)
