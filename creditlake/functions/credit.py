@@ -11,8 +11,8 @@ from creditlake.functions.numbers import share_of_known
 BAD_STATUSES = ("Defaulted", "Written off")
 GOOD_STATUSES = ("Repaid", "Prepaid")
 
-# Values of `loan_status` for a loan that is past its grace period and still on the books.
-ARREARS_STATUSES = ("Late 16-30", "Late 31-120", "Defaulted")
+# Values of `loan_status` for a loan that is past its grace period and still open.
+ARREARS_STATUSES = ("Late 16-30", "Late 31-120")
 
 # Monthly `status` codes at the credit bureau: closed, unknown, then on time and ever later.
 CLOSED = "C"
@@ -39,6 +39,11 @@ def outcome(bad: Sequence[str] = BAD_STATUSES, good: Sequence[str] = GOOD_STATUS
     return F.when(is_bad(bad), 1).when(F.col("loan_status").isin(*good), 0)
 
 
+def is_open() -> Column:
+    """Whether a funded loan is known to be still running. A default ends a loan, just as repayment does."""
+    return F.col("loan_status").isNotNull() & outcome().isNull()
+
+
 def credit_score() -> Column:
     """The midpoint of a funded loan's score range."""
     return (F.col("fico_range_low") + F.col("fico_range_high")) / 2

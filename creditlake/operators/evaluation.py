@@ -3,14 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.functions.columns import ColumnOrName, column, quoted
-from creditlake.functions.frames import as_rows, literal_rows, row_total, union_all, with_null_row
+from creditlake.functions.frames import as_rows, literal_rows, union_all, with_null_row
 from creditlake.functions.numbers import ratio, snap_to_zero, sum_or_zero
 from creditlake.operators.grouping import by_segment
+from creditlake.operators.joins import lookup
 from creditlake.operators.ordering import with_running_total
+from creditlake.storage import checkpointed
 
 
 @dataclass(frozen=True)
@@ -93,27 +95,36 @@ def default_associations(df: DataFrame, label: str, names: Sequence[str]) -> Dat
 
 
 def information_values(df: DataFrame, label: str, names: Sequence[str]) -> DataFrame:
-    """Per value of each categorical column: its default rate, weight of evidence and information value.
+    """Per value of each categorical column, null included: its default rate, weight of evidence and information value.
 
-    The weight is the log of the value's share of good rows over its share of bad ones, each with half a
-    row added. A column's information value is the sum over its values, null included.
+    The weight is the log of the value's share of good rows over its share of bad ones. Every value gets half a row
+    of the rarer class added, and of the other class in proportion, so the shares still add up to 1 and a rare
+    value is drawn towards the average risk but never past it. `column_information_value` is the sum over a column's
+    values, and `column_rank` orders the columns by it. All of these are null unless both classes occur.
     """
     labelled = df.filter(column(label).isin(0, 1)).withColumn("_target", column(label))
-    counts = (
+    counts = checkpointed(
         by_segment(labelled, {name: name for name in names}, keep=["_target"])
         .groupBy(F.col("segment_by").alias("column_name"), F.col("segment").alias("value"))
         .agg(F.count("*").alias("row_count"), F.count_if(F.col("_target") == 1).alias("defaults"))
     )
-
-    def share(rows: Column, target: int) -> Column:
-        return (rows + 0.5) / (row_total(labelled.filter(F.col("_target") == target)) + 0.5)
-
-    good, bad = F.col("good_share"), F.col("bad_share")
-    return (
-        counts.withColumn("default_rate", ratio("defaults", "row_count"))
-        .withColumn("good_share", share(F.col("row_count") - F.col("defaults"), 0))
-        .withColumn("bad_share", share(F.col("defaults"), 1))
-        .withColumn("weight_of_evidence", F.log(good / bad))
-        .withColumn("information_value", (good - bad) * F.col("weight_of_evidence"))
-        .drop("good_share", "bad_share")
+    goods, bads = F.col("row_count") - F.col("defaults"), F.col("defaults")
+    totals = counts.groupBy("column_name").agg(
+        F.sum(goods).alias("all_good"), F.sum(bads).alias("all_bad"), F.count("*").alias("values")
+    )
+    added_share = ratio(F.lit(0.5), F.least("all_good", "all_bad"))
+    good, bad = (
+        (ratio(rows, total) + added_share) / (1 + F.col("values") * added_share)
+        for rows, total in ((goods, "all_good"), (bads, "all_bad"))
+    )
+    evidence = lookup(counts, totals, ["column_name"]).select(
+        *counts.columns,
+        ratio(bads, "row_count").alias("default_rate"),
+        F.log(good / bad).alias("weight_of_evidence"),
+        ((good - bad) * F.log(good / bad)).alias("information_value"),
     )
+    # The window holds one row per column. Rounding keeps noise from parting columns that tie.
+    rank = F.rank().over(Window.orderBy(F.round("column_information_value", 12).desc()))
+    columns = evidence.groupBy("column_name").agg(F.sum("information_value").alias("column_information_value"))
+    ranked = columns.withColumn("column_rank", F.when(F.col("column_information_value").isNotNull(), rank))
+    return evidence.join(F.broadcast(ranked), "column_name")

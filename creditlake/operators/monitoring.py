@@ -1,11 +1,12 @@
 """Watching a portfolio and its scorecard over time: arrears, roll rates, loss and calibration."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlake.functions.credit import ARREARS_STATUSES, is_bad, outcome
+from creditlake.functions.credit import ARREARS_STATUSES, is_bad, is_open, outcome
 from creditlake.functions.numbers import positive_part, ratio, sum_or_zero
 from creditlake.functions.parsing import month_index, month_start
 from creditlake.operators.versions import latest_per_key
@@ -20,15 +21,28 @@ def month_end_states(snapshots: DataFrame) -> DataFrame:
 
 
 def portfolio_at_risk(states: DataFrame, at_risk: Sequence[str] = ARREARS_STATUSES) -> DataFrame:
-    """Per month and grade: principal outstanding, and the part of it that is owed on loans in arrears."""
-    is_at_risk = F.col("loan_status").isin(*at_risk)
-    principal_at_risk = sum_or_zero(F.when(is_at_risk, F.col("out_prncp")))
+    """Per month and grade: the open loans and their principal, and the part of both that is in arrears.
+
+    Ended loans are in neither. What was still owed on those that ended badly is shown beside the book, as
+    `defaulted_principal` and `written_off_principal`, and `troubled_share` counts it on both sides of the
+    ratio, so that writing a late loan off does not improve it.
+    """
+    status = F.col("loan_status")
+
+    def principal(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("out_prncp")))
+
+    book, late, lost = principal(is_open()), principal(status.isin(*at_risk)), principal(is_bad())
     return states.groupBy("month", "grade").agg(
-        F.count("*").alias("loans"),
-        sum_or_zero("out_prncp").alias("principal"),
-        F.count_if(is_at_risk).alias("loans_at_risk"),
-        principal_at_risk.alias("principal_at_risk"),
-        ratio(principal_at_risk, F.sum("out_prncp")).alias("at_risk_share"),
+        F.count_if(is_open()).alias("loans"),
+        book.alias("principal"),
+        F.count_if(status.isin(*at_risk)).alias("loans_at_risk"),
+        late.alias("principal_at_risk"),
+        ratio(late, book).alias("at_risk_share"),
+        principal(status == "Defaulted").alias("defaulted_principal"),
+        principal(status == "Written off").alias("written_off_principal"),
+        ratio(late + lost, book + lost).alias("troubled_share"),
+        principal(status.isNull()).alias("principal_without_status"),
     )
 
 
@@ -55,27 +69,46 @@ def roll_rates(states: DataFrame) -> DataFrame:
     return moves.withColumn("roll_rate", ratio("principal", leaving))
 
 
-def default_curves(loans: DataFrame) -> DataFrame:
-    """Per year of issue and months on book at which loans went bad: the cumulative default rate.
+def with_default_dates(loans: DataFrame, notices: DataFrame) -> DataFrame:
+    """Add `defaulted_on`: the date in a loan's latest notice, which is null if that withdraws the default.
 
-    A bad loan is dated by its last payment; one without a readable later month counts at month 0.
-    Unlike a plain default rate, the curves let a young vintage be compared with an old one at equal age.
+    A bad loan that was never notified is dated by its last payment or, failing that, by its issue.
     """
-    dated = loans.withColumns({"issued": month_start("issue_d"), "last_paid": month_start("last_pymnt_d")})
-    age = F.greatest(month_index("last_paid") - month_index("issued"), F.lit(0))
-    counts = dated.groupBy(F.year("issued").alias("issue_year"), F.when(is_bad(), age).alias("months_on_book")).count()
-    vintage = Window.partitionBy("issue_year")
-    defaulted = F.sum("count").over(vintage.orderBy("months_on_book"))
+    latest = latest_per_key(notices, ["loan_id"], ["reported_at", "notice_id"])
+    estimated = F.when(is_bad(), F.coalesce(month_start("last_pymnt_d"), month_start("issue_d")))
+    notified = loans.join(latest.select(F.col("loan_id").alias("id"), "notice_id", "default_date"), "id", "left")
+    dated = F.when(F.col("notice_id").isNull(), estimated).otherwise(F.col("default_date"))
+    return notified.withColumn("defaulted_on", dated).drop("notice_id", "default_date")
+
+
+def default_curves(loans: DataFrame, as_of: date) -> DataFrame:
+    """Per year of issue and every age in months that one of its loans has reached: the cumulative default rate.
+
+    `loans` come from `with_default_dates`. At each age only the loans that were that old by `as_of` count, so a
+    young vintage compares fairly with an old one, and an age without a row has not been observed yet. A default
+    dated before the issue counts at age 0.
+    """
+    issued, today = month_index("issued"), F.lit(as_of.isoformat()).cast("date")
+    default_age = F.when(F.col("defaulted_on") <= today, positive_part(month_index("defaulted_on") - issued))
+    cohorts = (
+        loans.withColumn("issued", month_start("issue_d"))
+        .groupBy(
+            F.year("issued").alias("issue_year"),
+            (month_index(today) - issued).alias("age_reached"),
+            default_age.alias("default_age"),
+        )
+        .count()
+    )
+    age, count, reached = F.col("months_on_book"), F.col("count"), F.col("age_reached")
     return (
-        counts.withColumn("loans", F.sum("count").over(vintage))
-        .dropna(subset=["issue_year", "months_on_book"])
-        .select(
-            "issue_year",
-            "months_on_book",
-            "loans",
-            F.col("count").alias("defaults"),
-            ratio(defaulted, "loans").alias("cumulative_default_rate"),
+        cohorts.withColumn("months_on_book", F.explode(F.when(reached >= 0, F.sequence(F.lit(0), reached))))
+        .groupBy("issue_year", "months_on_book")
+        .agg(
+            F.sum(count).alias("loans"),
+            sum_or_zero(F.when(F.col("default_age") == age, count)).alias("defaults"),
+            sum_or_zero(F.when(F.col("default_age") <= age, count)).alias("cumulative_defaults"),
         )
+        .withColumn("cumulative_default_rate", ratio("cumulative_defaults", "loans"))
     )
 
 
@@ -86,7 +119,6 @@ def expected_loss(loans: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     unpaid = positive_part(F.col("funded_amnt") - F.zeroifnull("total_rec_prncp"))
     recovered = F.zeroifnull("recoveries") - F.zeroifnull("collection_recovery_fee")
-    is_open = F.col("loan_status").isNotNull() & outcome().isNull()
 
     def of_bad_loans(amount: Column) -> Column:
         return F.sum(F.when(is_bad(), amount))
@@ -95,8 +127,8 @@ def expected_loss(loans: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count(outcome()).alias("ended_loans"),
         F.avg(outcome()).alias("default_probability"),
         (1 - ratio(of_bad_loans(recovered), of_bad_loans(unpaid))).alias("loss_given_default"),
-        F.count_if(is_open).alias("open_loans"),
-        sum_or_zero(F.when(is_open, unpaid)).alias("exposure"),
+        F.count_if(is_open()).alias("open_loans"),
+        sum_or_zero(F.when(is_open(), unpaid)).alias("exposure"),
     )
     loss_rate = F.when(F.col("default_probability") == 0, 0.0).otherwise(
         F.col("default_probability") * F.col("loss_given_default")

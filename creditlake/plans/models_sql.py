@@ -72,18 +72,31 @@ observed AS (
 FROM mix
 """
 
+# Each value gets `added` rows, divided between the classes as the whole table is.
 CATEGORY_EVIDENCE = """
 WITH labelled AS (SELECT * FROM application_train WHERE target IN (0, 1)),
+prior AS (SELECT avg(target) AS risk, 0.5 / nullif(least(risk, 1 - risk), 0) AS added FROM labelled),
 counts AS (
-    SELECT column_name, value, count(*) AS row_count, count(*) FILTER (target = '1') AS defaults,
-        (row_count - defaults + 0.5) / (SELECT count(*) + 0.5 FROM labelled WHERE target = 0) AS good,
-        (defaults + 0.5) / (SELECT count(*) + 0.5 FROM labelled WHERE target = 1) AS bad
+    SELECT column_name, value, count(*) AS row_count, count(*) FILTER (target = '1') AS defaults
     FROM (SELECT COLUMNS(*)::VARCHAR FROM labelled)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (target))))
     GROUP BY 1, 2
+), smoothed AS (
+    SELECT counts.*, row_count - defaults + added * (1 - risk) AS goods, defaults + added * risk AS bads
+    FROM counts JOIN (DESCRIBE application_train) USING (column_name), prior
+    WHERE column_type = 'VARCHAR'
+), evidence AS (
+    SELECT column_name, value, row_count, defaults, defaults / row_count AS default_rate,
+        ln(good / bad) AS weight_of_evidence, (good - bad) * ln(good / bad) AS information_value,
+        sum((good - bad) * ln(good / bad)) OVER (PARTITION BY column_name) AS column_information_value
+    FROM (
+        SELECT *, goods / sum(goods) OVER whole AS good, bads / sum(bads) OVER whole AS bad
+        FROM smoothed WINDOW whole AS (PARTITION BY column_name)
+    )
 )
-SELECT column_name, value, row_count, defaults, defaults / row_count AS default_rate,
-    ln(good / bad) AS weight_of_evidence, (good - bad) * ln(good / bad) AS information_value
-FROM counts JOIN (DESCRIBE application_train) USING (column_name)
-WHERE column_type = 'VARCHAR'
+SELECT *, if(column_information_value IS NULL, NULL, 1 + (
+    SELECT count(DISTINCT column_name) FROM evidence other
+    WHERE round(other.column_information_value, 12) > round(evidence.column_information_value, 12)
+))::INT AS column_rank
+FROM evidence
 """

@@ -1,5 +1,7 @@
 """Recurring risk reports: arrears month by month, loss to expect, and whether the scorecard still holds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlake.operators import monitoring, scorecard
@@ -12,7 +14,7 @@ def _states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def portfolio_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give the share of outstanding principal that is in arrears, for each month and grade."""
+    """Give the share of the open loans' principal that is in arrears, for each month and grade."""
     return monitoring.portfolio_at_risk(_states(spark, tables_dir))
 
 
@@ -21,9 +23,10 @@ def loan_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.roll_rates(_states(spark, tables_dir))
 
 
-def vintage_default_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trace how defaults build up with age for the loans of each year."""
-    return monitoring.default_curves(funded_loans(read_table(spark, tables_dir, "accepted_loans")))
+def vintage_default_curves(spark: SparkSession, tables_dir: str, as_of: date = date(2019, 3, 31)) -> DataFrame:
+    """Trace how defaults build up with age for the loans of each year, to compare the years at equal age."""
+    accepted, notices = read_tables(spark, tables_dir, ["accepted_loans", "loan_defaults"]).values()
+    return monitoring.default_curves(monitoring.with_default_dates(funded_loans(accepted), notices), as_of)
 
 
 def expected_loss_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:

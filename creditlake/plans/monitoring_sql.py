@@ -9,10 +9,19 @@ _STATES = """(
 )"""
 
 PORTFOLIO_AT_RISK = f"""
-SELECT month, grade, count(*) AS loans, coalesce(sum(out_prncp), 0) AS principal,
+SELECT month, grade, count(*) FILTER (running) AS loans, coalesce(sum(out_prncp) FILTER (running), 0) AS principal,
     count(*) FILTER (at_risk) AS loans_at_risk, coalesce(sum(out_prncp) FILTER (at_risk), 0) AS principal_at_risk,
-    principal_at_risk / nullif(principal, 0) AS at_risk_share
-FROM (SELECT *, loan_status IN ('Late 16-30', 'Late 31-120', 'Defaulted') AS at_risk FROM {_STATES})
+    principal_at_risk / nullif(principal, 0) AS at_risk_share,
+    coalesce(sum(out_prncp) FILTER (loan_status = 'Defaulted'), 0) AS defaulted_principal,
+    coalesce(sum(out_prncp) FILTER (loan_status = 'Written off'), 0) AS written_off_principal,
+    (principal_at_risk + defaulted_principal + written_off_principal)
+        / nullif(principal + defaulted_principal + written_off_principal, 0) AS troubled_share,
+    coalesce(sum(out_prncp) FILTER (loan_status IS NULL), 0) AS principal_without_status
+FROM (
+    SELECT *, loan_status IN ('Late 16-30', 'Late 31-120') AS at_risk,
+        loan_status NOT IN ('Defaulted', 'Written off', 'Repaid', 'Prepaid') AS running
+    FROM {_STATES}
+)
 GROUP BY 1, 2
 """
 
@@ -29,15 +38,24 @@ FROM (
 """
 
 DEFAULT_CURVES = f"""
-WITH aged AS (
-    SELECT year({month_start("issue_d")})::INT AS issue_year, {IS_BAD} AS bad,
-        greatest(datediff('month', {month_start("issue_d")}, {month_start("last_pymnt_d")}), 0)::INT AS age
-    FROM {LOANS}
+WITH dated AS (
+    SELECT {month_start("issue_d")} AS issued,
+        CASE WHEN loan_id IS NOT NULL THEN default_date
+            WHEN {IS_BAD} THEN coalesce({month_start("last_pymnt_d")}, issued) END AS defaulted_on
+    FROM {LOANS} LEFT JOIN (
+        FROM loan_defaults
+        QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY reported_at DESC, notice_id DESC) = 1
+    ) ON id = loan_id
+), aged AS (
+    SELECT year(issued)::INT AS issue_year,
+        if(defaulted_on <= DATE '2019-03-31', greatest(datediff('month', issued, defaulted_on), 0), NULL) AS age,
+        unnest(range(datediff('month', issued, DATE '2019-04-01')))::INT AS months_on_book
+    FROM dated
 )
-SELECT issue_year, months_on_book, count(*) AS loans, count(*) FILTER (bad AND age = months_on_book) AS defaults,
-    count(*) FILTER (bad AND age <= months_on_book) / loans AS cumulative_default_rate
-FROM (SELECT DISTINCT issue_year, age AS months_on_book FROM aged WHERE bad) JOIN aged USING (issue_year)
-GROUP BY 1, 2
+SELECT issue_year, months_on_book, count(*) AS loans, count(*) FILTER (age = months_on_book) AS defaults,
+    count(*) FILTER (age <= months_on_book) AS cumulative_defaults,
+    cumulative_defaults / loans AS cumulative_default_rate
+FROM aged GROUP BY 1, 2
 """
 
 EXPECTED_LOSS = f"""

@@ -19,6 +19,7 @@ FILLED = {
     "rejected_applications": (),
     "loan_snapshots": ("loan_id", "snapshot_date", "loaded_at"),
     "landing_files": ("file_id", "file_name", "business_date", "csv_text"),
+    "loan_defaults": ("notice_id", "loan_id", "reported_at"),
     "currency_rates": ("credit_currency", "rate_to_base"),
 }
 MAY_REPEAT = ("installments_payments", "rejected_applications", "loan_snapshots")
