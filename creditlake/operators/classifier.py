@@ -1,4 +1,4 @@
-"""Class-balanced logistic models, packaged with their preparation as one Spark ML pipeline."""
+"""Logistic models, packaged with their preparation as one Spark ML pipeline."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creditlake.functions.columns import quoted
 from creditlake.functions.frames import literal_rows, union_all
 from creditlake.functions.numbers import band
+from creditlake.storage import checkpointed
 
 CATEGORY_SLOTS = 1 << 12
 CLIP_AT_DEVIATIONS = 3
@@ -24,13 +25,15 @@ class ModelSpec:
 
     Being SQL, the expressions are saved inside the pipeline, which can then score raw rows anywhere.
     `shrinkage` is the strength of the ridge penalty in rows: it steadies a small sample, and fades as
-    the data grows.
+    the data grows. A `balanced` model gives both classes the same total weight, so an average risk scores near
+    0.5; any other predicts the real frequency of label 1.
     """
 
     label: str
     numbers: Mapping[str, str]
     categories: Mapping[str, str] = field(default_factory=dict)
     shrinkage: float = 1500
+    balanced: bool = True
 
 
 def signed_log(expression: str) -> str:
@@ -39,20 +42,22 @@ def signed_log(expression: str) -> str:
 
 
 def fit_classifier(train: DataFrame, spec: ModelSpec) -> PipelineModel:
-    """Fit on `train` alone, with both classes given the same total weight.
+    """Fit on `train` alone, which is computed once.
 
     Numbers are standardised and clipped, and a missing one becomes the mean plus a flag. Categories are
     hashed, so no list of them is gathered and an unseen one is no error. Each class also gets one blank
     row, which keeps the model defined when the training rows lack a class.
     """
     blanks = literal_rows(train.sparkSession, [(0,), (1,)], **{spec.label: "int"})
-    train = union_all([train.filter(F.col(spec.label).isin(0, 1)), blanks])
+    features = _values(spec) | _categories(spec)
+    extraction = SQLTransformer(statement=f"SELECT *, {_named(features)} FROM __THIS__")
+    labelled = union_all([train.filter(F.col(spec.label).isin(0, 1)), blanks])
+    train = checkpointed(extraction.transform(labelled).select(spec.label, *features))
     moments = _moments(train, spec)
     preparation = _preparation(spec, moments)
     class_rows = F.when(F.col(spec.label) == 1, moments.positives).otherwise(moments.rows - moments.positives)
-    examples = preparation.transform(train).select(
-        spec.label, "features", (moments.rows / 2 / class_rows).alias("weight")
-    )
+    weight = moments.rows / 2 / class_rows if spec.balanced else F.lit(1.0)
+    examples = preparation.transform(train).select(spec.label, "features", weight.alias("weight"))
     regression = LogisticRegression(
         labelCol=spec.label,
         weightCol="weight",
@@ -60,7 +65,7 @@ def fit_classifier(train: DataFrame, spec: ModelSpec) -> PipelineModel:
         regParam=spec.shrinkage / moments.rows,
         tol=1e-4,
     )
-    return PipelineModel([*preparation.stages, regression.fit(examples)])
+    return PipelineModel([extraction, *preparation.stages, regression.fit(examples)])
 
 
 def _named(expressions: Mapping[str, str]) -> str:
@@ -71,6 +76,10 @@ def _values(spec: ModelSpec) -> dict[str, str]:
     return {f"_value_{name}": f"double({expression})" for name, expression in spec.numbers.items()}
 
 
+def _categories(spec: ModelSpec) -> dict[str, str]:
+    return {f"_category_{name}": f"coalesce(string({text}), '(missing)')" for name, text in spec.categories.items()}
+
+
 def _is_known(value: str) -> str:
     return f"abs({value}) < double('inf')"
 
@@ -82,16 +91,12 @@ def _moments(train: DataFrame, spec: ModelSpec) -> Row:
     def of_each(aggregate: str) -> str:
         return f"array({', '.join(f'{aggregate}(if({_is_known(name)}, {name}, NULL))' for name in values)})"
 
-    return (
-        train.selectExpr(spec.label, *(f"{expression} AS {name}" for name, expression in values.items()))
-        .selectExpr(
-            "count(*) AS rows",
-            f"count_if({spec.label} = 1) AS positives",
-            f"{of_each('avg')} AS means",
-            f"{of_each('stddev_pop')} AS deviations",
-        )
-        .first()
-    )
+    return train.selectExpr(
+        "count(*) AS rows",
+        f"count_if({spec.label} = 1) AS positives",
+        f"{of_each('avg')} AS means",
+        f"{of_each('stddev_pop')} AS deviations",
+    ).first()
 
 
 def _preparation(spec: ModelSpec, moments: Row) -> PipelineModel:
@@ -102,11 +107,7 @@ def _preparation(spec: ModelSpec, moments: Row) -> PipelineModel:
             scaled = f"({value} - {mean!r}D) * {1 / deviation!r}D"
             clipped = f"greatest(-{CLIP_AT_DEVIATIONS}, least({CLIP_AT_DEVIATIONS}, {scaled}))"
             numbers[f"{value}_scaled"] = f"if({_is_known(value)}, {clipped}, 0D)"
-    categories = {
-        f"_category_{name}": f"coalesce(string({expression}), '(missing)')"
-        for name, expression in spec.categories.items()
-    }
-    statement = f"SELECT *, {_named(numbers | categories)} FROM (SELECT *, {_named(values)} FROM __THIS__)"
+    categories, statement = _categories(spec), f"SELECT *, {_named(numbers)} FROM __THIS__"
     stages, inputs = [SQLTransformer(statement=statement)], list(numbers)
     if categories:
         stages.append(FeatureHasher(inputCols=list(categories), outputCol="_hashed", numFeatures=CATEGORY_SLOTS))
@@ -121,6 +122,6 @@ def predict(model: PipelineModel, df: DataFrame, probability_as: str) -> DataFra
 
 
 def score(model: PipelineModel, df: DataFrame, edges: Sequence[float], bands: Sequence[str]) -> DataFrame:
-    """Add `default_probability` and its `risk_band`. Classes were balanced, so an average risk is near 0.5."""
+    """Add `default_probability` and its `risk_band`."""
     scored = predict(model, df, "default_probability")
     return scored.withColumn("risk_band", band("default_probability", edges, bands))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.columns import numeric_columns, text_columns
 from creditlake.functions.credit import BUREAU_STATUSES, default_rate, outcome
+from creditlake.functions.parsing import matches
 from creditlake.operators import evaluation, features, origination, panels, scorecard
 from creditlake.operators.classifier import ModelSpec, fit_classifier, predict, signed_log
 from creditlake.operators.evaluation import Cutoff
@@ -104,11 +105,12 @@ def loan_default_model(spark: SparkSession, tables_dir: str, lake_dir: str | Non
 def approval_model(
     spark: SparkSession, tables_dir: str, lake_dir: str | None = None, test_year: int = 2018
 ) -> DataFrame:
-    """Learn which applications get approved; predict for a year that is held out."""
+    """Learn which applications get approved; predict for `test_year` and later, which are held out."""
     tables = read_tables(spark, tables_dir, ["accepted_loans", "rejected_applications"])
-    approved, dated, year = F.col("decision") == "approved", F.col("date_text"), str(test_year)
+    approved, dated = F.col("decision") == "approved", F.col("date_text")
     rows = origination.unify_applications(*tables.values()).withColumn("approved", approved.cast("int"))
-    is_test = F.when(approved, dated.endswith(year)).otherwise(dated.startswith(year)).eqNullSafe(True)
+    year = F.when(approved, F.right(dated, F.lit(4))).otherwise(F.left(dated, F.lit(4)))
+    is_test = ((year >= f"{test_year:04d}") & matches(year, r"\d{4}")).eqNullSafe(True)
     report = ["approved", "amount", "tenure", "state", "approval_probability"]
     return _train_and_test(Lake(spark, lake_dir), "approval", APPROVAL, rows, is_test, report)
 

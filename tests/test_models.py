@@ -1,5 +1,6 @@
 """Fitted models are judged on held-out rows, against the simple rule that each must beat."""
 
+import re
 import shutil
 
 import numpy as np
@@ -8,11 +9,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from creditlake.errors import SchemaError
 from creditlake.operators.classifier import ModelSpec, fit_classifier, predict, score
 from creditlake.operators.segmentation import segment_rows
-from creditlake.plans import models
+from creditlake.plans import loan_scoring, models
 from creditlake.sources.tables import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, run_sql
 
 SPEC = ModelSpec("label", numbers={"x": "x", "same": "0.1"}, categories={"kind": "kind"}, shrinkage=5)
 
@@ -84,6 +86,45 @@ def test_approval_model_beats_the_tenure_rule(spark, large_tables):
     assert auc(predictions.approved, predictions.approval_probability) >= baseline
 
 
+def test_approval_is_predicted_for_the_test_year_and_all_later_ones(spark, rough_tables):
+    years = """
+        SELECT right(issue_d, 4) AS year FROM accepted_loans WHERE funded_amnt IS NOT NULL
+        UNION ALL SELECT left(application_date, 4) FROM rejected_applications
+    """
+    tested = [year for (year,) in run_sql(years, rough_tables)[1] if re.fullmatch("2018|2019|20[2-9][0-9]", year or "")]
+    assert "2020" in tested and models.approval_model(spark, rough_tables).count() == len(tested)
+
+
+def test_open_loans_get_realistic_probabilities_that_anticipate_arrears(spark, large_tables):
+    loans = pd.read_parquet(f"{large_tables}/accepted_loans.parquet").dropna(subset="funded_amnt")
+    ended = loans.loan_status.map({"Defaulted": 1, "Written off": 1, "Repaid": 0, "Prepaid": 0})
+    scores = loan_scoring.score_open_loans(spark, large_tables).toPandas().merge(loans, on="id")
+    assert sorted(scores.id) == sorted(loans.id[ended.isna()])
+    assert scores.default_probability.mean() == pytest.approx(ended.mean(), abs=0.05)
+    bands = pd.cut(scores.default_probability, [0, 0.1, 0.25, 2], right=False, labels=["low", "medium", "high"])
+    assert list(bands) == list(scores.risk_band)
+
+    running = scores[scores.loan_status.isin(["Open", "Late 16-30", "Late 31-120"])]
+    is_late = running.loan_status != "Open"
+    assert auc(is_late, running.default_probability) >= auc(is_late, running.int_rate.fillna(0)) - 0.03
+
+
+def test_scoring_uses_a_saved_version_and_fits_nothing(spark, rough_tables, lake, monkeypatch):
+    loans = read_table(spark, rough_tables, "accepted_loans")
+    with pytest.raises(FileNotFoundError, match="no version of the model"):
+        loan_scoring.score_with_version(lake, loans)
+    first = loan_scoring.score_open_loans(spark, rough_tables, lake.root).collect()
+    assert loan_scoring.train_version(lake, loans.filter("grade = 'B'")) == "v2"
+
+    monkeypatch.setattr(loan_scoring, "fit_classifier", None)
+    assert_rows(loan_scoring.score_with_version(lake, loans).select("model_version").distinct(), [("v2",)])
+    assert_rows(loan_scoring.score_open_loans(spark, rough_tables, lake.root, version="v1"), first)
+    with pytest.raises(FileNotFoundError, match="no v3"):
+        loan_scoring.score_with_version(lake, loans, "v3")
+    with pytest.raises(SchemaError, match="needs the columns dti"):
+        loan_scoring.score_with_version(lake, loans.drop("dti"))
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, rough_tables, tmp_path):
     flipped = F.when(F.col("sk_id_curr") % 5 == 0, 1 - F.col("target")).otherwise(F.col("target"))
     other = altered(spark, rough_tables, tmp_path / "tables", "application_train", target=flipped)
