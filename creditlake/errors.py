@@ -7,3 +7,7 @@ class SchemaError(ValueError):
 
 class ReconciliationError(RuntimeError):
     """What a job wrote does not add up to what it read."""
+
+
+class QualityError(RuntimeError):
+    """A table breaks a blocking quality rule."""

@@ -23,6 +23,12 @@ PLACEHOLDERS = ("", "XNA")
 COPIES_PER_SLICE = 10_000
 
 
+def tidied(text: ColumnOrName, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
+    """Text without its outer spaces; null if that leaves a placeholder."""
+    trimmed = F.trim(column(text))
+    return F.when(~trimmed.isin(*placeholders), trimmed)
+
+
 def standardize(
     df: DataFrame,
     declared: Mapping[str, str],
@@ -36,13 +42,12 @@ def standardize(
     """
     df = with_snake_case_names(df)
     require_schema(df, declared)
-    trimmed = {name: F.trim(name) for name, data_type in declared.items() if data_type == "string"}
-    void = {name: text.isin(*placeholders) for name, text in trimmed.items()}
+    texts = [name for name, data_type in declared.items() if data_type == "string"]
     return df.withColumns(
         {
-            **{name: F.when(~void[name], text) for name, text in trimmed.items()},
+            **{name: tidied(name, placeholders) for name in texts},
             **{name: whole_number(name) for name in integers},
-            "nulled_fields": count_true(void.values()),
+            "nulled_fields": count_true(F.trim(name).isin(*placeholders) for name in texts),
         }
     )
 

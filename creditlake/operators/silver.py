@@ -9,7 +9,8 @@ from creditlake import schemas
 from creditlake.functions import credit, parsing
 from creditlake.functions.columns import column, count_true
 from creditlake.functions.keys import fingerprint
-from creditlake.operators.cleaning import categorize_text, count_copies, standardize
+from creditlake.functions.numbers import whole_number
+from creditlake.operators.cleaning import categorize_text, count_copies, standardize, tidied
 from creditlake.operators.joins import lookup
 
 type TextFields = Mapping[str, tuple[str, Callable[[Column], Column]]]
@@ -108,3 +109,64 @@ def judged_payments(payments: DataFrame, previous: DataFrame) -> DataFrame:
     owners = previous.select("sk_id_prev", F.col("sk_id_curr").alias("_owner"))
     judged = lookup(payments, owners, ["sk_id_prev"])
     return judged.withColumns({"verdict": verdict, "is_orphan": owner.isNull()}).drop("_owner")
+
+
+def with_refusal_reason(name: str, bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """A credit-history table with the `reason` for which Silver refuses a row; null if it takes it.
+
+    Repeats and orphans are taken, and a null breaks no rule unless the rule is about it.
+    """
+    if name == "installments_payments":
+        judged, verdict = judged_payments(bronze[name], bronze["previous_application"]), F.col("verdict")
+        reason = F.when(~verdict.isin(*PASSING_PAYMENT_VERDICTS), verdict)
+        return judged.withColumn("reason", reason).drop("verdict", "is_orphan")
+    faults = {
+        "application_train": ("target_not_binary", ~F.col("target").isin(0, 1)),
+        "bureau": ("negative_debt", F.col("amt_credit_sum_debt") < 0),
+        "bureau_balance": ("invalid_status", ~F.col("status").isin(*credit.BUREAU_STATUSES)),
+        "credit_card_balance": ("material_arrears_above_all", F.col("sk_dpd_def") > F.col("sk_dpd")),
+        "pos_cash_balance": ("more_left_than_term", F.col("cnt_instalment_future") > F.col("cnt_instalment")),
+    }
+    reason, applies = faults.get(name, ("", F.lit(False)))
+    return bronze[name].withColumn("reason", F.when(applies, reason))
+
+
+def where_taken(judged: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Replace columns in the rows without a `reason`. Refused rows stay as they came."""
+    taken = F.col("reason").isNull()
+    return judged.withColumns({name: F.when(taken, value).otherwise(column(name)) for name, value in values.items()})
+
+
+def expected_nulls(name: str) -> dict[str, Column]:
+    """For the card or the loan months: the columns in which a null can be expected, each with when it is.
+
+    On a card it then means that nothing was drawn or paid, and on a loan that the loan has ended.
+    """
+    if name == "credit_card_balance":
+        no_drawings, no_payments = F.col("amt_drawings_current") == 0, F.col("amt_payment_total_current") == 0
+        drawings = dict.fromkeys(("amt_drawings_atm_current", "amt_drawings_pos_current"), no_drawings)
+        conditions = drawings | {"amt_payment_current": no_payments}
+    else:
+        has_ended = tidied("name_contract_status").isin("Completed", "Canceled")
+        conditions = dict.fromkeys(("cnt_instalment", "cnt_instalment_future"), has_ended)
+    return {field: condition.eqNullSafe(True) for field, condition in conditions.items()}
+
+
+def monthly_balances(name: str, months: DataFrame) -> DataFrame:
+    """Card or loan months with a tidy status, and with each row's `expected_nulls` and `faulty_nulls` counted.
+
+    A card's expected nulls become 0. A loan's counts become integers, and keep their nulls.
+    """
+    expected = expected_nulls(name)
+    if name == "credit_card_balance":
+        values = {field: F.coalesce(field, F.when(condition, 0.0)) for field, condition in expected.items()}
+    else:
+        values = {field: whole_number(field) for field in expected}
+    return months.withColumns(
+        {
+            "name_contract_status": tidied("name_contract_status"),
+            **values,
+            "expected_nulls": count_true(column(field).isNull() & condition for field, condition in expected.items()),
+            "faulty_nulls": count_true(column(field).isNull() & ~condition for field, condition in expected.items()),
+        }
+    )

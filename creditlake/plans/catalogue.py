@@ -5,10 +5,38 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from creditlake.plans import checks, history, landing, lending, marts, models, monitoring, profiles, refresh, silver
+from creditlake.plans import (
+    checks,
+    gated_release,
+    history,
+    history_refresh,
+    landing,
+    lending,
+    loan_scoring,
+    marts,
+    models,
+    monitoring,
+    profiles,
+    refresh,
+    silver,
+)
 
 # In the order in which data passes through them.
-FAMILIES = (landing, profiles, checks, silver, history, lending, marts, refresh, models, monitoring)
+FAMILIES = (
+    landing,
+    profiles,
+    checks,
+    gated_release,
+    silver,
+    history,
+    lending,
+    marts,
+    refresh,
+    history_refresh,
+    models,
+    loan_scoring,
+    monitoring,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

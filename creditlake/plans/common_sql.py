@@ -76,3 +76,7 @@ def trimmed(text: str) -> str:
 def money(amount: str) -> str:
     """An amount as an exact decimal, with null as 0."""
     return f"coalesce({amount}, 0)::DECIMAL(24, 3)"
+
+
+def tidied(text: str) -> str:
+    return f"nullif(nullif({trimmed(text)}, ''), 'XNA')"

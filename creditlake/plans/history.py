@@ -3,8 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditlake.operators import applications, balances, bureau, features, panels, payments
+from creditlake.functions.credit import late_level
+from creditlake.functions.frames import union_labelled
+from creditlake.operators import applications, arrears, balances, bureau, debts, features, panels, payments
 from creditlake.sources.tables import read_table, read_tables, report_per_table
 
 
@@ -117,3 +120,30 @@ def credit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set each earlier application beside what came of it: payments, card months and loan months."""
     names = ("previous_application", "installments_payments", "credit_card_balance", "pos_cash_balance")
     return features.credit_history(*read_tables(spark, tables_dir, names).values())
+
+
+def recent_arrears(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give each customer's arrears over the last 3, 6 and 12 months, beside their earlier record.
+
+    The bureau's newest month is 0, and that of cards and loans is -1.
+    """
+    tables = read_tables(spark, tables_dir, ["bureau", "bureau_balance", "pos_cash_balance", "credit_card_balance"])
+    owners, month = tables.pop("bureau").select("sk_id_bureau", "sk_id_curr"), F.col("months_balance")
+    outside = arrears.arrears_windows(tables.pop("bureau_balance"), ["sk_id_bureau"], -month, late_level())
+    credits = {"bureau_balance": outside.join(owners, "sk_id_bureau")} | {
+        name: arrears.arrears_windows(panel, ["sk_id_curr", "sk_id_prev"], -1 - month, F.col("sk_dpd"))
+        for name, panel in tables.items()
+    }
+    return union_labelled({name: arrears.recent_arrears(rows) for name, rows in credits.items()}, "table_name")
+
+
+def customer_debt_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add up what each applicant owes elsewhere, on cards and on loans, and count what cannot be valued."""
+    names = "application_train bureau currency_rates credit_card_balance pos_cash_balance installments_payments"
+    applicants, outside, rates, cards, loans, instalments = read_tables(spark, tables_dir, names.split()).values()
+    owed = {
+        "outside_debt": debts.outside_debts(outside, rates),
+        "card_debt": debts.card_debts(cards),
+        "loan_debt": debts.loan_debts(loans, instalments),
+    }
+    return debts.debt_profile(applicants, owed)

@@ -218,3 +218,51 @@ LEFT JOIN (
     FROM pos_cash_balance GROUP BY 1
 ) loans USING (sk_id_prev)
 """
+
+RECENT_ARREARS = f"""
+WITH months AS (
+    SELECT 'bureau_balance' AS table_name, sk_id_curr, sk_id_bureau AS credit, -months_balance AS age,
+        {LATE_LEVEL} AS level
+    FROM bureau_balance JOIN bureau USING (sk_id_bureau)
+    UNION ALL SELECT 'pos_cash_balance', sk_id_curr, sk_id_prev, -1 - months_balance, sk_dpd FROM pos_cash_balance
+    UNION ALL SELECT 'credit_card_balance', sk_id_curr, sk_id_prev, -1 - months_balance, sk_dpd FROM credit_card_balance
+)
+SELECT table_name, sk_id_curr, window_months, count(level) FILTER (recent) AS rated_months,
+    count(*) FILTER (recent AND level > 0) AS late_months,
+    count(DISTINCT credit) FILTER (recent AND level > 0) AS late_credits, max(level) FILTER (recent) AS worst_level,
+    late_months / nullif(rated_months, 0) AS late_rate,
+    avg((level > 0)::INT) FILTER (age >= window_months) AS earlier_late_rate
+FROM (SELECT *, age >= 0 AND age < window_months AS recent FROM months, (VALUES (3), (6), (12)) spans(window_months))
+GROUP BY 1, 2, 3
+"""
+
+DEBT_PROFILE = """
+WITH instalments AS (
+    SELECT sk_id_curr, sk_id_prev, max(amt_instalment) AS instalment
+    FROM (
+        FROM installments_payments
+        QUALIFY num_instalment_number = max(num_instalment_number) OVER (PARTITION BY sk_id_curr, sk_id_prev)
+    )
+    GROUP BY 1, 2
+), months AS (
+    SELECT 'card' AS kind, *, amt_total_receivable AS debt FROM credit_card_balance
+    UNION ALL BY NAME
+    SELECT 'loan' AS kind, *, cnt_instalment_future * instalment AS debt
+    FROM pos_cash_balance LEFT JOIN instalments USING (sk_id_curr, sk_id_prev)
+), live AS (
+    SELECT kind, sk_id_curr, debt FROM months
+    QUALIFY months_balance = max(months_balance) OVER (PARTITION BY kind, sk_id_curr, sk_id_prev)
+        AND name_contract_status IN ('Active', 'Demand')
+    UNION ALL
+    SELECT 'outside', sk_id_curr, amt_credit_sum_debt * rate_to_base
+    FROM bureau LEFT JOIN currency_rates USING (credit_currency) WHERE credit_active IS DISTINCT FROM 'Closed'
+)
+SELECT sk_id_curr, count(kind) AS live_credits, count(kind) - count(debt) AS unvalued_credits,
+    coalesce(sum(debt) FILTER (kind = 'outside' AND debt > 0), 0) AS outside_debt,
+    coalesce(sum(debt) FILTER (kind = 'card' AND debt > 0), 0) AS card_debt,
+    coalesce(sum(debt) FILTER (kind = 'loan' AND debt > 0), 0) AS loan_debt,
+    outside_debt + card_debt + loan_debt AS total_debt,
+    if(amt_income_total > 0, total_debt / amt_income_total, NULL) AS debt_to_income
+FROM application_train LEFT JOIN live USING (sk_id_curr)
+GROUP BY sk_id_curr, amt_income_total
+"""

@@ -1,4 +1,4 @@
-"""Gold jobs: star schemas, the type-2 loan history and the feature store."""
+"""Gold jobs: star schemas, the type-2 loan history, the feature store and the default dataset."""
 
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.credit import is_bad
-from creditlake.functions.frames import row_counts
+from creditlake.functions.frames import row_counts, union_labelled
 from creditlake.functions.parsing import iso_date, month_start
-from creditlake.operators import features, marts
+from creditlake.operators import arrears, features, marts
 from creditlake.operators.dimensions import Star, time_dimension
 from creditlake.operators.portfolio import funded_loans
 from creditlake.operators.quality import check_key, require_equal
@@ -85,3 +85,19 @@ def customer_features(spark: SparkSession, tables_dir: str, lake_dir: str | None
         require_equal("feature rows", tables["application_train"].count(), key.row_count)
         require_equal("customers with several feature rows", 0, key.repeated_keys)
     return lake.read(table)
+
+
+def credit_default_dataset(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publish each card and loan month with what was known then, and whether it defaulted within a year."""
+    lake, table = Lake(spark, lake_dir), "diamond/credit_default_dataset"
+    months = union_labelled(read_tables(spark, tables_dir, ["credit_card_balance", "pos_cash_balance"]), "table_name")
+    label = F.col("defaults_within_year")
+    with lake.release() as release:
+        release.write(table, arrears.default_dataset(months, ["table_name", "sk_id_prev"]))
+        balance = release.read(table).agg(
+            F.count_if(label == 1).alias("defaulting_rows"),
+            F.count_if(label == 0).alias("sound_rows"),
+            F.count_if(label.isNull()).alias("undecided_rows"),
+        )
+        release.write("reports/credit_default_dataset", balance)
+    return lake.read(table)

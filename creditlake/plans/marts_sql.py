@@ -88,3 +88,25 @@ SELECT sk_id_curr, target,
     {_per_customer(_LATE_MONTHS, "pos_cash_balance")} AS pos_late_rate
 FROM application_train a
 """
+
+DEFAULT_DATASET = """
+WITH months AS (
+    SELECT table_name, sk_id_prev, months_balance AS m, sk_id_curr, sk_dpd, name_contract_status,
+        table_name || sk_id_prev AS credit
+    FROM (
+        SELECT 'credit_card_balance' AS table_name, * FROM credit_card_balance
+        UNION ALL BY NAME SELECT 'pos_cash_balance' AS table_name, * FROM pos_cash_balance
+    )
+)
+SELECT a.table_name, a.sk_id_prev, a.m AS months_balance, a.sk_id_curr, a.m - min(b.m) AS months_on_book,
+    count(*) FILTER (b.m BETWEEN a.m - 5 AND a.m AND b.sk_dpd > 0) AS late_months,
+    max(b.sk_dpd) FILTER (b.m BETWEEN a.m - 5 AND a.m) AS worst_dpd,
+    (SELECT count(*) FROM months c WHERE c.sk_id_curr = a.sk_id_curr AND c.m BETWEEN a.m - 11 AND a.m AND c.sk_dpd > 0)
+        AS customer_late_months,
+    CASE WHEN bool_or(b.sk_dpd > 90 AND b.m <= a.m + 12) THEN 1
+        WHEN bool_or(b.m >= a.m + 12 OR b.m >= a.m AND b.name_contract_status = 'Completed') THEN 0
+    END AS defaults_within_year
+FROM months a JOIN months b USING (credit)
+GROUP BY 1, 2, 3, 4
+HAVING count(*) FILTER (b.sk_dpd > 90 AND b.m <= a.m) = 0
+"""

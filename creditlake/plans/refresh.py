@@ -1,13 +1,10 @@
 """The layered refresh of the portfolio risk indicators: Bronze, Silver, Intermediate, Gold.
 
-Each layer is built from the published tables of the one before and is reconciled with them before it is
-published. Its record, `runs/<run_id>/<layer>.json`, lists every table's inputs and rows and is published
-last, so a restarted run skips exactly the layers that are complete.
+Each layer is built from the published tables of the one before and is reconciled with them before it is published.
 """
 
 import uuid
 from functools import partial
-from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +15,7 @@ from creditlake.functions.numbers import share_of_rows, sum_or_zero
 from creditlake.functions.parsing import iso_date, month_start
 from creditlake.operators.cleaning import count_copies
 from creditlake.operators.quality import require_equal
+from creditlake.plans.layers import TableRecord, build_layers
 from creditlake.sources.lake import Lake, Release
 from creditlake.sources.tables import read_tables, table_path
 
@@ -29,11 +27,6 @@ DECISIONS = "intermediate/credit_decisions"
 INDICATORS = "gold/portfolio_risk"
 
 
-class TableRecord(TypedDict):
-    inputs: list[str]
-    rows: int
-
-
 def _silver(release: Release, tables_dir: str) -> dict[str, TableRecord]:
     bronze = read_tables(release.lake.spark, tables_dir, ["accepted_loans", "rejected_applications"])
     accepted, rejected = bronze.values()
@@ -95,12 +88,7 @@ def _gold(release: Release) -> dict[str, TableRecord]:
 def refresh(lake: Lake, tables_dir: str, run_id: str, up_to: str = "gold") -> list[str]:
     """Build the layers that this run has not finished yet, as far as `up_to`. Returns those it built."""
     layers = {"silver": partial(_silver, tables_dir=tables_dir), "intermediate": _intermediate, "gold": _gold}
-    wanted = list(layers)[: list(layers).index(up_to) + 1]
-    pending = [layer for layer in wanted if lake.read_record(f"runs/{run_id}/{layer}") is None]
-    for layer in pending:
-        with lake.release() as release:
-            release.write_record(f"runs/{run_id}/{layer}", layers[layer](release))
-    return pending
+    return build_layers(lake, run_id, layers, up_to)
 
 
 def lake_refresh(

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlake.functions.frames import row_counts, union_labelled
 from creditlake.functions.numbers import sum_or_zero
 from creditlake.functions.parsing import normalised_text
 from creditlake.operators import cleaning, silver
 from creditlake.operators.cleaning import Fill
-from creditlake.operators.quality import require_equal
+from creditlake.operators.quality import classify_nulls, require_equal
 from creditlake.schemas import KEYS
 from creditlake.sources.lake import Lake
-from creditlake.sources.tables import read_table
+from creditlake.sources.tables import read_table, read_tables
 
 APPLICATION_FILLS = (
     Fill("own_car_age", "constant", value=0.0, flag="car_age_missing"),
@@ -101,6 +102,37 @@ def silver_bureau_status(spark: SparkSession, tables_dir: str, lake_dir: str | N
     return lake.read(table).select("sk_id_bureau", "months_balance", "status_group", "late_level", "has_credit")
 
 
+def silver_monthly_balances(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publish card and loan months, telling nulls that mean no activity or an ended loan from faulty ones.
+
+    Contradictory rows are quarantined, and `reports/monthly_balance_nulls` counts both kinds of null per column.
+    """
+    lake, bronze = Lake(spark, lake_dir), read_tables(spark, tables_dir, ["credit_card_balance", "pos_cash_balance"])
+    tables, nulls, is_taken = {}, {}, F.col("reason").isNull()
+    for name in bronze:
+        judged = silver.with_refusal_reason(name, bronze)
+        tables[f"silver/{name}"] = silver.monthly_balances(name, judged.filter(is_taken).drop("reason"))
+        tables[f"quarantine/{name}"] = judged.filter(~is_taken)
+        needs_value = {field: ~condition for field, condition in silver.expected_nulls(name).items()}
+        nulls[name] = classify_nulls(judged.filter(is_taken), needs_value)
+    report = union_labelled(nulls, "table_name").withColumnRenamed("unexpected_nulls", "faulty_nulls")
+    with lake.release() as release:
+        release.write_all(tables | {"reports/monthly_balance_nulls": report})
+        rows = release.row_counts()
+        written = {name: rows[f"silver/{name}"] + rows[f"quarantine/{name}"] for name in bronze}
+        require_equal("rows in Silver and quarantine", row_counts(bronze), written)
+    return union_labelled({name: lake.read(f"silver/{name}") for name in bronze}, "table_name").select(
+        "table_name",
+        "sk_id_prev",
+        "months_balance",
+        "sk_id_curr",
+        "name_contract_status",
+        *(field for name in bronze for field in silver.expected_nulls(name)),
+        "expected_nulls",
+        "faulty_nulls",
+    )
+
+
 def dedupe_by_business_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the best-scored row of each refused application that was registered more than once."""
     return cleaning.deduplicate(

@@ -7,6 +7,7 @@ from creditlake.plans.common_sql import (
     month_start,
     percent,
     tenure_years,
+    tidied,
     trimmed,
     zip_prefix,
 )
@@ -147,3 +148,27 @@ FROM (
     FROM rejected_applications GROUP BY loan_title
 )
 """
+
+MONTHLY_BALANCES = f"""
+WITH cards AS (
+    SELECT 'credit_card_balance' AS table_name, sk_id_prev, months_balance, sk_id_curr,
+        {tidied("name_contract_status")} AS status,
+        coalesce(amt_drawings_atm_current, if(amt_drawings_current = 0, 0, NULL)) AS atm,
+        coalesce(amt_drawings_pos_current, if(amt_drawings_current = 0, 0, NULL)) AS pos,
+        coalesce(amt_payment_current, if(amt_payment_total_current = 0, 0, NULL)) AS paid,
+        3 - list_count([amt_drawings_atm_current, amt_drawings_pos_current, amt_payment_current]) AS gaps,
+        3 - list_count([atm, pos, paid]) AS faulty
+    FROM credit_card_balance WHERE (sk_dpd_def > sk_dpd) IS NOT TRUE
+), loans AS (
+    SELECT 'pos_cash_balance' AS table_name, sk_id_prev, months_balance, sk_id_curr,
+        {tidied("name_contract_status")} AS status, cnt_instalment AS term, cnt_instalment_future AS pending,
+        2 - list_count([term, pending]) AS gaps, if(status IN ('Completed', 'Canceled'), 0, gaps) AS faulty
+    FROM pos_cash_balance WHERE (cnt_instalment_future > cnt_instalment) IS NOT TRUE
+)
+SELECT table_name, sk_id_prev, months_balance, sk_id_curr, status AS name_contract_status,
+    atm AS amt_drawings_atm_current, pos AS amt_drawings_pos_current, paid AS amt_payment_current,
+    if(term = floor(term), try_cast(term AS BIGINT), NULL) AS cnt_instalment,
+    if(pending = floor(pending), try_cast(pending AS BIGINT), NULL) AS cnt_instalment_future,
+    (gaps - faulty)::INT AS expected_nulls, faulty::INT AS faulty_nulls
+FROM (FROM cards UNION ALL BY NAME FROM loans)
+"""

@@ -7,12 +7,17 @@ import pytest
 from creditlake.plans import (
     checks,
     checks_sql,
+    gated_release,
+    gated_release_sql,
     history,
+    history_refresh,
+    history_refresh_sql,
     history_sql,
     landing,
     landing_sql,
     lending,
     lending_sql,
+    loan_scoring,
     marts,
     marts_sql,
     models,
@@ -116,6 +121,12 @@ DEFINITIONS = {
     monitoring.vintage_default_curves: monitoring_sql.DEFAULT_CURVES,
     monitoring.expected_loss_by_grade: monitoring_sql.EXPECTED_LOSS,
     monitoring.scorecard_backtest: monitoring_sql.SCORECARD_CALIBRATION,
+    history_refresh.credit_history_refresh: history_refresh_sql.VALIDATED_FEATURES,
+    gated_release.quality_gated_release: gated_release_sql.RELEASE_OUTCOMES,
+    silver.silver_monthly_balances: silver_sql.MONTHLY_BALANCES,
+    history.recent_arrears: history_sql.RECENT_ARREARS,
+    marts.credit_default_dataset: marts_sql.DEFAULT_DATASET,
+    history.customer_debt_profile: history_sql.DEBT_PROFILE,
     silver.silver_rejected_applications: silver_sql.TYPED_REJECTIONS,
     silver.surrogate_keys: silver_sql.NUMBERED_COPIES,
     marts.loan_star: marts_sql.LOAN_MART,
@@ -132,6 +143,7 @@ INEXACT = {
     models.loan_default_model,
     models.approval_model,
     models.segment_borrowers,
+    loan_scoring.score_open_loans,
 }
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
