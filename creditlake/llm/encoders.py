@@ -179,6 +179,8 @@ class _PieceCache:
         encoded = encode_pieces(piece.decode(errors="replace") for piece in missing.to_numpy(zero_copy_only=False))
         new_ids = pa.array([array("i", ids).tobytes() for ids in encoded], pa.large_binary())
         self._pieces, self._ids = pa.concat_arrays([self._pieces, missing]), pa.concat_arrays([self._ids, new_ids])
+        # Each copy is larger than the last, so the allocator could not reuse what it would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _lone_spaces(self, data: np.ndarray) -> np.ndarray:

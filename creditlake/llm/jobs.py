@@ -1,6 +1,5 @@
 """Each corpus operator over its whole table, with the settings of `recipe`, reporting digests of bulky results."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from creditlake.llm.repeated_spans import remove_repeated_spans
 from creditlake.llm.rows import text_bytes
 from creditlake.llm.sharding import assign_shards
 from creditlake.llm.simhash import near_duplicate_groups
-from creditlake.llm.token_files import ids_crc32, read_token_files, write_token_files
+from creditlake.llm.token_files import read_token_files, write_token_files
 from creditlake.llm.tokenization import BytePairCodec
 from creditlake.sources.tables import read_table
 from creditlake.storage import new_shared_folder
@@ -111,13 +110,8 @@ def token_file_round_trip(
     path = output_dir or new_shared_folder(spark)
     encoder = LibraryEncoder(recipe.tokenizer_file(tokenizer_dir))
     write_token_files(read_table(spark, tables_dir, "documents"), path, encoder, recipe.END_OF_DOCUMENT)
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([ids_crc32(ids.values.to_numpy()) for ids in lists], pa.int64())
-
-    return read_token_files(spark, path).select(
-        "doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), checksum("token_ids").alias("ids_crc32")
+    return read_token_files(spark, path, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlake.functions.columns import column
-from creditlake.llm.batches import broadcast_model, list_array, offsets_of, text_portions
+from creditlake.llm.batches import binary_array, broadcast_model, list_array, offsets_of, text_portions
 from creditlake.llm.encoders import Encoder
 from creditlake.llm.huffman import HuffmanCode, code_lengths
 from creditlake.llm.rows import text_bytes
@@ -124,7 +124,7 @@ def _coded_blocks(plain: DataFrame, code: HuffmanCode, id_type: np.dtype) -> Dat
             bits, checkpoints = code.encode(ids)
             yield (
                 block.drop_columns("ids")
-                .append_column("crc32", pa.array([ids_crc32(ids)]))
+                .append_column("crc32", pa.array([_crc32(ids)]))
                 .append_column("checkpoints", pa.array([checkpoints]))
                 .append_column("bits", pa.array([bits]))
             )
@@ -134,14 +134,15 @@ def _coded_blocks(plain: DataFrame, code: HuffmanCode, id_type: np.dtype) -> Dat
     )
 
 
-def ids_crc32(ids: np.ndarray) -> int:
+def _crc32(ids: np.ndarray) -> int:
     """The CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids.astype("<u4"))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
     """One row per document: `doc_id`, its `start` in the stream, and its `token_ids` with the end id.
 
+    The ids are an array or, with `as_bytes`, little-endian unsigned 32-bit integers, as training loaders take them.
     A block whose ids do not have their recorded checksum fails the read.
     """
     blocks, code = _open(spark, path)
@@ -150,14 +151,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for block in _single_rows(batches):
             start, size = block["start"][0].as_py(), block["size"][0].as_py()
             ids = _decode(block, code, 0, size)
-            if ids_crc32(ids) != block["crc32"][0].as_py():
+            if _crc32(ids) != block["crc32"][0].as_py():
                 raise ValueError(f"the block at id {start} of {path} is damaged")
             offsets = offsets_of(block["doc_sizes"].flatten().to_numpy())
-            doc_ids, lists = block["doc_ids"].flatten(), list_array(ids, offsets)
-            yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "token_ids": lists})
+            if as_bytes:
+                token_ids = binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets).cast(pa.binary())
+            else:
+                token_ids = list_array(ids, offsets)
+            doc_ids = block["doc_ids"].flatten()
+            yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "token_ids": token_ids})
 
     doc_id = f"doc_id {blocks.schema['doc_ids'].dataType.elementType.simpleString()}"
-    return blocks.mapInArrow(documents, f"{doc_id}, start long, token_ids array<int>")
+    return blocks.mapInArrow(documents, f"{doc_id}, start long, token_ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
