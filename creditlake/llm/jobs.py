@@ -42,7 +42,7 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nearest embeddings by cosine that learned partitions find for every fiftieth one."""
     embeddings = read_table(spark, tables_dir, "embeddings")
-    found = build_partition_index(embeddings).search(_queries(embeddings), recipe.NEIGHBOURS)
+    found = build_partition_index(embeddings).search(_queries(embeddings), recipe.NEIGHBOURS, recipe.TARGET_RECALL)
     return found.withColumnRenamed("id", "vec_id")
 
 

@@ -62,12 +62,17 @@ def fit_router(sample: np.ndarray, partitions: int, seed: int) -> Router:
     soft_labels = np.zeros((len(known), partitions), np.float32)
     np.add.at(soft_labels, (np.arange(len(known))[:, None], balanced_parts(graph, partitions, seed)[graph]), 1)
     network = train_network(known, soft_labels / graph.shape[1], hidden=128, steps=1000, penalty=0.0003, seed=seed)
+    return Router(network, _recall_by_probes(network, known, unseen))
 
-    preferred = np.argsort(-network.logits(unseen), kind="stable")
-    truth = nearest_rows(unseen, unseen, _GRAPH_NEIGHBOURS + 1)
-    probes_needed = np.take_along_axis(np.argsort(preferred), preferred[truth, 0], axis=1)
-    others = probes_needed[truth != np.arange(len(unseen))[:, None]]
-    return Router(network, np.cumsum(np.bincount(others, minlength=partitions)) / len(others))
+
+def _recall_by_probes(network: Network, known: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """Recall against brute force, less two standard errors, on the sample's neighbours that are both unseen."""
+    nearest = nearest_rows(unseen, np.vstack([unseen, known]), _GRAPH_NEIGHBOURS + 1)
+    query, place = np.nonzero((nearest < len(unseen)) & (nearest != np.arange(len(unseen))[:, None]))
+    preferred, pairs = np.argsort(-network.logits(unseen), kind="stable"), max(len(query), 1)
+    earlier_probes = np.argsort(preferred)[query, preferred[nearest[query, place], 0]]
+    reached = np.cumsum(np.bincount(earlier_probes, minlength=preferred.shape[1])) / pairs
+    return np.maximum(reached - 2 * np.sqrt(reached * (1 - reached) / pairs), 0)
 
 
 @dataclass(frozen=True)

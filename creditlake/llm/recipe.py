@@ -20,6 +20,7 @@ QUALITY_THRESHOLD = 0.3
 SHARDS = 16
 END_OF_DOCUMENT = 0
 NEIGHBOURS = 5
+TARGET_RECALL = 0.92
 QUERY_EVERY = 50
 QUANTIZATION_SCALE = 256
 
