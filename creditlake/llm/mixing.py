@@ -132,8 +132,9 @@ def mix(
     leaves = checkpointed(funded.selectExpr("leaf", "budget", "budget div supply AS epochs", "budget % supply AS rest"))
 
     draw = F.xxhash64(F.lit(seed), "epochs", "key")
-    last_epoch = lookup(sizes, leaves, ["leaf"]).filter("rest > 0").select("leaf", "rest", "size", draw.alias("draw"))
-    prefixes = with_running_total(last_epoch, ["leaf"], ["draw"], "size").filter(F.col("before") < F.col("rest"))
+    last_epoch = lookup(sizes, leaves, ["leaf"]).filter("rest > 0")
+    draws = last_epoch.groupBy("leaf", "rest", draw.alias("draw")).agg(F.sum("size").alias("size"))
+    prefixes = with_running_total(draws, ["leaf"], ["draw"], "size").filter(F.col("before") < F.col("rest"))
     cuts = checkpointed(leaves.join(prefixes.groupBy("leaf").agg(F.max("draw").alias("last_draw")), "leaf", "left"))
 
     times = F.col("epochs") + F.when(draw <= F.col("last_draw"), 1).otherwise(0)

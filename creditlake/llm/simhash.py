@@ -134,5 +134,5 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each group of `near_duplicate_groups`: one with its least id, null last."""
     grouped = _grouped(docs, shingle_words, radius, id_column, text)
     firsts = grouped.groupBy("group").agg(F.min(F.struct(F.col("key.id").isNull(), "key"))["key"].alias("key"))
-    kept = packed(docs, key=document_key(id_column, text)).join(firsts, "key", "semi")
-    return unpacked(kept.dropDuplicates(["key"]))
+    without_repeats = packed(docs, key=document_key(id_column, text)).dropDuplicates(["key"])
+    return unpacked(without_repeats.join(firsts, "key"))
