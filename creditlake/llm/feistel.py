@@ -29,7 +29,7 @@ class Feistel:
         """The image of an array of at least two symbols, as an array of longs below the same radices."""
         first, last = (ROUNDS - 1, 0) if self._inverse else (0, ROUNDS - 1)
         rounds, start = F.sequence(F.lit(first), F.lit(last)), symbols.cast("array<long>")
-        return let(radices, lambda bound: F.aggregate(rounds, start, lambda now, number: self._round(now, number, bound)))
+        return let(radices, lambda bound: F.aggregate(rounds, start, lambda now, n: self._round(now, n, bound)))
 
     def _round(self, symbols: Column, number: Column, radices: Column) -> Column:
         def shifted(seed: Column, symbol: Column, place: Column) -> Column:

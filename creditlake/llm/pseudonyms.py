@@ -111,8 +111,7 @@ def _phone(value: Column, cipher: Feistel) -> Column:
     """A North American number keeps its leading 1. Any other keeps three digits, which cover its country code."""
 
     def permuted(numbers: Column) -> Column:
-        is_north_american = (F.size(numbers) == 10) & ~value.startswith("+") | (F.size(numbers) == 11) & (numbers[0] == 1)
-        kept = F.when(is_north_american, F.size(numbers) - 10).when(numbers[0] == 1, 1).otherwise(3)
+        kept = F.when(~value.startswith("+"), F.size(numbers) - 10).when(numbers[0] == 1, 1).otherwise(3)
         return _permute_after(kept, numbers, cipher)
 
     return _with_digits(value, let(_digits(value), permuted))

@@ -88,8 +88,8 @@ def _plain_blocks(
                 )
                 start += len(ids)
 
-    doc_ids = f"doc_ids array<{texts.schema['doc_id'].dataType.simpleString()}>"
-    return texts.mapInArrow(tokenize, f"part string, start long, size long, {doc_ids}, doc_sizes array<int>, ids binary")
+    documents = f"doc_ids array<{texts.schema['doc_id'].dataType.simpleString()}>, doc_sizes array<int>"
+    return texts.mapInArrow(tokenize, f"part string, start long, size long, {documents}, ids binary")
 
 
 def _id_counts(plain: DataFrame, symbols: int, id_type: np.dtype) -> np.ndarray:

@@ -54,7 +54,8 @@ def test_each_leaf_takes_whole_epochs_and_the_shortest_prefix_that_reaches_its_b
     for (*leaf, budget), taken in drawn.items():
         supply = Counter(row for row in rows if list(row[2:]) == leaf)
         assert 0 <= sum(row.n_tokens for row in taken) - budget < 40
-        *whole, last = (Counter(row[:4] for row in taken if row.epoch == n) for n in range(max(r.epoch for r in taken) + 1))
+        epochs = range(max(row.epoch for row in taken) + 1)
+        *whole, last = (Counter(row[:4] for row in taken if row.epoch == epoch) for epoch in epochs)
         assert all(epoch == supply for epoch in whole) and last <= supply
         assert len(whole) == (0 if leaf == ["web", "en"] else 2)
 

@@ -56,8 +56,10 @@ def test_the_temperature_tempers_an_overconfident_network():
 def test_unseen_documents_are_classified_and_odd_rows_get_a_score(spark):
     rng = random.Random(3)
     rows = [(number, (prose if number % 4 else junk)(rng, rng.randint(20, 200))) for number in range(800)]
-    odd = [(900, None), (901, ""), (902, " \n"), (None, rows[1][1]), rows[1], (903, prose(rng, 300) + junk(rng, 50_000))]
-    labels = [(number, int(number % 4 > 0)) for number in range(600)] + [(None, 1), (1, None), (2, 7), (3, 1), (5_000, 0)]
+    odd = [(900, None), (901, ""), (902, " \n"), (None, rows[1][1]), rows[1]]
+    odd.append((903, prose(rng, 300) + junk(rng, 50_000)))
+    labels = [(number, int(number % 4 > 0)) for number in range(600)]
+    labels += [(None, 1), (1, None), (2, 7), (3, 1), (5_000, 0)]
     docs = documents(spark, rows + odd)
     model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS), max_examples=400, buckets=1 << 12)
 

@@ -25,7 +25,8 @@ def embeddings(spark, rows, component="double"):
 
 def clustered(count, length, clusters, spread):
     random = np.random.default_rng(count)
-    return random.normal(size=(clusters, length))[np.arange(count) % clusters] + random.normal(0, spread, (count, length))
+    centres = random.normal(size=(clusters, length))
+    return centres[np.arange(count) % clusters] + random.normal(0, spread, (count, length))
 
 
 def inner_product(left, right):
