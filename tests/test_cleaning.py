@@ -8,7 +8,7 @@ from creditlake.operators import cleaning, silver
 from creditlake.operators.cleaning import Fill
 from creditlake.plans import silver as jobs
 from creditlake.sources.tables import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 
 def test_standardize_tidies_declared_columns_and_passes_others_through(spark):
@@ -105,3 +105,8 @@ def test_jobs_publish_their_side_tables(spark, rough_tables, lake):
     kept = {row.column_name for row in jobs.drop_sparse_columns(spark, rough_tables, lake.root).collect() if row.kept}
     narrow = accepted.select([name for name in accepted.columns if name in kept])
     assert_rows(lake.read("silver/accepted_loans_narrow"), narrow.collect())
+
+
+def test_rare_values_are_grouped_and_null_stays_null(spark):
+    grouped = cleaning.group_rare(table(spark, job=["nurse", "nurse", "pilot", None]), "job", "group", min_count=2)
+    assert_rows(grouped, [("nurse", "nurse"), ("nurse", "nurse"), ("pilot", "other"), (None, None)])

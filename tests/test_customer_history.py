@@ -130,6 +130,20 @@ EXPECTED = {
         ("credit_card_balance", 1, 12, 2, 1, 1, 5, 0.5, None),
         *(("pos_cash_balance", 1, months, 2, 1, 1, 3, 0.5, 0.0) for months in (3, 6, 12)),
     ],
+    history.credit_history: [
+        (20, 1, "Approved", 3, 120.0, 1, 0, None, None, 2, 3, 4.0),
+        (21, 1, "Refused", 0, None, 0, 0, None, None, 0, None, None),
+        (22, 1, " Refused", 0, None, 0, 0, None, None, 0, None, None),
+        (23, 9, "Canceled", 1, 999.0, 1, 0, None, None, 0, None, None),
+    ],
+    silver.silver_bureau_status: [
+        (10, 0, "current", 0, True),
+        (10, -2, "invalid", None, True),
+        (10, -3, "late", 2, True),
+        (10, -12, "late", 5, True),
+        (13, -1, "late", 1, True),
+        (99, 0, "late", 3, False),
+    ],
     marts.customer_features: [
         (1, 1, 4, 0.25, 0.75, 3, 1 / 3, 3, 2 / 3, 1119.0, 1.0, 1 / 3, 3, 0.25),
         (2, 0, 0, None, None, 0, None, 0, None, None, None, None, 0, None),

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from creditlake.operators import origination, portfolio
+from creditlake.operators import marts, origination, portfolio
 from tests.support import assert_rows, table
 
 
@@ -181,3 +181,10 @@ def test_drift_compares_a_year_with_the_latest_one_before_it(spark):
     applications = table(spark, event_date=[date(2015, 1, 1), date(2017, 1, 1), None], score=[600.0, None, 700.0])
     # With half a row added to each of six bins, two bins swap the shares 3/8 and 1/8.
     assert_rows(origination.score_drift(applications), [(2015, 1, 1.0, None), (2017, 1, 0.0, math.log(3) / 2)])
+
+
+def test_the_rejection_star_keeps_repeats_and_rows_with_unknown_members(rejected):
+    star = marts.rejection_star(rejected)
+    assert star.facts["fact_rejection"].count() == 3 and star.unresolved_keys().isEmpty()
+    expected = [(2016, "QA", "2 years", "medium", 2, 1, 10_000.0), (None, "QA", None, None, 1, 0, 35_000.0)]
+    assert_rows(marts.rejection_report(star), expected)

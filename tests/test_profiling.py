@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditlake.operators import profiling
 from creditlake.plans import lending, profiles
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, table
 
 SCHEMA = "`row id` long, `a.b` double, `kind-of` string, `we``ird` string, nothing double, count long"
 
@@ -124,3 +124,21 @@ def test_quantile_estimates_are_within_one_point_of_rank(spark, data_dir):
         assert count == len(values) and estimate in values
         assert 100 * np.mean(values < estimate) <= percentile + 1
         assert 100 * np.mean(values <= estimate) >= percentile - 1
+
+
+def test_null_patterns_show_which_columns_go_missing_together(spark):
+    rows = table(spark, first=[1.0, None, None, float("nan")], last=[2.0, None, None, 3.0])
+    expected = [("00", 0, 1, 0.25), ("11", 2, 2, 0.5), ("10", 1, 1, 0.25)]
+    assert_rows(profiling.null_patterns(rows, ["first", "last"]), expected)
+
+
+def test_cardinality_classes_include_their_upper_bound(spark):
+    rows = table(spark, id=list("abcde"), title=list("abcdd"), state=list("abccc"), flag=[*"yyyn", None])
+    expected = [("id", 5, "identifier"), ("title", 4, "high"), ("state", 3, "medium"), ("flag", 2, "low")]
+    assert_rows(profiling.cardinality_classes(rows, low=2, medium=3), expected)
+
+
+def test_duplicate_impact_counts_identical_rows_once(spark):
+    rows = table(spark, state=["QA"] * 4 + [None], amount=[10.0, 10.0, 10.0, 5.0, None])
+    expected = [("QA", 4, 2, 35.0, 15.0, 50.0), (None, 1, 1, None, None, 0.0)]
+    assert_rows(profiling.duplicate_impact(rows, ["state"], "amount"), expected)

@@ -3,7 +3,7 @@
 from datetime import date
 
 from creditlake.operators import quality
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 
 def test_rules_count_and_return_their_failures(spark):
@@ -61,3 +61,8 @@ def test_contract_reports_missing_extra_and_mistyped_columns(spark):
             ("note", None, "string", "extra", 0),
         ],
     )
+
+
+def test_a_null_is_a_fault_only_where_its_column_is_known_to_apply(spark):
+    credits = table(spark, status=["Closed", "Closed", "Active", None], closed_on=[-5, None, None, None])
+    assert_rows(quality.classify_nulls(credits, {"closed_on": credits.status == "Closed"}), [("closed_on", 2, 1, 2)])
