@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,10 +96,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `checkpointed`, but as compressed Parquet: for large results, and those that are read by column."""
     spark = df.sparkSession
-    folder = new_shared_folder(spark)
+    folder = folder or new_shared_folder(spark)
     with session_defaults(spark, _FREE_SHUFFLE_FILES):
         df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a `stored` whose tables lie in a new folder of their own, which is removed when the block ends."""
+    folder = new_shared_folder(spark)
+    try:
+        yield lambda df: stored(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Storage(spark, folder).remove(folder)
