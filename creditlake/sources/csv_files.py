@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from creditlake.errors import SchemaError
-from creditlake.functions.columns import any_of, quoted
+from creditlake.functions.columns import quoted
 from creditlake.functions.csv_text import MISSING_MARKERS, split_fields
 from creditlake.sources.listing import delivered_files
-from creditlake.sources.task_io import DECOMPRESSORS
 from creditlake.sources.unpack import PIECE_BYTES, piece_size, unpack
 from creditlake.storage import new_shared_folder
 
@@ -30,9 +29,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Roughly how much compression shrinks CSV. It only guides the size of pieces.
-COMPRESSION_RATIO = 5
-
 _RAGGED = "_ragged_record"
 _CHECKED_READING = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _RAGGED}
 _MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
@@ -62,12 +58,9 @@ def read_csv(
     """
     files, scratch_dir = delivered_files(spark, path), scratch_dir or new_shared_folder(spark)
     if multi_line:
-        is_compressed = any_of(F.col("path").endswith(ending) for ending in DECOMPRESSORS)
-        text_bytes = F.col("bytes") * F.when(is_compressed, COMPRESSION_RATIO).otherwise(1)
-        (total,) = files.paths.agg(F.sum(text_bytes)).first()
-        piece_bytes, path = piece_size(spark, total, piece_bytes), f"{scratch_dir}/pieces"
+        piece_bytes, path = piece_size(spark, files.text_bytes, piece_bytes), f"{scratch_dir}/pieces"
         streams = files.paths.select("path", F.lit(None).cast("string").alias("member"))
-        unpack(streams, min(files.count, total // piece_bytes + 1), path, piece_bytes)
+        unpack(streams, min(files.count, files.text_bytes // piece_bytes + 1), path, piece_bytes)
     return read_pieces(spark, path, f"{scratch_dir}/text", declared, multi_line)
 
 

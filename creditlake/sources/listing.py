@@ -1,13 +1,16 @@
 """Lists of files as DataFrames. Spark's own file index makes them, and no entry passes through Python."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.functions.columns import ColumnOrName, column
+from creditlake.functions.columns import ColumnOrName, any_of, column
+from creditlake.sources.task_io import DECOMPRESSORS
+
+# Roughly how much compression shrinks CSV.
+COMPRESSION_RATIO = 5
 
 
 class Files(NamedTuple):
@@ -17,6 +20,14 @@ class Files(NamedTuple):
     count: int
 
 
+class Delivery(NamedTuple):
+    """Like `Files`, with an estimate of their size once inflated."""
+
+    paths: DataFrame
+    count: int
+    text_bytes: int
+
+
 def decoded_path(uri: ColumnOrName) -> Column:
     """A file's URI as a Hadoop path: without percent-encoding, and without an empty authority."""
     return F.url_decode(F.replace(F.regexp_replace(column(uri), r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
@@ -31,17 +42,19 @@ def files_of(scan: DataFrame) -> Files:
     return Files(listing.select(decoded_path("value").alias("path")), len(uris))
 
 
-def delivered_files(spark: SparkSession, patterns: str | Sequence[str]) -> Files:
-    """`(path, bytes)` for the files that paths, globs or folders name. There must be one, and none may be empty."""
+def delivered_files(spark: SparkSession, pattern: str) -> Delivery:
+    """The files that a path, glob or folder names. There must be one at least, and none may be empty."""
     try:
-        scan = spark.read.load(patterns, "binaryFile")
+        scan = spark.read.load(pattern, "binaryFile")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        raise FileNotFoundError(f"no such file: {patterns}") from error
-    listed, filled = files_of(scan), scan.select("path", F.col("length").alias("bytes"))
+        raise FileNotFoundError(f"no such file: {pattern}") from error
+    listed = files_of(scan)
     if not listed.count:
-        raise FileNotFoundError(f"no file in {patterns}")
-    if filled.count() < listed.count:
-        raise ValueError(f"empty file: {listed.paths.join(filled, 'path', 'anti').first().path}")
-    return Files(filled, listed.count)
+        raise FileNotFoundError(f"no file in {pattern}")
+    growth = F.when(any_of(F.col("path").endswith(ending) for ending in DECOMPRESSORS), COMPRESSION_RATIO).otherwise(1)
+    filled, text_bytes = scan.agg(F.count("*"), F.sum(F.col("length") * growth)).first()
+    if filled < listed.count:
+        raise ValueError(f"empty file: {listed.paths.join(scan, 'path', 'anti').first().path}")
+    return Delivery(*listed, text_bytes)
