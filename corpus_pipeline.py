@@ -30,12 +30,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data, and recount `n_chars` there. All other rows stay as they are."""
-    replaced = pseudonymise(docs.select(F.struct("*").alias("given"), "text"), recipe.pseudonym_secret(spark))
-    given = {name: F.col("given")[name] for name in docs.columns}
-    changed = {"text": F.col("text")}
-    if "n_chars" in given:
-        changed["n_chars"] = F.when(F.col("n_pseudonyms") > 0, F.length("text")).otherwise(given["n_chars"])
-    return replaced.select(*(value.alias(name) for name, value in (given | changed).items()))
+    replaced = pseudonymise(packed(docs, text=column("text")), recipe.pseudonym_secret(spark))
+    n_chars = F.when(F.col("n_pseudonyms") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return unpacked(replaced.withColumn("row", updated))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
