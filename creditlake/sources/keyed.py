@@ -34,7 +34,7 @@ class Run(NamedTuple):
     columns: str
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table in which a batch's rows replace all earlier rows with the same `keys`.
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creditlake.functions.frames import union_all
 from creditlake.functions.numbers import exact_sum, in_units, positive_part, sum_or_zero, thousandths
 from creditlake.schemas import INSTALMENT_KEY
+from creditlake.session import concurrently
 from creditlake.sources.keyed import KeyedTable
 from creditlake.sources.lake import Lake, Release
 from creditlake.streaming import runner
@@ -84,8 +85,8 @@ def start(payments: DataFrame, lake: Lake, every: str | None = None) -> Streamin
         cleared_or_short = union_all([earlier.select(*INSTALMENT), touched.filter("arrears > 0")])
         current = cleared_or_short.groupBy(*INSTALMENT).agg(sum_or_zero("arrears").cast(_THOUSANDTHS).alias("arrears"))
         stored = customers.rows_matching(totals.filter("NOT is_instalment").select(*CUSTOMER), CUSTOMER, batch_id)
-        shortfalls.upsert(release, current, batch_id)
-        customers.upsert(release, _customer_rows(totals, earlier, stored), batch_id)
+        changes = {shortfalls: current, customers: _customer_rows(totals, earlier, stored)}
+        concurrently(lake.spark, lambda table: table.upsert(release, changes[table], batch_id), changes)
 
     return runner.start(_running_totals(payments), lake, "customer_arrears", book, every)
 
