@@ -25,6 +25,12 @@ def broadcast_model[T](spark: SparkSession, model: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def release_freed_memory() -> None:
+    """Hand back to the system what the allocators still hold after large temporary arrays are gone."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to `limit` at most. A larger item is a range of its own."""
     offsets = offsets_of(sizes)

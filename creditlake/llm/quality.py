@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.functions.columns import column
-from creditlake.llm.batches import broadcast_model, from_matrix, to_matrix
+from creditlake.llm.batches import broadcast_model, from_matrix, release_freed_memory, to_matrix
 from creditlake.llm.network import Network, train_network
 from creditlake.llm.random_indexing import IndexVectors, WordVectors, context_vectors
 from creditlake.llm.rows import packed, text_bytes, unpacked
@@ -63,17 +63,19 @@ def _examples(
     texts: DataFrame, marks: DataFrame, vectors: WordVectors, max_examples: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     shared = broadcast_model(texts.sparkSession, vectors)
+    release_freed_memory()
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<float>")
     def pooled(data: pa.Array) -> pa.Array:
-        return from_matrix(shared.value.pool(data))
+        return from_matrix(shared.value.pool(data).astype(np.float32))
 
     draw = F.xxhash64(F.lit(seed), "id")
     usable = marks.filter(F.col("mark").isin(0, 1)).groupBy("id").agg(F.avg("mark").alias("mark"))
     chosen = usable.join(texts.select("id").distinct(), "id").orderBy(draw, "id").limit(max_examples)
     examples = texts.join(F.broadcast(chosen), "id").select(draw.alias("draw"), "mark", pooled("data").alias("inputs"))
     table = examples.distinct().orderBy("draw", "inputs").limit(max_examples).toArrow()
-    return to_matrix(table["inputs"]), table["mark"].to_numpy()
+    shared.destroy()
+    return to_matrix(table["inputs"], np.float32), table["mark"].to_numpy()
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -82,6 +84,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     Null, empty and blank texts all get the score of a document without words.
     """
     shared = broadcast_model(docs.sparkSession, model)
+    release_freed_memory()
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

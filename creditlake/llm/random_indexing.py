@@ -37,8 +37,8 @@ class IndexVectors:
 
     def __init__(self, buckets: int, dimensions: int, seed: int):
         self.buckets, self.dimensions = buckets, dimensions
-        shuffled = np.random.default_rng(seed).random((buckets, dimensions), np.float32).argsort(axis=1)
-        self._places = np.ascontiguousarray(shuffled[:, :_NON_ZEROS].T, np.int16)
+        in_order = np.tile(np.arange(dimensions, dtype=np.int16), (buckets, 1))
+        self._places = np.random.default_rng(seed).permuted(in_order, axis=1)[:, :_NON_ZEROS].T.copy()
 
     def add_to(self, sums: np.ndarray, rows: np.ndarray, words: np.ndarray) -> None:
         """Add the index vector of each word to the matching row of `sums`."""
@@ -47,13 +47,13 @@ class IndexVectors:
             np.add.at(cells, row_starts + places[words], sums.dtype.type(-1 if number % 2 else 1))
 
     def dense(self) -> np.ndarray:
-        vectors, every = np.zeros((self.buckets, self.dimensions), np.float32), np.arange(self.buckets)
+        vectors, every = np.zeros((self.buckets, self.dimensions), np.int8), np.arange(self.buckets)
         self.add_to(vectors, every, every)
         return vectors
 
 
 def context_vectors(docs: DataFrame, index: IndexVectors, text: str = "text") -> np.ndarray:
-    """The exact sums over every pair of neighbouring words. Each task sends at most one row per bucket."""
+    """The sums over every pair of neighbouring words, added exactly. Each task sends at most one row per bucket."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((index.buckets, index.dimensions), np.int64)
@@ -68,11 +68,12 @@ def context_vectors(docs: DataFrame, index: IndexVectors, text: str = "text") ->
         yield pa.record_batch({"bucket": seen, "sums": from_matrix(sums[seen])})
 
     partial = docs.select(text_bytes(text).alias("data")).mapInArrow(accumulate, "bucket long, sums array<long>")
-    by_dimension = ", ".join(f"sum(sums[{dimension}])" for dimension in range(index.dimensions))
+    by_dimension = ", ".join(f"float(sum(sums[{dimension}]))" for dimension in range(index.dimensions))
     totals = partial.groupBy("bucket").agg(F.expr(f"array({by_dimension})").alias("sums")).toArrow()
-    vectors = np.zeros((index.buckets, index.dimensions), np.int64)
-    if totals.num_rows:
-        vectors[totals["bucket"].to_numpy()] = to_matrix(totals["sums"], np.int64)
+    vectors = np.zeros((index.buckets, index.dimensions), np.float32)
+    for some in totals.to_batches():
+        if some.num_rows:
+            vectors[some["bucket"].to_numpy()] = to_matrix(some["sums"], np.float32)
     return vectors
 
 
@@ -80,8 +81,8 @@ class WordVectors:
     """A word's vector is its context vector at unit length, followed by the index vector of its shape."""
 
     def __init__(self, index: IndexVectors, contexts: np.ndarray):
-        self._contexts = (contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)).astype(np.float32)
-        self._shapes = index.dense().astype(np.int8)
+        self._contexts = contexts / np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
+        self._shapes = index.dense()
         self.pooled_size = 2 * index.dimensions + 4
 
     def pool(self, texts: pa.Array) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.columns import column
-from creditlake.llm.batches import broadcast_model, portions, text_portions
+from creditlake.llm.batches import broadcast_model, portions, release_freed_memory, text_portions
 from creditlake.llm.encoders import AutomatonEncoder
 from creditlake.llm.rows import packed, text_bytes, unpacked
 
@@ -21,6 +21,7 @@ class BytePairCodec:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         self._encoder = broadcast_model(spark, AutomatonEncoder(tokenizer_file))
+        release_freed_memory()
 
     def encode(self, docs: DataFrame, text: str = "text", ids: str = "token_ids") -> DataFrame:
         """Add the ids of each whole text. Null and empty texts have none; every row, repeated or not, is kept."""
