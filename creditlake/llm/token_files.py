@@ -24,7 +24,7 @@ from creditlake.llm.encoders import Encoder
 from creditlake.llm.huffman import HuffmanCode, code_lengths
 from creditlake.llm.rows import text_bytes
 from creditlake.operators.joins import lookup
-from creditlake.storage import checkpointed, stored
+from creditlake.storage import checkpointed, temporary_tables
 
 BLOCK_TEXT_BYTES = 2 << 20
 
@@ -52,12 +52,12 @@ def write_token_files(
     texts = docs.select(column(id_column).alias("doc_id"), text_bytes(text).alias("data"))
     order = "doc_id", F.xxhash64("data")
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    plain = stored(_plain_blocks(in_order, broadcast_model(spark, encoder), end_id, id_type, block_text_bytes))
-
-    lengths = code_lengths(_id_counts(plain, symbols, id_type), longest_code)
-    coded = _coded_blocks(_with_stream_offsets(plain), HuffmanCode(lengths, checkpoint_ids), id_type)
-    parts = coded.repartition("part").sortWithinPartitions("part", "start")
-    parts.write.partitionBy("part").parquet(f"{path}/blocks", compression="none")
+    with temporary_tables(spark) as store:
+        plain = store(_plain_blocks(in_order, broadcast_model(spark, encoder), end_id, id_type, block_text_bytes))
+        lengths = code_lengths(_id_counts(plain, symbols, id_type), longest_code)
+        coded = _coded_blocks(_with_stream_offsets(plain), HuffmanCode(lengths, checkpoint_ids), id_type)
+        parts = coded.repartition("part").sortWithinPartitions("part", "start")
+        parts.write.partitionBy("part").parquet(f"{path}/blocks", compression="none")
     header = {"lengths": lengths.tobytes(), "checkpoint_ids": checkpoint_ids, "block_schema": coded.schema.toDDL()}
     one_row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in header.items()))
     one_row.write.parquet(f"{path}/code")
