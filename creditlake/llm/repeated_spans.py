@@ -51,9 +51,9 @@ def remove_repeated_spans(
         raise ValueError("a window holds at least one byte")
     key = document_key(id_column, text)
     texts = docs.select(key.alias("key"), text_bytes(text).alias("data"), F.lit(1).cast("long").alias("copies"))
-    anchor_lengths = sorted({max(window // 6, 1), window - window // 12, window})
-    found = _repeats(texts.filter(F.length("data") >= window), window, anchor_lengths, block_bytes)
-    spans = found.groupBy("key").agg(let(F.sort_array(F.collect_set(F.struct("start", "end"))), _merged).alias("spans"))
+    # Each anchor leaves a window about a seventh of the freedom that the one before did.
+    anchor_lengths = sorted({max(window // 6, 1), window - window // 8, window - window // 56, window})
+    spans = _repeats(texts.filter(F.length("data") >= window), window, anchor_lengths, block_bytes)
     removed = F.coalesce("spans", F.array())
     return unpacked(
         packed(docs, key=key).join(spans, "key", "left"),
@@ -63,7 +63,7 @@ def remove_repeated_spans(
 
 
 def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], block_bytes: int) -> DataFrame:
-    """From `(key, data, copies)` to `(key, start, end)`: the bytes under each run of repeated windows."""
+    """From `(key, data, copies)` to `(key, spans)`: the maximal runs of bytes that lie in repeated windows."""
     anchor_bytes, *longer_anchors = anchor_lengths
     occurrences = stored(_with_recurring_anchor(stored(_cut(texts, window, anchor_bytes))))
     stretches = stored(_distinct_stretches(occurrences, texts))
@@ -74,12 +74,11 @@ def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], block
     else:
         marked, fits = lookup(stretches, crowded, ["anchor"]), F.col("anchor_size").isNull()
         as_texts = marked.filter(~fits).select(F.col("digest").alias("key"), "data", "copies")
-        runs = _search_blocks(marked.filter(fits), window, block_bytes).unionByName(
-            _repeats(as_texts, window, longer_anchors, block_bytes).withColumnRenamed("key", "digest")
-        )
-    return spread_join(occurrences.select("key", "offset", "digest"), runs, "digest", "key").select(
-        "key", (F.col("offset") + F.col("start")).alias("start"), (F.col("offset") + F.col("end")).alias("end")
-    )
+        finer = _repeats(as_texts, window, longer_anchors, block_bytes).select("key", F.inline("spans"))
+        runs = _search_blocks(marked.filter(fits), window, block_bytes).union(finer)
+    found = spread_join(occurrences.select("key", "offset", "digest"), runs, "digest", "key")
+    in_text = F.struct(*((F.col("offset") + F.col(bound)).alias(bound) for bound in ("start", "end")))
+    return stored(found.groupBy("key").agg(let(F.sort_array(F.collect_set(in_text)), _merged).alias("spans")))
 
 
 def _cut(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -139,7 +138,8 @@ def _distinct_stretches(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     with_bytes = F.transform(
         "all", lambda one: one.withField("data", F.substring("data", one["offset"] + 1, one["size"]))
     )
-    return texts.select("key", "data").join(wanted, "key").select(F.inline(with_bytes)).drop("offset")
+    # Joined from storage and not straight from an aggregate, so that Spark can split a much repeated row's key.
+    return texts.select("key", "data").join(stored(wanted), "key").select(F.inline(with_bytes)).drop("offset")
 
 
 def _search_blocks(stretches: DataFrame, window: int, block_bytes: int) -> DataFrame:
