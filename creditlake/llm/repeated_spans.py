@@ -28,7 +28,7 @@ from creditlake.llm.stretches import cut_stretches
 from creditlake.llm.suffix_array import common_prefixes, suffix_array
 from creditlake.operators.joins import lookup
 from creditlake.session import shuffle_partitions
-from creditlake.storage import checkpointed, stored
+from creditlake.storage import stored, temporary_tables
 
 BLOCK_BYTES = 256 << 10
 _CUT_BYTES = 1 << 20
@@ -65,20 +65,22 @@ def remove_repeated_spans(
 def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], block_bytes: int) -> DataFrame:
     """From `(key, data, copies)` to `(key, spans)`: the maximal runs of bytes that lie in repeated windows."""
     anchor_bytes, *longer_anchors = anchor_lengths
-    occurrences = stored(_with_recurring_anchor(stored(_cut(texts, window, anchor_bytes))))
-    stretches = stored(_distinct_stretches(occurrences, texts))
-    sizes = stretches.groupBy("anchor").agg(F.sum("size").alias("anchor_size"))
-    crowded = checkpointed(sizes.filter(F.col("anchor_size") > block_bytes))
-    if not longer_anchors or crowded.isEmpty():
-        runs = _search_blocks(stretches, window, block_bytes)
-    else:
-        marked, fits = lookup(stretches, crowded, ["anchor"]), F.col("anchor_size").isNull()
-        as_texts = marked.filter(~fits).select(F.col("digest").alias("key"), "data", "copies")
-        finer = _repeats(as_texts, window, longer_anchors, block_bytes).select("key", F.inline("spans"))
-        runs = _search_blocks(marked.filter(fits), window, block_bytes).union(finer)
-    found = spread_join(occurrences.select("key", "offset", "digest"), runs, "digest", "key")
-    in_text = F.struct(*((F.col("offset") + F.col(bound)).alias(bound) for bound in ("start", "end")))
-    return stored(found.groupBy("key").agg(let(F.sort_array(F.collect_set(in_text)), _merged).alias("spans")))
+    with temporary_tables(texts.sparkSession) as store:
+        occurrences = store(_with_recurring_anchor(store(_cut(texts, window, anchor_bytes))))
+        # Texts are only ever joined to stored tables, which lets Spark split the key of a much repeated row.
+        stretches = store(_with_bytes(store(_distinct_stretches(occurrences)), texts))
+        sizes = stretches.groupBy("anchor").agg(F.sum("size").alias("anchor_size"))
+        crowded = store(sizes.filter(F.col("anchor_size") > block_bytes))
+        if not longer_anchors or crowded.isEmpty():
+            runs = _search_blocks(stretches, window, block_bytes)
+        else:
+            marked, fits = lookup(stretches, crowded, ["anchor"]), F.col("anchor_size").isNull()
+            as_texts = marked.filter(~fits).select(F.col("digest").alias("key"), "data", "copies")
+            finer = _repeats(as_texts, window, longer_anchors, block_bytes).select("key", F.inline("spans"))
+            runs = _search_blocks(marked.filter(fits), window, block_bytes).union(finer)
+        found = spread_join(occurrences.select("key", "offset", "digest"), runs, "digest", "key")
+        in_text = F.struct(*((F.col("offset") + F.col(bound)).alias(bound) for bound in ("start", "end")))
+        return stored(found.groupBy("key").agg(let(F.sort_array(F.collect_set(in_text)), _merged).alias("spans")))
 
 
 def _cut(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -127,19 +129,21 @@ def _with_recurring_anchor(stretches: DataFrame) -> DataFrame:
     return salted.join(recurring, ["anchor", "salt"], "semi").drop("salt", "periodic")
 
 
-def _distinct_stretches(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each different stretch with its number of copies, and its bytes from one of the texts that hold it."""
-    wanted = (
+def _distinct_stretches(occurrences: DataFrame) -> DataFrame:
+    """Each different stretch with its number of copies, listed under one of the texts that hold it."""
+    return (
         occurrences.groupBy("digest", "anchor", "size")
         .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "offset")).alias("first"))
         .groupBy(F.col("first.key").alias("key"))
         .agg(F.sort_array(F.collect_list(F.struct("first.offset", "size", "digest", "anchor", "copies"))).alias("all"))
     )
+
+
+def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     with_bytes = F.transform(
         "all", lambda one: one.withField("data", F.substring("data", one["offset"] + 1, one["size"]))
     )
-    # Joined from storage and not straight from an aggregate, so that Spark can split a much repeated row's key.
-    return texts.select("key", "data").join(stored(wanted), "key").select(F.inline(with_bytes)).drop("offset")
+    return texts.select("key", "data").join(wanted, "key").select(F.inline(with_bytes)).drop("offset")
 
 
 def _search_blocks(stretches: DataFrame, window: int, block_bytes: int) -> DataFrame:
