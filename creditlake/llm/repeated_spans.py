@@ -67,8 +67,7 @@ def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], block
     anchor_bytes, *longer_anchors = anchor_lengths
     with temporary_tables(texts.sparkSession) as store:
         occurrences = store(_with_recurring_anchor(store(_cut(texts, window, anchor_bytes))))
-        # Texts are only ever joined to stored tables, which lets Spark split the key of a much repeated row.
-        stretches = store(_with_bytes(store(_distinct_stretches(occurrences)), texts))
+        stretches = store(_with_bytes(_distinct_stretches(occurrences), texts))
         sizes = stretches.groupBy("anchor").agg(F.sum("size").alias("anchor_size"))
         crowded = store(sizes.filter(F.col("anchor_size") > block_bytes))
         if not longer_anchors or crowded.isEmpty():
@@ -143,7 +142,8 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     with_bytes = F.transform(
         "all", lambda one: one.withField("data", F.substring("data", one["offset"] + 1, one["size"]))
     )
-    return texts.select("key", "data").join(wanted, "key").select(F.inline(with_bytes)).drop("offset")
+    without_repeated_rows = texts.select("key", "data").dropDuplicates(["key"])
+    return without_repeated_rows.join(wanted, "key").select(F.inline(with_bytes)).drop("offset")
 
 
 def _search_blocks(stretches: DataFrame, window: int, block_bytes: int) -> DataFrame:
@@ -164,8 +164,6 @@ def _search_blocks(stretches: DataFrame, window: int, block_bytes: int) -> DataF
 
 
 def _search_block(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    # Each of several repeated rows delivers the stretch, whose `copies` already counts them all.
-    block = block.take(np.unique(block["digest"].dictionary_encode().indices.to_numpy(), return_index=True)[1])
     data, offsets = flat_bytes(block["data"])
     windows = np.diff(offsets) - window + 1
     # A suffix whose first window would run into the next stretch counts as no copy at all.

@@ -84,7 +84,7 @@ def test_odd_documents_lose_exactly_their_repeated_windows(spark):
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_a_passage_that_most_documents_share_is_spread_over_small_blocks(spark, monkeypatch):
+def test_a_passage_or_a_row_that_is_everywhere_still_gives_small_blocks(spark, monkeypatch):
     search_block = module._search_block
 
     def search_small_block(block, window):
@@ -96,7 +96,7 @@ def test_a_passage_that_most_documents_share_is_spread_over_small_blocks(spark,
     passage = prose(rng, 12)
     texts = [prose(rng, rng.randint(0, 9)) + passage[rng.randint(0, 30) :] + prose(rng, 6) for _ in range(900)]
     texts += ["".join(rng.choices("aab", k=rng.randint(1, 9))) * rng.randint(1, 30) for _ in range(60)]
-    assert_equals_brute_force(spark, list(enumerate(texts)), 36, block_bytes=600)
+    assert_equals_brute_force(spark, [*enumerate(texts), *[(-1, prose(rng, 30))] * 500], 36, block_bytes=600)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "abca"), (2, "cd")]], ids=["no rows", "one-byte window"])
