@@ -1,11 +1,8 @@
 """Reading and writing headed CSV files, plain or compressed, without changing a character of their text."""
 
 import csv
-from collections.abc import Iterator, Mapping, Sequence
-from decimal import Decimal
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from creditlake.errors import SchemaError
 from creditlake.functions.columns import quoted
 from creditlake.functions.csv_text import MISSING_MARKERS, split_fields
+from creditlake.sources.csv_types import with_inferred_types
 from creditlake.sources.listing import delivered_files
 from creditlake.sources.unpack import PIECE_BYTES, piece_size, unpack
 from creditlake.storage import new_shared_folder
@@ -32,9 +30,6 @@ DIALECT = {
 _RAGGED = "_ragged_record"
 _CHECKED_READING = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _RAGGED}
 _MARKERS_SQL = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-_TYPES_BY_WIDTH = ("long", "double", "string")
-_INTEGER = r"^[+-]?\d+$"
-_NUMBER = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity))$"
 
 
 def read_csv(
@@ -71,16 +66,15 @@ def read_pieces(
 
     A short record is padded with nulls. A record with surplus fields, or a file with another header
     than the first, fails the read, since either would put values into the wrong columns. If types must be
-    inferred, the fields wait as Parquet in `scratch_dir`, so that the CSV is still parsed only once.
+    inferred, the fields wait in `scratch_dir`, so that the CSV is still parsed only once.
     """
-    header, types = _header(spark, path), dict(declared or {})
+    header, declared = _header(spark, path), declared or {}
     fields = _fields(spark, path, header, multi_line)
-    if undeclared := [place for place, name in enumerate(header) if name not in types]:
-        fields.write.parquet(scratch_dir)
-        fields = spark.read.schema(fields.schema).parquet(scratch_dir)
-        inferred = _inferred_types(fields.select(*(fields.columns[place] for place in undeclared)))
-        types |= {header[place]: data_type for place, data_type in zip(undeclared, inferred)}
-    return fields.selectExpr(*(_typed(field, types[name]) for field, name in zip(fields.columns, header))).toDF(*header)
+    types = {field: declared.get(name) for field, name in zip(fields.columns, header)}
+    if undeclared := [field for field, data_type in types.items() if data_type is None]:
+        fields = with_inferred_types(fields, undeclared, scratch_dir)
+    values = (_typed(field, data_type) if data_type else field for field, data_type in types.items())
+    return fields.selectExpr(*values).toDF(*header)
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
@@ -107,38 +101,6 @@ def _fields(spark: SparkSession, path: str, header: Sequence[str], multi_line: b
     return records.toDF(*(f"field_{place}" for place in range(len(header))))
 
 
-def _inferred_types(fields: DataFrame) -> list[str]:
-    """The narrowest of long, double and string that holds every value of each text column.
-
-    Integers with a gap are double, and so is a column without any value. Dates stay text. Only the distinct
-    values of a batch are examined, and a task stops examining a column once it has proved to be text.
-    """
-    long, double, string = range(len(_TYPES_BY_WIDTH))
-
-    def width(column: pa.Array) -> int:
-        values = column.unique()
-        present = values.drop_null()
-        present = present.filter(pc.invert(pc.is_in(present, pa.array(MISSING_MARKERS, column.type))))
-        if pc.match_substring_regex(present, _NUMBER).false_count:
-            return string
-        if len(present) < len(values) or pc.match_substring_regex(present, _INTEGER).false_count:
-            return double
-        lengthy = present.filter(pc.greater(pc.binary_length(present), 18)).to_pylist()
-        return long if all(-(2**63) <= Decimal(digits) < 2**63 for digits in lengthy) else double
-
-    def widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, int] = {}
-        for batch in batches:
-            for place, column in enumerate(batch.columns):
-                if found.get(place) != string:
-                    found[place] = max(found.get(place, long), width(column))
-        if found:
-            yield pa.record_batch({"place": list(found), "width": list(found.values())})
-
-    widest = dict(fields.mapInArrow(widths, "place long, width long").groupBy("place").max("width").collect())
-    return [_TYPES_BY_WIDTH[widest.get(place, double)] for place in range(len(fields.columns))]
-
-
 def _typed(field: str, data_type: str) -> str:
     fail = f"raise_error(concat('not a {data_type}: ', {field}))"
     value = field if data_type == "string" else f"coalesce(try_cast({field} AS {data_type}), {fail})"

@@ -137,6 +137,13 @@ def test_types_and_values_equal_those_of_pandas(spark, tmp_path):
     assert_rows(table, expected.astype(object).where(expected.notna(), None).itertuples(index=False))
 
 
+def test_every_spelling_of_a_number_is_read_and_one_late_value_widens_a_column(spark, tmp_path):
+    reals = ["+1e3", ".5", "5.", "-Infinity", "+INF", "1e999", "1e-999", str(2**63)]
+    lines = ["whole,real,late", *(f"+007,{real},1" for real in reals), *["-0,0,1"] * 25_000, "1,0,x"]
+    table = read_csv(spark, written(tmp_path / "numbers.csv", "\n".join(lines).encode())).distinct()
+    assert_rows(table, {*((7, float(real), "1") for real in reals), (0, 0.0, "1"), (1, 0.0, "x")})
+
+
 def test_short_records_are_padded_and_a_byte_order_mark_is_skipped(spark, tmp_path):
     table = read_csv(spark, written(tmp_path / "t.csv", "﻿id,amount\n1,2\n\nEnd of export\n".encode()))
     assert table.columns == ["id", "amount"]
