@@ -55,8 +55,9 @@ def remove_repeated_spans(
     anchor_lengths = sorted({max(window // 6, 1), window - window // 8, window - window // 56, window})
     spans = _repeats(texts.filter(F.length("data") >= window), window, anchor_lengths, block_bytes)
     removed = F.coalesce("spans", F.array())
+    # Spans grow with the corpus and are many times their stored size in memory, so they are never broadcast.
     return unpacked(
-        packed(docs, key=key).join(spans, "key", "left"),
+        packed(docs, key=key).join(spans.hint("shuffle_hash"), "key", "left"),
         removed_spans=removed,
         kept=let(text_bytes(F.col("row")[text]), lambda data: _outside(data, removed)),
     )
