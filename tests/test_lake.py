@@ -13,7 +13,7 @@ from creditlake.sources.exports import export
 from creditlake.sources.keyed import KeyedTable
 from creditlake.sources.lake import Lake
 from creditlake.sources.manifests import audit_files, stage_manifest
-from creditlake.storage import shared_folder
+from creditlake.storage import shared_folder, stored, temporary_tables
 from tests.support import assert_rows, local_path
 
 
@@ -49,6 +49,14 @@ def test_a_split_sends_unknowns_aside_and_writes_an_empty_side(spark, lake):
     assert {name: Lake(spark, lake.root).read(name).count() for name in staged} == staged
 
 
+def test_temporary_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with temporary_tables(spark) as store:
+        step = store(spark.range(3))
+        result = stored(step)
+    assert not any(local_path(file).exists() for file in step.inputFiles())
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, folder):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
