@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.columns import ColumnOrName, column
 from creditlake.llm.rows import document_key, packed, unpacked
+from creditlake.operators.joins import lookup
 from creditlake.operators.ordering import with_running_total
-from creditlake.storage import checkpointed
+from creditlake.storage import checkpointed, stored
+
+MAX_ROWS_PER_KEY = 1000
 
 
 def assign_shards(
@@ -35,7 +38,8 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     identity = document_key(id_column, text)
     key = F.struct(column(source).alias("source"), F.xxhash64(F.lit(seed), identity).alias("draw"), identity)
-    rows = packed(docs, key=key).withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+    rows = _with_few_rows_per_key(packed(docs, key=key, draw=key["draw"]))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
 
     keys = checkpointed(rows.select("key.source", "key", "copy"))
     ranked = with_running_total(keys, ["source"], ["key", "copy"], F.lit(1))
@@ -48,8 +52,23 @@ def assign_shards(
         F.expr(f"(before - {larger}) div {max(size, 1)}")
     )
     slot = F.col("before") - shard * size - F.least(shard, F.lit(larger))
-    places = sequence.select("key", "copy", shard.cast("int").alias("shard"), slot.alias("slot"))
-    return unpacked(rows.join(places, ["key", "copy"]), shard=F.col("shard"), slot=F.col("slot"))
+    # One row per key, so that the join can use the partitioning that numbering the copies left behind.
+    places = sequence.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct(shard.cast("int").alias("shard"), slot.alias("slot")))).alias("places")
+    )
+    place = F.element_at("places", F.col("copy"))
+    return unpacked(rows.join(places, "key"), shard=place["shard"], slot=place["slot"])
+
+
+def _with_few_rows_per_key(rows: DataFrame) -> DataFrame:
+    """Give each copy of a much repeated row a key of its own. Those rows are stored, which fixes their keys."""
+    hot = checkpointed(rows.groupBy("draw").count().filter(F.col("count") > MAX_ROWS_PER_KEY))
+    if hot.isEmpty():
+        return rows
+    marked, is_hot, key = lookup(rows, hot, ["draw"]), F.col("count").isNotNull(), F.col("key")
+    apart = stored(marked.filter(is_hot).withColumn("serial", F.monotonically_increasing_id()))
+    together = marked.filter(~is_hot).withColumn("serial", F.lit(0))
+    return together.unionByName(apart).withColumn("key", key.withField("serial", F.col("serial")))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -5,9 +5,11 @@ from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from creditlake.llm.sharding import assign_shards, write_shards
 from tests.llm.support import collect_keeping_extras, documents
+from tests.support import physical_plan
 
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["hot"] * 11 + ["a"] * 5 + ["b"] * 3 + [None]
@@ -28,7 +30,7 @@ def test_shards_cut_one_evenly_interleaved_sequence(spark, tmp_path):
     assert sorted(row[-2:] for row in rows) == [(shard, slot) for shard in range(7) for slot in range(sizes[shard])]
 
     counts = Counter(source for _, _, source in ROWS)
-    spaced = sorted((Fraction(2 * rank + 1, count), name or "") for name, count in counts.items() for rank in range(count))
+    spaced = sorted((Fraction(2 * rank + 1, n), name or "") for name, n in counts.items() for rank in range(n))
     assert [source or "" for _, _, source in sequence(rows)] == [source for _, source in spaced]
     for (shard, source), count in Counter((row.shard, row.source) for row in rows).items():
         assert abs(count - sizes[shard] * counts[source] / len(ROWS)) < 2
@@ -39,6 +41,32 @@ def test_shards_cut_one_evenly_interleaved_sequence(spark, tmp_path):
     assert [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()] == list(range(62))
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_the_copies_of_a_row_that_fills_the_table_are_placed_by_many_tasks(spark):
+    docs = spark.range(4_000, numPartitions=8).selectExpr("greatest(id, 3900) AS doc_id", "'same' text", "'a' source")
+    rows = assign_shards(docs, shards=4).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.shard, row.slot) for row in rows) == [divmod(place, 1_000) for place in range(4_000)]
+    assert max(Counter(row.task for row in rows).values()) < 2_000
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_rows_keep_their_places_after_shuffle_output_is_lost(spark):
+    sharded = assign_shards(documents(spark, ROWS, SCHEMA).repartition(5), shards=3)
+    before = sequence(sharded.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sequence(sharded.collect()) == before
+
+
+def test_texts_are_shuffled_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(assign_shards(documents(spark, ROWS, SCHEMA), shards=2))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan[: plan.index("Scan ExistingRDD[doc_id")].count("Exchange") == 1
+
+
 def test_only_the_seed_changes_the_order(spark):
     def order(rows, seed):
         return sequence(assign_shards(documents(spark, rows, SCHEMA), 3, seed=seed).collect())
