@@ -36,6 +36,28 @@ _DATE_FORMATS = {
 # The 73,049 days of the years 1900 to 2099, as two factors.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 
+# Neither a year nor a number before four dashed groups opens a card: taken for one, it would hide the real card.
+_NOT_BEFORE_A_CARD = r"(?!20[0-9]{2}[ -]|[0-9]{4} [0-9]{4}(?:-[0-9]{4}){3})"
+
+# European countries by the length of their IBANs, as registered under ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG DE GB GE IE ME RS VA",
+    23: "GI",
+    24: "AD CZ ES MD RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+
 # What announces a credential: the prefix of a cloud access key, or a setting's name.
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
 _ACCESS_KEY_PREFIX = "(?:AKIA|ASIA)"
@@ -72,10 +94,10 @@ def _with_luhn_digit(numbers: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """Valid by its Luhn digit. The first digit, which names the network, stays."""
+    """Valid by its Luhn digit. The first two digits, which name the network, stay."""
 
     def pseudonym(body: Column) -> Column:
-        permuted = let(_permute_after(1, body, cipher), _with_luhn_digit)
+        permuted = let(_permute_after(2, body, cipher), _with_luhn_digit)
         return F.when(_with_luhn_digit(body) == _digits(value), _with_digits(value, permuted))
 
     return let(_digits(F.left(value, F.length(value) - 1)), pseudonym)
@@ -180,6 +202,19 @@ def _alone(*shapes: str) -> str:
     return f"{_BEFORE}(?:{'|'.join(shapes)}){_AFTER}"
 
 
+def _grouped_iban() -> str:
+    """An IBAN in groups of four. Where its country's length is known, it ends there and not after the next number."""
+
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last_group = f" [0-9A-Z]{{{rest}}}" if rest else ""
+        return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: [0-9A-Z]{{4}}){{{groups}}}{last_group}"
+
+    listed = "|".join(of_length(*entry) for entry in _IBAN_COUNTRIES.items())
+    unlisted = r"[A-Z]{2}[0-9]{2} [0-9A-Z]{4}(?: [0-9][0-9A-Z]{3}){1,6}(?: [0-9]{1,3})?"
+    return f"(?=[A-Z]{{2}}[0-9])(?:{listed}|{unlisted})"
+
+
 # Where candidates of several kinds start at one place, the first kind listed has it.
 KINDS = {
     "email": Kind(
@@ -188,10 +223,11 @@ KINDS = {
     "credential": Kind(
         rf"{_BEFORE}(?:{_ACCESS_KEY_PREFIX}[0-9A-Z]{{16}}{_AFTER}|{_SECRET_LABEL}[0-9A-Za-z_+/-]{{8,}}+)", _credential
     ),
-    "iban": Kind(
-        _alone(r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}| [0-9A-Z]{4}(?: [0-9][0-9A-Z]{3}){1,6}(?: [0-9]{1,3})?)"), _iban
+    "iban": Kind(_alone(r"[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}", _grouped_iban()), _iban),
+    "card": Kind(
+        _alone(_NOT_BEFORE_A_CARD + r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"),
+        _card,
     ),
-    "card": Kind(_alone(r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"), _card),
     "social_security_number": Kind(_alone(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), _social_security_number),
     "phone": Kind(
         _alone(
