@@ -4,6 +4,9 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of Parque
 the stage before it kept. All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,10 @@ from creditlake.llm.quality import filter_by_quality
 from creditlake.llm.rows import packed, unpacked
 from creditlake.llm.simhash import drop_near_duplicates
 from creditlake.llm.tokenization import BytePairCodec
+from creditlake.session import build_session
+from creditlake.sources.lake import Lake
 from creditlake.sources.tables import read_table
-from creditlake.storage import stored
+from creditlake.storage import Storage, new_shared_folder, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +69,41 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written under `spark.checkpoint.dir` and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply the stages to `documents`. Each result is written under `spark.checkpoint.dir` and read again.
+
+    A result is removed as soon as the next is written, so the run never holds more than two of them.
+    """
+    folder = new_shared_folder(spark)
+    storage, docs = Storage(spark, folder), read_table(spark, sf_dir, "documents")
+    for place, (_, stage) in enumerate(STAGES):
+        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{place}")
+        if place:
+            storage.remove(f"{folder}/{place - 1}")
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result in `output_dir` under the stage's name, and return them all.
+
+    A result appears only when it is complete. Given the same folder again, the run goes on from the first stage
+    that has none; use a new folder for other documents or settings.
+    """
+    lake, docs = Lake(spark, output_dir), read_table(spark, sf_dir, "documents")
+    results, finished = {}, True
+    for name, stage in STAGES:
+        finished = finished and lake.exists(name)
+        docs = results[name] = lake.read(name) if finished else lake.write(name, stage(spark, docs, sf_dir))
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mixture.")
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results; give it again to resume")
+    args = parser.parse_args(argv)
+    for name, result in run_resumably(build_session(), args.tables, args.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
