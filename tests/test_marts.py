@@ -9,15 +9,92 @@ from pyspark.sql import functions as F
 from creditlake.errors import ReconciliationError
 from creditlake.operators import dimensions
 from creditlake.operators.dimensions import Star, time_dimension
-from creditlake.operators.marts import LOAN_DIMENSIONS
+from creditlake.operators.marts import (
+    HISTORY_MEASURES,
+    LOAN_DIMENSIONS,
+    credit_history_report,
+    credit_history_star,
+    loan_star,
+    loan_view,
+)
 from creditlake.plans import marts, refresh
 from creditlake.plans.loan_history import merge_snapshots
 from creditlake.sources.lake import Lake, Release
-from tests.support import assert_rows
+from creditlake.sources.tables import read_table
+from tests.support import assert_rows, table
 
 SNAPSHOTS = "loan_id string, snapshot_date date, loaded_at timestamp_ntz, loan_status string, grade string"
 
 
+@pytest.fixture
+def source(spark, sample_tables):
+    """Builds a source table from some of its columns; the others are null."""
+
+    def build(name, **columns):
+        no_rows = read_table(spark, sample_tables, name).limit(0)
+        return no_rows.unionByName(table(spark, **columns), allowMissingColumns=True)
+
+    return build
+
+
+def test_the_loan_star_holds_every_loan_and_collections_only_the_bad_ones(source):
+    loans = source(
+        "accepted_loans",
+        id=["1", "2", "3", "4"],
+        loan_status=["Defaulted", "Written off", "Repaid", None],
+        issue_d=["Nov-2015", "Jan-2016", "jan-2016", None],
+        addr_state=["QA", "QA", "QA", None],
+        zip_code=["005xx", "005xx", None, None],
+        total_pymnt=[10.0, None, 330.0, 0.0],
+        recoveries=[50.0, None, 7.0, None],
+        collection_recovery_fee=[8.0, 2.0, None, None],
+    )
+    star = loan_star(loans)
+    assert [fact.count() for fact in star.facts.values()] == [4, 4, 2] and star.unresolved_keys().isEmpty()
+    assert_rows(star.dimensions["dim_geography"].drop("geography_key"), [("QA", "005xx"), ("QA", None), (None, None)])
+    assert_rows(star.dimensions["dim_month"].select("month_key"), [(201511,), (201512,), (201601,), (-1,)])
+    assert_rows(
+        loan_view(star).select("id", "month_key", "addr_state", "zip_code", "total_pymnt", "net_recovered"),
+        [
+            ("1", 201511, "QA", "005xx", 10.0, 42.0),
+            ("2", 201601, "QA", "005xx", None, -2.0),
+            ("3", -1, "QA", None, 330.0, None),
+            ("4", -1, None, None, 0.0, None),
+        ],
+    )
+
+
+def test_the_history_star_keeps_repeats_and_sends_orphans_to_the_unknown_customer(source):
+    columns = {
+        "application_train": {"sk_id_curr": [1, 2], "income_type": ["Working", None], "amt_credit": [100.0, None]},
+        "bureau": {"sk_id_bureau": [10, 11], "sk_id_curr": [1, 9], "amt_credit_sum": [40.0, 5.0]},
+        "bureau_balance": {"sk_id_bureau": [10, 10, 10, 11, 12], "status": ["1", "5", "9", "2", "C"]},
+        "previous_application": {"sk_id_curr": [2, 2], "amt_credit": [30.0, -10.0]},
+        "installments_payments": {"sk_id_curr": [1, 1, 9], "amt_payment": [7.5, 7.5, None]},
+        "credit_card_balance": {"sk_id_curr": [9], "amt_balance": [12.0]},
+        "pos_cash_balance": {"sk_id_curr": [1, 2], "cnt_instalment_future": [3.0, 4.0]},
+    }
+    star = credit_history_star({name: source(name, **columns[name]) for name in HISTORY_MEASURES})
+    assert star.dimensions["dim_customer"].count() == 3 and star.unresolved_keys().isEmpty()
+    assert_rows(
+        credit_history_report(star),
+        [
+            ("application_train", True, "Working", 1, 100.0),
+            ("application_train", True, None, 1, 0.0),
+            ("bureau", True, "Working", 1, 40.0),
+            ("bureau", False, None, 1, 5.0),
+            ("bureau_balance", True, "Working", 3, 2.0),
+            ("bureau_balance", False, None, 2, 1.0),
+            ("previous_application", True, None, 2, 20.0),
+            ("installments_payments", True, "Working", 2, 15.0),
+            ("installments_payments", False, None, 1, 0.0),
+            ("credit_card_balance", False, None, 1, 12.0),
+            ("pos_cash_balance", True, "Working", 1, 3.0),
+            ("pos_cash_balance", True, None, 1, 4.0),
+        ],
+    )
+
+
 def test_dimension_keys_stand_for_their_attributes_on_every_run(spark, rough_tables):
     loans = marts.loan_star(spark, rough_tables).collect()
     for dimension in LOAN_DIMENSIONS.values():
