@@ -28,7 +28,9 @@ def build_manifest(release: Release, tables: Sequence[str]) -> DataFrame:
     partly_replaced = [lake.path(table) for table in tables if table not in staged and lake.exists(table)]
     scan = lake.spark.read.load([*staged.values(), *partly_replaced], "parquet", "unread int", recursiveFileLookup=True)
     files = files_of(scan)
-    counts = scan.groupBy(F.col("_metadata.file_path").alias("uri")).count().withColumn("path", decoded_path("uri"))
+    # Unless the counts are stored, Spark pushes the filter on paths into the scan and decodes a path for every row.
+    counts = release.materialised(scan.groupBy(F.col("_metadata.file_path").alias("uri")).count())
+    counts = counts.withColumn("path", decoded_path("uri"))
     entries = union_all([files.paths, counts]).groupBy("path").agg(sum_or_zero("count").alias("rows"))
     staying = entries.filter(~any_of(path.startswith(f"{lake.path(name)}/") for name in staged))
 
