@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from creditlake.sources import manifests
+from creditlake.sources import ingestion, manifests
 from creditlake.sources.listing import decoded_path
 from tests.support import assert_rows
 
 ROWS = 2_000
+CSV = "id\n" + "".join(f"{number}\r\n" for number in range(ROWS))
+MEMBERS = {"loans.csv": "loans", "cards.csv": "cards"}
 
 
 @pytest.fixture
@@ -30,3 +32,12 @@ def test_paths_are_decoded_per_file_and_not_per_row(spark, lake, decodings):
         manifests.stage_manifest(release, "numbers", ["numbers"])
     assert_rows(lake.read("manifests/numbers").select("table_name", "rows"), [("numbers", ROWS // 2)] * 2)
     assert 0 < decodings.value < 20
+
+
+def test_loading_a_folder_decodes_no_path_per_record(lake, tmp_path, decodings):
+    for member in MEMBERS:
+        (tmp_path / member).write_bytes(CSV.encode())
+    manifest = ingestion.ingest(lake, ingestion.ArchiveSource("folder", str(tmp_path), MEMBERS, unpacked=True))
+    expected = [("bronze/folder/loans", ROWS), ("bronze/folder/cards", ROWS)]
+    assert_rows(manifest.groupBy("table_name").sum("rows"), expected)
+    assert 0 < decodings.value < 40
