@@ -1,5 +1,7 @@
 """A manifest costs work on paths for each file, however many rows the files hold."""
 
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +43,13 @@ def test_loading_a_folder_decodes_no_path_per_record(lake, tmp_path, decodings):
     expected = [("bronze/folder/loans", ROWS), ("bronze/folder/cards", ROWS)]
     assert_rows(manifest.groupBy("table_name").sum("rows"), expected)
     assert 0 < decodings.value < 40
+
+
+def test_loading_an_archive_decodes_no_path_per_record(lake, tmp_path, decodings):
+    with zipfile.ZipFile(tmp_path / "delivery.zip", "w") as archive:
+        for member in MEMBERS:
+            archive.writestr(member, CSV)
+    manifest = ingestion.ingest(lake, ingestion.ArchiveSource("zip", archive.filename, MEMBERS))
+    expected = [("bronze/zip/loans", ROWS), ("bronze/zip/cards", ROWS)]
+    assert_rows(manifest.groupBy("table_name").sum("rows"), expected)
+    assert 0 < decodings.value < 40
