@@ -11,8 +11,8 @@ from creditlake.functions.frames import literal_rows
 from creditlake.session import concurrently
 from creditlake.sources.csv_files import read_pieces
 from creditlake.sources.listing import delivered_files
-from creditlake.sources.task_io import FileSystems
-from creditlake.sources.unpack import PIECE_BYTES, piece_size, unpack
+from creditlake.sources.task_io import DECOMPRESSORS, FileSystems
+from creditlake.sources.unpack import PIECE_BYTES, piece_size, split_plain, unpack
 from creditlake.storage import Storage, checkpointed, new_shared_folder
 
 
@@ -75,15 +75,22 @@ def read_listed(
     """
     spark, listing = listing.sparkSession, checkpointed(listing)
     is_wanted = F.col("name").isin(list(wanted))
-    sizes = listing.filter(is_wanted).groupBy("name").agg(F.count("*").alias("parts"), F.sum("bytes").alias("bytes"))
+    sizes = listing.filter(is_wanted).groupBy("name").agg(
+        F.count("*").alias("parts"),
+        F.sum("bytes").alias("bytes"),
+        F.max(F.when(F.col("member").isNull(), F.col("path"))).alias("file"),
+    )
     found = {wanted[row.name]: row for row in sizes.collect()}
     piece_bytes = piece_size(spark, sum(row.bytes for row in found.values()), piece_bytes)
     scratch_dir = scratch_dir or new_shared_folder(spark)
 
     def read(table: str) -> DataFrame:
-        pieces = f"{scratch_dir}/{table}/pieces"
-        unpack(listing.filter(F.col("name") == found[table].name), found[table].parts, pieces, piece_bytes)
-        return read_pieces(spark, pieces, f"{scratch_dir}/{table}/text", (declared or {}).get(table))
+        name, parts, size, file = found[table]
+        if parts == 1 and file and not file.endswith(tuple(DECOMPRESSORS)):
+            pieces = split_plain(spark, file, size, piece_bytes)
+        else:
+            pieces = unpack(listing.filter(F.col("name") == name), parts, piece_bytes)
+        return read_pieces(pieces, f"{scratch_dir}/{table}", (declared or {}).get(table))
 
     missing = [name for name, table in wanted.items() if table not in found]
     withheld = all_or_none and bool(missing)

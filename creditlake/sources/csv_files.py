@@ -1,8 +1,10 @@
 """Reading and writing headed CSV files, plain or compressed, without changing a character of their text."""
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,9 +12,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from creditlake.errors import SchemaError
 from creditlake.functions.columns import quoted
 from creditlake.functions.csv_text import MISSING_MARKERS, split_fields
-from creditlake.sources.csv_types import with_inferred_types
+from creditlake.sources.csv_types import set_aside_fields, set_aside_pieces, with_inferred_types
 from creditlake.sources.listing import delivered_files
-from creditlake.sources.unpack import PIECE_BYTES, piece_size, unpack
+from creditlake.sources.unpack import PIECE_BYTES, Pieces, piece_size, spread, unpack, write_pieces, write_texts
 from creditlake.storage import new_shared_folder
 
 # RFC 4180. Spark's defaults would take backslashes for escapes, drop NUL and trim on writing.
@@ -52,33 +54,63 @@ def read_csv(
     with its own codecs and without checking their encoding.
     """
     files, scratch_dir = delivered_files(spark, path), scratch_dir or new_shared_folder(spark)
-    if multi_line:
-        piece_bytes, path = piece_size(spark, files.text_bytes, piece_bytes), f"{scratch_dir}/pieces"
-        streams = files.paths.select("path", F.lit(None).cast("string").alias("member"))
-        unpack(streams, min(files.count, files.text_bytes // piece_bytes + 1), path, piece_bytes)
-    return read_pieces(spark, path, f"{scratch_dir}/text", declared, multi_line)
+    if not multi_line:
+        return _read_rows(spark, path, f"{scratch_dir}/text", declared or {}, multi_line=False)
+    piece_bytes = piece_size(spark, files.text_bytes, piece_bytes)
+    streams = files.paths.select("path", F.lit(None).cast("string").alias("member"))
+    pieces = unpack(streams, min(files.count, files.text_bytes // piece_bytes + 1), piece_bytes)
+    return read_pieces(pieces, scratch_dir, declared)
 
 
-def read_pieces(
-    spark: SparkSession, path: str, scratch_dir: str, declared: Mapping[str, str] | None, multi_line: bool = True
-) -> DataFrame:
-    """Read the pieces that `unpack` wrote, or files that Spark can split.
+def read_pieces(pieces: Pieces, scratch_dir: str, declared: Mapping[str, str] | None) -> DataFrame:
+    """Read the pieces of one table.
 
     A short record is padded with nulls. A record with surplus fields, or a file with another header
     than the first, fails the read, since either would put values into the wrong columns. If types must be
     inferred, the fields wait in `scratch_dir`, so that the CSV is still parsed only once.
     """
-    header, declared = _header(spark, path), declared or {}
+    spark, folder = pieces.rows.sparkSession, f"{scratch_dir}/pieces"
+    if declared:
+        write_pieces(pieces, folder)
+        return _read_rows(spark, folder, f"{scratch_dir}/text", declared, multi_line=True)
+
+    # Inference works by column, and parsing straight into columns is several times cheaper than going through rows.
+    rows, texts, _ = pieces = spread(pieces, folder)
+    header = _header(_first_lines(pieces), folder)
+    names = _field_names(header)
+    blocks, irregular = set_aside_pieces(rows, texts, dict(zip(names, header)), f"{scratch_dir}/text")
+    if not irregular.isEmpty():
+        write_texts(irregular, f"{scratch_dir}/irregular")
+        fields = _fields(spark, f"{scratch_dir}/irregular", header, multi_line=True)
+        blocks = blocks.union(set_aside_fields(fields, names, f"{scratch_dir}/irregular_text"))
+    return with_inferred_types(blocks, names, names).toDF(*header)
+
+
+def _read_rows(
+    spark: SparkSession, path: str, scratch_dir: str, declared: Mapping[str, str], multi_line: bool
+) -> DataFrame:
+    header = _header(spark.read.text(path, lineSep="\n"), path)
     fields = _fields(spark, path, header, multi_line)
     types = {field: declared.get(name) for field, name in zip(fields.columns, header)}
     if undeclared := [field for field, data_type in types.items() if data_type is None]:
-        fields = with_inferred_types(fields, undeclared, scratch_dir)
+        fields = with_inferred_types(set_aside_fields(fields, undeclared, scratch_dir), fields.columns, undeclared)
     values = (_typed(field, data_type) if data_type else field for field, data_type in types.items())
     return fields.selectExpr(*values).toDF(*header)
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.text(path, lineSep="\n").filter(~F.col("value").isin("", "\r")).first()
+def _first_lines(pieces: Pieces) -> DataFrame:
+    """The line that begins each task's first piece, not counting the pieces of empty files."""
+    rows, texts, _ = pieces
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for line in islice(filter(None, (text[: text.index(b"\n")] for text in texts(batches))), 1):
+            yield pa.record_batch({"value": [line.decode()]})
+
+    return rows.mapInArrow(first_line, "value string")
+
+
+def _header(lines: DataFrame, path: str) -> list[str]:
+    first = lines.filter(~F.col("value").isin("", "\r")).first()
     if first is None:
         raise SchemaError(f"no CSV header in {path}")
     names = next(csv.reader([first.value]))
@@ -87,6 +119,10 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return names
 
 
+def _field_names(header: Sequence[str]) -> list[str]:
+    return [f"field_{place}" for place in range(len(header))]
+
+
 def _fields(spark: SparkSession, path: str, header: Sequence[str], multi_line: bool) -> DataFrame:
     """Every record as text columns `field_0`, `field_1` and so on."""
     schema = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
@@ -98,7 +134,7 @@ def _fields(spark: SparkSession, path: str, header: Sequence[str], multi_line: b
     # whose single method would be too large for the JIT compiler.
     checked = F.when(F.array_size(split_fields(ragged)) > len(header), fail).otherwise(F.col(first))
     records = spark.read.options(**options).csv(path, schema).select(checked, *others)
-    return records.toDF(*(f"field_{place}" for place in range(len(header))))
+    return records.toDF(*_field_names(header))
 
 
 def _typed(field: str, data_type: str) -> str:

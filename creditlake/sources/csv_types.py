@@ -4,12 +4,14 @@ Each batch of parsed fields is dictionary-encoded, examined and set aside as one
 known, the blocks are read again and typed. Both steps look only at the distinct values of a batch.
 """
 
+import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,31 +26,93 @@ _LONG, _DOUBLE, _STRING = range(len(_TYPES))
 _INTEGER = r"^[+-]?\d+$"
 _NUMBER = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity))$"
 
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")(?:[^"]++|"")*+"(?=[,\n])')
+_BLOCK_TEXT_BYTES = 4 << 20
 
-def with_inferred_types(fields: DataFrame, names: Sequence[str], scratch_dir: str) -> DataFrame:
-    """Give each named text column the narrowest of long, double and string that holds all of its values.
+# For large values that are compressed already. By default Parquet gathers a hundred before it looks at their size.
+LARGE_VALUES = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
+
+
+def set_aside_fields(fields: DataFrame, names: Sequence[str], folder: str) -> DataFrame:
+    """Store text columns as blocks in a new folder, with the `widths` that the named ones need."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = pa.record_batch([column.dictionary_encode() for column in batch.columns], batch.schema.names)
+            yield pa.RecordBatch.from_pylist([_block(encoded, names)])
+
+    return _stored(fields.mapInArrow(encode, "widths array<long>, block binary"), folder)
+
+
+def set_aside_pieces(
+    rows: DataFrame, texts: Callable[..., Iterator[bytes]], header: Mapping[str, str], folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Like `set_aside_fields` for the `rows` and `texts` of CSV pieces, which are parsed straight into columns.
+
+    `header` maps the name of each column to its heading. Also returns the `text` of the pieces that were left
+    out as irregular: those with other headings, ragged or huge records, stray quotes, a NUL or an unquoted CR.
+    """
+    schema = pa.schema({"widths": pa.list_(pa.int64()), "block": pa.binary(), "text": pa.binary()})
+    names, headings = list(header), list(header.values())
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text in texts(batches):
+            if (table := _parsed(text, headings)) is None:
+                yield pa.RecordBatch.from_pylist([{"text": text}], schema)
+            else:
+                for encoded in filter(len, table.rename_columns(names).to_batches()):
+                    yield pa.RecordBatch.from_pylist([_block(encoded, names)], schema)
+
+    parsed = _stored(rows.mapInArrow(parse, "widths array<long>, block binary, text binary"), folder)
+    return parsed.filter(F.col("widths").isNotNull()).drop("text"), parsed.select("text").dropna()
+
+
+def with_inferred_types(blocks: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The `columns` of the blocks, each named one in the narrowest of long, double and string that holds its values.
 
     Missing-value markers become null. Integers with a gap are double, and so is a column without any value. Dates
-    stay text. The blocks go to `scratch_dir`, which must last as long as the frame is in use.
+    stay text. The blocks' folders must last as long as the frame is in use.
     """
-    blocks = fields.mapInArrow(lambda batches: _set_aside(batches, names), "widths array<long>, block binary")
-    blocks.write.parquet(scratch_dir, compression="none")
-    blocks = fields.sparkSession.read.schema(blocks.schema).parquet(scratch_dir)
     widest = dict(blocks.select(F.posexplode("widths")).groupBy("pos").max("col").collect())
     types = {name: _TYPES[widest.get(place, _DOUBLE)] for place, name in enumerate(names)}
-    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in fields.columns)
+    schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in columns)
     return blocks.select("block").mapInArrow(lambda batches: _typed_batches(batches, types), schema)
 
 
-def _set_aside(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        encoded = pa.record_batch([column.dictionary_encode() for column in batch.columns], batch.schema.names)
-        sink = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-        with pa.ipc.new_stream(sink, encoded.schema, options=options) as writer:
-            writer.write(encoded)
-        widths = [_width(encoded[name]) for name in names]
-        yield pa.record_batch({"widths": [widths], "block": [sink.getvalue().to_pybytes()]})
+def _parsed(text: bytes, headings: list[str]) -> pa.Table | None:
+    """A piece as dictionary-encoded text columns; None if it is irregular, since CSV readers then differ."""
+    has_quotes = b'"' in text
+    unquoted = _QUOTED_FIELD.sub(b"", text) if has_quotes else text
+    if b'"' in unquoted or b"\r" in unquoted or b"\0" in text:
+        return None
+    try:
+        table = csv.read_csv(
+            pa.BufferReader(text),
+            csv.ReadOptions(use_threads=False, block_size=_BLOCK_TEXT_BYTES),
+            csv.ParseOptions(newlines_in_values=has_quotes),
+            csv.ConvertOptions(column_types=dict.fromkeys(headings, pa.dictionary(pa.int32(), pa.string()))),
+        )
+    except pa.ArrowInvalid:
+        return None
+    return table if table.column_names == headings else None
+
+
+def _block(encoded: pa.RecordBatch, names: Sequence[str]) -> dict:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, encoded.schema, options=options) as writer:
+        writer.write(encoded)
+    return {"widths": [_width(encoded[name]) for name in names], "block": sink.getvalue().to_pybytes()}
+
+
+def _stored(blocks: DataFrame, folder: str) -> DataFrame:
+    blocks.write.options(**LARGE_VALUES).parquet(folder)
+    return blocks.sparkSession.read.schema(blocks.schema).parquet(folder)
 
 
 def _without_markers(values: pa.Array) -> pa.Array:
@@ -57,12 +121,16 @@ def _without_markers(values: pa.Array) -> pa.Array:
 
 def _width(column: pa.DictionaryArray) -> int:
     values = _without_markers(column.dictionary)
-    if not column.null_count and pc.match_substring_regex(values, _INTEGER).true_count == len(values):
+    if not column.null_count and _all_integers(values[:1]) and _all_integers(values):
         lengthy = values.filter(pc.greater(pc.binary_length(values), 18)).to_pylist()
         return _LONG if all(-(2**63) <= Decimal(digits) < 2**63 for digits in lengthy) else _DOUBLE
     return _STRING if pc.match_substring_regex(values, _NUMBER).false_count else _DOUBLE
 
 
+def _all_integers(values: pa.Array) -> bool:
+    return pc.match_substring_regex(values, _INTEGER).true_count == len(values)
+
+
 def _typed_batches(batches: Iterator[pa.RecordBatch], types: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     for block in (block for batch in batches for block in batch["block"]):
         encoded = pa.ipc.open_stream(block.as_buffer()).read_next_batch()

@@ -13,7 +13,7 @@ import os
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from typing import BinaryIO
 
@@ -40,6 +40,7 @@ _HADOOP_PATH = re.compile(r"(?:([a-zA-Z][\w+.-]*):(?://([^/]*))?)?(.*)", re.DOTA
 
 # CSV bytes up to the first quoted field that is not closed. A quote opens only at the start of a field.
 _CLOSED_QUOTES = re.compile(rb'(?:[^"]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+')
+_WHOLE_RECORDS = re.compile(rb'(?:(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n)*+')
 _QUOTED_FIELD = re.compile(rb'("(?<![^,\n]")(?:[^"]++|"")*+")')
 
 
@@ -99,10 +100,7 @@ def csv_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
 
     Records may end in LF or CRLF, in any mixture; in the pieces they all end in LF. Text that is not UTF-8 raises.
     """
-    header = stream.readline().removeprefix(codecs.BOM_UTF8)
-    while header in (b"\n", b"\r\n"):
-        header = stream.readline()
-    unfinished, pieces = b"", 0
+    header, unfinished, pieces = _header_line(stream), b"", 0
     while block := stream.read(piece_bytes):
         data = b"".join((header, unfinished, block))
         end = max(_end_of_last_record(data), len(header))
@@ -110,12 +108,64 @@ def csv_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
         if end > len(header):
             pieces += 1
             yield _normalised(data[:end])
-        elif len(unfinished) > LONGEST_RECORD_BYTES:
-            raise ValueError("a CSV record does not end; the file probably has an unclosed quote")
+        else:
+            _require_record_end(len(unfinished))
     if unfinished or not pieces:
         yield _normalised(header + unfinished + b"\n")
 
 
+def probe_section(file: BinaryIO, offset: int, length: int) -> tuple[int, int | None, int | None]:
+    """Examine the lines of a plain CSV file that begin within `length` bytes from `offset`.
+
+    Returns where they end (0 if there are none), and twice where the last record among them ends, if any does:
+    first supposing that they begin with a record, then supposing that they begin inside a quoted field.
+    """
+    file.seek(0)
+    _header_line(file)
+    first_record = file.tell()
+    start, stop = (_line_start(file, at) if at > first_record else first_record for at in (offset, offset + length))
+    file.seek(start)
+    lines = file.read(stop - start)
+    ends = _end_of_last_record(lines), _end_of_last_record(b'"' + lines) - 1 if b'"' in lines else 0
+    return stop if lines else 0, *(start + end if end > 0 else None for end in ends)
+
+
+def record_ends(probes: Iterable[tuple[int, int | None, int | None]]) -> Iterator[int]:
+    """Offsets at which a file can be cut, from the probes of its consecutive sections, beginning with the first."""
+    last_end = last_stop = 0
+    for stop, unquoted_end, quoted_end in probes:
+        if (end := unquoted_end if last_end == last_stop else quoted_end) is not None:
+            yield (last_end := end)
+        last_stop = stop or last_stop
+        _require_record_end(last_stop - last_end)
+
+
+def csv_piece(file: BinaryIO, start: int, end: int | None) -> bytes:
+    """The records of a plain file between two of its `record_ends`, as `csv_pieces` gives them. None is its end."""
+    file.seek(0)
+    header = _header_line(file)
+    start = file.seek(max(start, file.tell()))
+    return _normalised(header + (file.read() + b"\n" if end is None else file.read(end - start)))
+
+
+def _header_line(stream: BinaryIO) -> bytes:
+    header = stream.readline().removeprefix(codecs.BOM_UTF8)
+    while header in (b"\n", b"\r\n"):
+        header = stream.readline()
+    return header
+
+
+def _line_start(file: BinaryIO, offset: int) -> int:
+    file.seek(offset - 1)
+    file.readline()
+    return file.tell()
+
+
+def _require_record_end(unfinished_bytes: int) -> None:
+    if unfinished_bytes > LONGEST_RECORD_BYTES:
+        raise ValueError("a CSV record does not end; the file probably has an unclosed quote")
+
+
 def _normalised(records: bytes) -> bytes:
     if not records.isascii():
         records.decode()
@@ -128,9 +178,7 @@ def _normalised(records: bytes) -> bytes:
 
 def _end_of_last_record(data: bytes) -> int:
     """The offset after the last line break that is not inside a quoted field; 0 if there is none."""
-    limit = len(data)
-    while end := data.rfind(b"\n", 0, limit) + 1:
-        limit = _CLOSED_QUOTES.match(data, 0, end).end()
-        if limit == end:
-            break
-    return end
+    end = data.rfind(b"\n") + 1
+    if b'"' not in data or _CLOSED_QUOTES.match(data, 0, end).end() == end:
+        return end
+    return _WHOLE_RECORDS.match(data).end()

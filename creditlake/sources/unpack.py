@@ -1,42 +1,112 @@
 """Turning input that Spark cannot split into input that it can.
 
-A compressed file or ZIP member can only be inflated from its start, and in any CSV file only a reader that
-began at the start knows whether a line break lies inside quotes. One task therefore reads each stream, and
+A compressed file or ZIP member can only be inflated from its start. One task therefore reads each such stream, and
 does nothing else: it cuts the bytes into small headed CSV files, and the whole cluster shares the
 costly work of parsing, typing and writing them.
+
+A plain file can be read from anywhere, but whether a line break lies inside quotes depends on all that came
+before. Its sections are probed side by side for both cases, and their answers, chained, say where to cut.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.session import shuffle_partitions
-from creditlake.sources.task_io import FileSystems, csv_pieces
+from creditlake.sources.csv_types import LARGE_VALUES
+from creditlake.sources.task_io import FileSystems, csv_piece, csv_pieces, probe_section, record_ends
 
 PIECE_BYTES = 30_000_000
 SMALLEST_PIECE_BYTES = 3_000_000
 
 
+class Pieces(NamedTuple):
+    """A CSV table in small headed pieces: within a task, `texts` turns batches of `rows` into their bytes.
+
+    They are `sequential` if one row stands for all the pieces of a stream, so that one task gets them all.
+    """
+
+    rows: DataFrame
+    texts: Callable[[Iterator[pa.RecordBatch]], Iterator[bytes]]
+    sequential: bool = False
+
+
 def piece_size(spark: SparkSession, total_bytes: int, at_most: int = PIECE_BYTES) -> int:
     """How finely to cut a delivery. A small one is cut finer than a large one, to occupy every core."""
     return min(at_most, max(total_bytes // (2 * shuffle_partitions(spark)), SMALLEST_PIECE_BYTES))
 
 
-def unpack(streams: DataFrame, tasks: int, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
-    """Write the CSV streams `(path, member)` of one table in pieces to a new folder, dealing them to so many tasks.
+def unpack(streams: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES) -> Pieces:
+    """Cut the CSV streams `(path, member)` of one table, dealing them to so many tasks.
 
     `member` names a file inside the ZIP archive at `path`, or is null for the file at `path` itself.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         stores = FileSystems()
         for batch in batches:
             for stream in batch.to_pylist():
                 with stores.open_content(stream["path"], stream["member"]) as content:
-                    for piece in csv_pieces(content, piece_bytes):
-                        yield pa.record_batch({"piece": [piece]})
+                    yield from csv_pieces(content, piece_bytes)
+
+    return Pieces(streams.repartitionByRange(tasks, "path", "member"), cut, sequential=True)
+
+
+def split_plain(spark: SparkSession, path: str, size: int, piece_bytes: int = PIECE_BYTES) -> Pieces:
+    """Cut an uncompressed file of `size` bytes where it lies. No task reads more than its share."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with FileSystems().open_content(path) as file:
+            for batch in batches:
+                found = [probe_section(file, number * piece_bytes, piece_bytes) for number in batch["id"].to_pylist()]
+                yield batch.append_column("probe", pa.array(found, pa.list_(pa.int64())))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        with FileSystems().open_content(path) as file:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    yield csv_piece(file, bounds[number], bounds[number + 1])
+
+    def numbers(count: int) -> DataFrame:
+        return spark.range(count, numPartitions=min(count, shuffle_partitions(spark)))
+
+    # The last section ends with the file, so it needs no probe.
+    sections = (size - 1) // piece_bytes
+    probes = numbers(sections).mapInArrow(probe, "id long, probe array<long>").collect() if sections > 0 else []
+    bounds = [0, *record_ends(row.probe for row in sorted(probes)), None]
+    return Pieces(numbers(len(bounds) - 1), cut)
+
+
+def spread(pieces: Pieces, folder: str) -> Pieces:
+    """The same pieces, any of which any task can read. Sequential ones are set down in a new folder for that."""
+    rows, texts, sequential = pieces
+    if not sequential:
+        return pieces
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text in texts(batches):
+            yield pa.record_batch({"size": [len(text)], "piece": [pa.compress(text, "zstd", asbytes=True)]})
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        for batch in batches:
+            for size, piece in zip(batch["size"].to_pylist(), batch["piece"]):
+                yield pa.decompress(piece.as_buffer(), size, "zstd", asbytes=True)
+
+    packed = rows.mapInArrow(compress, "size long, piece binary")
+    packed.write.options(maxRecordsPerFile=1, **LARGE_VALUES).parquet(folder)
+    return Pieces(rows.sparkSession.read.schema(packed.schema).parquet(folder), inflate)
+
+
+def write_pieces(pieces: Pieces, folder: str) -> None:
+    """Write each piece to a new folder as a file that Spark's CSV reader can open."""
+    rows, texts, _ = pieces
+    files = rows.mapInArrow(lambda batches: (pa.record_batch({"text": [t]}) for t in texts(batches)), "text binary")
+    write_texts(files, folder)
+
 
-    pieces = streams.repartitionByRange(tasks, "path", "member").mapInArrow(cut, "piece binary")
-    pieces.select(F.col("piece").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, compression="lz4")
+def write_texts(files: DataFrame, folder: str) -> None:
+    """Write each binary `text` to a new folder as a file of its own."""
+    files.select(F.col("text").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, compression="lz4")
