@@ -6,7 +6,7 @@ Each statistic covers all columns in one scan and comes back as one row per colu
 """
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
+from itertools import batched, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ NULL_BANDS = {"high": (50, 100), "medium": (20, 50), "low": (0, 20)}
 SKETCH_BITS = 14
 SKETCHES_PER_MERGE = 256
 
+# The code for a much wider aggregate is too large to be compiled, and costs several times as much for each value.
+COLUMNS_PER_TOTAL = 16
+
 
 def shape(df: DataFrame) -> DataFrame:
     """`row_count` and `column_count`."""
@@ -93,6 +96,7 @@ def control_totals(df: DataFrame) -> DataFrame:
     """Per column: `data_type`, `row_count`, `null_count` and a `total` to reconcile a load with its source.
 
     The total is the sum of absolute values for numbers, and of lengths in characters for anything else.
+    A wide table is read in groups of columns, so it should be a stored one.
     """
 
     def totals(name: str) -> str:
@@ -100,7 +104,8 @@ def control_totals(df: DataFrame) -> DataFrame:
         return f"struct(count(*) - count({quoted(name)}) AS null_count, double(coalesce(sum({size}), 0)) AS total)"
 
     numbers = set(numeric_columns(df))
-    return _per_column(df, totals).select("column_name", "data_type", "row_count", "result.*")
+    groups = (_per_column(project(df, names), totals) for names in batched(df.columns, COLUMNS_PER_TOTAL))
+    return union_all(groups).select("column_name", "data_type", "row_count", "result.*")
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -2,16 +2,18 @@
 
 import io
 import random
+import re
 
 import pytest
 
 from creditlake.errors import SchemaError
+from creditlake.operators.profiling import control_totals
 from creditlake.sources import csv_files, task_io
-from creditlake.sources.archives import list_folder, read_listed
+from creditlake.sources.archives import list_archives, list_folder, read_listed
 from creditlake.sources.task_io import csv_piece, csv_pieces, probe_section, record_ends
 from creditlake.sources.unpack import split_plain
-from tests.support import assert_rows
-from tests.test_csv_files import as_csv, awkward_rows, written
+from tests.support import assert_rows, physical_plan
+from tests.test_csv_files import as_csv, awkward_rows, written, zipped
 
 ROWS = [(f'a "{number}",\r\nb', number, None if number % 3 else "é") for number in range(2_000)]
 
@@ -83,3 +85,24 @@ def test_a_folder_with_surplus_fields_or_no_header_is_refused(spark, tmp_path):
         read_folder(spark, tmp_path, as_csv(ROWS) + b"a,1,b,c\n", piece_bytes=20_000)
     with pytest.raises(SchemaError, match="no CSV header"):
         read_folder(spark, tmp_path, b"")
+
+
+def test_one_zip_member_is_parsed_by_column_in_many_tasks(spark, tmp_path, no_reading_by_row):
+    listing, scratch = list_archives(spark, zipped(tmp_path / "a.zip", {"loans.csv": as_csv(ROWS)})), tmp_path / "s"
+    contents = read_listed(listing, {"loans.csv": "loans"}, scratch_dir=str(scratch), piece_bytes=2_000)
+    assert_rows(contents.tables["loans"], ROWS)
+    assert len(list(scratch.rglob("text/part-*"))) > 1
+
+
+def test_members_of_one_name_must_share_their_header(spark, tmp_path):
+    zipped(tmp_path / "a.zip", {"loans.csv": "id,amount\n1,2\n"})
+    zipped(tmp_path / "b.zip", {"loans.csv": "amount,id\n1,2\n"})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_listed(list_archives(spark, str(tmp_path / "*.zip")), {"loans.csv": "loans"})
+
+
+def test_a_wide_load_is_reconciled_in_narrow_groups_that_read_each_column_once(spark, lake):
+    wide = lake.write("wide", spark.range(4).selectExpr(*(f"nullif(id, 1) * -{n} AS c{n}" for n in range(60))))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(control_totals(wide)))
+    assert sorted(len(scan.split(",")) for scan in scans) == [12, 16, 16, 16]
+    assert_rows(control_totals(wide), [(f"c{n}", "long", 4, 1, 5.0 * n) for n in range(60)])
