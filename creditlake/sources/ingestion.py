@@ -8,18 +8,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlake import schemas
 from creditlake.errors import SchemaError
 from creditlake.functions.columns import with_snake_case_names
-from creditlake.functions.frames import literal_rows, union_all
+from creditlake.functions.frames import as_rows, literal_rows, union_all
+from creditlake.functions.numbers import sum_or_zero
 from creditlake.session import concurrently
 from creditlake.sources.archives import list_archives, list_folder, read_listed
 from creditlake.sources.csv_files import read_csv
 from creditlake.sources.lake import Lake, Release
-from creditlake.sources.manifests import stage_manifest
+from creditlake.sources.manifests import footer_counts, stage_manifest
 
 log = logging.getLogger(__name__)
 
@@ -135,18 +136,23 @@ def run_ingestion(lake: Lake, sources: Sequence[Source], run_id: str) -> DataFra
         raise ValueError("a run cannot load two sources of the same name")
     results = concurrently(lake.spark, lambda name: _load_once(lake, by_name[name], run_id), by_name)
 
-    def report(source: Source, table: str) -> DataFrame:
-        name, result = bronze_table(source, table), results[source.name]
-        stored = lake.read(name) if lake.exists(name) else literal_rows(lake.spark, [], nothing="int")
-        return stored.agg(
-            F.lit(table).alias("table_name"),
-            F.lit(source.name).alias("source_name"),
-            F.lit(result["tables"][table]).alias("outcome"),
-            F.lit(result.get("error")).cast("string").alias("error"),
-            F.count("*").alias("bronze_rows"),
-        )
-
-    return union_all(report(source, table) for source in sources for table in source.tables)
+    def stored(name: str) -> DataFrame:
+        # Without `_metadata`, a table that the session has cached would have no files behind it.
+        return lake.read(name).select("_metadata") if lake.exists(name) else literal_rows(lake.spark, [], nothing="int")
+
+    def report(source: Source, table: str) -> dict[str, Column]:
+        folder, result = lake.path(bronze_table(source, table)), results[source.name]
+        return {
+            "table_name": F.lit(table),
+            "source_name": F.lit(source.name),
+            "outcome": F.lit(result["tables"][table]),
+            "error": F.lit(result.get("error")).cast("string"),
+            "bronze_rows": sum_or_zero(F.when(F.col("path").startswith(f"{folder}/"), F.col("count"))),
+        }
+
+    tables = [(source, table) for source in sources for table in source.tables]
+    counts = footer_counts(union_all(stored(bronze_table(source, table)) for source, table in tables))
+    return counts.agg(as_rows(report(source, table) for source, table in tables))
 
 
 def _load_once(lake: Lake, source: Source, run_id: str) -> dict:

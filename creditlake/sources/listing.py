@@ -33,13 +33,19 @@ def decoded_path(uri: ColumnOrName) -> Column:
     return F.url_decode(F.replace(F.regexp_replace(column(uri), r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
-def files_of(scan: DataFrame) -> Files:
-    """The files behind a frame that reads storage, even the empty ones that its tasks pass over."""
+def uris_of(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The `uri` of each file in the index of a frame that reads storage, and their number."""
     spark, uris = scan.sparkSession, scan._jdf.inputFiles()
     sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listing = DataFrame(spark._jsparkSession.createDataset(sequence, strings), spark)
-    return Files(listing.select(decoded_path("value").alias("path")), len(uris))
+    return listing.toDF("uri"), len(uris)
+
+
+def files_of(scan: DataFrame) -> Files:
+    """The files behind a frame that reads storage, even the empty ones that its tasks pass over."""
+    uris, count = uris_of(scan)
+    return Files(uris.select(decoded_path("uri").alias("path")), count)
 
 
 def delivered_files(spark: SparkSession, pattern: str) -> Delivery:

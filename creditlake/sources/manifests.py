@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -11,7 +12,7 @@ from creditlake.functions.columns import any_of
 from creditlake.functions.frames import union_all
 from creditlake.functions.numbers import sum_or_zero
 from creditlake.sources.lake import Release
-from creditlake.sources.listing import decoded_path, files_of
+from creditlake.sources.listing import decoded_path, files_of, uris_of
 from creditlake.sources.task_io import FileSystems
 
 FILES_PER_TASK = 256
@@ -21,16 +22,14 @@ def build_manifest(release: Release, tables: Sequence[str]) -> DataFrame:
     """`table_name`, `path`, `rows`, `size_bytes` and `file_status` for every Parquet file of these tables.
 
     It describes them as they will be once the release is published: staged files are examined where they wait,
-    and listed under their future paths. Rows are counted without decoding any column.
+    and listed under their future paths. Rows are counted from the files' footers.
     """
     lake, path = release.lake, F.col("path")
     staged = {name: folder for name, folder in release.waiting.items() if any(_within(name, t) for t in tables)}
     partly_replaced = [lake.path(table) for table in tables if table not in staged and lake.exists(table)]
     scan = lake.spark.read.load([*staged.values(), *partly_replaced], "parquet", "unread int", recursiveFileLookup=True)
     files = files_of(scan)
-    # Unless the counts are stored, Spark pushes the filter on paths into the scan and decodes a path for every row.
-    counts = release.materialised(scan.groupBy(F.col("_metadata.file_path").alias("uri")).count())
-    counts = counts.withColumn("path", decoded_path("uri"))
+    counts = release.materialised(footer_counts(scan))
     entries = union_all([files.paths, counts]).groupBy("path").agg(sum_or_zero("count").alias("rows"))
     staying = entries.filter(~any_of(path.startswith(f"{lake.path(name)}/") for name in staged))
 
@@ -49,6 +48,25 @@ def _within(name: str, table: str) -> bool:
     return f"{name}/".startswith(f"{table}/")
 
 
+def footer_counts(scan: DataFrame) -> DataFrame:
+    """The `path` of each Parquet file behind a frame, with the `count` of rows that its footer states.
+
+    Like Spark's reader, this passes over empty files and summaries such as `_metadata`, and fails on a broken footer.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = FileSystems()
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            store, location = stores.resolve(path)
+            with store.open_input_file(location) as file:
+                if file.size():
+                    yield pa.record_batch({"path": [path], "count": [pq.read_metadata(file).num_rows]})
+
+    uris, count = uris_of(scan)
+    paths = uris.filter(~F.col("uri").rlike("/_[^/]*$")).select(decoded_path("uri").alias("path"))
+    return paths.coalesce(count // FILES_PER_TASK + 1).mapInArrow(counted, "path string, count long")
+
+
 def audit_files(manifest: DataFrame, strict: bool = False, tasks: int | None = None) -> DataFrame:
     """Set `size_bytes` and `file_status` (ok, empty or missing) on each entry, by its `path` column.
 

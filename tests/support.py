@@ -1,7 +1,8 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -56,5 +57,19 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the scans of all Spark jobs that `work` starts read together."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def local_path(path: str) -> Path:
     return Path(path.removeprefix("file:"))
