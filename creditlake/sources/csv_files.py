@@ -79,7 +79,7 @@ def read_pieces(pieces: Pieces, scratch_dir: str, declared: Mapping[str, str] |
     header = _header(_first_lines(pieces), folder)
     names = _field_names(header)
     blocks, irregular = set_aside_pieces(rows, texts, dict(zip(names, header)), f"{scratch_dir}/text")
-    if not irregular.isEmpty():
+    if irregular is not None:
         write_texts(irregular, f"{scratch_dir}/irregular")
         fields = _fields(spark, f"{scratch_dir}/irregular", header, multi_line=True)
         blocks = blocks.union(set_aside_fields(fields, names, f"{scratch_dir}/irregular_text"))

@@ -8,6 +8,7 @@ import re
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,7 +39,18 @@ LARGE_VALUES = {
 }
 
 
-def set_aside_fields(fields: DataFrame, names: Sequence[str], folder: str) -> DataFrame:
+class Blocks(NamedTuple):
+    """Stored `rows` with a `block` each, and by place the `widths` that the examined columns need over all of them."""
+
+    rows: DataFrame
+    widths: dict[int, int]
+
+    def union(self, other: "Blocks") -> "Blocks":
+        wider = {place: max(width, self.widths.get(place, width)) for place, width in other.widths.items()}
+        return Blocks(self.rows.union(other.rows), self.widths | wider)
+
+
+def set_aside_fields(fields: DataFrame, names: Sequence[str], folder: str) -> Blocks:
     """Store text columns as blocks in a new folder, with the `widths` that the named ones need."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,16 +58,18 @@ def set_aside_fields(fields: DataFrame, names: Sequence[str], folder: str) -> Da
             encoded = pa.record_batch([column.dictionary_encode() for column in batch.columns], batch.schema.names)
             yield pa.RecordBatch.from_pylist([_block(encoded, names)])
 
-    return _stored(fields.mapInArrow(encode, "widths array<long>, block binary"), folder)
+    blocks = _stored(fields.mapInArrow(encode, "widths array<long>, block binary"), folder)
+    return Blocks(blocks.select("block"), _widest(blocks))
 
 
 def set_aside_pieces(
     rows: DataFrame, texts: Callable[..., Iterator[bytes]], header: Mapping[str, str], folder: str
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[Blocks, DataFrame | None]:
     """Like `set_aside_fields` for the `rows` and `texts` of CSV pieces, which are parsed straight into columns.
 
     `header` maps the name of each column to its heading. Also returns the `text` of the pieces that were left
     out as irregular: those with other headings, ragged or huge records, stray quotes, a NUL or an unquoted CR.
+    That frame is None if no piece was.
     """
     schema = pa.schema({"widths": pa.list_(pa.int64()), "block": pa.binary(), "text": pa.binary()})
     names, headings = list(header), list(header.values())
@@ -69,19 +83,21 @@ def set_aside_pieces(
                     yield pa.RecordBatch.from_pylist([_block(encoded, names)], schema)
 
     parsed = _stored(rows.mapInArrow(parse, "widths array<long>, block binary, text binary"), folder)
-    return parsed.filter(F.col("widths").isNotNull()).drop("text"), parsed.select("text").dropna()
+    widest = _widest(parsed)
+    irregular = parsed.select("text").dropna() if None in widest else None
+    widest.pop(None, None)
+    return Blocks(parsed.filter(F.col("widths").isNotNull()).select("block"), widest), irregular
 
 
-def with_inferred_types(blocks: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+def with_inferred_types(blocks: Blocks, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The `columns` of the blocks, each named one in the narrowest of long, double and string that holds its values.
 
     Missing-value markers become null. Integers with a gap are double, and so is a column without any value. Dates
     stay text. The blocks' folders must last as long as the frame is in use.
     """
-    widest = dict(blocks.select(F.posexplode("widths")).groupBy("pos").max("col").collect())
-    types = {name: _TYPES[widest.get(place, _DOUBLE)] for place, name in enumerate(names)}
+    types = {name: _TYPES[blocks.widths.get(place, _DOUBLE)] for place, name in enumerate(names)}
     schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in columns)
-    return blocks.select("block").mapInArrow(lambda batches: _typed_batches(batches, types), schema)
+    return blocks.rows.mapInArrow(lambda batches: _typed_batches(batches, types), schema)
 
 
 def _parsed(text: bytes, headings: list[str]) -> pa.Table | None:
@@ -115,6 +131,11 @@ def _stored(blocks: DataFrame, folder: str) -> DataFrame:
     return blocks.sparkSession.read.schema(blocks.schema).parquet(folder)
 
 
+def _widest(stored: DataFrame) -> dict:
+    """The largest width at each place. An irregular piece has no `widths`, and shows as the place None."""
+    return dict(stored.select(F.posexplode_outer("widths")).groupBy("pos").max("col").collect())
+
+
 def _without_markers(values: pa.Array) -> pa.Array:
     return pc.if_else(pc.is_in(values, pa.array(MISSING_MARKERS, values.type)), None, values)
 

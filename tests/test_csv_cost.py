@@ -12,7 +12,7 @@ from creditlake.sources import csv_files, task_io
 from creditlake.sources.archives import list_archives, list_folder, read_listed
 from creditlake.sources.task_io import csv_piece, csv_pieces, probe_section, record_ends
 from creditlake.sources.unpack import split_plain
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, rows_read
 from tests.test_csv_files import as_csv, awkward_rows, written, zipped
 
 ROWS = [(f'a "{number}",\r\nb', number, None if number % 3 else "é") for number in range(2_000)]
@@ -94,6 +94,32 @@ def test_one_zip_member_is_parsed_by_column_in_many_tasks(spark, tmp_path, no_re
     assert len(list(scratch.rglob("text/part-*"))) > 1
 
 
+def test_parsed_blocks_are_examined_in_one_pass(spark, tmp_path):
+    listing, scratch = list_archives(spark, zipped(tmp_path / "a.zip", {"loans.csv": as_csv(ROWS)})), tmp_path / "s"
+    options = {"scratch_dir": str(scratch), "piece_bytes": 1_000}
+    read = rows_read(spark, lambda: read_listed(listing, {"loans.csv": "loans"}, **options))
+    pieces, blocks = (spark.read.parquet(str(scratch / "loans" / name)).count() for name in ("pieces", "text"))
+    assert pieces + blocks <= read < pieces + 2 * blocks
+
+
+@pytest.mark.parametrize(
+    ("records", "types", "expected"),
+    [
+        ("", ["double", "double"], []),
+        ("1,\n1,\n2,NA\n", ["bigint", "double"], [(1, None), (1, None), (2, None)]),
+        ("1\n1\n", ["bigint", "double"], [(1, None), (1, None)]),
+        ("1,2\nx\n", ["string", "double"], [("1", 2.0), ("x", None)]),
+        ("x,y\n,\n1\n", ["string", "string"], [("x", "y"), (None, None), ("1", None)]),
+    ],
+    ids=["no record", "nulls and repeats", "only irregular", "irregular is wider", "regular is wider"],
+)
+def test_types_follow_from_regular_and_irregular_pieces_alike(spark, tmp_path, records, types, expected):
+    listing = list_archives(spark, zipped(tmp_path / "a.zip", {"loans.csv": f"id,note\n{records}"}))
+    table = read_listed(listing, {"loans.csv": "loans"}, piece_bytes=1).tables["loans"]
+    assert [kind for _, kind in table.dtypes] == types
+    assert_rows(table, expected)
+
+
 def test_members_of_one_name_must_share_their_header(spark, tmp_path):
     zipped(tmp_path / "a.zip", {"loans.csv": "id,amount\n1,2\n"})
     zipped(tmp_path / "b.zip", {"loans.csv": "amount,id\n1,2\n"})
