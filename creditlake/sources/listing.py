@@ -48,6 +48,15 @@ def files_of(scan: DataFrame) -> Files:
     return Files(uris.select(decoded_path("uri").alias("path")), count)
 
 
+def folder_fingerprint(spark: SparkSession, folder: str) -> int | None:
+    """A hash that changes when a file under the folder is added, removed or rewritten. No file is opened.
+
+    Like Spark's readers, it passes over hidden and empty files. It is None if there are no others.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def delivered_files(spark: SparkSession, pattern: str) -> Delivery:
     """The files that a path, glob or folder names. There must be one at least, and none may be empty."""
     try:
