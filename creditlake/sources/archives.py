ingest_credit_archive: parse ZIP members as they are inflated

Symptom: All delivered text was inflated, compressed again into scratch files and scanned back, even when it already came in enough parts to occupy every core.
Evidence: On 0.07 GB that copy was 85 MB, written by 7 stages and read by 14 scans, half of which inflated a whole piece only for its header.
Fix: If none of a table's members exceeds one task's share of the delivery, the task that inflates a member also parses it, in pieces of half the size, and the header comes from the stream's first line. Larger members are still copied and shared among tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 765 -> 850 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.56 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2953 -> 2247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.23 -> 21.67 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 791 -> 785 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.45 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,7 +12,7 @@ from creditlake.session import concurrently
 from creditlake.sources.csv_files import read_pieces
 from creditlake.sources.listing import delivered_files
 from creditlake.sources.task_io import DECOMPRESSORS, FileSystems
-from creditlake.sources.unpack import PIECE_BYTES, piece_size, split_plain, unpack
+from creditlake.sources.unpack import PIECE_BYTES, piece_size, split_plain, task_share, unpack
 from creditlake.storage import Storage, checkpointed, new_shared_folder
 
 
@@ -78,18 +78,25 @@ def read_listed(
     sizes = listing.filter(is_wanted).groupBy("name").agg(
         F.count("*").alias("parts"),
         F.sum("bytes").alias("bytes"),
+        F.max("bytes").alias("largest"),
         F.max(F.when(F.col("member").isNull(), F.col("path"))).alias("file"),
     )
     found = {wanted[row.name]: row for row in sizes.collect()}
-    piece_bytes = piece_size(spark, sum(row.bytes for row in found.values()), piece_bytes)
+    total_bytes = sum(row.bytes for row in found.values())
+    piece_bytes = piece_size(spark, total_bytes, piece_bytes)
+    share = max(task_share(spark, total_bytes), piece_bytes)
     scratch_dir = scratch_dir or new_shared_folder(spark)
 
     def read(table: str) -> DataFrame:
-        name, parts, size, file = found[table]
+        name, parts, size, largest, file = found[table]
+        streams = listing.filter(F.col("name") == name)
         if parts == 1 and file and not file.endswith(tuple(DECOMPRESSORS)):
             pieces = split_plain(spark, file, size, piece_bytes)
+        elif file or largest > share:
+            pieces = unpack(streams, parts, piece_bytes)
         else:
-            pieces = unpack(listing.filter(F.col("name") == name), parts, piece_bytes)
+            # Cutting and parsing share one task's memory here, so their pieces are half as large.
+            pieces = unpack(streams, min(parts, size // piece_bytes + 1), (piece_bytes + 1) // 2, oversized=False)
         return read_pieces(pieces, f"{scratch_dir}/{table}", (declared or {}).get(table))
 
     missing = [name for name, table in wanted.items() if table not in found]

@@ -2,7 +2,6 @@
 
 import csv
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from creditlake.functions.columns import quoted
 from creditlake.functions.csv_text import MISSING_MARKERS, split_fields
 from creditlake.sources.csv_types import set_aside_fields, set_aside_pieces, with_inferred_types
 from creditlake.sources.listing import delivered_files
+from creditlake.sources.task_io import FileSystems, csv_header
 from creditlake.sources.unpack import PIECE_BYTES, Pieces, piece_size, spread, unpack, write_pieces, write_texts
 from creditlake.storage import new_shared_folder
 
@@ -75,7 +75,7 @@ def read_pieces(pieces: Pieces, scratch_dir: str, declared: Mapping[str, str] |
         return _read_rows(spark, folder, f"{scratch_dir}/text", declared, multi_line=True)
 
     # Inference works by column, and parsing straight into columns is several times cheaper than going through rows.
-    rows, texts, _ = pieces = spread(pieces, folder)
+    rows, texts, *_ = spread(pieces, folder)
     header = _header(_first_lines(pieces), folder)
     names = _field_names(header)
     blocks, irregular = set_aside_pieces(rows, texts, dict(zip(names, header)), f"{scratch_dir}/text")
@@ -99,14 +99,19 @@ def _read_rows(
 
 
 def _first_lines(pieces: Pieces) -> DataFrame:
-    """The line that begins each task's first piece, not counting the pieces of empty files."""
-    rows, texts, _ = pieces
+    """The line that begins the first stream, not counting empty files. No piece is cut for it."""
 
     def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for line in islice(filter(None, (text[: text.index(b"\n")] for text in texts(batches))), 1):
-            yield pa.record_batch({"value": [line.decode()]})
-
-    return rows.mapInArrow(first_line, "value string")
+        stores = FileSystems()
+        for batch in batches:
+            for stream in batch.to_pylist():
+                with stores.open_content(stream["path"], stream["member"]) as content:
+                    if line := csv_header(content):
+                        yield pa.record_batch({"value": [line]})
+                        break
+
+    # The aggregate lets the task run to its end. Stopping at the first row would cost a restart of the Python worker.
+    return pieces.streams.coalesce(1).mapInArrow(first_line, "value string").agg(F.first("value").alias("value"))
 
 
 def _header(lines: DataFrame, path: str) -> list[str]:

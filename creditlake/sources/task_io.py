@@ -114,6 +114,11 @@ def csv_pieces(stream: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
         yield _normalised(header + unfinished + b"\n")
 
 
+def csv_header(stream: BinaryIO) -> str:
+    """The line that begins each of a stream's `csv_pieces`, without its end. It is empty if the stream is."""
+    return _normalised(_header_line(stream) + b"\n").partition(b"\n")[0].decode()
+
+
 def probe_section(file: BinaryIO, offset: int, length: int) -> tuple[int, int | None, int | None]:
     """Examine the lines of a plain CSV file that begin within `length` bytes from `offset`.
 

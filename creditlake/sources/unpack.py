@@ -2,7 +2,8 @@
 
 A compressed file or ZIP member can only be inflated from its start. One task therefore reads each such stream, and
 does nothing else: it cuts the bytes into small headed CSV files, and the whole cluster shares the
-costly work of parsing, typing and writing them.
+costly work of parsing, typing and writing them. A stream that is no more than one task's share of a delivery
+needs no such copy: the task that inflates it can parse it too.
 
 A plain file can be read from anywhere, but whether a line break lies inside quotes depends on all that came
 before. Its sections are probed side by side for both cases, and their answers, chained, say where to cut.
@@ -15,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlake.functions.frames import literal_rows
 from creditlake.session import shuffle_partitions
 from creditlake.sources.csv_types import LARGE_VALUES
+from creditlake.sources.listing import COMPRESSION_RATIO
 from creditlake.sources.task_io import FileSystems, csv_piece, csv_pieces, probe_section, record_ends
 
 PIECE_BYTES = 30_000_000
@@ -26,12 +29,14 @@ SMALLEST_PIECE_BYTES = 3_000_000
 class Pieces(NamedTuple):
     """A CSV table in small headed pieces: within a task, `texts` turns batches of `rows` into their bytes.
 
-    They are `sequential` if one row stands for all the pieces of a stream, so that one task gets them all.
+    They are cut from the `streams` `(path, member)`, and are `oversized` if one row may stand for more of them
+    than one task should parse.
     """
 
     rows: DataFrame
     texts: Callable[[Iterator[pa.RecordBatch]], Iterator[bytes]]
-    sequential: bool = False
+    streams: DataFrame
+    oversized: bool = False
 
 
 def piece_size(spark: SparkSession, total_bytes: int, at_most: int = PIECE_BYTES) -> int:
@@ -39,10 +44,17 @@ def piece_size(spark: SparkSession, total_bytes: int, at_most: int = PIECE_BYTES
     return min(at_most, max(total_bytes // (2 * shuffle_partitions(spark)), SMALLEST_PIECE_BYTES))
 
 
-def unpack(streams: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES) -> Pieces:
+def task_share(spark: SparkSession, total_bytes: int) -> int:
+    """How much of a delivery's text one task may parse: one core's part of it, up to a split of compressed input."""
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(total_bytes // spark.sparkContext.defaultParallelism, split_bytes * COMPRESSION_RATIO)
+
+
+def unpack(streams: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES, oversized: bool = True) -> Pieces:
     """Cut the CSV streams `(path, member)` of one table, dealing them to so many tasks.
 
     `member` names a file inside the ZIP archive at `path`, or is null for the file at `path` itself.
+    Turn `oversized` off if each stream is known to be small enough for one task to parse.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
@@ -52,7 +64,7 @@ def unpack(streams: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES) -> Pi
                 with stores.open_content(stream["path"], stream["member"]) as content:
                     yield from csv_pieces(content, piece_bytes)
 
-    return Pieces(streams.repartitionByRange(tasks, "path", "member"), cut, sequential=True)
+    return Pieces(streams.repartitionByRange(tasks, "path", "member"), cut, streams, oversized)
 
 
 def split_plain(spark: SparkSession, path: str, size: int, piece_bytes: int = PIECE_BYTES) -> Pieces:
@@ -77,13 +89,13 @@ def split_plain(spark: SparkSession, path: str, size: int, piece_bytes: int = PI
     sections = (size - 1) // piece_bytes
     probes = numbers(sections).mapInArrow(probe, "id long, probe array<long>").collect() if sections > 0 else []
     bounds = [0, *record_ends(row.probe for row in sorted(probes)), None]
-    return Pieces(numbers(len(bounds) - 1), cut)
+    return Pieces(numbers(len(bounds) - 1), cut, literal_rows(spark, [(path, None)], path="string", member="string"))
 
 
 def spread(pieces: Pieces, folder: str) -> Pieces:
-    """The same pieces, any of which any task can read. Sequential ones are set down in a new folder for that."""
-    rows, texts, sequential = pieces
-    if not sequential:
+    """The same pieces, shared fairly among tasks. Oversized ones are set down in a new folder for that."""
+    rows, texts, streams, oversized = pieces
+    if not oversized:
         return pieces
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,12 +109,12 @@ def spread(pieces: Pieces, folder: str) -> Pieces:
 
     packed = rows.mapInArrow(compress, "size long, piece binary")
     packed.write.options(maxRecordsPerFile=1, **LARGE_VALUES).parquet(folder)
-    return Pieces(rows.sparkSession.read.schema(packed.schema).parquet(folder), inflate)
+    return Pieces(rows.sparkSession.read.schema(packed.schema).parquet(folder), inflate, streams)
 
 
 def write_pieces(pieces: Pieces, folder: str) -> None:
     """Write each piece to a new folder as a file that Spark's CSV reader can open."""
-    rows, texts, _ = pieces
+    rows, texts, *_ = pieces
     files = rows.mapInArrow(lambda batches: (pa.record_batch({"text": [t]}) for t in texts(batches)), "text binary")
     write_texts(files, folder)
 

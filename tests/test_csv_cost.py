@@ -8,6 +8,7 @@ import pytest
 
 from creditlake.errors import SchemaError
 from creditlake.operators.profiling import control_totals
+from creditlake.session import session_defaults
 from creditlake.sources import csv_files, task_io
 from creditlake.sources.archives import list_archives, list_folder, read_listed
 from creditlake.sources.task_io import csv_piece, csv_pieces, probe_section, record_ends
@@ -94,6 +95,42 @@ def test_one_zip_member_is_parsed_by_column_in_many_tasks(spark, tmp_path, no_re
     assert len(list(scratch.rglob("text/part-*"))) > 1
 
 
+def read_archives(spark, folder, contents, **options):
+    for number, content in enumerate(contents):
+        zipped(folder / f"{number}.zip", {"loans.csv": content})
+    return read_listed(list_archives(spark, str(folder / "*.zip")), {"loans.csv": "loans"}, **options).tables["loans"]
+
+
+def test_a_delivery_in_many_parts_is_parsed_without_a_copy_of_its_text(spark, tmp_path, no_reading_by_row):
+    scratch = tmp_path / "scratch"
+    table = read_archives(spark, tmp_path, [as_csv(ROWS)] * 4, scratch_dir=str(scratch), piece_bytes=20_000)
+    assert_rows(table, ROWS * 4)
+    assert not list(scratch.rglob("pieces"))
+    assert len(list(scratch.rglob("text/part-*"))) == 4
+
+
+@pytest.mark.parametrize(("others", "split_bytes"), [(ROWS[:5], "128m"), (ROWS, "4k")], ids=["uneven", "all large"])
+def test_parts_beyond_the_share_of_a_task_are_still_parsed_by_many(spark, tmp_path, others, split_bytes):
+    scratch, contents = tmp_path / "scratch", [as_csv(ROWS), *[as_csv(others)] * 3]
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        table = read_archives(spark, tmp_path, contents, scratch_dir=str(scratch), piece_bytes=20_000)
+    assert_rows(table, ROWS + others * 3)
+    assert len(list(scratch.rglob("pieces/part-*"))) > len(contents)
+
+
+def test_empty_repeated_and_ragged_parts_form_one_table(spark, tmp_path):
+    contents = ["", "id,note", *["\ufeff\r\nid,note\r\n1,x\r\n1,x\r\n,NA\r\n"] * 2, 'id,note\n2\n3,5" nail']
+    table = read_archives(spark, tmp_path, contents)
+    assert table.dtypes == [("id", "double"), ("note", "string")]
+    assert_rows(table, [*[(1.0, "x")] * 4, *[(None, None)] * 2, (2.0, None), (3.0, '5" nail')])
+
+
+@pytest.mark.parametrize("start", [b"", b"\n", b"a,b", b"a,b\r", b'\xef\xbb\xbf\r\n\n"a",b\r\n1,2\r\n'])
+def test_the_header_is_the_line_that_begins_a_piece(start):
+    piece = next(csv_pieces(io.BytesIO(start), 100))
+    assert task_io.csv_header(io.BytesIO(start)) == piece.decode().partition("\n")[0]
+
+
 def test_parsed_blocks_are_examined_in_one_pass(spark, tmp_path):
     listing, scratch = list_archives(spark, zipped(tmp_path / "a.zip", {"loans.csv": as_csv(ROWS)})), tmp_path / "s"
     options = {"scratch_dir": str(scratch), "piece_bytes": 1_000}
