@@ -95,8 +95,9 @@ def read_listed(
         elif file or largest > share:
             pieces = unpack(streams, parts, piece_bytes)
         else:
+            tasks = min(parts, size // piece_bytes + 1)
             # Cutting and parsing share one task's memory here, so their pieces are half as large.
-            pieces = unpack(streams, min(parts, size // piece_bytes + 1), (piece_bytes + 1) // 2, oversized=False)
+            pieces = unpack(streams, tasks, (piece_bytes + 1) // 2, parts, oversized=False)
         return read_pieces(pieces, f"{scratch_dir}/{table}", (declared or {}).get(table))
 
     missing = [name for name, table in wanted.items() if table not in found]

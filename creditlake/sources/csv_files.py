@@ -58,7 +58,7 @@ def read_csv(
         return _read_rows(spark, path, f"{scratch_dir}/text", declared or {}, multi_line=False)
     piece_bytes = piece_size(spark, files.text_bytes, piece_bytes)
     streams = files.paths.select("path", F.lit(None).cast("string").alias("member"))
-    pieces = unpack(streams, min(files.count, files.text_bytes // piece_bytes + 1), piece_bytes)
+    pieces = unpack(streams, min(files.count, files.text_bytes // piece_bytes + 1), piece_bytes, files.count)
     return read_pieces(pieces, scratch_dir, declared)
 
 
@@ -111,7 +111,7 @@ def _first_lines(pieces: Pieces) -> DataFrame:
                         break
 
     # The aggregate lets the task run to its end. Stopping at the first row would cost a restart of the Python worker.
-    return pieces.streams.coalesce(1).mapInArrow(first_line, "value string").agg(F.first("value").alias("value"))
+    return pieces.streams.mapInArrow(first_line, "value string").agg(F.first("value").alias("value"))
 
 
 def _header(lines: DataFrame, path: str) -> list[str]:

@@ -24,6 +24,7 @@ from creditlake.sources.task_io import FileSystems, csv_piece, csv_pieces, probe
 
 PIECE_BYTES = 30_000_000
 SMALLEST_PIECE_BYTES = 3_000_000
+NAMES_PER_PARTITION = 10_000
 
 
 class Pieces(NamedTuple):
@@ -50,10 +51,13 @@ def task_share(spark: SparkSession, total_bytes: int) -> int:
     return min(total_bytes // spark.sparkContext.defaultParallelism, split_bytes * COMPRESSION_RATIO)
 
 
-def unpack(streams: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES, oversized: bool = True) -> Pieces:
+def unpack(
+    streams: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES, count: int | None = None, oversized: bool = True
+) -> Pieces:
     """Cut the CSV streams `(path, member)` of one table, dealing them to so many tasks.
 
     `member` names a file inside the ZIP archive at `path`, or is null for the file at `path` itself.
+    Give the `count` of the streams if there are more of them than tasks.
     Turn `oversized` off if each stream is known to be small enough for one task to parse.
     """
 
@@ -64,7 +68,11 @@ def unpack(streams: DataFrame, tasks: int, piece_bytes: int = PIECE_BYTES, overs
                 with stores.open_content(stream["path"], stream["member"]) as content:
                     yield from csv_pieces(content, piece_bytes)
 
-    return Pieces(streams.repartitionByRange(tasks, "path", "member"), cut, streams, oversized)
+    # Ranges would need a pass to sample the names. Dealing in turn needs none, and is even if the partitions are full.
+    names = streams.select("path", "member").coalesce((count or tasks) // NAMES_PER_PARTITION + 1)
+    turn = (F.monotonically_increasing_id() % tasks).cast("int")
+    dealt = names.withColumn("turn", turn).repartitionById(tasks, "turn") if tasks > 1 else names
+    return Pieces(dealt, cut, names, oversized)
 
 
 def split_plain(spark: SparkSession, path: str, size: int, piece_bytes: int = PIECE_BYTES) -> Pieces:

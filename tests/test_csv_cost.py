@@ -1,5 +1,6 @@
 """Large CSV deliveries are cut by many tasks and parsed by column. The broken text here is made up for the tests."""
 
+import gzip
 import io
 import random
 import re
@@ -12,7 +13,7 @@ from creditlake.session import session_defaults
 from creditlake.sources import csv_files, task_io
 from creditlake.sources.archives import list_archives, list_folder, read_listed
 from creditlake.sources.task_io import csv_piece, csv_pieces, probe_section, record_ends
-from creditlake.sources.unpack import split_plain
+from creditlake.sources.unpack import split_plain, unpack
 from tests.support import assert_rows, physical_plan, rows_read
 from tests.test_csv_files import as_csv, awkward_rows, written, zipped
 
@@ -131,6 +132,33 @@ def test_the_header_is_the_line_that_begins_a_piece(start):
     assert task_io.csv_header(io.BytesIO(start)) == piece.decode().partition("\n")[0]
 
 
+@pytest.mark.parametrize(("count", "tasks"), [(12, 12), (12, 5), (12, 1), (1_000, 50)])
+def test_streams_are_dealt_evenly_from_one_pass_over_their_names(spark, count, tasks):
+    streams = spark.range(count, numPartitions=7).selectExpr("string(id) AS path", "string(NULL) AS member")
+    rows, dealt = unpack(streams, tasks, count=count).rows, []
+    assert rows_read(spark, lambda: dealt.extend(rows.rdd.glom().collect())) == count
+    assert sorted(int(stream.path) for task in dealt for stream in task) == list(range(count))
+    assert len(dealt) == tasks and max(map(len, dealt)) - min(map(len, dealt)) <= 1
+    assert ("Exchange" in physical_plan(rows)) == (tasks > 1)
+
+
+def test_a_long_list_of_streams_is_dealt_by_several_tasks(spark):
+    streams = spark.range(35_000, numPartitions=7).selectExpr("string(id) AS path", "string(NULL) AS member")
+    pieces = unpack(streams, 9, count=35_000)
+    shares = pieces.rows.rdd.glom().map(len).collect()
+    assert pieces.streams.rdd.getNumPartitions() == 4
+    assert sum(shares) == 35_000 and len(shares) == 9 and max(shares) - min(shares) <= 4
+
+
+@pytest.mark.parametrize("piece_bytes", [1 << 20, 500, 1], ids=["one task", "some tasks", "a task each"])
+def test_dealt_extracts_keep_null_repeated_and_short_records(spark, tmp_path, piece_bytes):
+    records = b'1,x\n1,x\n,\nNA,"two\nlines"\ntrailer\n'
+    for number, content in enumerate([records, b"", records, records]):
+        written(tmp_path / f"{number}.csv.gz", gzip.compress(b"id,note\n" + content))
+    table = csv_files.read_csv(spark, str(tmp_path), {"id": "string", "note": "string"}, piece_bytes=piece_bytes)
+    assert_rows(table, [("1", "x"), ("1", "x"), (None, None), (None, "two\nlines"), ("trailer", None)] * 3)
+
+
 def test_parsed_blocks_are_examined_in_one_pass(spark, tmp_path):
     listing, scratch = list_archives(spark, zipped(tmp_path / "a.zip", {"loans.csv": as_csv(ROWS)})), tmp_path / "s"
     options = {"scratch_dir": str(scratch), "piece_bytes": 1_000}
